@@ -1,0 +1,143 @@
+"""Newton's method for a logistic model with more rep weights than can be broadcast.
+
+A call has one rep, so the rep block of the Hessian is diagonal. Each rep's weight is eliminated
+where it is stored, which leaves a small system in the shared weights (the Schur complement). Only
+that system is collected; the rep weights never leave their table. A synthetic row that blends two
+reps counts towards both, which slows convergence slightly but does not move the minimum.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from callplan.functions.arrays import from_matrix, to_matrix
+from callplan.functions.numbers import constant
+from callplan.operators.encoding import NUMBERS, Levels
+from callplan.operators.groups import Groups
+from callplan.sources.scratch import checkpoint
+from callplan.sources.tables import small_table
+
+MAX_STEPS = 60
+MAX_SHARED_WEIGHTS = 2048
+
+# Stop once a further step promises less than this share of the objective.
+TOLERANCE = 1e-8
+
+# The position under which sums that belong to no rep travel with the reps' sums.
+SHARED = -1
+SUMS_SCHEMA = "position int, sums array<double>"
+
+
+def fit_wide(vectors: DataFrame, levels: Levels, c: float) -> tuple[DataFrame, list[float]]:
+    """Return each level's ``weight`` by ``position``, and the numbers' weights followed by the intercept."""
+    n_reps = levels.sizes["rep"]
+    shared = np.zeros(levels.width - n_reps + 1)
+    if len(shared) > MAX_SHARED_WEIGHTS:
+        raise ValueError(f"a model this wide may have at most {MAX_SHARED_WEIGHTS} weights besides the reps'")
+
+    second = F.get("positions", 1)
+    rows = vectors.withColumns({"first": F.get("positions", 0), "second": F.when(second < n_reps, second)})
+    by_first, by_second = Groups.several(rows, ["first"], ["second"])
+    reps = levels.table.where("feature = 'rep'").selectExpr("position", "0D AS weight", "0D AS step")
+    shared_step, lowest = np.zeros_like(shared), np.inf
+
+    for step in range(MAX_STEPS):
+        weighted = _with_rep_weights(rows, reps, by_first, by_second)
+        derive = partial(_derivatives, shared=shared, n_reps=n_reps, c=c)
+        sums = weighted.mapInArrow(derive, SUMS_SCHEMA).groupBy("position").agg(_add_up("sums"))
+        state = checkpoint(sums.join(reps, "position", "full"), step)
+        objective, rep_promise, gradient, hessian = _reduced_system(state, shared)
+        if objective > lowest:
+            shared_step /= 2
+            shared = shared - shared_step
+            reps = reps.selectExpr("position", "weight - step / 2 AS weight", "step / 2 AS step")
+            continue
+        shared_step, lowest = -np.linalg.solve(hessian, gradient), objective
+        shared, reps = shared + shared_step, _step_reps(state, shared_step)
+        if rep_promise - gradient @ shared_step <= TOLERANCE * objective:
+            break
+    else:
+        raise RuntimeError(f"the logistic fit did not converge in {MAX_STEPS} steps")
+
+    positions = np.arange(n_reps, levels.count, dtype=np.int32)
+    columns = {"position": positions, "weight": shared[: len(positions)]}
+    other_levels = small_table(vectors.sparkSession, columns, "position int, weight double")
+    return reps.drop("step").unionByName(other_levels), shared[-len(NUMBERS) - 1 :].tolist()
+
+
+def _with_rep_weights(rows: DataFrame, reps: DataFrame, by_first: Groups, by_second: Groups) -> DataFrame:
+    def weights(end: str) -> DataFrame:
+        return reps.selectExpr(f"position AS {end}", f"weight AS {end}_weight")
+
+    blends = by_second.join(rows.where("second IS NOT NULL"), weights("second"))
+    rows = blends.unionByName(rows.where("second IS NULL"), allowMissingColumns=True)
+    offset = "first_weight * entries[0] + coalesce(second_weight * entries[1], 0) AS offset"
+    return by_first.join(rows, weights("first")).selectExpr("label", "positions", "entries", offset)
+
+
+def _derivatives(
+    batches: Iterator[pa.RecordBatch], shared: np.ndarray, n_reps: int, c: float
+) -> Iterator[pa.RecordBatch]:
+    """Per rep, its gradient and its Hessian row; under ``SHARED``, the loss, gradient and Hessian."""
+    for batch in batches:
+        positions, entries = batch["positions"].flatten().to_numpy(), batch["entries"].flatten().to_numpy()
+        row = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths().to_numpy())
+        is_rep = positions < n_reps
+        inputs = np.zeros((len(batch), len(shared)))
+        inputs[row[~is_rep], positions[~is_rep] - n_reps] = entries[~is_rep]
+        inputs[:, -1] = 1
+
+        labels, log_odds = batch["label"].to_numpy(), inputs @ shared + batch["offset"].to_numpy()
+        p_success = np.exp(-np.logaddexp(0, -log_odds))
+        loss = c * (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+        error, curved = c * (p_success - labels), inputs * (c * p_success * (1 - p_success))[:, None]
+        overall = np.concatenate([[loss], error @ inputs, (inputs.T @ curved).ravel()])
+        yield _sums_batch([SHARED], overall[None])
+
+        reps, rep = np.unique(positions[is_rep], return_inverse=True)
+        per_rep = np.zeros((len(reps), len(shared) + 1))
+        np.add.at(per_rep, rep, np.column_stack([error, curved])[row[is_rep]] * entries[is_rep, None])
+        yield _sums_batch(reps, per_rep)
+
+
+def _reduced_system(state: DataFrame, shared: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """The objective, the gain promised by the reps alone, and the reduced gradient and Hessian."""
+    size = len(shared)
+    overall = np.array(state.where(F.col("position") == SHARED).first().sums)
+    reps = state.where(f"position <> {SHARED} AND sums IS NOT NULL")
+    removed = np.array(reps.mapInArrow(_eliminate_reps, SUMS_SCHEMA).agg(_add_up("sums")).first().sums)
+    penalty, products = removed[0], removed[1:].reshape(size + 1, size + 1)
+    gradient = overall[1 : size + 1] + shared - products[0, 1:]
+    hessian = overall[size + 1 :].reshape(size, size) + np.eye(size) - products[1:, 1:]
+    return overall[0] + penalty + shared @ shared / 2, products[0, 0], gradient, hessian
+
+
+def _eliminate_reps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums, weights = to_matrix(batch["sums"]).copy(), batch["weight"].to_numpy()
+        sums[:, 0] += weights
+        # The last shared input is the constant 1, so the last sum is also the rep's own curvature.
+        products = sums.T @ (sums / (sums[:, -1:] + 1))
+        yield _sums_batch([SHARED], np.concatenate([[weights @ weights / 2], products.ravel()])[None])
+
+
+def _step_reps(state: DataFrame, shared_step: np.ndarray) -> DataFrame:
+    terms = F.zip_with("sums", constant([1.0, *shared_step.tolist()], "array<double>"), lambda a, b: a * b)
+    pull = F.aggregate(terms, F.col("weight"), lambda total, term: total + term)
+    step = F.coalesce(-pull / (F.element_at("sums", -1) + 1), F.lit(0.0))
+    moved = state.where(F.col("position") != SHARED).withColumn("step", step)
+    return moved.selectExpr("position", "weight + step AS weight", "step")
+
+
+def _add_up(column: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column)))).alias(column)
+
+
+def _sums_batch(positions: np.ndarray | list[int], sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"position": pa.array(positions, pa.int32()), "sums": from_matrix(sums)})
