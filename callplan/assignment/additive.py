@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callplan.assignment.passes import priority, settle
 from callplan.functions.numbers import constant
 from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 
 class Seats:
@@ -37,7 +37,7 @@ class Seats:
         self._per_rep = None
         if closed is not None:
             open_slots = F.array_except(self._best_first, "closed_slots").alias("open_slots")
-            self._per_rep = checkpoint(closed.select("rep", open_slots))
+            self._per_rep = materialize(closed.select("rep", open_slots))
             self._small = fits_broadcast(self._per_rep)
 
     def attach(self, frame: DataFrame, by_rep: Groups = Groups(("rep",))) -> DataFrame:
@@ -65,7 +65,7 @@ def best_pairs(based: DataFrame, *keep: str) -> DataFrame:
 
 
 def assign_additive(pairs: DataFrame, seats: Seats) -> DataFrame:
-    """The accepted rows of checkpointed ``best_pairs``, each with its ``slot_no`` and ``score``."""
+    """The accepted rows of materialized ``best_pairs``, each with its ``slot_no`` and ``score``."""
     unknown = F.lit(None).cast("long")
     start = pairs.withColumns({"ahead": F.lit(0).cast("long"), "best_offer": unknown, "worst_offer": unknown})
     queues = settle(start, ["rep"], partial(_narrow, seats=seats), partial(_play_out, seats=seats))

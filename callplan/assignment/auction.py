@@ -5,7 +5,6 @@ wanted by several reps goes to the highest price. The prices also bound the best
 above, so the passes stop on a proof of quality and not after a fixed number.
 """
 
-import itertools
 from collections import defaultdict, deque
 
 import pyarrow as pa
@@ -15,21 +14,20 @@ from pyspark.sql import functions as F
 from callplan.assignment.greedy import BLOCK_DEPTH, OFFER_COLUMNS, greedy_assign, rep_block, usable_offers
 from callplan.operators.groups import Groups, spread_groups
 from callplan.operators.slots import SEAT
-from callplan.sources.scratch import checkpoint, checkpoint_measured
+from callplan.sources.scratch import materialize
 
 
 def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
     """Choose offers with a positive score, worth at least ``quality`` times the best possible total."""
     if not 0 < quality < 1:
         raise ValueError(f"quality must lie strictly between 0 and 1, got {quality}")
-    usable = checkpoint(usable_offers(offers).where("score > 0"))
+    usable = materialize(usable_offers(offers).where("score > 0"))
     by_contact, by_seat = Groups.several(usable, ["contact_id"], SEAT)
-    held = F.col("held")
 
     # Every bid overpays by this share of its score, which uses up half of the allowed loss.
     markup = (1 - quality) / 2
     shortlists = _shortlists(usable.withColumns({"price": F.lit(0.0), "held": F.lit(False)}))
-    for step in itertools.count():
+    while True:
         bids = spread_groups(shortlists.withColumn("block", rep_block()), "block").applyInArrow(
             lambda block: _bid(block, markup), f"{usable.schema.toDDL()}, price double"
         )
@@ -39,17 +37,11 @@ def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
             "coalesce(sale.price, 0) AS price",
             "visit_id <=> sale.visit_id AND slot_no <=> sale.slot_no AS held",
         )
-        shortlists, totals = checkpoint_measured(
-            _shortlists(priced),
-            step,
-            worth=F.zeroifnull(F.sum(F.when(held, F.col("score").cast("double")))),
-            prices=F.zeroifnull(F.sum(F.when(held, F.col("price")))),
-            profits=F.zeroifnull(F.sum(F.when(F.col("depth") == 1, F.col("best_profit")))),
-        )
-        if totals.worth >= quality * (totals.prices + totals.profits):
+        shortlists = materialize(_shortlists(priced))
+        if _proven_quality(shortlists) >= quality:
             break
 
-    chosen = shortlists.where(held).select(*OFFER_COLUMNS)
+    chosen = shortlists.where("held").select(*OFFER_COLUMNS)
     unserved = usable
     for side in (by_contact, by_seat):
         taken = chosen.select(*side.keys, F.lit(True).alias("taken"))
@@ -57,6 +49,12 @@ def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
     return chosen.unionByName(greedy_assign(unserved))
 
 
+def _proven_quality(shortlists: DataFrame) -> float:
+    """The held offers' total over a bound that no choice exceeds: all prices plus each seat's best profit."""
+    bound = "sum(if(held, price, 0) + if(depth = 1, best_profit, 0))"
+    return shortlists.selectExpr(f"coalesce(try_divide(sum(if(held, double(score), 0)), {bound}), 1)").first()[0]
+
+
 def _shortlists(priced: DataFrame) -> DataFrame:
     """Each seat's most profitable offers at today's prices.
 

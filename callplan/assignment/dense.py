@@ -6,7 +6,6 @@ the best one, and the blocks that were turned down try again, knowing what they
 only ever trade up, and the passes end at the greedy result (deferred acceptance, Gale and Shapley).
 """
 
-import itertools
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -21,7 +20,7 @@ from callplan.functions.arrays import to_matrix
 from callplan.operators.components import connected_components
 from callplan.operators.groups import Groups, lookup, spread_groups
 from callplan.settings import TASK_ROWS
-from callplan.sources.scratch import checkpoint, checkpoint_measured
+from callplan.sources.scratch import materialize
 
 # Whole score points per unit of log-odds.
 UNIT = 10**12
@@ -42,25 +41,24 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
     """
     # A call takes 8 bytes per slot in a task's memory, so blocks are smaller than other groups.
     block_rows = max(TASK_ROWS.of(calls.sparkSession) // 10, 1)
-    distinct = checkpoint(calls.groupBy("rep", "contact_id", "profile").agg(F.min("visit_id").alias("visit_id")))
+    distinct = materialize(calls.groupBy("rep", "contact_id", "profile").agg(F.min("visit_id").alias("visit_id")))
     by_rep, by_contact = Groups.several(distinct, ["rep"], ["contact_id"])
-    loaded, busiest = checkpoint_measured(by_rep.totals(distinct, load=F.count("*")), load=F.max("load"))
-    blocked = checkpoint(lookup(loaded, _team_blocks(loaded, by_contact, block_rows), "rep"))
+    loaded = materialize(by_rep.totals(distinct, load=F.count("*")))
+    max_load = loaded.agg(F.max("load")).first()[0] or 0
+    blocked = materialize(lookup(loaded, _team_blocks(loaded, by_contact, block_rows), "rep"))
 
     schema = f"{blocked.select(*PICK_COLUMNS).schema.toDDL()}, slot_no int, score bigint"
     rows = blocked.withColumns(dict.fromkeys(["rival_score", "rival_visit_id"], F.lit(None).cast("long")))
     standing = None
-    for step in itertools.count():
-        rows = _thin_busy_reps(rows, scorer, n_slots, block_rows, busiest.load or 0)
+    while True:
+        rows = _thin_busy_reps(rows, scorer, n_slots, block_rows, max_load)
         picks = spread_groups(rows, "block").applyInArrow(lambda block: _pick(block, scorer), schema)
         if standing is not None:
             picks = picks.unionByName(standing)
         turn = priority(F.col("score"), "visit_id")
         picks = by_contact.totals(by_contact.pin(picks), best=F.min(turn))
-        picks, refused = checkpoint_measured(
-            picks.withColumn("kept", turn == F.col("best")).drop("best"), step, rows=F.count_if(~F.col("kept"))
-        )
-        if refused.rows == 0:
+        picks = materialize(picks.withColumn("kept", turn == F.col("best")).drop("best"))
+        if picks.where("NOT kept").count() == 0:
             return picks.select("contact_id", "visit_id", "rep", "slot_no", (F.col("score") / UNIT).alias("log_odds"))
 
         held, retrying = picks.where("kept").drop("kept"), picks.where("NOT kept").select("block").distinct()
@@ -71,16 +69,16 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
 def _team_blocks(loaded: DataFrame, by_contact: Groups, block_rows: int) -> DataFrame:
     """Each ``rep`` with a ``block``. Teammates share one as far as its size allows."""
     pairs = loaded.select("rep", "contact_id", "load")
-    ties = checkpoint(
+    ties = materialize(
         by_contact.totals(pairs, hub=F.max(F.struct("load", "rep"))).groupBy("rep", "load", "hub").count()
     )
     strong = ties.where(f"count * {CALLS_PER_SHARED_CONTACT} >= hub.load AND hub.load <= {block_rows}")
     teams = connected_components(strong.selectExpr("rep AS left", "hub.rep AS right"))
     reps = ties.select("rep", "load").distinct().join(teams.withColumnRenamed("node", "rep"), "rep", "left")
-    reps = checkpoint(reps.withColumn("team", F.coalesce("component", "rep")))
+    reps = materialize(reps.withColumn("team", F.coalesce("component", "rep")))
     reps = Groups.of(reps, "team").totals(reps, team_load=F.sum("load"))
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("team_load") / block_rows))
-    return checkpoint(reps.select("rep", F.xxhash64("team", part).alias("block")))
+    return materialize(reps.select("rep", F.xxhash64("team", part).alias("block")))
 
 
 def _with_rivals(blocked: DataFrame, retrying: DataFrame, held: DataFrame, by_contact: Groups) -> DataFrame:
@@ -101,7 +99,7 @@ def _thin_busy_reps(rows: DataFrame, scorer: SlotScorer, n_slots: int, block_row
     """
     if max_load <= block_rows:
         return rows
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     ready, busy = rows.where(F.col("load") <= block_rows), rows.where(F.col("load") > block_rows)
     covered = block_rows
     while covered < max_load:

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 from callplan.assignment.passes import priority, settle
 from callplan.operators.groups import Groups, lookup
 from callplan.operators.slots import SEAT
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 OFFER_COLUMNS = ("contact_id", "visit_id", "rep", "slot_no", "score")
 
@@ -42,13 +42,13 @@ def rep_block() -> Column:
 
 def greedy_assign(offers: DataFrame) -> DataFrame:
     """The offers that the greedy rule accepts."""
-    return _assign(checkpoint(usable_offers(offers)))
+    return _assign(materialize(usable_offers(offers)))
 
 
 def explain_rejections(offers: DataFrame) -> DataFrame:
     """For every refused offer, what was taken and the first accepted offer that took it."""
-    usable = checkpoint(usable_offers(offers))
-    accepted, turn = checkpoint(_assign(usable)), offer_priority(usable)
+    usable = materialize(usable_offers(offers))
+    accepted, turn = materialize(_assign(usable)), offer_priority(usable)
     faced = lookup(usable, accepted.select("contact_id", turn.alias("contact_holder")), "contact_id")
     faced = lookup(faced, accepted.select(*SEAT, turn.alias("seat_holder")), *SEAT)
     blocker = F.least("contact_holder", "seat_holder")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callplan.operators.components import with_component
 from callplan.operators.groups import Groups
 from callplan.settings import TASK_ROWS
-from callplan.sources.scratch import checkpoint, checkpoint_measured
+from callplan.sources.scratch import materialize
 
 # A pass that leaves more than this share of its rows open has run into long chains of conflicts.
 STALLED_SHARE = 0.5
@@ -40,21 +40,22 @@ def settle(
     settled, previous = [], float("inf")
     for step in itertools.count():
         groups = Groups.several(rows, *key_sets) if previous > limit else [Groups(keys) for keys in key_sets]
-        state, left = checkpoint_measured(narrow(rows, *groups), step, rows=F.count_if(~F.col("settled")))
+        state = materialize(narrow(rows, *groups))
         settled.append(state.where("settled").drop("settled"))
         rows = state.where("NOT settled").drop("settled")
-        if left.rows == 0:
+        left = rows.count()
+        if left == 0:
             break
-        if left.rows <= limit // 10:
+        if left <= limit:
             settled.append(play_out(rows.withColumn("block", F.lit(0))))
             break
-        if left.rows >= previous:
-            raise AssignmentError(f"the assignment is stuck with {left.rows} open candidates")
+        if left >= previous:
+            raise AssignmentError(f"the assignment is stuck with {left} open candidates")
         # Searching for chains is costly, so the gaps between attempts double.
-        if left.rows > STALLED_SHARE * previous and step.bit_count() == 1:
-            chains, rows = _split_off_chains(rows, owner, left.rows // limit + 1, 20 * limit)
+        if left > STALLED_SHARE * previous and step.bit_count() == 1:
+            chains, rows = _split_off_chains(rows, owner, left // limit + 1, 20 * limit)
             settled.append(play_out(chains))
-        previous = left.rows
+        previous = left
     return reduce(DataFrame.unionByName, settled)
 
 
@@ -62,8 +63,8 @@ def _split_off_chains(
     rows: DataFrame, owner: Sequence[str], blocks: int, max_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Pack the connected components of at most ``max_rows`` rows into blocks; also return the rest."""
-    linked = checkpoint(with_component(rows.withColumn("node", F.xxhash64(*owner)), "node", "contact_id"))
-    sized = checkpoint(Groups.of(linked, "component").totals(linked, component_rows=F.count("*")))
+    linked = materialize(with_component(rows.withColumn("node", F.xxhash64(*owner)), "node", "contact_id"))
+    sized = materialize(Groups.of(linked, "component").totals(linked, component_rows=F.count("*")))
     fits = F.col("component_rows") <= max_rows
     block = F.pmod("component", F.lit(blocks)).alias("block")
     return sized.where(fits).select(*rows.columns, block), sized.where(~fits).select(rows.columns)

@@ -13,7 +13,7 @@ from callplan.models.scorecard import Scorecard
 from callplan.operators.bookings import holds_seat
 from callplan.operators.groups import lookup
 from callplan.operators.slots import STANDARD_WEEK, SlotGrid
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 
 class Planner:
@@ -22,7 +22,7 @@ class Planner:
     def __init__(self, enriched: DataFrame, model: AdditiveModel, keep: Sequence[str] = ()):
         """``keep`` names further columns of the chosen visit that the schedules should carry."""
         self.model = model
-        self.pairs = checkpoint(best_pairs(model.with_base_score(enriched), *keep))
+        self.pairs = materialize(best_pairs(model.with_base_score(enriched), *keep))
 
     def week(self, grid: SlotGrid = STANDARD_WEEK, closed: DataFrame | None = None) -> DataFrame:
         """The greedy schedule. ``closed`` may list each ``rep`` with ``closed_slots`` to leave empty."""
@@ -32,9 +32,9 @@ class Planner:
         """The schedule for the contacts and seats that no booking has taken."""
         valid = bookings.where(holds_seat(grid))
         closed = valid.groupBy("rep").agg(F.collect_set("slot_no").alias("closed_slots"))
-        booked = checkpoint(valid.select("contact_id", F.lit(True).alias("booked")).distinct())
+        booked = materialize(valid.select("contact_id", F.lit(True).alias("booked")).distinct())
         free = lookup(self.pairs, booked, "contact_id").where("booked IS NULL").drop("booked")
-        return self._describe(assign_additive(checkpoint(free), Seats(self.model.slot_gains(grid), closed)), grid)
+        return self._describe(assign_additive(materialize(free), Seats(self.model.slot_gains(grid), closed)), grid)
 
     def cycle(self, weeks: int, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
         """Several weeks, numbered in ``week_no``; a contact who finds no seat rolls over to the next.

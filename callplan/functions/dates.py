@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from callplan.functions.numbers import constant
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+SECONDS_PER_DAY = 86_400
 
 # The accepted formats: YYYY-MM-DD, D.M.YYYY and HH:MM:SS. "$" would let a trailing line break through.
-ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DOTTED_DATE = r"\A[0-9]{1,2}\.(0?[1-9]|1[0-2])\.(?!0000)[0-9]{4}\z"
-CLOCK_TIME = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-
-SECONDS_PER_DAY = 86_400
+ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+DOTTED_DATE = r"\A\d\d?\.(0?[1-9]|1[0-2])\.(?!0000)\d{4}\z"
+CLOCK_TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 # The last day that every month has.
 SAFE_DAY = 28
@@ -22,53 +21,55 @@ SAFE_DAY = 28
 RepairRule = Literal["day28", "clamp"]
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(column: str) -> Column:
     """The day that YYYY-MM-DD text names."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.expr(f"if({_matches(column, ISO_DATE)}, try_cast(`{column}` AS date), NULL)")
 
 
-def is_dotted_date(text: Column) -> Column:
-    return text.rlike(DOTTED_DATE)
+def is_dotted_date(column: str) -> Column:
+    return F.expr(_matches(column, DOTTED_DATE))
 
 
-def repaired_date(text: Column, rule: RepairRule = "day28") -> Column:
+def repaired_date(column: str, rule: RepairRule = "day28") -> Column:
     """Read either date format.
 
     Dotted dates are typed by hand and often name a day that does not exist. ``day28`` moves every
     one of them to the 28th of its month; ``clamp`` keeps the day when the month has it.
     """
-    parts = F.split(text, r"\.").try_cast("array<int>")
-    month, year = F.get(parts, 1), F.get(parts, 2)
-    repaired = F.make_date(year, month, F.lit(SAFE_DAY))
-    if rule == "clamp":
-        day = F.least(F.greatest(F.get(parts, 0), F.lit(1)), F.dayofmonth(F.last_day(repaired)))
-        repaired = F.make_date(year, month, day)
-    elif rule != "day28":
+    day, month, year = (f"try_cast(split_part(`{column}`, '.', {part}) AS int)" for part in (1, 2, 3))
+    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
+    days = {"day28": SAFE_DAY, "clamp": f"least(greatest({day}, 1), {month_length})"}
+    if rule not in days:
         raise ValueError(f"unknown date repair rule {rule!r}; use 'day28' or 'clamp'")
-    return F.coalesce(iso_date(text), F.when(is_dotted_date(text), repaired))
+    repaired = F.expr(f"make_date({year}, {month}, {days[rule]})")
+    return F.coalesce(iso_date(column), F.when(is_dotted_date(column), repaired))
 
 
-def date_kind(text: Column) -> Column:
+def date_kind(column: str) -> Column:
     """Classify date text as ``iso``, ``dotted`` or ``bad``."""
-    return F.when(iso_date(text).isNotNull(), "iso").when(is_dotted_date(text), "dotted").otherwise("bad")
+    return F.when(iso_date(column).isNotNull(), "iso").when(is_dotted_date(column), "dotted").otherwise("bad")
 
 
-def name_of_weekday(weekday_no: Column) -> Column:
+def name_of_weekday(weekday_no: Column | str) -> Column:
     """The English name of day 0 (Monday) to 6."""
     return F.get(constant(WEEKDAYS, "array<string>"), weekday_no)
 
 
-def weekday_name(date: Column) -> Column:
+def weekday_name(date: Column | str) -> Column:
     return name_of_weekday(F.weekday(date))
 
 
-def minute_of_day(text: Column) -> Column:
+def is_clock_time(column: str) -> Column:
+    return F.expr(f"`{column}` IS NOT NULL AND {_matches(column, CLOCK_TIME)}")
+
+
+def minute_of_day(column: str) -> Column:
     """Whole minutes since midnight; seconds are dropped."""
-    return F.when(text.rlike(CLOCK_TIME), _two_digits(text, 1) * 60 + _two_digits(text, 4))
+    return F.when(is_clock_time(column), F.expr(f"{_two_digits(column, 1)} * 60 + {_two_digits(column, 4)}"))
 
 
-def second_of_day(text: Column) -> Column:
-    return minute_of_day(text) * 60 + _two_digits(text, 7)
+def second_of_day(column: str) -> Column:
+    return minute_of_day(column) * 60 + F.expr(_two_digits(column, 7))
 
 
 def clock_time(seconds: Column) -> Column:
@@ -77,5 +78,9 @@ def clock_time(seconds: Column) -> Column:
     return F.when(seconds.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
 
 
-def _two_digits(text: Column, start: int) -> Column:
-    return F.substring(text, start, 2).try_cast("int")
+def _matches(column: str, pattern: str) -> str:
+    return f"`{column}` RLIKE r'{pattern}'"
+
+
+def _two_digits(column: str, start: int) -> str:
+    return f"try_cast(substring(`{column}`, {start}, 2) AS int)"

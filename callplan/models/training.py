@@ -6,27 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from callplan.operators.encoding import FeatureSpace, Levels, Scaler, select_features, with_label
-from callplan.operators.history import enrich
-from callplan.operators.sampling import SEED, stratified_split
+from callplan.operators.history import enrich_log
+from callplan.operators.sampling import SEED, class_sizes, stratified_split
 from callplan.session import in_parallel
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 
 class MissingClassError(ValueError):
     """The rows to learn from do not hold both reached and missed calls."""
 
 
-def require_both_classes(rows: int, reached: int) -> None:
-    if not 0 < reached < rows:
-        raise MissingClassError(
-            f"a class is absent: training needs both reached and missed calls, "
-            f"but {reached} of the {rows} fitting rows were reached"
-        )
+def count_both_classes(rows: DataFrame) -> tuple[int, int]:
+    """The numbers of missed and reached calls to learn from, neither of which may be 0."""
+    missed, reached = class_sizes(rows)
+    if not (missed and reached):
+        raise MissingClassError(f"a class is absent: cannot train on {reached} reached and {missed} missed calls")
+    return missed, reached
 
 
-def labelled_features(calls: DataFrame) -> DataFrame:
-    """Checkpoint the ids, ``label`` and seven inputs of clean calls, since training reads them often."""
-    return checkpoint(select_features(with_label(enrich(calls)), "visit_id", "contact_id", "label"))
+def labelled_features(visits: DataFrame) -> DataFrame:
+    """Materialize the ids, ``label`` and seven inputs of a log's clean calls, which training reads often."""
+    return materialize(select_features(with_label(enrich_log(visits)), "visit_id", "contact_id", "label"))
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,14 @@ class TrainingSet:
     space: FeatureSpace
 
     @classmethod
-    def build(cls, calls: DataFrame, seed: int = SEED) -> "TrainingSet":
-        labelled = labelled_features(calls)
+    def build(cls, visits: DataFrame, seed: int = SEED) -> "TrainingSet":
+        labelled = labelled_features(visits)
 
         def split_and_scale() -> tuple[DataFrame, Scaler]:
             rows = stratified_split(labelled, seed=seed)
             return rows, Scaler.fit(rows.where("split = 'train'"))
 
-        (rows, scaler), levels = in_parallel(calls.sparkSession, [split_and_scale, partial(Levels.fit, labelled)])
+        (rows, scaler), levels = in_parallel(visits.sparkSession, [split_and_scale, partial(Levels.fit, labelled)])
         return cls(rows, FeatureSpace(levels, scaler))
 
     @property

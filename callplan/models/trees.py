@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callplan.functions.outcomes import is_predicted
-from callplan.models.training import require_both_classes
+from callplan.models.training import count_both_classes
 from callplan.operators.encoding import CATEGORIES, NUMBERS, LevelValues
-from callplan.operators.sampling import SEED, class_sizes
+from callplan.operators.sampling import SEED
 from callplan.session import in_parallel
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 # A category's rate counts this many extra calls at the overall rate, which steadies rare ones.
 PRIOR_CALLS = 20
@@ -35,7 +35,7 @@ class RateEncoder:
     def fit(cls, rows: DataFrame, overall_rate: float) -> "RateEncoder":
         rate = (F.sum("label") + PRIOR_CALLS * overall_rate) / (F.count("*") + PRIOR_CALLS)
         levels = rows.unpivot("label", list(CATEGORIES), "feature", "category").groupBy("feature", "category")
-        return cls(LevelValues(checkpoint(levels.agg(rate.alias("rate"))), "rate"), overall_rate)
+        return cls(LevelValues(materialize(levels.agg(rate.alias("rate"))), "rate"), overall_rate)
 
     def with_features(self, calls: DataFrame) -> DataFrame:
         rates = (F.coalesce(f"{feature}_rate", F.lit(self.overall_rate)) for feature in CATEGORIES)
@@ -57,11 +57,10 @@ class TreeModel:
 
 def fit_tree_models(rows: DataFrame, seed: int = SEED) -> dict[str, TreeModel]:
     """Train 'random_forest' and 'boosted_trees' on labelled, enriched calls."""
-    sizes = class_sizes(rows)
-    size = sizes[0] + sizes[1]
-    require_both_classes(size, sizes[1])
-    encoder = RateEncoder.fit(rows, sizes[1] / size)
-    inputs = checkpoint(encoder.with_features(rows).select("label", "features")).coalesce(size // ROWS_PER_TASK + 1)
+    missed, reached = count_both_classes(rows)
+    size = missed + reached
+    encoder = RateEncoder.fit(rows, reached / size)
+    inputs = materialize(encoder.with_features(rows).select("label", "features")).coalesce(size // ROWS_PER_TASK + 1)
     estimators = {
         "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed),
         "boosted_trees": GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed),

@@ -20,7 +20,7 @@ from callplan.functions.arrays import from_matrix, to_matrix
 from callplan.functions.numbers import constant
 from callplan.operators.encoding import NUMBERS, Levels
 from callplan.operators.groups import Groups
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 from callplan.sources.tables import small_table
 
 MAX_STEPS = 60
@@ -47,11 +47,11 @@ def fit_wide(vectors: DataFrame, levels: Levels, c: float) -> tuple[DataFrame, l
     reps = levels.table.where("feature = 'rep'").selectExpr("position", "0D AS weight", "0D AS step")
     shared_step, lowest = np.zeros_like(shared), np.inf
 
-    for step in range(MAX_STEPS):
+    for _ in range(MAX_STEPS):
         weighted = _with_rep_weights(rows, reps, by_first, by_second)
         derive = partial(_derivatives, shared=shared, n_reps=n_reps, c=c)
         sums = weighted.mapInArrow(derive, SUMS_SCHEMA).groupBy("position").agg(_add_up("sums"))
-        state = checkpoint(sums.join(reps, "position", "full"), step)
+        state = materialize(sums.join(reps, "position", "full"))
         objective, rep_promise, gradient, hessian = _reduced_system(state, shared)
         if objective > lowest:
             shared_step /= 2
@@ -113,9 +113,10 @@ def _reduced_system(state: DataFrame, shared: np.ndarray) -> tuple[float, float,
     reps = state.where(f"position <> {SHARED} AND sums IS NOT NULL")
     removed = np.array(reps.mapInArrow(_eliminate_reps, SUMS_SCHEMA).agg(_add_up("sums")).first().sums)
     penalty, products = removed[0], removed[1:].reshape(size + 1, size + 1)
-    gradient = overall[1 : size + 1] + shared - products[0, 1:]
-    hessian = overall[size + 1 :].reshape(size, size) + np.eye(size) - products[1:, 1:]
-    return overall[0] + penalty + shared @ shared / 2, products[0, 0], gradient, hessian
+    penalised = np.append(np.ones(size - 1), 0)
+    gradient = overall[1 : size + 1] + penalised * shared - products[0, 1:]
+    hessian = overall[size + 1 :].reshape(size, size) + np.diag(penalised) - products[1:, 1:]
+    return overall[0] + penalty + penalised @ shared**2 / 2, products[0, 0], gradient, hessian
 
 
 def _eliminate_reps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,65 +10,54 @@ from pyspark.sql import functions as F
 from callplan.functions import dates
 from callplan.functions.outcomes import REACHED, is_reached
 
-# Each checked input column, with the column that is null when the input is missing or unreadable.
-CHECKED_COLUMNS = {
-    "rep": "rep",
-    "contact_id": "contact_id",
-    "contact_name": "contact_name",
-    "specialty": "specialty",
-    "product": "product",
-    "date_raw": "visit_date",
-    "time_raw": "minute_of_day",
-    "outcome": "outcome",
-}
-
-
-def validate(visits: DataFrame, rule: dates.RepairRule = "day28") -> DataFrame:
-    """Add ``visit_date``, ``minute_of_day`` and whether the row ``is_clean``."""
-    parsed = parse_dates(visits, rule=rule).withColumn("minute_of_day", dates.minute_of_day(F.col("time_raw")))
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in CHECKED_COLUMNS.values())
-    return parsed.withColumn("is_clean", F.expr(complete))
+# A clean call has all of these, and a readable date and time.
+REQUIRED_COLUMNS = ("rep", "contact_id", "contact_name", "specialty", "product", "outcome")
+
+
+def is_clean() -> Column:
+    """Whether a raw call is fit for modelling. Never null."""
+    complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in REQUIRED_COLUMNS))
+    return complete & dates.is_clock_time("time_raw") & F.isnotnull(dates.repaired_date("date_raw"))
 
 
 def clean(visits: DataFrame, rule: dates.RepairRule = "day28", positive: str = REACHED) -> DataFrame:
-    """The valid calls, with ``visit_date``, ``minute_of_day``, ``weekday`` and ``reached`` added."""
-    derived = {"weekday": dates.weekday_name(F.col("visit_date")), "reached": is_reached(positive=positive)}
-    return validate(visits, rule).where("is_clean").drop("is_clean").withColumns(derived)
+    """The valid calls, with ``visit_date``, ``minute_of_day``, ``reached`` and ``weekday`` added."""
+    derived = {
+        "visit_date": dates.repaired_date("date_raw", rule),
+        "minute_of_day": dates.minute_of_day("time_raw"),
+        "reached": is_reached(positive=positive),
+    }
+    return visits.where(is_clean()).withColumns(derived).withColumn("weekday", dates.weekday_name("visit_date"))
 
 
 def rejected(visits: DataFrame) -> DataFrame:
-    """The calls that ``clean`` leaves out, with every column at fault in ``bad_columns``."""
-    faults = [F.when(F.isnull(witness), column) for column, witness in CHECKED_COLUMNS.items()]
-    bad_columns = F.array_compact(F.array(faults)).alias("bad_columns")
-    return validate(visits).where("NOT is_clean").select(*visits.columns, bad_columns)
+    """The calls that ``clean`` leaves out, with every column at fault in ``bad_columns``, in table order."""
+    faults = {column: F.isnull(column) for column in REQUIRED_COLUMNS}
+    faults["date_raw"] = F.isnull(dates.repaired_date("date_raw"))
+    faults["time_raw"] = ~dates.is_clock_time("time_raw")
+    named = [F.when(faults[column], column) for column in visits.columns if column in faults]
+    return visits.where(~is_clean()).withColumn("bad_columns", F.array_compact(F.array(named)))
 
 
 def repair_dates(visits: DataFrame, column: str = "date_raw") -> DataFrame:
     """Add the kind of date text, and the date and weekday that each repair rule makes of it."""
-    text = F.col(column)
-    return visits.withColumns(
-        {
-            "kind": dates.date_kind(text),
-            "date_day28": dates.repaired_date(text, "day28"),
-            "date_clamped": dates.repaired_date(text, "clamp"),
-        }
-    ).withColumns(
-        {
-            "weekday_day28": dates.weekday_name(F.col("date_day28")),
-            "weekday_clamped": dates.weekday_name(F.col("date_clamped")),
-        }
-    )
+    repaired = {
+        "kind": dates.date_kind(column),
+        "date_day28": dates.repaired_date(column, "day28"),
+        "date_clamped": dates.repaired_date(column, "clamp"),
+    }
+    weekdays = {f"weekday_{rule}": dates.weekday_name(f"date_{rule}") for rule in ("day28", "clamped")}
+    return visits.withColumns(repaired).withColumns(weekdays)
 
 
 def parse_dates(
     visits: DataFrame, column: str = "date_raw", rule: dates.RepairRule = "day28", strict: bool = False
 ) -> DataFrame:
     """Add ``visit_date``. Unreadable text gives null, or fails the job when ``strict``."""
-    text = F.col(column)
-    date = dates.repaired_date(text, rule)
+    date = dates.repaired_date(column, rule)
     if strict:
-        error = F.raise_error(F.concat(F.lit(f"unreadable date in {column}: "), text))
-        date = F.when(text.isNotNull(), F.coalesce(date, error))
+        error = F.raise_error(F.concat(F.lit(f"unreadable date in {column}: "), column))
+        date = F.when(F.isnotnull(column), F.coalesce(date, error))
     return visits.withColumn("visit_date", date)
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from callplan.operators.groups import Groups, fits_broadcast, lookup
 from callplan.settings import TASK_ROWS
-from callplan.sources.scratch import checkpoint, checkpoint_measured
+from callplan.sources.scratch import materialize
 
 
 def with_component(frame: DataFrame, node: str, shared: str) -> DataFrame:
     """Add ``component``, equal for all ``node`` values joined by a chain of common ``shared`` values.
 
-    ``frame`` is read several times, so it should be stored or checkpointed.
+    ``frame`` is read several times, so it should be stored or materialized.
     """
     # Linking each node to one hub per shared value connects as much as listing all pairs would.
     stars = Groups.of(frame, shared).totals(frame.select(node, shared), hub=F.min(node))
@@ -35,30 +35,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         ordered = links.where("left <> right").select(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        links, remaining = checkpoint_measured(ordered.distinct(), step, rows=F.count("*"))
-        if remaining.rows <= limit:
+        links = materialize(ordered.distinct())
+        if links.count() <= limit:
             break
-        merges.append(checkpoint(_choose_merges(links, step)))
+        merges.append(materialize(_choose_merges(links, step)))
         links = _contract(links, merges[-1])
 
     node_type = links.schema["left"].dataType.simpleString()
     last_links = links.groupBy(F.lit(True))
-    labels = checkpoint(last_links.applyInArrow(_union_find, f"node {node_type}, component {node_type}"))
-    for step, merged in enumerate(reversed(merges)):
+    labels = materialize(last_links.applyInArrow(_union_find, f"node {node_type}, component {node_type}"))
+    for merged in reversed(merges):
         joined = lookup(merged, labels.withColumnRenamed("node", "target"), "target")
-        labels = checkpoint(joined.select("node", F.coalesce("component", "target").alias("component")), step)
+        labels = materialize(joined.select("node", F.coalesce("component", "target").alias("component")))
     return labels
 
 
 def scheduling_groups(calls: DataFrame) -> DataFrame:
     """Each rep with the group of reps that shared contacts tie them to, named after its first rep."""
-    pairs = checkpoint(calls.select("rep", "contact_id").distinct())
+    pairs = materialize(calls.select("rep", "contact_id").distinct())
     stars = Groups.of(pairs, "contact_id").totals(pairs, hub=F.min("rep"))
-    links = checkpoint(stars.groupBy("rep", "hub").count())
+    links = materialize(stars.groupBy("rep", "hub").count())
     labels = connected_components(links.selectExpr("rep AS left", "hub AS right"))
     # Counting each contact at its hub only makes the counts of a group's reps add up.
     reps = links.groupBy("rep").agg(F.expr("sum(if(rep = hub, count, 0))").alias("hub_contacts"))
-    reps = checkpoint(
+    reps = materialize(
         reps.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
             "component", F.coalesce("component", "rep")
         )
@@ -85,7 +85,7 @@ def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
         links = lookup(links, merged.withColumnRenamed("node", end), end, small=small)
         links = links.drop(end).withColumnRenamed("target", end)
         if not small:
-            links = checkpoint(links)
+            links = materialize(links)
     return links
 
 

@@ -5,14 +5,15 @@ The levels stay in a table, because the rep block grows with the sales force.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callplan.operators.groups import fits_broadcast, lookup
 from callplan.operators.ordering import number_rows
-from callplan.sources.scratch import checkpoint
+from callplan.session import in_parallel
+from callplan.sources.scratch import materialize
 from callplan.sources.store import Version
 from callplan.sources.tables import small_table
 
@@ -39,7 +40,7 @@ def with_label(calls: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LevelValues:
-    """A stored or checkpointed table with one ``value`` per ``feature`` and ``category``."""
+    """A stored or materialized table with one ``value`` per ``feature`` and ``category``."""
 
     table: DataFrame
     value: str
@@ -48,7 +49,7 @@ class LevelValues:
         """Add ``<feature>_<value>`` for each feature; it is null for a category without a row."""
         for feature in sorted(features, key=lambda name: not self._small[name]):
             if not self._small[feature]:
-                frame = checkpoint(frame)
+                frame = materialize(frame)
             frame = lookup(frame, self._of(feature), feature, small=self._small[feature])
         return frame
 
@@ -154,7 +155,7 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, enriched: DataFrame) -> "FeatureSpace":
-        return cls(Levels.fit(enriched), Scaler.fit(enriched))
+        return cls(*in_parallel(enriched.sparkSession, [partial(part.fit, enriched) for part in (Levels, Scaler)]))
 
     @classmethod
     def load(cls, version: Version) -> "FeatureSpace":

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callplan.operators.ordering import preceding_by_range, preceding_by_window
 from callplan.settings import BROADCAST_BYTES, TASK_ROWS
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 # Bounds what is collected and broadcast. A key left off a full list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
@@ -60,8 +60,8 @@ class Groups:
         ]
 
     def pin(self, frame: DataFrame) -> DataFrame:
-        """Checkpoint a costly input if it has hot keys, since the two routes each read it."""
-        return checkpoint(frame) if self.hot else frame
+        """Materialize a costly input if it has hot keys, since the two routes each read it."""
+        return materialize(frame) if self.hot else frame
 
     def totals(self, frame: DataFrame, **aggregates: Column) -> DataFrame:
         """Add each row's group aggregates as new columns. Hot rows are not shuffled at all."""
@@ -120,7 +120,7 @@ class Groups:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored or checkpointed table of numbers, text and numeric arrays against the limit."""
+    """Measure a stored or materialized table of numbers, text and numeric arrays against the limit."""
     sizes = [F.lit(16 * len(table.columns)).cast("long")]
     for name, data_type in table.dtypes:
         if data_type == "string":

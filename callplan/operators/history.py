@@ -3,44 +3,51 @@
 Most contacts are called once or twice, too rarely for a weight of their own, so the models know a
 contact by two numbers: how often they were called and how often they were reached. History goes by
 name, while schedules go by id.
+
+The operators take the ``Groups`` that define whose history it is. These are best found on the raw
+log, which costs a scan of one column and no validation.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callplan.operators.cleaning import clean
 from callplan.operators.groups import Groups, lookup
 from callplan.operators.reach import reach_counts, reach_rate
 
 HISTORY_KEY = "contact_name"
 
 
-def count_encode(calls: DataFrame, key: str = HISTORY_KEY) -> DataFrame:
-    """Add ``n_visits``, the number of calls with the same key."""
-    return Groups.of(calls, key).totals(calls, n_visits=F.count("*"))
+def enrich_log(visits: DataFrame, key: str = HISTORY_KEY) -> DataFrame:
+    """The clean calls of a raw log, with their contact's history."""
+    return enrich(clean(visits), Groups.of(visits, key))
+
+
+def count_encode(calls: DataFrame, contacts: Groups) -> DataFrame:
+    """Add ``n_visits``, the number of calls to the same contact."""
+    return contacts.totals(calls, n_visits=F.count("*"))
 
 
-def enrich(calls: DataFrame, key: str = HISTORY_KEY) -> DataFrame:
-    """Add ``n_visits``, ``n_reached`` and ``success_rate`` over all calls with the same key.
+def enrich(calls: DataFrame, contacts: Groups) -> DataFrame:
+    """Add ``n_visits``, ``n_reached`` and ``success_rate`` over all calls to the same contact.
 
     The rate includes the call's own outcome. ``enrich_from`` and ``prior_history`` do not leak it.
     """
-    counted = Groups.of(calls, key).totals(calls, n_visits=F.count("*"), n_reached=F.count_if("reached"))
+    counted = contacts.totals(calls, n_visits=F.count("*"), n_reached=F.count_if("reached"))
     return counted.withColumn("success_rate", reach_rate())
 
 
-def enrich_from(calls: DataFrame, fitting: Column, key: str = HISTORY_KEY) -> DataFrame:
-    """``enrich`` from the ``fitting`` rows only. A key without any gets their overall rate."""
+def enrich_from(calls: DataFrame, contacts: Groups, fitting: Column) -> DataFrame:
+    """``enrich`` from the ``fitting`` rows only. A contact without any gets their overall rate."""
     overall_rate = calls.where(fitting).agg(F.avg(F.col("reached").cast("double"))).scalar()
-    counted = Groups.of(calls, key).totals(
-        calls, n_visits=F.count_if(fitting), n_reached=F.count_if(fitting & F.col("reached"))
-    )
+    counted = contacts.totals(calls, n_visits=F.count_if(fitting), n_reached=F.count_if(fitting & F.col("reached")))
     return counted.withColumn("success_rate", F.coalesce(F.try_divide("n_reached", "n_visits"), overall_rate))
 
 
-def prior_history(calls: DataFrame, key: str = HISTORY_KEY) -> DataFrame:
+def prior_history(calls: DataFrame, contacts: Groups) -> DataFrame:
     """Each call's ``visit_id`` with its contact's history as it stood just before the call."""
-    earlier = Groups.of(calls, key).preceding(
-        calls.select("visit_id", key, "visit_date", "time_raw", "reached"),
+    earlier = contacts.preceding(
+        calls.select("visit_id", *contacts.keys, "visit_date", "time_raw", "reached"),
         ["visit_date", "time_raw", "visit_id"],
         sums={"prior_visits": F.lit(1), "prior_reached": F.col("reached").cast("int")},
         maxima={"previous_date": F.col("visit_date")},
@@ -54,17 +61,15 @@ def prior_history(calls: DataFrame, key: str = HISTORY_KEY) -> DataFrame:
     )
 
 
-def extended_features(calls: DataFrame) -> DataFrame:
+def extended_features(calls: DataFrame, reps: Groups) -> DataFrame:
     """Add the month and the rep's own success rate, with and without the call itself."""
-    counted = Groups.of(calls, "rep").totals(calls, rep_visits=F.count("*"), rep_reached=F.count_if("reached"))
-    visits, reached = F.col("rep_visits"), F.col("rep_reached")
-    return counted.withColumns(
-        {
-            "month_no": F.month("visit_date"),
-            "rep_success_rate": reached / visits,
-            "rep_rate_without_self": F.try_divide(reached - F.col("reached").cast("int"), visits - 1),
-        }
-    ).drop("rep_reached")
+    return reps.totals(calls, rep_visits=F.count("*"), rep_reached=F.count_if("reached")).selectExpr(
+        *calls.columns,
+        "month(visit_date) AS month_no",
+        "rep_visits",
+        "rep_reached / rep_visits AS rep_success_rate",
+        "try_divide(rep_reached - int(reached), rep_visits - 1) AS rep_rate_without_self",
+    )
 
 
 def contact_history(calls: DataFrame, key: str = HISTORY_KEY) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.functions.numbers import constant
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in these low bits.
 PLACE_MASK = 2**33 - 1
@@ -18,7 +18,7 @@ PLACE_MASK = 2**33 - 1
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Number all rows without gaps, in one shuffle. ``order`` must leave no ties."""
-    ranged = checkpoint(
+    ranged = materialize(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns(
@@ -55,7 +55,7 @@ def preceding_by_range(
     maxima: Mapping[str, Column],
 ) -> DataFrame:
     """``preceding_by_window`` for a bounded number of groups of any size."""
-    ranged = checkpoint(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     ranged = ranged.withColumn("_group", F.struct(*keys))
     piece = ["_group", "_range"]
     carried = {name: f"_carried_{name}" for name in (*sums, *maxima)}

@@ -14,7 +14,7 @@ from callplan.operators.cleaning import filter_reached, is_missing, parse_dates
 from callplan.operators.groups import Groups
 from callplan.operators.ordering import number_rows
 from callplan.operators.slots import STANDARD_WEEK, SlotGrid
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 
 DURATIONS = ("dial_sec", "talk_sec")
 
@@ -44,7 +44,7 @@ def visits_per_contact(visits: DataFrame, key: str = "contact_name") -> DataFram
 
     Only the distinct counts are ranked and broadcast: n calls allow fewer than sqrt(2n) of them.
     """
-    counts = checkpoint(call_counts(visits, key))
+    counts = materialize(call_counts(visits, key))
     busier = Window.orderBy(F.desc("n_visits")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(busier), F.lit(0)) + 1
     ranks = counts.groupBy("n_visits").count().select("n_visits", rank.alias("visit_rank"))
@@ -102,7 +102,7 @@ def visits_per_weekday(visits: DataFrame) -> DataFrame:
     counts = week.join(call_counts(dated, "weekday_no"), "weekday_no", "left").fillna(0)
     return counts.select(
         "weekday_no",
-        dates.name_of_weekday(F.col("weekday_no")).alias("weekday"),
+        dates.name_of_weekday("weekday_no").alias("weekday"),
         "n_visits",
         "n_reached",
         F.try_divide("n_reached", "n_visits").alias("reach_rate"),
@@ -123,7 +123,7 @@ def max_rep_load(visits: DataFrame, capacity: int = STANDARD_WEEK.size, rep: str
 
 def working_day(visits: DataFrame, *by: str) -> DataFrame:
     """The earliest and latest calling minute among calls with a rep and a readable time."""
-    timed = visits.withColumn("minute", dates.minute_of_day(F.col("time_raw")))
+    timed = visits.withColumn("minute", dates.minute_of_day("time_raw"))
     return (
         timed.where("rep IS NOT NULL AND minute IS NOT NULL")
         .groupBy(*by)
@@ -177,7 +177,7 @@ def log_summary(visits: DataFrame, per_rep: DataFrame, per_contact: DataFrame) -
         F.count("*").alias("n_visits"),
         F.count_if(incomplete).alias("n_incomplete"),
         F.count_if(is_reached()).alias("n_reached"),
-        F.count_if(dates.is_dotted_date(F.col("date_raw"))).alias("n_dotted_dates"),
+        F.count_if(dates.is_dotted_date("date_raw")).alias("n_dotted_dates"),
     )
     reps = per_rep.agg(F.count("*").alias("n_reps"))
     return _side_by_side(totals, reps, single_visit_contacts(per_contact)).select(
@@ -193,7 +193,7 @@ def log_summary(visits: DataFrame, per_rep: DataFrame, per_contact: DataFrame) -
 
 def namesake_contacts(visits: DataFrame) -> DataFrame:
     """Pairs of id and name that are not one to one, with the success rate under either key."""
-    pairs = checkpoint(call_counts(visits, "contact_id", "contact_name"))
+    pairs = materialize(call_counts(visits, "contact_id", "contact_name"))
     by_name, by_id = Groups.several(pairs, ["contact_name"], ["contact_id"])
     size, calls, reached = F.count("*"), F.sum("n_visits"), F.sum("n_reached")
     pairs = by_name.totals(pairs, ids_for_name=size, name_calls=calls, name_reached=reached)

@@ -46,7 +46,7 @@ def reach_rate_cube(calls: DataFrame) -> DataFrame:
 def call_overlaps(calls: DataFrame) -> DataFrame:
     """Per rep, the calls that outlast a minute and those that start before an earlier one has ended."""
     seconds = usable_duration(F.col("dial_sec")) + usable_duration(F.col("talk_sec"))
-    start = F.unix_date("visit_date").cast("long") * SECONDS_PER_DAY + second_of_day(F.col("time_raw"))
+    start = F.unix_date("visit_date").cast("long") * SECONDS_PER_DAY + second_of_day("time_raw")
     timed = calls.select(
         "rep", "visit_id", (start * 1000).alias("start_ms"), F.round(seconds * 1000).alias("length_ms")
     ).where("length_ms IS NOT NULL")

@@ -30,10 +30,10 @@ def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys), 1)
 
 
-def class_sizes(frame: DataFrame) -> dict[int, int]:
-    """Rows with ``label`` 0 and with ``label`` 1."""
+def class_sizes(frame: DataFrame) -> tuple[int, int]:
+    """The numbers of rows with ``label`` 0 and with ``label`` 1."""
     missed, reached = frame.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    return {0: missed, 1: reached}
+    return missed, reached
 
 
 def stratified_split(

@@ -7,8 +7,8 @@ from callplan.models.training import TrainingSet
 from callplan.operators import bookings as booked
 from callplan.operators.cleaning import clean
 from callplan.operators.encoding import NUMBERS, SCALED, FeatureSpace, Levels, Scaler
-from callplan.operators.history import contact_history, enrich
-from callplan.sources.scratch import checkpoint
+from callplan.operators.history import contact_history, enrich_log
+from callplan.sources.scratch import materialize, scratch_scope
 from callplan.sources.store import Store
 
 FEATURE_COLUMNS = (
@@ -30,9 +30,10 @@ FEATURE_COLUMNS = (
 def build_feature_table(visits: DataFrame, output: str) -> DataFrame:
     """Publish and return ``features``: the clean calls with their contact's history."""
     with Store(visits.sparkSession, output).publish() as version:
-        return version.write("features", enrich(clean(visits)).select(*FEATURE_COLUMNS))
+        return version.write("features", enrich_log(visits).select(*FEATURE_COLUMNS))
 
 
+@scratch_scope()
 def fit_levels(visits: DataFrame, output: str) -> DataFrame:
     """Publish and return the one-hot ``levels`` of the clean calls."""
     with Store(visits.sparkSession, output).publish() as version:
@@ -41,16 +42,17 @@ def fit_levels(visits: DataFrame, output: str) -> DataFrame:
 
 def scale_numbers(visits: DataFrame, output: str) -> DataFrame:
     """Publish the ``divisors`` fitted on all clean calls, and return those calls' scaled numbers."""
-    numbers = checkpoint(enrich(clean(visits)).select("visit_id", *NUMBERS))
+    numbers = materialize(enrich_log(visits).select("visit_id", *NUMBERS))
     scaler = Scaler.fit(numbers)
     with Store(visits.sparkSession, output).publish() as version:
         version.write("divisors", scaler.table(version.spark))
     return scaler.scale(numbers).select("visit_id", *SCALED)
 
 
+@scratch_scope()
 def build_training_set(visits: DataFrame, output: str) -> DataFrame:
     """Publish and return the encoded ``examples``, partitioned by split, with their levels and divisors."""
-    data = TrainingSet.build(clean(visits))
+    data = TrainingSet.build(visits)
     width = F.lit(data.space.levels.width).alias("width")
     examples = data.space.apply(data.rows).select("visit_id", "split", "label", width, "hot_positions", *SCALED)
     with Store(visits.sparkSession, output).publish() as version:
@@ -58,12 +60,12 @@ def build_training_set(visits: DataFrame, output: str) -> DataFrame:
         return version.write("examples", examples, partition_by=["split"])
 
 
+@scratch_scope()
 def fit_encoding(visits: DataFrame, output: str) -> None:
     """Publish all that ``encode_bookings`` needs: the log's levels, divisors and contact ``history``."""
-    calls = clean(visits)
-    space = FeatureSpace.fit(enrich(calls))
+    space = FeatureSpace.fit(enrich_log(visits))
     with Store(visits.sparkSession, output).publish() as version:
-        version.write_all({**space.tables(), "history": contact_history(calls)})
+        version.write_all({**space.tables(), "history": contact_history(clean(visits))})
 
 
 def encode_bookings(bookings: DataFrame, encoding: str) -> DataFrame:

@@ -6,6 +6,7 @@ from callplan.operators import changes, profiling
 from callplan.operators.cleaning import clean, rejected
 from callplan.session import in_parallel
 from callplan.sources.keyed import KeyedTable
+from callplan.sources.scratch import scratch_scope
 from callplan.sources.store import Store, Version
 from callplan.sources.tables import check_schema
 from callplan.sources.workbooks import SheetLayout, Workbooks
@@ -24,6 +25,7 @@ CLEAN_COLUMNS = (
 )
 
 
+@scratch_scope()
 def ingest_workbooks(uploads: DataFrame, output: str, layout: SheetLayout = SheetLayout()) -> DataFrame:
     """Publish the sheet rows as ``calls`` and the refused uploads as ``bad_files``; return the calls."""
     workbooks = Workbooks.decode(uploads, layout)
@@ -43,6 +45,7 @@ def validate_log(visits: DataFrame, output: str) -> DataFrame:
         return calls
 
 
+@scratch_scope()
 def profile_log(visits: DataFrame, output: str) -> DataFrame:
     """Publish the profile tables and return the log's one-row summary."""
     with Store(visits.sparkSession, output).publish() as version:

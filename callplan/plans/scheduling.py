@@ -15,14 +15,14 @@ from callplan.models.network import fit_network
 from callplan.models.scorecard import Scorecard
 from callplan.models.training import TrainingSet
 from callplan.operators.changes import apply_edits
-from callplan.operators.cleaning import clean, rejected
-from callplan.operators.history import enrich
+from callplan.operators.cleaning import rejected
+from callplan.operators.history import enrich_log
 from callplan.operators.ordering import number_rows
 from callplan.operators.slots import SEAT, STANDARD_WEEK, SlotGrid
 from callplan.plans.intake import write_profile
 from callplan.plans.modelling import write_evaluation
 from callplan.session import in_parallel
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize, scratch_scope
 from callplan.sources.store import Store, Version
 from callplan.sources.workbooks import Workbooks, read_workbook_folder
 
@@ -42,6 +42,7 @@ def plan_from_workbook_folder(spark: SparkSession, folder: str, output: str) ->
     return plan_from_workbooks(read_workbook_folder(spark, folder), output)
 
 
+@scratch_scope()
 def plan_from_workbooks(uploads: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Load, validate, profile, train, evaluate and plan; publish every step's tables and return the plan."""
     spark, workbooks = uploads.sparkSession, Workbooks.decode(uploads)
@@ -67,6 +68,7 @@ def plan_from_workbooks(uploads: DataFrame, output: str, grid: SlotGrid = STANDA
         return in_parallel(spark, [write_plan, write_model])[0]
 
 
+@scratch_scope()
 def plan_from_log(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Train the balanced logistic model and plan with it; publish the model, ``quarantine`` and plan."""
     data, model = _train(visits)
@@ -81,6 +83,7 @@ def plan_from_log(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK
         return in_parallel(version.spark, [write_plan, write_rest])[0]
 
 
+@scratch_scope()
 def plan_with_scorecard(
     visits: DataFrame, scorecard: Scorecard, output: str, grid: SlotGrid = STANDARD_WEEK
 ) -> DataFrame:
@@ -89,9 +92,10 @@ def plan_with_scorecard(
         return write_schedule(version, _scorecard_plan(visits, scorecard, grid))
 
 
+@scratch_scope()
 def plan_with_network(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Train the network and plan with it, so that contacts can differ in their best times."""
-    data = TrainingSet.build(clean(visits))
+    data = TrainingSet.build(visits)
     model = fit_network(data.train, data.space).model
     with Store(visits.sparkSession, output).publish() as version:
 
@@ -103,6 +107,7 @@ def plan_with_network(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_
         return in_parallel(version.spark, [write_plan, partial(version.write_all, model.tables())])[0]
 
 
+@scratch_scope()
 def plan_from_offers(offers: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Plan with another system's scores, from its offers for the grid's slots; publish and return the plan."""
     plan = grid.describe(greedy_assign(offers.where(grid.contains(F.col("slot_no")))))
@@ -110,6 +115,7 @@ def plan_from_offers(offers: DataFrame, output: str, grid: SlotGrid = STANDARD_W
         return write_schedule(version, plan.select("contact_id", "visit_id", "rep", *SLOT_COLUMNS, "score"))
 
 
+@scratch_scope()
 def replan(
     visits: DataFrame, edits: DataFrame, scorecard: Scorecard, output: str, grid: SlotGrid = STANDARD_WEEK
 ) -> DataFrame:
@@ -124,7 +130,7 @@ def replan(
 
     def new_plan() -> DataFrame:
         edited = apply_edits(visits, edits).drop("dial_sec", "talk_sec", "note")
-        return _scorecard_plan(checkpoint(edited), scorecard, grid)
+        return _scorecard_plan(materialize(edited), scorecard, grid)
 
     old, new = in_parallel(store.spark, [current_plan, new_plan])
     with store.publish() as version:
@@ -132,10 +138,10 @@ def replan(
 
 
 def _train(visits: DataFrame) -> tuple[TrainingSet, LogisticModel]:
-    data = TrainingSet.build(clean(visits))
+    data = TrainingSet.build(visits)
     return data, fit_balanced_logistic(data.train, data.space)
 
 
 def _scorecard_plan(visits: DataFrame, scorecard: Scorecard, grid: SlotGrid) -> DataFrame:
-    plan = Planner(enrich(clean(visits)), scorecard, ["product"]).week(grid)
+    plan = Planner(enrich_log(visits), scorecard, ["product"]).week(grid)
     return plan.select("contact_id", "visit_id", "rep", "product", *SLOT_COLUMNS, "score", "p_success")

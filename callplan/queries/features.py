@@ -9,8 +9,8 @@ from callplan.models.training import labelled_features
 from callplan.operators import encoding, history, sampling
 from callplan.plans import features
 from callplan.queries import common_sql as sql
-from callplan.queries.inputs import clean_calls, enriched_calls, output_folder, raw_log
-from callplan.sources.scratch import checkpoint
+from callplan.queries.inputs import clean_calls, enriched_calls, grouped_calls, output_folder, raw_log
+from callplan.sources.scratch import materialize
 from callplan.sources.tables import read_table
 
 ENCODED = f"""{sql.calls()},
@@ -48,7 +48,7 @@ ENRICH_VISITS_SQL = f"""
 
 def count_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean call the number of calls to its contact."""
-    return history.count_encode(clean_calls(spark, data_dir)).select("visit_id", "contact_name", "n_visits")
+    return history.count_encode(*grouped_calls(spark, data_dir)).select("visit_id", "contact_name", "n_visits")
 
 
 COUNT_ENCODE_SQL = f"WITH {sql.calls()} SELECT visit_id, contact_name, n_visits FROM enriched"
@@ -64,8 +64,9 @@ SUCCESS_RATE_ENCODE_SQL = f"WITH {sql.calls()} SELECT visit_id, contact_name, su
 
 def holdout_success_rate(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 4, 1)) -> DataFrame:
     """Fit contact history on the calls before ``cutoff`` only, so later outcomes cannot leak into it."""
-    calls = clean_calls(spark, data_dir).withColumn("held_out", F.col("visit_date") >= cutoff)
-    enriched = history.enrich_from(calls, ~F.col("held_out"))
+    calls, contacts = grouped_calls(spark, data_dir)
+    marked = calls.withColumn("held_out", F.col("visit_date") >= cutoff)
+    enriched = history.enrich_from(marked, contacts, fitting=~F.col("held_out"))
     return enriched.select("visit_id", "held_out", "n_visits", "success_rate")
 
 
@@ -80,7 +81,7 @@ HOLDOUT_SUCCESS_RATE_SQL = f"""
 
 def prior_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean call its contact's history up to, but without, that call."""
-    return history.prior_history(clean_calls(spark, data_dir))
+    return history.prior_history(*grouped_calls(spark, data_dir))
 
 
 PRIOR_HISTORY_FEATURES_SQL = f"""
@@ -94,7 +95,7 @@ PRIOR_HISTORY_FEATURES_SQL = f"""
 
 def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer two more features for a weak model: the month, and the rep's own success rate."""
-    extended = history.extended_features(clean_calls(spark, data_dir))
+    extended = history.extended_features(*grouped_calls(spark, data_dir, "rep"))
     return extended.select("visit_id", "month_no", "rep_visits", "rep_success_rate", "rep_rate_without_self")
 
 
@@ -143,9 +144,9 @@ ONE_HOT_ENCODE_SQL = f"WITH {ENCODED} SELECT visit_id, {HOT_POSITIONS} AS hot_po
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every clean call's label and unscaled sparse feature vector."""
-    calls = encoding.with_label(clean_calls(spark, data_dir))
-    levels = encoding.Levels.fit(calls)
-    vectors = levels.assemble(levels.encode(history.enrich(calls)), list(encoding.NUMBERS))
+    levels = encoding.Levels.fit(clean_calls(spark, data_dir))
+    calls = encoding.with_label(enriched_calls(spark, data_dir))
+    vectors = levels.assemble(levels.encode(calls), list(encoding.NUMBERS))
     return vectors.select("visit_id", "label", F.lit(levels.width).alias("width"), "positions", "entries")
 
 
@@ -171,7 +172,7 @@ SCALE_NUMERIC_SQL = f"""
 
 def densify_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export labels and features as dense 32-bit floats; the rep, whose block is wide, as one position."""
-    rows = labelled_features(clean_calls(spark, data_dir))
+    rows = labelled_features(raw_log(spark, data_dir))
     space = encoding.FeatureSpace.fit(rows)
     dense = space.levels.densify(space.apply(rows))
     return dense.select("visit_id", F.col("label").cast("float"), "rep_position", "features")
@@ -210,12 +211,12 @@ APPLY_FEATURES_SQL = f"""
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside exactly a tenth of the clean calls for testing, at random within each class."""
-    return sampling.stratified_split(checkpoint(label_encode(spark, data_dir)))
+    return sampling.stratified_split(materialize(label_encode(spark, data_dir)))
 
 
 def undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark as kept the smaller class and equally many random calls of the larger one."""
-    labels = checkpoint(label_encode(spark, data_dir))
+    labels = materialize(label_encode(spark, data_dir))
     return labels.withColumn("kept", sampling.balanced_choice(labels))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callplan.models.scorecard import MODEL_NAMES, Scorecard
 from callplan.operators.cleaning import clean
-from callplan.operators.history import enrich
+from callplan.operators.groups import Groups
+from callplan.operators.history import HISTORY_KEY, enrich_log
 from callplan.sources.scratch import new_folder
 from callplan.sources.tables import read_table
 
@@ -17,8 +18,14 @@ def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(raw_log(spark, data_dir))
 
 
+def grouped_calls(spark: SparkSession, data_dir: str, key: str = HISTORY_KEY) -> tuple[DataFrame, Groups]:
+    """The clean calls and their groups by ``key``."""
+    visits = raw_log(spark, data_dir)
+    return clean(visits), Groups.of(visits, key)
+
+
 def enriched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(clean_calls(spark, data_dir))
+    return enrich_log(raw_log(spark, data_dir))
 
 
 def scorecards(spark: SparkSession, data_dir: str, names: tuple[str, ...] = MODEL_NAMES) -> dict[str, Scorecard]:

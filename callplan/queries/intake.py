@@ -1,7 +1,6 @@
 """Load, validate, repair and correct the call log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callplan.functions import dates
 from callplan.operators import cleaning
@@ -78,7 +77,7 @@ PARSE_DATES_SQL = f"WITH {sql.calls()} SELECT visit_id, date_raw, visit_date FRO
 def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every call's weekday."""
     dated = cleaning.parse_dates(raw_log(spark, data_dir))
-    return dated.select("visit_id", dates.weekday_name(F.col("visit_date")).alias("weekday"))
+    return dated.select("visit_id", dates.weekday_name("visit_date").alias("weekday"))
 
 
 WEEKDAY_NAME_SQL = f"WITH {sql.calls()} SELECT visit_id, dayname(visit_date) AS weekday FROM parsed"
@@ -86,7 +85,7 @@ WEEKDAY_NAME_SQL = f"WITH {sql.calls()} SELECT visit_id, dayname(visit_date) AS
 
 def minute_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every call's time text into minutes since midnight."""
-    minute = dates.minute_of_day(F.col("time_raw")).alias("minute_of_day")
+    minute = dates.minute_of_day("time_raw").alias("minute_of_day")
     return raw_log(spark, data_dir).select("visit_id", "time_raw", minute)
 
 
@@ -100,7 +99,7 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILL_MISSING_SQL = """
-    WITH gaps AS (SELECT *, nullif(dial_sec, 'nan') AS dial, nullif(talk_sec, 'nan') AS talk FROM visits)
+    WITH gaps AS (SELECT *, if(isnan(dial_sec), NULL, dial_sec) AS dial, if(isnan(talk_sec), NULL, talk_sec) AS talk FROM visits)
     SELECT visit_id, contact_id, outcome, coalesce(dial, 0) AS dial_sec, coalesce(talk, 0) AS talk_sec,
         (dial IS NULL)::INT + (talk IS NULL)::INT AS n_filled
     FROM gaps"""

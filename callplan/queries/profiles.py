@@ -44,7 +44,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 NULL_PROFILE_SQL = """
     WITH gaps AS (
         SELECT count(*) - count(COLUMNS(*))
-        FROM (SELECT * REPLACE (nullif(dial_sec, 'nan') AS dial_sec, nullif(talk_sec, 'nan') AS talk_sec)
+        FROM (SELECT * REPLACE (if(isnan(dial_sec), NULL, dial_sec) AS dial_sec, if(isnan(talk_sec), NULL, talk_sec) AS talk_sec)
               FROM visits))
     SELECT *, n_missing > 0 AS any_missing
     FROM (UNPIVOT gaps ON COLUMNS(*) INTO NAME column_name VALUE n_missing)"""
@@ -193,7 +193,7 @@ def max_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MAX_DURATIONS_SQL = """
-    SELECT max(nullif(dial_sec, 'nan')) AS max_dial_sec, max(nullif(talk_sec, 'nan')) AS max_talk_sec
+    SELECT max(if(isnan(dial_sec), NULL, dial_sec)) AS max_dial_sec, max(if(isnan(talk_sec), NULL, talk_sec)) AS max_talk_sec
     FROM visits"""
 
 

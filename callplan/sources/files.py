@@ -35,3 +35,6 @@ class Folder:
             stream.write(text.encode())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another run")
+
+    def delete(self) -> None:
+        self._files.delete(self._folder, True)

@@ -2,26 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from callplan.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A checkpoint inherits Spark's size estimate, which every join multiplies until planning itself
-# becomes slow. Long loops therefore go through Parquet now and then, whose size is measured.
-STEPS_PER_REWRITE = 6
+_tables_in_scope: ContextVar[list[Folder] | None] = ContextVar("tables_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="callplan-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callplan-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -30,19 +32,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/callplan/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame, step: int = 0) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage. Loops pass their ``step``, counted from 0."""
+def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``frame`` once into a scratch table, which cuts its lineage, and read it back.
+
+    Unlike a checkpoint, Parquet lets later steps read single columns and tells Spark the true size.
+    """
     spark = frame.sparkSession
-    if (step + 1) % STEPS_PER_REWRITE == 0:
-        path = new_folder(spark, "step")
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-    shared_folder(spark)
-    return frame.checkpoint()
-
-
-def checkpoint_measured(frame: DataFrame, step: int = 0, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """Checkpoint ``frame`` and compute ``aggregates`` over it in the same job."""
-    observation = Observation()
-    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return checkpoint(observed, step), Row(**observation.get)
+    path = new_folder(spark, "scratch")
+    if (tables := _tables_in_scope.get()) is not None:
+        tables.append(Folder(spark, path))
+    frame.write.parquet(path)
+    return spark.read.schema(schema or frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the scratch tables that ``materialize`` made within a block or function.
+
+    No DataFrame that reads one of them may leave the scope; results must be published inside it.
+    """
+    tables: list[Folder] = []
+    outer = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for table in tables:
+            table.delete()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callplan.functions.dates import SECONDS_PER_DAY, clock_time
 from callplan.sources.files import Folder
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 from callplan.sources.tables import CALL_COLUMNS
 from callplan.sources.xlsx import Cell, MissingSheetError, column_number, read_sheet
 
@@ -74,7 +74,7 @@ class Workbooks:
         if files.rdd.getNumPartitions() < cores:
             files = files.repartition(cores, "workbook_id")
         schema = f"{files.drop('file_bytes').schema.toDDL()}, {DECODED_COLUMNS}"
-        return cls(checkpoint(files.mapInArrow(partial(_decode_uploads, layout=layout), schema)), layout)
+        return cls(materialize(files.mapInArrow(partial(_decode_uploads, layout=layout), schema)), layout)
 
     def audit(self) -> DataFrame:
         """Each upload's ``status``: 'ok' with its ``n_rows``, or 'unreadable', 'no_sheet' or 'bad_header'."""

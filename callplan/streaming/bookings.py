@@ -8,7 +8,7 @@ from callplan.operators.bookings import booking_order, holds_seat, is_scorable,
 from callplan.operators.groups import fits_broadcast
 from callplan.operators.history import attach_history
 from callplan.operators.slots import SEAT, STANDARD_WEEK, SlotGrid
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 from callplan.sources.store import Store, Version
 from callplan.streaming.runner import maintain_table, run_stream
 
@@ -22,7 +22,7 @@ def score_bookings(
     interval: str | None = None,
 ) -> DataFrame:
     """Append to ``scores`` each booking's chance in its slot and in the best one, or to ``quarantine`` why not."""
-    store, history = Store(bookings.sparkSession, output), checkpoint(history)
+    store, history = Store(bookings.sparkSession, output), materialize(history)
     small, best_gain = fits_broadcast(history), max(model.slot_gains(grid))
 
     def score_batch(version: Version, batch: DataFrame) -> None:

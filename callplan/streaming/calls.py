@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from callplan.functions.outcomes import is_reached
 from callplan.operators import changes
-from callplan.operators.cleaning import clean, parse_dates, validate
+from callplan.operators.cleaning import clean, is_clean, parse_dates
 from callplan.operators.history import contact_history
 from callplan.operators.reach import reach_counts, reach_rate
 from callplan.sources.keyed import DELETED, KeyedTable
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 from callplan.sources.store import Store, Version
 from callplan.streaming.runner import maintain_table, run_stream
 
@@ -54,7 +54,7 @@ def track_corrected_contact_stats(
 
     def apply_batch(version: Version, batch: DataFrame) -> None:
         winners = changes.winning_edits(_with_contribution(batch), CONTRIBUTION)
-        effective = checkpoint(changes.effective_edits(ledger.read(), winners))
+        effective = materialize(changes.effective_edits(ledger.read(), winners))
         ledger.upsert(version, effective.drop("previous"))
         stats.upsert(version, _corrected(stats.read(), effective))
 
@@ -63,7 +63,7 @@ def track_corrected_contact_stats(
 
 
 def _with_contribution(rows: DataFrame) -> DataFrame:
-    return validate(rows).withColumn("reached", is_reached())
+    return rows.withColumns({"is_clean": is_clean(), "reached": is_reached()})
 
 
 def _corrected(stats: DataFrame, effective: DataFrame) -> DataFrame:

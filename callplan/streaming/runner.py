@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from callplan.sources.keyed import KeyedTable
+from callplan.sources.scratch import scratch_scope
 from callplan.sources.store import Store, Version
 
 
@@ -21,7 +22,7 @@ def run_stream(
             # Published just before a stop. The batch must still run, for Spark to rebuild its state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publish(batch_id) as version:
+        with scratch_scope(), store.publish(batch_id) as version:
             write(version, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -33,7 +34,7 @@ def run_stream(
         query.stop()
 
     if store.is_empty():
-        with store.publish() as version:
+        with scratch_scope(), store.publish() as version:
             write(version, store.spark.createDataFrame([], rows.schema))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callplan.sources.keyed import DELETED, KeyedTable
-from callplan.sources.scratch import checkpoint
+from callplan.sources.scratch import materialize
 from callplan.sources.store import Store, Version
 from callplan.sources.workbooks import SheetLayout, Workbooks
 from callplan.streaming.runner import run_stream
@@ -20,7 +20,7 @@ def track_workbooks(
 
     def load_batch(version: Version, batch: DataFrame) -> None:
         workbooks = Workbooks.decode(batch, layout)
-        winners = checkpoint(_newer_uploads(workbooks.audit(), files))
+        winners = materialize(_newer_uploads(workbooks.audit(), files))
         named = winners.select("file_name", "upload.workbook_id")
         rows = workbooks.calls().join(named, "workbook_id").withColumn(DELETED, F.lit(False))
         # The marker also clears a file whose new upload holds no calls.
