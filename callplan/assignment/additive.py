@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.assignment.passes import priority, settle
+from callplan.functions.arrays import to_lists
 from callplan.functions.numbers import constant
 from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
 from callplan.sources.scratch import materialize
@@ -102,38 +103,37 @@ def _narrow(pairs: DataFrame, by_contact: Groups, by_rep: Groups, seats: Seats)
 
 
 def _play_out(pairs: DataFrame, seats: Seats) -> DataFrame:
-    """Decide the open pairs of each block by walking all of its queues together."""
-    entry = F.struct(priority(F.col("base_score"))["rank"], "visit_id", "base_score", "ahead", "contact_id")
-    queues = pairs.groupBy("block", "rep").agg(
-        F.sort_array(F.collect_list(entry)).alias("queue"),
-        F.min("ahead").cast("int").alias("first"),
-        (F.max("ahead") - F.min("ahead") + F.count("*")).cast("int").alias("reach"),
-    )
-    gains = F.transform(F.slice("open_slots", F.col("first") + 1, "reach"), seats.gain).alias("gains")
-    queues = seats.attach(queues).select("block", "queue", "first", gains)
-    winners = spread_groups(queues, "block").applyInArrow(_walk_queues, "visit_id bigint")
-    return pairs.drop("block").join(winners, "visit_id", "left_semi")
-
-
-def _walk_queues(block: pa.Table) -> pa.Table:
-    reps, offers, taken, winners = block.to_pylist(), [], set(), []
-
-    def offer_next(rep: int, place: int, won: int) -> None:
-        queue, gains = reps[rep]["queue"], reps[rep]["gains"]
-        if place < len(queue):
-            pair = queue[place]
-            seat = pair["ahead"] + won - reps[rep]["first"]
-            if seat < len(gains):
-                score = pair["base_score"] + gains[seat]
-                heapq.heappush(offers, (-score, pair["visit_id"], pair["contact_id"], rep, place, won))
-
-    for rep in range(len(reps)):
-        offer_next(rep, 0, 0)
+    """Decide the open pairs of each block by walking all of its queues together.
+
+    The head of each queue carries the ``gains`` of the seats that the queue can reach.
+    """
+    queue = Window.partitionBy("rep")
+    is_head = F.row_number().over(queue.orderBy(*_queue_order())) == 1
+    reach = F.max("ahead").over(queue) - F.col("ahead") + F.count("*").over(queue)
+    queued = seats.attach(pairs.withColumn("reach", F.when(is_head, reach).otherwise(0)))
+    gains = F.transform(F.expr("slice(open_slots, int(ahead) + 1, int(reach))"), seats.gain).alias("gains")
+    result = pairs.drop("block").schema
+    blocks = spread_groups(queued.select(*pairs.columns, gains), "block")
+    return blocks.applyInArrow(lambda block: _walk_queues(block).select(result.names), result)
+
+
+def _walk_queues(pairs: pa.Table) -> pa.Table:
+    """Let each rep offer its next seat to its next contact, and always take the best offer first."""
+    pairs = pairs.sort_by([("rep", "ascending"), ("base_score", "descending"), ("visit_id", "ascending")])
+    columns = "rep", "contact_id", "visit_id", "base_score", "ahead", "gains"
+    reps, contacts, visits, bases, aheads, gains = to_lists(pairs, *columns)
+    offers, winners = [], {}
+
+    def offer(head: int, row: int, won: int) -> None:
+        if row < len(reps) and reps[row] == reps[head]:
+            place = aheads[row] - aheads[head] + won
+            if place < len(gains[head]):
+                heapq.heappush(offers, (-bases[row] - gains[head].item(place), visits[row], head, row, won))
+
+    for row in range(len(reps)):
+        offer(row, row, 0)
     while offers:
-        _, visit_id, contact_id, rep, place, won = heapq.heappop(offers)
-        if contact_id not in taken:
-            taken.add(contact_id)
-            winners.append(visit_id)
-            won += 1
-        offer_next(rep, place + 1, won)
-    return pa.table({"visit_id": pa.array(winners, pa.int64())})
+        _, _, head, row, won = heapq.heappop(offers)
+        accepted = winners.setdefault(contacts[row], row) == row
+        offer(head, row + 1, won + accepted)
+    return pairs.take(pa.array(winners.values(), pa.int64()))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.assignment.greedy import BLOCK_DEPTH, OFFER_COLUMNS, greedy_assign, rep_block, usable_offers
+from callplan.functions.arrays import to_lists
 from callplan.operators.groups import Groups, spread_groups
 from callplan.operators.slots import SEAT
 from callplan.sources.scratch import materialize
@@ -75,14 +76,14 @@ def _shortlists(priced: DataFrame) -> DataFrame:
 def _bid(block: pa.Table, markup: float) -> pa.Table:
     """Let the block's empty seats bid until none wants to, and return the offers held, with prices."""
     block = block.sort_by([("slot_no", "ascending"), ("visit_id", "ascending")])
-    offers = block.to_pydict()
-    contacts, scores, seats = offers["contact_id"], offers["score"], list(zip(offers["rep"], offers["slot_no"]))
-    prices, reserves = dict(zip(contacts, offers["price"])), dict(zip(seats, offers["reserve"]))
+    contacts, scores, prices, reserves, held = to_lists(block, "contact_id", "score", "price", "reserve", "held")
+    seats = list(zip(*to_lists(block, *SEAT)))
+    prices, reserves = dict(zip(contacts, prices)), dict(zip(seats, reserves))
     options = defaultdict(list)
     for offer, seat in enumerate(seats):
         options[seat].append(offer)
 
-    holders = {contacts[offer]: offer for offer, held in enumerate(offers["held"]) if held}
+    holders = {contact: offer for offer, contact in enumerate(contacts) if held[offer]}
     filled = {seats[offer] for offer in holders.values()}
     waiting = deque(seat for seat in options if seat not in filled)
     while waiting:

@@ -6,7 +6,8 @@ the best one, and the blocks that were turned down try again, knowing what they
 only ever trade up, and the passes end at the greedy result (deferred acceptance, Gale and Shapley).
 """
 
-from collections import defaultdict
+import heapq
+from collections import defaultdict, deque
 from collections.abc import Callable
 
 import numpy as np
@@ -16,148 +17,135 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callplan.assignment.passes import priority
-from callplan.functions.arrays import to_matrix
+from callplan.functions.arrays import to_lists, to_matrix
 from callplan.operators.components import connected_components
-from callplan.operators.groups import Groups, lookup, spread_groups
+from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
 
-# Whole score points per unit of log-odds.
-UNIT = 10**12
-UNAVAILABLE = np.iinfo(np.int64).min
-
 # Two reps are teammates when they share a contact for every so many calls of the busier one.
 CALLS_PER_SHARED_CONTACT = 100
 
 PICK_COLUMNS = ("contact_id", "visit_id", "rep", "block")
 
+# The offer to beat for a contact who holds none.
+UNRIVALLED = {"rival_score": -np.inf, "rival_visit_id": 0}
+
 SlotScorer = Callable[[np.ndarray], np.ndarray]
 
 
 def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFrame:
-    """The accepted calls, each with its ``slot_no`` and ``log_odds``.
+    """The accepted calls, each with its ``slot_no`` and ``score``.
 
-    ``scorer`` turns a call's ``profile`` array into its log-odds in each of the ``n_slots`` slots.
+    ``scorer`` turns a call's ``profile`` array into its finite score in each of the ``n_slots`` slots.
     """
     # A call takes 8 bytes per slot in a task's memory, so blocks are smaller than other groups.
     block_rows = max(TASK_ROWS.of(calls.sparkSession) // 10, 1)
-    distinct = materialize(calls.groupBy("rep", "contact_id", "profile").agg(F.min("visit_id").alias("visit_id")))
-    by_rep, by_contact = Groups.several(distinct, ["rep"], ["contact_id"])
-    loaded = materialize(by_rep.totals(distinct, load=F.count("*")))
-    max_load = loaded.agg(F.max("load")).first()[0] or 0
-    blocked = materialize(lookup(loaded, _team_blocks(loaded, by_contact, block_rows), "rep"))
-
-    schema = f"{blocked.select(*PICK_COLUMNS).schema.toDDL()}, slot_no int, score bigint"
-    rows = blocked.withColumns(dict.fromkeys(["rival_score", "rival_visit_id"], F.lit(None).cast("long")))
-    standing = None
+    calls = materialize(calls.groupBy("rep", "contact_id", "profile").agg(F.min("visit_id").alias("visit_id")))
+    loads = materialize(calls.groupBy("rep").agg(F.count("*").alias("load")))
+    max_load = loads.agg(F.max("load")).first()[0] or 0
+    by_contact = Groups.of(calls, "contact_id")
+    blocks = _team_blocks(lookup(calls, loads, "rep"), by_contact, block_rows)
+    small = fits_broadcast(blocks)
+
+    unrivalled = {name: F.lit(value) for name, value in UNRIVALLED.items()}
+    rows = lookup(calls, blocks, "rep", small=small).withColumns(unrivalled)
+    schema = f"{rows.select(*PICK_COLUMNS).schema.toDDL()}, slot_no int, score double"
+    turn, standing = priority(F.col("score"), "visit_id", integral=False), None
     while True:
         rows = _thin_busy_reps(rows, scorer, n_slots, block_rows, max_load)
-        picks = spread_groups(rows, "block").applyInArrow(lambda block: _pick(block, scorer), schema)
+        picks = spread_groups(rows, "block").applyInArrow(lambda block: _pick(block, scorer, n_slots), schema)
         if standing is not None:
             picks = picks.unionByName(standing)
-        turn = priority(F.col("score"), "visit_id")
         picks = by_contact.totals(by_contact.pin(picks), best=F.min(turn))
         picks = materialize(picks.withColumn("kept", turn == F.col("best")).drop("best"))
-        if picks.where("NOT kept").count() == 0:
-            return picks.select("contact_id", "visit_id", "rep", "slot_no", (F.col("score") / UNIT).alias("log_odds"))
+        held, refused = picks.where("kept").drop("kept"), picks.where("NOT kept").select("block")
+        if refused.count() == 0:
+            return held.drop("block")
 
-        held, retrying = picks.where("kept").drop("kept"), picks.where("NOT kept").select("block").distinct()
-        standing = held.join(retrying, "block", "left_anti")
-        rows = _with_rivals(blocked, retrying, held, by_contact)
+        standing = held.join(refused, "block", "left_anti")
+        retrying = lookup(calls, blocks.join(refused, "block", "left_semi"), "rep", small=small)
+        rows = _with_rivals(retrying.where("block IS NOT NULL"), held, by_contact)
 
 
 def _team_blocks(loaded: DataFrame, by_contact: Groups, block_rows: int) -> DataFrame:
-    """Each ``rep`` with a ``block``. Teammates share one as far as its size allows."""
-    pairs = loaded.select("rep", "contact_id", "load")
-    ties = materialize(
-        by_contact.totals(pairs, hub=F.max(F.struct("load", "rep"))).groupBy("rep", "load", "hub").count()
-    )
+    """Each ``rep`` with their ``load`` and ``block``. Teammates share a block as far as its size allows."""
+    stars = by_contact.totals(loaded.select("rep", "contact_id", "load"), hub=F.max(F.struct("load", "rep")))
+    ties = materialize(stars.groupBy("rep", "load", "hub").count())
     strong = ties.where(f"count * {CALLS_PER_SHARED_CONTACT} >= hub.load AND hub.load <= {block_rows}")
     teams = connected_components(strong.selectExpr("rep AS left", "hub.rep AS right"))
     reps = ties.select("rep", "load").distinct().join(teams.withColumnRenamed("node", "rep"), "rep", "left")
     reps = materialize(reps.withColumn("team", F.coalesce("component", "rep")))
     reps = Groups.of(reps, "team").totals(reps, team_load=F.sum("load"))
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("team_load") / block_rows))
-    return materialize(reps.select("rep", F.xxhash64("team", part).alias("block")))
+    return materialize(reps.select("rep", "load", F.xxhash64("team", part).alias("block")))
 
 
-def _with_rivals(blocked: DataFrame, retrying: DataFrame, held: DataFrame, by_contact: Groups) -> DataFrame:
-    """The calls of the retrying blocks, each with the offer that its contact holds from another block."""
-    rows = lookup(blocked, retrying.withColumn("retry", F.lit(True)), "block").where("retry")
+def _with_rivals(rows: DataFrame, held: DataFrame, by_contact: Groups) -> DataFrame:
+    """Add the offer that each call's contact holds from another block."""
     holders = held.select("contact_id", F.struct("block", "score", "visit_id").alias("holder"))
-    return by_contact.join(rows, holders).selectExpr(
-        *blocked.columns,
+    rivalled = by_contact.join(rows, holders).selectExpr(
+        *rows.columns,
         "if(holder.block <> block, holder.score, NULL) AS rival_score",
         "holder.visit_id AS rival_visit_id",
     )
+    return rivalled.fillna(UNRIVALLED)
 
 
 def _thin_busy_reps(rows: DataFrame, scorer: SlotScorer, n_slots: int, block_rows: int, max_load: int) -> DataFrame:
-    """Reduce each rep that is too large for a block by a knockout between shares of its contacts.
+    """Reduce each rep that is too large for a block by a knockout between shares of their contacts.
 
     A contact who gets no seat against some of the rep's contacts gets none against all of them.
     """
     if max_load <= block_rows:
         return rows
-    rows = materialize(rows)
-    ready, busy = rows.where(F.col("load") <= block_rows), rows.where(F.col("load") > block_rows)
-    covered = block_rows
-    while covered < max_load:
-        heat = F.pmod(F.xxhash64("contact_id"), F.ceil(F.col("load") / covered))
-        heats = spread_groups(busy.withColumn("heat", heat), "rep", "heat")
-        busy = heats.applyInArrow(lambda calls: _seated_contacts(calls.drop_columns("heat"), scorer), rows.schema)
-        covered *= max(block_rows // (2 * n_slots), 2)
-    return ready.unionByName(busy)
-
+    columns = rows.columns
 
-def _seated_contacts(calls: pa.Table, scorer: SlotScorer) -> pa.Table:
-    return calls.filter(pc.is_in(calls["contact_id"], _pick(calls, scorer)["contact_id"]))
+    def keep_seated(heat: pa.Table) -> pa.Table:
+        return heat.select(columns).filter(pc.is_in(heat["contact_id"], _pick(heat, scorer, n_slots)["contact_id"]))
 
-
-def _pick(calls: pa.Table, scorer: SlotScorer) -> pa.Table:
-    """The greedy assignment of one block, among the candidates that beat their contact's rival offer."""
-    calls = calls.sort_by([("rep", "ascending"), ("visit_id", "ascending")])
-    columns = calls.select(["rep", "contact_id", "visit_id", "rival_score", "rival_visit_id"]).to_pydict()
-    reps, contacts, visits, rival_scores, rival_visits = columns.values()
-
-    profiles = to_matrix(calls["profile"])
-    scores = np.empty((len(calls), len(scorer(profiles[0]))), dtype=np.int64)
-    for row, profile, visit, rival_score, rival_visit in zip(scores, profiles, visits, rival_scores, rival_visits):
-        row[:] = scorer(profile) * UNIT
-        if rival_score is not None:
-            row[row < rival_score + (visit > rival_visit)] = UNAVAILABLE
-
-    rows, slots, points = np.array(_mutual_favourites(scores, reps, contacts, visits), dtype=np.int64).reshape(-1, 3).T
-    picked = calls.select(PICK_COLUMNS).take(rows)
-    return picked.append_column("slot_no", pa.array(slots, pa.int32())).append_column("score", pa.array(points))
+    busy, covered = rows.where(F.col("load") > block_rows), block_rows
+    while covered < max_load:
+        heats = busy.withColumn("heat", F.pmod(F.xxhash64("contact_id"), F.ceil(F.col("load") / covered)))
+        busy = spread_groups(heats, "rep", "heat").applyInArrow(keep_seated, rows.schema)
+        covered *= max(block_rows // (2 * n_slots), 2)
+    return rows.where(F.col("load") <= block_rows).unionByName(busy)
 
 
-def _mutual_favourites(scores: np.ndarray, reps: list, contacts: list, visits: list) -> list[tuple[int, int, int]]:
-    """The accepted (row, slot, score) of a matrix whose rows are sorted by rep and visit.
+def _pick(block: pa.Table, scorer: SlotScorer, n_slots: int) -> pa.Table:
+    """The greedy assignment of one block, among the candidates that beat their contact's rival offer.
 
-    A candidate that is the best for both its contact and its seat is accepted by the greedy rule.
-    Following favourites from any contact soon ends at such a one, so nothing needs to be sorted.
+    A rep's calls with the same profile queue up behind one heap entry for their best free slot. An
+    entry whose slot has been taken meanwhile is renewed when it reaches the top.
     """
-    rows_of, span_of = defaultdict(list), {}
-    for row in np.argsort(visits).tolist():
-        rows_of[contacts[row]].append(row)
-        span_of[reps[row]] = slice(span_of.get(reps[row], slice(row, None)).start, row + 1)
-
-    accepted, trail = [], list(rows_of)
-    while trail:
-        rows = rows_of.get(trail[-1])
-        if rows is None:
-            trail.pop()
-            continue
-        place, slot = divmod(int(scores[rows].argmax()), scores.shape[1])
-        row = rows[place]
-        if scores[row, slot] != UNAVAILABLE:
-            span = span_of[reps[row]]
-            favourite = span.start + int(scores[span, slot].argmax())
-            if favourite != row:
-                trail.append(contacts[favourite])
-                continue
-            accepted.append((row, slot, scores[row, slot]))
-            scores[rows] = scores[span, slot] = UNAVAILABLE
-        del rows_of[trail.pop()]
-    return accepted
+    block = block.sort_by("visit_id")
+    reps, contacts, visits = to_lists(block, "rep", "contact_id", "visit_id")
+    rival_scores, rival_visits = to_lists(block, *UNRIVALLED)
+    profiles, queues = to_matrix(block["profile"]), defaultdict(deque)
+    for row, (rep, profile) in enumerate(zip(reps, profiles)):
+        queues[rep, profile.tobytes()].append(row)
+    seat_penalties = defaultdict(lambda: np.zeros(n_slots))
+    offers, picks = [], {}
+
+    def offer(queue: deque, scores: np.ndarray) -> None:
+        penalties = seat_penalties[reps[queue[0]]]
+        slot = int((scores + penalties).argmax())
+        if not penalties[slot]:
+            heapq.heappush(offers, (-scores.item(slot), visits[queue[0]], slot, queue, scores))
+
+    for queue in queues.values():
+        offer(queue, scorer(profiles[queue[0]]))
+    while offers:
+        cost, visit, slot, queue, scores = heapq.heappop(offers)
+        penalties = seat_penalties[reps[queue[0]]]
+        if not penalties[slot]:
+            row = queue.popleft()
+            outbid = (-rival_scores[row], rival_visits[row]) < (cost, visit)
+            if not outbid and contacts[row] not in picks:
+                picks[contacts[row]], penalties[slot] = (row, slot, -cost), -np.inf
+        if queue:
+            offer(queue, scores)
+
+    picked = np.array(list(picks.values()), [("row", np.int64), ("slot_no", np.int32), ("score", np.float64)])
+    chosen = block.select(PICK_COLUMNS).take(picked["row"])
+    return chosen.append_column("slot_no", [picked["slot_no"]]).append_column("score", [picked["score"]])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from callplan.assignment.passes import priority, settle
+from callplan.functions.arrays import to_lists
 from callplan.operators.groups import Groups, lookup
 from callplan.operators.slots import SEAT
 from callplan.sources.scratch import materialize
@@ -22,7 +23,7 @@ OFFER_COLUMNS = ("contact_id", "visit_id", "rep", "slot_no", "score")
 
 # A block holds the leading offers for a range of one rep's slots, which bounds its size. Deeper
 # offers stay open and move up in later passes.
-BLOCK_DEPTH = 256
+BLOCK_DEPTH = 64
 BLOCK_SLOTS = 2048
 
 
@@ -101,9 +102,9 @@ def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # For each contact and seat met in the block: is it certain to be taken by now?
     current, contacts, seats = None, {}, {}
     for batch in batches:
-        rows = batch.select(["block", "contact_id", *SEAT, "contact_in_view", "seat_in_view"]).to_pydict()
+        rows = zip(*to_lists(batch, "block", "contact_id", *SEAT, "contact_in_view", "seat_in_view"))
         kept, won = [], []
-        for index, (block, contact, rep, slot_no, contact_in_view, seat_in_view) in enumerate(zip(*rows.values())):
+        for index, (block, contact, rep, slot_no, contact_in_view, seat_in_view) in enumerate(rows):
             if block != current:
                 current, contacts, seats = block, {}, {}
             seat = rep, slot_no

@@ -1,11 +1,17 @@
-"""Move equally long array columns between Arrow and NumPy inside a task."""
+"""Move columns without nulls between Arrow, NumPy and Python inside a task."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def to_lists(table: pa.Table | pa.RecordBatch, *columns: str) -> list[list]:
+    """One list per column. Going through NumPy is many times faster than ``to_pylist``."""
+    return [table[column].to_numpy(zero_copy_only=False).tolist() for column in columns]
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per array, all of which must be equally long."""
     return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callplan.functions.arrays import to_lists
 from callplan.operators.groups import Groups, fits_broadcast, lookup
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
@@ -98,7 +99,7 @@ def _union_find(links: pa.Table) -> pa.Table:
             node = parent[node]
         return node
 
-    for left, right in zip(links["left"].to_pylist(), links["right"].to_pylist()):
+    for left, right in zip(*to_lists(links, "left", "right")):
         parent[root(left)] = root(right)
     nodes, node_type = list(parent), links["left"].type
     roots = [root(node) for node in nodes]

@@ -23,6 +23,9 @@ CATEGORIES = ("rep", "specialty", "product", "weekday")
 NUMBERS = {"minute_of_day": "minute_scaled", "n_visits": "visits_scaled", "success_rate": "rate_scaled"}
 SCALED = tuple(NUMBERS.values())
 
+# The inputs that stay the same when a call is moved to another slot.
+TIMELESS = ("rep", "specialty", "product", "n_visits", "success_rate")
+
 
 def select_features(frame: DataFrame, *keep: str) -> DataFrame:
     """The seven model inputs, after the ``keep`` columns."""
@@ -46,11 +49,10 @@ class LevelValues:
     value: str
 
     def attach(self, frame: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
-        """Add ``<feature>_<value>`` for each feature; it is null for a category without a row."""
-        for feature in sorted(features, key=lambda name: not self._small[name]):
-            if not self._small[feature]:
-                frame = materialize(frame)
-            frame = lookup(frame, self._of(feature), feature, small=self._small[feature])
+        """Add ``<feature>_<value>`` for each category among ``features``; it is null for an unseen one."""
+        for feature in CATEGORIES:
+            if feature in features:
+                frame = lookup(frame, self._of(feature), feature, small=self._small[feature])
         return frame
 
     def by_weekday(self) -> dict:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from callplan.operators.ordering import preceding_by_range, preceding_by_window
-from callplan.settings import BROADCAST_BYTES, TASK_ROWS
+from callplan.settings import BROADCAST_BYTES, TASK_ROWS, shuffle_partitions
 from callplan.sources.scratch import materialize
 
 # Bounds what is collected and broadcast. A key left off a full list holds under 1/10,000 of the rows.
@@ -142,6 +142,11 @@ def lookup(frame: DataFrame, table: DataFrame, *keys: str, small: bool | None =
 
 
 def spread_groups(frame: DataFrame, *keys: str) -> GroupedData:
-    """Group for work that is heavy per byte, where Spark would merge small partitions into few tasks."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, *keys).groupBy(*keys)
+    """Group for heavy work, dealing consecutive values of the last key, a whole number, to different tasks.
+
+    Spark would merge partitions that are small in bytes, and hashing would pile several groups into one.
+    """
+    tasks = shuffle_partitions(frame.sparkSession)
+    *others, number = keys
+    task = (F.xxhash64(F.lit(0), *others) % tasks + F.col(number) % tasks).cast("int")
+    return frame.withColumn("_task", task).repartitionById(tasks, "_task").groupBy("_task", *keys)

@@ -46,15 +46,13 @@ def confusion_matrix(counts: DataFrame, *by: str) -> DataFrame:
 
 def model_report(predictions: DataFrame, models: DataFrame, breakdown: str = "product") -> DataFrame:
     """Accuracies of each ``model_name`` in ``models``, overall and for each value of ``breakdown``."""
-    parts = confusion_counts(predictions, "model_name", breakdown)
-    counts = ["n_rows", *CELLS]
-    overall = (
-        parts.unionByName(models, allowMissingColumns=True)
-        .groupBy("model_name")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-    )
-    report = parts.withColumn("scope", F.lit(breakdown)).unionByName(
-        overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
+    scope = F.when(F.grouping(breakdown) == 1, "all").otherwise(breakdown).alias("scope")
+    report = (
+        confusion_counts(predictions, "model_name", breakdown)
+        .unionByName(models, allowMissingColumns=True)
+        .groupingSets([["model_name", breakdown], ["model_name"]], "model_name", breakdown)
+        .agg(scope, *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", *CELLS)))
+        .where("scope = 'all' OR n_rows > 0")
     )
     return with_accuracies(report).selectExpr(
         "model_name", "scope", breakdown, "n_rows AS n_visits", "accuracy", "reached_accuracy", "missed_accuracy"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.functions.numbers import constant
+from callplan.settings import shuffle_partitions
 from callplan.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in these low bits.
@@ -73,8 +74,10 @@ def preceding_by_range(
     )
     corrected = {name: F.col(name) + F.col(carried[name]) for name in sums}
     corrected |= {name: F.greatest(name, carried[name]) for name in maxima}
+    # Reading the table back loses its partitioning; this gives each range a task of its own again.
+    by_range = ranged.repartitionById(shuffle_partitions(frame.sparkSession), "_range")
     return (
-        preceding_by_window(ranged, piece, order, sums, maxima)
+        preceding_by_window(by_range, piece, order, sums, maxima)
         .join(F.broadcast(carry), piece)
         .withColumns(corrected)
         .drop(*piece, *carried.values())

@@ -11,7 +11,7 @@ from callplan.assignment.passes import check_conflict_free
 from callplan.assignment.schedules import Planner, schedule_changes
 from callplan.functions.numbers import sigmoid
 from callplan.models.logistic import LogisticModel, fit_balanced_logistic
-from callplan.models.network import fit_network
+from callplan.models.network_training import fit_network
 from callplan.models.scorecard import Scorecard
 from callplan.models.training import TrainingSet
 from callplan.operators.changes import apply_edits
@@ -101,7 +101,7 @@ def plan_with_network(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_
 
         def write_plan() -> DataFrame:
             plan = grid.describe(assign_dense(model.with_profile(data.rows), model.slot_scorer(grid), grid.size))
-            p_success = sigmoid(F.col("log_odds")).alias("p_success")
+            p_success = sigmoid(F.col("score")).alias("p_success")
             return write_schedule(version, plan.select("contact_id", "visit_id", "rep", *SLOT_COLUMNS, p_success))
 
         return in_parallel(version.spark, [write_plan, partial(version.write_all, model.tables())])[0]

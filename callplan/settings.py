@@ -19,6 +19,10 @@ class Limit:
         return value
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 # Rows of one group that a single task may take. Larger groups are spread over the cluster.
 TASK_ROWS = Limit("spark.callplan.taskRows", 100_000)
 

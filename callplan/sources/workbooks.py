@@ -6,6 +6,7 @@ An upload is a row of ``workbook_id``, ``uploaded_at``, ``file_name`` and ``file
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from callplan.functions.dates import SECONDS_PER_DAY, clock_time
 from callplan.sources.files import Folder
 from callplan.sources.scratch import materialize
-from callplan.sources.tables import CALL_COLUMNS
+from callplan.sources.tables import CALL_COLUMNS, small_table
 from callplan.sources.xlsx import Cell, MissingSheetError, column_number, read_sheet
 
 # The headers of a call sheet, with the column that each one fills.
@@ -95,13 +96,17 @@ class Workbooks:
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files below ``folder`` as uploads. A file's id is a hash of its relative path."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    file_name = F.substr("path", F.lit(len(Folder(spark, folder).uri) + 2))
-    return files.select(
-        F.xxhash64(file_name).alias("workbook_id"),
+    root = Folder(spark, folder).uri
+    found = files.select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        file_name.alias("file_name"),
         F.col("content").alias("file_bytes"),
     )
+    # Spark lists files of no bytes but reads no row for them, and they must be reported as bad.
+    names = [unquote(urlsplit(uri).path).removeprefix(f"{urlsplit(root).path}/") for uri in files.inputFiles()]
+    empty = small_table(spark, {"file_name": names}, "file_name string").join(found, "file_name", "left_anti")
+    uploads = found.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+    return uploads.withColumn("workbook_id", F.xxhash64("file_name"))
 
 
 def _typed(column: str, text: Column, number: Column) -> Column:
