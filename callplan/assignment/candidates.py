@@ -12,6 +12,7 @@ from callplan.assignment.additive import best_pairs
 from callplan.models.additive import AdditiveModel
 from callplan.operators.ordering import number_rows
 from callplan.operators.slots import STANDARD_WEEK, SlotGrid
+from callplan.sources.scratch import materialize
 
 # Scores evaluated against all slots at a time; the resulting matrix stays in the processor's cache.
 SCORES_PER_CHUNK = 32
@@ -19,7 +20,7 @@ SCORES_PER_CHUNK = 32
 
 def rank_candidates(enriched: DataFrame, model: AdditiveModel, grid: SlotGrid) -> DataFrame:
     """Every call in every slot, numbered in the order in which the greedy rule considers them."""
-    based = model.with_base_score(enriched).select("visit_id", "base_score")
+    based = materialize(model.with_base_score(enriched).select("visit_id", "base_score"))
     candidates = model.with_slot_score(grid.expand(based), grid).select("visit_id", "slot_no", "score")
     ranked = number_rows(candidates, [F.desc("score"), "visit_id", "slot_no"], "candidate_rank")
     p_success = model.probability(F.col("score")).alias("p_success")

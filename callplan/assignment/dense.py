@@ -41,7 +41,7 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
     """
     # A call takes 8 bytes per slot in a task's memory, so blocks are smaller than other groups.
     block_rows = max(TASK_ROWS.of(calls.sparkSession) // 10, 1)
-    calls = materialize(calls.groupBy("rep", "contact_id", "profile").agg(F.min("visit_id").alias("visit_id")))
+    calls = materialize(calls)
     loads = materialize(calls.groupBy("rep").agg(F.count("*").alias("load")))
     max_load = loads.agg(F.max("load")).first()[0] or 0
     by_contact = Groups.of(calls, "contact_id")

@@ -86,15 +86,10 @@ class Planner:
 def off_duty_slots(calls: DataFrame, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Each rep's ``closed_slots``: those outside the hours in which the rep has called on that weekday."""
     hours = calls.groupBy("rep", F.weekday("visit_date").alias("day")).agg(
-        F.struct(F.min("minute_of_day").alias("start"), F.max("minute_of_day").alias("end")).alias("hours")
+        F.min("minute_of_day").alias("start"), F.max("minute_of_day").alias("end")
     )
-    weeks = hours.groupBy("rep").agg(F.map_from_entries(F.collect_list(F.struct("day", "hours"))).alias("week"))
-
-    def is_off_duty(slot_no: Column) -> Column:
-        day = F.try_element_at("week", grid.weekday_no(slot_no))
-        return day.isNull() | ~grid.minute(slot_no).between(day["start"], day["end"])
-
-    return weeks.select("rep", F.filter(F.sequence(F.lit(0), F.lit(grid.size - 1)), is_off_duty).alias("closed_slots"))
+    on_duty = F.flatten(F.collect_list(grid.slots_between(F.col("day"), F.col("start"), F.col("end"))))
+    return hours.groupBy("rep").agg(F.array_except(grid.all_slots(), on_duty).alias("closed_slots"))
 
 
 def refine_start_times(

@@ -1,4 +1,4 @@
-"""Read the date and time text of a call log. Unreadable text gives null, never an error."""
+"""Read the date and time text of a call log. Unreadable text never raises an error."""
 
 from typing import Literal
 
@@ -21,33 +21,45 @@ SAFE_DAY = 28
 RepairRule = Literal["day28", "clamp"]
 
 
-def iso_date(column: str) -> Column:
-    """The day that YYYY-MM-DD text names."""
-    return F.expr(f"if({_matches(column, ISO_DATE)}, try_cast(`{column}` AS date), NULL)")
+def is_iso_date(column: str) -> Column:
+    """Whether the text is YYYY-MM-DD and names a real day."""
+    return F.expr(f"{_matches(column, ISO_DATE)} AND try_cast(`{column}` AS date) IS NOT NULL")
 
 
 def is_dotted_date(column: str) -> Column:
+    """Whether the text is D.M.YYYY with a real month, whatever its day."""
     return F.expr(_matches(column, DOTTED_DATE))
 
 
-def repaired_date(column: str, rule: RepairRule = "day28") -> Column:
-    """Read either date format.
+def is_date(column: str) -> Column:
+    return is_iso_date(column) | is_dotted_date(column)
+
+
+def date_kind(column: str) -> Column:
+    """Classify date text as 'iso', 'dotted' or 'bad'."""
+    return F.when(is_iso_date(column), "iso").when(is_dotted_date(column), "dotted").otherwise("bad")
+
 
-    Dotted dates are typed by hand and often name a day that does not exist. ``day28`` moves every
-    one of them to the 28th of its month; ``clamp`` keeps the day when the month has it.
+def date_value(column: str, rule: RepairRule = "day28") -> Column:
+    """The date in text that has passed ``is_date``.
+
+    Dotted dates are typed by hand and often name a day that does not exist. 'day28' moves every one
+    of them to the 28th of its month; 'clamp' keeps the day when the month has it.
     """
-    day, month, year = (f"try_cast(split_part(`{column}`, '.', {part}) AS int)" for part in (1, 2, 3))
-    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
-    days = {"day28": SAFE_DAY, "clamp": f"least(greatest({day}, 1), {month_length})"}
-    if rule not in days:
+    day, month, year = (f"split_part(`{column}`, '.', {part})" for part in (1, 2, 3))
+    first = f"try_cast({year} || '-' || {month} AS date)"
+    repairs = {
+        "day28": f"date_add({first}, {SAFE_DAY - 1})",
+        "clamp": f"least(date_add({first}, greatest(try_cast({day} AS tinyint), 1) - 1), last_day({first}))",
+    }
+    if rule not in repairs:
         raise ValueError(f"unknown date repair rule {rule!r}; use 'day28' or 'clamp'")
-    repaired = F.expr(f"make_date({year}, {month}, {days[rule]})")
-    return F.coalesce(iso_date(column), F.when(is_dotted_date(column), repaired))
+    return F.expr(f"if(contains(`{column}`, '.'), {repairs[rule]}, try_cast(`{column}` AS date))")
 
 
-def date_kind(column: str) -> Column:
-    """Classify date text as ``iso``, ``dotted`` or ``bad``."""
-    return F.when(iso_date(column).isNotNull(), "iso").when(is_dotted_date(column), "dotted").otherwise("bad")
+def repaired_date(column: str, rule: RepairRule = "day28") -> Column:
+    """``date_value`` of any text; null if it is unreadable."""
+    return F.when(is_date(column), date_value(column, rule))
 
 
 def name_of_weekday(weekday_no: Column | str) -> Column:
@@ -60,16 +72,22 @@ def weekday_name(date: Column | str) -> Column:
 
 
 def is_clock_time(column: str) -> Column:
-    return F.expr(f"`{column}` IS NOT NULL AND {_matches(column, CLOCK_TIME)}")
+    return F.expr(_matches(column, CLOCK_TIME))
+
+
+def minute_value(column: str) -> Column:
+    """Whole minutes since midnight in text that has passed ``is_clock_time``."""
+    return F.expr(f"{_two_digits(column, 1)} * 60 + {_two_digits(column, 4)}")
 
 
 def minute_of_day(column: str) -> Column:
-    """Whole minutes since midnight; seconds are dropped."""
-    return F.when(is_clock_time(column), F.expr(f"{_two_digits(column, 1)} * 60 + {_two_digits(column, 4)}"))
+    """``minute_value`` of any text; null if it is unreadable."""
+    return F.when(is_clock_time(column), minute_value(column))
 
 
-def second_of_day(column: str) -> Column:
-    return minute_of_day(column) * 60 + F.expr(_two_digits(column, 7))
+def second_value(column: str) -> Column:
+    """Seconds since midnight in text that has passed ``is_clock_time``."""
+    return minute_value(column) * 60 + F.expr(_two_digits(column, 7))
 
 
 def clock_time(seconds: Column) -> Column:
@@ -79,7 +97,7 @@ def clock_time(seconds: Column) -> Column:
 
 
 def _matches(column: str, pattern: str) -> str:
-    return f"`{column}` RLIKE r'{pattern}'"
+    return f"`{column}` IS NOT NULL AND `{column}` RLIKE r'{pattern}'"
 
 
 def _two_digits(column: str, start: int) -> str:

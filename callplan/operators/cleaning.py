@@ -17,14 +17,14 @@ REQUIRED_COLUMNS = ("rep", "contact_id", "contact_name", "specialty", "product",
 def is_clean() -> Column:
     """Whether a raw call is fit for modelling. Never null."""
     complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in REQUIRED_COLUMNS))
-    return complete & dates.is_clock_time("time_raw") & F.isnotnull(dates.repaired_date("date_raw"))
+    return complete & dates.is_clock_time("time_raw") & dates.is_date("date_raw")
 
 
 def clean(visits: DataFrame, rule: dates.RepairRule = "day28", positive: str = REACHED) -> DataFrame:
     """The valid calls, with ``visit_date``, ``minute_of_day``, ``reached`` and ``weekday`` added."""
     derived = {
-        "visit_date": dates.repaired_date("date_raw", rule),
-        "minute_of_day": dates.minute_of_day("time_raw"),
+        "visit_date": dates.date_value("date_raw", rule),
+        "minute_of_day": dates.minute_value("time_raw"),
         "reached": is_reached(positive=positive),
     }
     return visits.where(is_clean()).withColumns(derived).withColumn("weekday", dates.weekday_name("visit_date"))
@@ -33,7 +33,7 @@ def clean(visits: DataFrame, rule: dates.RepairRule = "day28", positive: str = R
 def rejected(visits: DataFrame) -> DataFrame:
     """The calls that ``clean`` leaves out, with every column at fault in ``bad_columns``, in table order."""
     faults = {column: F.isnull(column) for column in REQUIRED_COLUMNS}
-    faults["date_raw"] = F.isnull(dates.repaired_date("date_raw"))
+    faults["date_raw"] = ~dates.is_date("date_raw")
     faults["time_raw"] = ~dates.is_clock_time("time_raw")
     named = [F.when(faults[column], column) for column in visits.columns if column in faults]
     return visits.where(~is_clean()).withColumn("bad_columns", F.array_compact(F.array(named)))

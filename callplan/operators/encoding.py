@@ -6,8 +6,9 @@ The levels stay in a table, because the rep block grows with the sales force.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callplan.operators.groups import fits_broadcast, lookup
@@ -114,12 +115,9 @@ class Levels:
 
     def densify(self, encoded: DataFrame) -> DataFrame:
         """Add ``rep_position`` and, as 32-bit ``features``, all of the vector after the rep block."""
-        others = F.array_repeat(F.lit(0), self.count - self.sizes["rep"])
-
-        def indicator(_: Column, index: Column) -> Column:
-            return F.array_contains("hot_positions", index + self.sizes["rep"]).cast("float")
-
-        features = F.concat(F.transform(others, indicator), F.array(*SCALED).cast("array<float>"))
+        ones = [str(self.sizes["rep"] - 1), *(f"hot_positions[{block}]" for block in (1, 2, 3)), str(self.count)]
+        gaps = (f"array_repeat(0F, {after} - ({before}) - 1)" for before, after in pairwise(ones))
+        features = F.concat(F.expr(" || array(1F) || ".join(gaps)), F.array(*SCALED).cast("array<float>"))
         return encoded.withColumns({"rep_position": F.get("hot_positions", 0), "features": features})
 
     @cached_property

@@ -47,7 +47,7 @@ def enrich_from(calls: DataFrame, contacts: Groups, fitting: Column) -> DataFram
 def prior_history(calls: DataFrame, contacts: Groups) -> DataFrame:
     """Each call's ``visit_id`` with its contact's history as it stood just before the call."""
     earlier = contacts.preceding(
-        calls.select("visit_id", *contacts.keys, "visit_date", "time_raw", "reached"),
+        contacts.pin(calls.select("visit_id", *contacts.keys, "visit_date", "time_raw", "reached")),
         ["visit_date", "time_raw", "visit_id"],
         sums={"prior_visits": F.lit(1), "prior_reached": F.col("reached").cast("int")},
         maxima={"previous_date": F.col("visit_date")},

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callplan.functions.dates import SECONDS_PER_DAY, second_of_day
+from callplan.functions.dates import SECONDS_PER_DAY, second_value
 from callplan.functions.numbers import usable_duration
 from callplan.operators.groups import Groups
 
@@ -43,16 +43,15 @@ def reach_rate_cube(calls: DataFrame) -> DataFrame:
     )
 
 
-def call_overlaps(calls: DataFrame) -> DataFrame:
+def call_overlaps(calls: DataFrame, reps: Groups) -> DataFrame:
     """Per rep, the calls that outlast a minute and those that start before an earlier one has ended."""
     seconds = usable_duration(F.col("dial_sec")) + usable_duration(F.col("talk_sec"))
-    start = F.unix_date("visit_date").cast("long") * SECONDS_PER_DAY + second_of_day("time_raw")
+    start = F.unix_date("visit_date").cast("long") * SECONDS_PER_DAY + second_value("time_raw")
     timed = calls.select(
         "rep", "visit_id", (start * 1000).alias("start_ms"), F.round(seconds * 1000).alias("length_ms")
     ).where("length_ms IS NOT NULL")
-    timed = Groups.of(calls, "rep").preceding(
-        timed, ["start_ms", "visit_id"], maxima={"busy_until_ms": F.col("start_ms") + F.col("length_ms")}
-    )
+    end = F.col("start_ms") + F.col("length_ms")
+    timed = reps.preceding(reps.pin(timed), ["start_ms", "visit_id"], maxima={"busy_until_ms": end})
     return timed.groupBy("rep").agg(
         F.count("*").alias("n_calls"),
         F.count_if(F.col("length_ms") > 60_000).alias("n_over_minute"),

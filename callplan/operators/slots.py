@@ -54,6 +54,20 @@ class SlotGrid:
     def minute(self, slot_no: Column) -> Column:
         return self.first_minute + slot_no % self.per_day * self.spacing.numerator / self.spacing.denominator
 
+    def all_slots(self) -> Column:
+        return F.sequence(F.lit(0), F.lit(self.size - 1))
+
+    def slots_between(self, weekday_no: Column, start: Column, end: Column) -> Column:
+        """The numbers of a day's slots from minute ``start`` to minute ``end``, both included."""
+
+        def steps(minute: Column) -> Column:
+            return F.try_divide((minute - self.first_minute) * self.spacing.denominator, F.lit(self.spacing.numerator))
+
+        first = F.greatest(F.ceil(steps(start)).cast("int"), F.lit(0))
+        last = F.least(F.floor(steps(end)).cast("int"), F.lit(self.per_day - 1))
+        count = F.when((start <= self.last_minute) & (end >= self.first_minute), last - first + 1).otherwise(0)
+        return F.slice(self.all_slots(), weekday_no * self.per_day + first + 1, count)
+
     def describe(self, frame: DataFrame) -> DataFrame:
         """Add ``slot_weekday`` and ``slot_minute`` to rows that have a ``slot_no``."""
         slot_no = F.col("slot_no")
@@ -67,7 +81,7 @@ class SlotGrid:
 
     def expand(self, frame: DataFrame) -> DataFrame:
         """Repeat every row once for each slot, without a join or a shuffle."""
-        return frame.withColumn("slot_no", F.explode(F.sequence(F.lit(0), F.lit(self.size - 1))))
+        return frame.withColumn("slot_no", F.explode(self.all_slots()))
 
 
 STANDARD_WEEK = SlotGrid()

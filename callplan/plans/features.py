@@ -63,9 +63,10 @@ def build_training_set(visits: DataFrame, output: str) -> DataFrame:
 @scratch_scope()
 def fit_encoding(visits: DataFrame, output: str) -> None:
     """Publish all that ``encode_bookings`` needs: the log's levels, divisors and contact ``history``."""
-    space = FeatureSpace.fit(enrich_log(visits))
+    calls = materialize(enrich_log(visits).select(*FEATURE_COLUMNS))
+    space = FeatureSpace.fit(calls)
     with Store(visits.sparkSession, output).publish() as version:
-        version.write_all({**space.tables(), "history": contact_history(clean(visits))})
+        version.write_all({**space.tables(), "history": contact_history(calls)})
 
 
 def encode_bookings(bookings: DataFrame, encoding: str) -> DataFrame:

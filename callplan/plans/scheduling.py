@@ -100,7 +100,7 @@ def plan_with_network(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_
     with Store(visits.sparkSession, output).publish() as version:
 
         def write_plan() -> DataFrame:
-            plan = grid.describe(assign_dense(model.with_profile(data.rows), model.slot_scorer(grid), grid.size))
+            plan = grid.describe(assign_dense(model.profiles(data.rows), model.slot_scorer(grid), grid.size))
             p_success = sigmoid(F.col("score")).alias("p_success")
             return write_schedule(version, plan.select("contact_id", "visit_id", "rep", *SLOT_COLUMNS, p_success))
 

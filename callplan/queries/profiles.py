@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callplan.operators import profiling, reach, sketches
 from callplan.plans import intake
 from callplan.queries import common_sql as sql
-from callplan.queries.inputs import clean_calls, output_folder, raw_log
+from callplan.queries.inputs import clean_calls, grouped_calls, output_folder, raw_log
 
 PER_NAME = """
     per_name AS (
@@ -243,7 +243,7 @@ REACH_RATE_CUBE_SQL = f"""
 
 def call_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per rep whether calls really fit in a minute and are made one at a time."""
-    return reach.call_overlaps(clean_calls(spark, data_dir))
+    return reach.call_overlaps(*grouped_calls(spark, data_dir, "rep"))
 
 
 CALL_OVERLAPS_SQL = f"""
