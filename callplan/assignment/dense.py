@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from callplan.assignment.passes import priority
 from callplan.functions.arrays import to_lists, to_matrix
-from callplan.operators.components import connected_components
+from callplan.operators.components import connected_components, label_nodes
 from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
@@ -74,11 +74,10 @@ def _team_blocks(loaded: DataFrame, by_contact: Groups, block_rows: int) -> Data
     ties = materialize(stars.groupBy("rep", "load", "hub").count())
     strong = ties.where(f"count * {CALLS_PER_SHARED_CONTACT} >= hub.load AND hub.load <= {block_rows}")
     teams = connected_components(strong.selectExpr("rep AS left", "hub.rep AS right"))
-    reps = ties.select("rep", "load").distinct().join(teams.withColumnRenamed("node", "rep"), "rep", "left")
-    reps = materialize(reps.withColumn("team", F.coalesce("component", "rep")))
-    reps = Groups.of(reps, "team").totals(reps, team_load=F.sum("load"))
+    reps = materialize(label_nodes(ties.select("rep", "load").distinct(), "rep", teams))
+    reps = Groups.of(reps, "component").totals(reps, team_load=F.sum("load"))
     part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("team_load") / block_rows))
-    return materialize(reps.select("rep", "load", F.xxhash64("team", part).alias("block")))
+    return materialize(reps.select("rep", "load", F.xxhash64("component", part).alias("block")))
 
 
 def _with_rivals(rows: DataFrame, held: DataFrame, by_contact: Groups) -> DataFrame:

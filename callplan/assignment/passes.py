@@ -15,6 +15,9 @@ from callplan.sources.scratch import materialize
 # A pass that leaves more than this share of its rows open has run into long chains of conflicts.
 STALLED_SHARE = 0.5
 
+# Passes are so slow on such a chain that one task may take it at this many times the usual row limit.
+CHAIN_ALLOWANCE = 20
+
 
 class AssignmentError(RuntimeError):
     """An assignment is unfinished or breaks the rules, and must not be used."""
@@ -36,11 +39,9 @@ def settle(
     any chains of conflicts that are independent of all other rows and small enough for one task.
     """
     limit = TASK_ROWS.of(rows.sparkSession)
-    key_sets = (("contact_id",), tuple(owner))
     settled, previous = [], float("inf")
     for step in itertools.count():
-        groups = Groups.several(rows, *key_sets) if previous > limit else [Groups(keys) for keys in key_sets]
-        state = materialize(narrow(rows, *groups))
+        state = materialize(narrow(rows, *Groups.several(rows, ["contact_id"], owner)))
         settled.append(state.where("settled").drop("settled"))
         rows = state.where("NOT settled").drop("settled")
         left = rows.count()
@@ -53,7 +54,7 @@ def settle(
             raise AssignmentError(f"the assignment is stuck with {left} open candidates")
         # Searching for chains is costly, so the gaps between attempts double.
         if left > STALLED_SHARE * previous and step.bit_count() == 1:
-            chains, rows = _split_off_chains(rows, owner, left // limit + 1, 20 * limit)
+            chains, rows = _split_off_chains(rows, owner, left // limit + 1, CHAIN_ALLOWANCE * limit)
             settled.append(play_out(chains))
         previous = left
     return reduce(DataFrame.unionByName, settled)

@@ -24,6 +24,11 @@ def with_component(frame: DataFrame, node: str, shared: str) -> DataFrame:
     # Linking each node to one hub per shared value connects as much as listing all pairs would.
     stars = Groups.of(frame, shared).totals(frame.select(node, shared), hub=F.min(node))
     labels = connected_components(stars.select(F.col(node).alias("left"), F.col("hub").alias("right")))
+    return label_nodes(frame, node, labels)
+
+
+def label_nodes(frame: DataFrame, node: str, labels: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``component`` from ``connected_components``; an unlinked node is its own."""
     labelled = lookup(frame, labels.withColumnRenamed("node", node), node)
     return labelled.withColumn("component", F.coalesce("component", node))
 
@@ -40,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.count() <= limit:
             break
         merges.append(materialize(_choose_merges(links, step)))
-        links = _contract(links, merges[-1])
+        links = _relabel(links, merges[-1])
 
     node_type = links.schema["left"].dataType.simpleString()
     last_links = links.groupBy(F.lit(True))
@@ -59,11 +64,7 @@ def scheduling_groups(calls: DataFrame) -> DataFrame:
     labels = connected_components(links.selectExpr("rep AS left", "hub AS right"))
     # Counting each contact at its hub only makes the counts of a group's reps add up.
     reps = links.groupBy("rep").agg(F.expr("sum(if(rep = hub, count, 0))").alias("hub_contacts"))
-    reps = materialize(
-        reps.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "component", F.coalesce("component", "rep")
-        )
-    )
+    reps = materialize(label_nodes(reps, "rep", labels))
     grouped = Groups.of(reps, "component").totals(
         reps, group_rep=F.min("rep"), n_reps=F.count("*"), n_contacts=F.sum("hub_contacts")
     )
@@ -80,7 +81,7 @@ def _choose_merges(links: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.target")
 
 
-def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+def _relabel(links: DataFrame, merged: DataFrame) -> DataFrame:
     small = fits_broadcast(merged)
     for end in ("left", "right"):
         links = lookup(links, merged.withColumnRenamed("node", end), end, small=small)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from callplan.operators.groups import fits_broadcast, lookup
 from callplan.operators.ordering import number_rows
 from callplan.session import in_parallel
-from callplan.sources.scratch import materialize
 from callplan.sources.store import Version
 from callplan.sources.tables import small_table
 

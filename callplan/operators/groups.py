@@ -96,11 +96,13 @@ class Groups:
     def join(self, frame: DataFrame, table: DataFrame) -> DataFrame:
         """Left-join a table of any size that has at most one row per key."""
         keys = list(self.keys)
-        return self._route(
-            frame,
-            lambda rows: rows.join(table, keys, "left"),
-            lambda rows: rows.join(F.broadcast(table.where(self._is_hot())), keys, "left"),
-        )
+
+        def by_broadcast(rows: DataFrame) -> DataFrame:
+            # Equal numbers of different types have different hashes.
+            alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+            return rows.join(F.broadcast(alike.where(self._is_hot())), keys, "left")
+
+        return self._route(frame, lambda rows: rows.join(table, keys, "left"), by_broadcast)
 
     def _route(
         self,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callplan.models.training import TrainingSet
-from callplan.operators import bookings as booked
+from callplan.operators.bookings import encode_bookings
 from callplan.operators.cleaning import clean
 from callplan.operators.encoding import NUMBERS, SCALED, FeatureSpace, Levels, Scaler
 from callplan.operators.history import contact_history, enrich_log
@@ -40,13 +40,14 @@ def fit_levels(visits: DataFrame, output: str) -> DataFrame:
         return version.write("levels", Levels.fit(clean(visits)).table)
 
 
+@scratch_scope()
 def scale_numbers(visits: DataFrame, output: str) -> DataFrame:
-    """Publish the ``divisors`` fitted on all clean calls, and return those calls' scaled numbers."""
+    """Publish and return the clean calls' ``scaled`` numbers, with the ``divisors`` fitted on them."""
     numbers = materialize(enrich_log(visits).select("visit_id", *NUMBERS))
     scaler = Scaler.fit(numbers)
     with Store(visits.sparkSession, output).publish() as version:
-        version.write("divisors", scaler.table(version.spark))
-    return scaler.scale(numbers).select("visit_id", *SCALED)
+        scaled = scaler.scale(numbers).select("visit_id", *SCALED)
+        return version.write_all({"scaled": scaled, "divisors": scaler.table(version.spark)})["scaled"]
 
 
 @scratch_scope()
@@ -62,14 +63,15 @@ def build_training_set(visits: DataFrame, output: str) -> DataFrame:
 
 @scratch_scope()
 def fit_encoding(visits: DataFrame, output: str) -> None:
-    """Publish all that ``encode_bookings`` needs: the log's levels, divisors and contact ``history``."""
+    """Publish all that ``apply_encoding`` needs: the log's levels, divisors and contact ``history``."""
     calls = materialize(enrich_log(visits).select(*FEATURE_COLUMNS))
     space = FeatureSpace.fit(calls)
     with Store(visits.sparkSession, output).publish() as version:
         version.write_all({**space.tables(), "history": contact_history(calls)})
 
 
-def encode_bookings(bookings: DataFrame, encoding: str) -> DataFrame:
-    """Encode planned calls with what ``fit_encoding`` published in the folder ``encoding``."""
-    saved = Store(bookings.sparkSession, encoding).latest()
-    return booked.encode_bookings(bookings, saved.read("history"), FeatureSpace.load(saved))
+def apply_encoding(bookings: DataFrame, encoding_folder: str, output: str) -> DataFrame:
+    """Publish and return the bookings' ``features`` under a published encoding, without refitting."""
+    saved = Store(bookings.sparkSession, encoding_folder).latest()
+    with Store(bookings.sparkSession, output).publish() as version:
+        return version.write("features", encode_bookings(bookings, saved.read("history"), FeatureSpace.load(saved)))

@@ -47,10 +47,11 @@ def validate_log(visits: DataFrame, output: str) -> DataFrame:
 
 @scratch_scope()
 def profile_log(visits: DataFrame, output: str) -> DataFrame:
-    """Publish the profile tables and return the log's one-row summary."""
+    """Publish the profile tables with a one-row ``summary``, and return that."""
     with Store(visits.sparkSession, output).publish() as version:
         tables = write_profile(version, visits)
-    return profiling.log_summary(visits, tables["visits_per_rep"], tables["visits_per_contact"])
+        summary = profiling.log_summary(visits, tables["visits_per_rep"], tables["visits_per_contact"])
+        return version.write("summary", summary)
 
 
 def write_profile(version: Version, visits: DataFrame) -> dict[str, DataFrame]:

@@ -2,6 +2,11 @@
 
 DOTTED_DATE = r"regexp_full_match(date_raw, '[0-9]{1,2}\.(0?[1-9]|1[0-2])\.[0-9]{4}')"
 
+# The log with null in place of NaN.
+WITHOUT_NAN = """(
+    SELECT * REPLACE (if(isnan(dial_sec), NULL, dial_sec) AS dial_sec, if(isnan(talk_sec), NULL, talk_sec) AS talk_sec)
+    FROM visits)"""
+
 # The log after all edits.
 EDITED = """
     winners AS (

@@ -189,8 +189,9 @@ DENSIFY_FEATURES_SQL = f"""
 def apply_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the log's encoding, then load it to encode the bookings and flag unseen categories."""
     folder = output_folder(spark, output)
-    features.fit_encoding(raw_log(spark, data_dir), folder)
-    return features.encode_bookings(read_table(spark, data_dir, "bookings"), folder)
+    features.fit_encoding(raw_log(spark, data_dir), f"{folder}/encoding")
+    bookings = read_table(spark, data_dir, "bookings")
+    return features.apply_encoding(bookings, f"{folder}/encoding", f"{folder}/bookings")
 
 
 APPLY_FEATURES_SQL = f"""

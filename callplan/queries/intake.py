@@ -98,11 +98,10 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("visit_id", "contact_id", "outcome", "dial_sec", "talk_sec", "n_filled")
 
 
-FILL_MISSING_SQL = """
-    WITH gaps AS (SELECT *, if(isnan(dial_sec), NULL, dial_sec) AS dial, if(isnan(talk_sec), NULL, talk_sec) AS talk FROM visits)
-    SELECT visit_id, contact_id, outcome, coalesce(dial, 0) AS dial_sec, coalesce(talk, 0) AS talk_sec,
-        (dial IS NULL)::INT + (talk IS NULL)::INT AS n_filled
-    FROM gaps"""
+FILL_MISSING_SQL = f"""
+    SELECT visit_id, contact_id, outcome, coalesce(v.dial_sec, 0) AS dial_sec, coalesce(v.talk_sec, 0) AS talk_sec,
+        (v.dial_sec IS NULL)::INT + (v.talk_sec IS NULL)::INT AS n_filled
+    FROM {sql.WITHOUT_NAN} AS v"""
 
 
 def filter_reached(spark: SparkSession, data_dir: str) -> DataFrame:

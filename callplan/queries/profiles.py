@@ -41,13 +41,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile(raw_log(spark, data_dir))
 
 
-NULL_PROFILE_SQL = """
-    WITH gaps AS (
-        SELECT count(*) - count(COLUMNS(*))
-        FROM (SELECT * REPLACE (if(isnan(dial_sec), NULL, dial_sec) AS dial_sec, if(isnan(talk_sec), NULL, talk_sec) AS talk_sec)
-              FROM visits))
-    SELECT *, n_missing > 0 AS any_missing
-    FROM (UNPIVOT gaps ON COLUMNS(*) INTO NAME column_name VALUE n_missing)"""
+NULL_PROFILE_SQL = f"""
+    WITH gaps AS (SELECT count(*) - count(COLUMNS(*)) FROM {sql.WITHOUT_NAN})
+    SELECT *, n_missing > 0 AS any_missing FROM (UNPIVOT gaps ON COLUMNS(*) INTO NAME column_name VALUE n_missing)"""
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +188,7 @@ def max_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.max_durations(raw_log(spark, data_dir))
 
 
-MAX_DURATIONS_SQL = """
-    SELECT max(if(isnan(dial_sec), NULL, dial_sec)) AS max_dial_sec, max(if(isnan(talk_sec), NULL, talk_sec)) AS max_talk_sec
-    FROM visits"""
+MAX_DURATIONS_SQL = f"SELECT max(dial_sec) AS max_dial_sec, max(talk_sec) AS max_talk_sec FROM {sql.WITHOUT_NAN}"
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

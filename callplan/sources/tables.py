@@ -84,7 +84,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow a table as new files arrive in it."""
     schema = ", ".join(f"{column} {data_type}" for column, data_type in SCHEMAS[name].items())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A stream refuses the path of a single file; a glob matches a file and a directory alike.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

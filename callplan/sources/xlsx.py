@@ -8,6 +8,8 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+MAX_ROWS = 1_048_576
+
 
 class MissingSheetError(LookupError):
     """The workbook is intact but has no sheet of the wanted name."""
@@ -49,6 +51,8 @@ def read_sheet(content: bytes, name: str) -> Iterator[tuple[int, dict[int, Cell]
         for row in _elements(archive, _linked_parts(archive, workbook, "sheet")[link], "row"):
             # Rows and cells may omit their address, and then follow the previous one.
             row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
+            if not 0 < row_no <= MAX_ROWS:
+                raise ValueError(f"a sheet has no row {row_no}")
             for element in row:
                 column = column_number(element.get("r", "").rstrip("0123456789")) or column + 1
                 cell = _cell(element, shared)

@@ -43,6 +43,11 @@ def test_hot_keys_are_spread_without_changing_the_result(skewed, cramped, name):
     assert largest_task(spread) < SIZE / 4 < largest_task(plain)
 
 
+def test_hot_key_finds_its_row_in_a_table_of_another_number_type(spark, skewed, cramped):
+    names = spark.createDataFrame([(-1, "hot"), (0, "cold")], "key int, name string")
+    assert rows(lookup(skewed, names, "key"), "id", "name") == rows(skewed.join(names, "key", "left"), "id", "name")
+
+
 def test_sample_finds_the_hot_keys_of_each_grouping(spark):
     frame = spark.range(300_000).selectExpr("id", HALF_HOT)
     with configured(spark, {TASK_ROWS.key: 60_000}):

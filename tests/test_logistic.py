@@ -75,12 +75,12 @@ def test_balanced_model_matches_the_exact_fit_on_its_rows(spark, sample_dir, tra
 
 def test_bookings_are_scored_by_the_saved_model(spark, sample_dir, output):
     predictions = learning.predict_bookings(spark, sample_dir, output)
-    encoded = features.apply_features(spark, sample_dir, f"{output}/encoding")
+    encoded = features.apply_features(spark, sample_dir, f"{output}/plain")
     assert rows(predictions, "booking_id", "status") == rows(encoded, "booking_id", "status")
     assert predictions.where("(status = 'ok') = (p_success IS NULL)").isEmpty()
 
     model = LogisticModel.load(Store(spark, f"{output}/model").latest())
-    log_divisors = dict(Store(spark, f"{output}/encoding").read("divisors").collect())
+    log_divisors = dict(Store(spark, f"{output}/plain/encoding").read("divisors").collect())
     rescale = np.array([log_divisors[name] / model.space.scaler.divisors[name] for name in NUMBERS])
     usable = encoded.join(predictions, ["booking_id", "status"]).where("status = 'ok'")
     inputs, booked = dense_inputs(model.space.levels.assemble(usable), model.space.levels.width)

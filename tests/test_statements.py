@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what the statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from callplan.queries.catalog import all_queries, all_statements
@@ -27,30 +29,31 @@ SIZE_SENSITIVE = [
 ]
 
 
-def assert_matches_statement(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))
+@pytest.fixture
+def check(spark, subtests):
+    """Run the named queries side by side, and report each as a subtest."""
 
+    def run_and_compare(data_dir, names):
+        with ThreadPoolExecutor(6) as pool:
+            results = {name: pool.submit(lambda q: q(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        for name, result in results.items():
+            with subtests.test(name):
+                assert_same_table(result.result(), run_sql(data_dir, STATEMENTS[name]))
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    return run_and_compare
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_rows(spark, awkward_dir, name):
-    assert_matches_statement(spark, awkward_dir, name)
+def test_awkward_rows(check, awkward_dir):
+    check(awkward_dir, STATEMENTS)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(spark, empty_dir, name)
+def test_empty_tables(check, tmp_path):
+    check(write_tables(tmp_path), STATEMENTS)
 
 
-@pytest.mark.parametrize("name", SIZE_SENSITIVE)
-def test_routes_for_huge_tables(spark, awkward_dir, cramped, name):
-    assert_matches_statement(spark, awkward_dir, name)
+def test_routes_for_huge_tables(check, awkward_dir, cramped):
+    check(awkward_dir, SIZE_SENSITIVE)
 
 
-@pytest.mark.parametrize("name", ["scorecard_schedule", "multi_week_schedule", "contact_coverage", "greedy_assign"])
-def test_sample_with_overloaded_reps(spark, larger_sample_dir, name):
-    assert_matches_statement(spark, larger_sample_dir, name)
+def test_sample_with_overloaded_reps(check, larger_sample_dir):
+    check(larger_sample_dir, ["scorecard_schedule", "multi_week_schedule", "contact_coverage", "greedy_assign"])

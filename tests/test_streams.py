@@ -1,6 +1,9 @@
 """Streams and merges give the batch result whatever the order, batching and restarts."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +16,9 @@ from callplan.queries.catalog import all_queries, all_statements
 from callplan.queries.inputs import raw_log
 from callplan.sources.files import Folder
 from callplan.sources.store import Store
-from tests.builders import arrow_table, awkward_tables, call_workbook, table, upload, write_tables
+from callplan.sources.tables import stream_table
+from callplan.streaming.calls import track_contact_stats
+from tests.builders import arrow_table, awkward_tables, call_workbook, table, upload, visit, write_tables
 from tests.support import assert_same_table, rows, run_sql
 
 STREAMED_TABLE = {
@@ -35,8 +40,12 @@ class Inbox:
         self._folder.mkdir()
 
     def deliver(self, records) -> None:
+        """Add a file, dated a month before the previous one as if it had been held up."""
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._name, records), self._folder / f"part-{number}.parquet")
+        draft = self._folder / "_draft"
+        pq.write_table(arrow_table(self._name, records), draft)
+        os.utime(draft, (time.time() - number * 30 * 86_400,) * 2)
+        draft.rename(self._folder / f"part-{number}.parquet")
 
 
 def shuffled_thirds(records: list) -> list[list]:
@@ -71,6 +80,22 @@ def test_shuffled_batches_with_stops_before_and_after_publishing(spark, tmp_path
     assert_same_table(query(spark, inbox.data_dir, output).toArrow(), run_sql(awkward_dir, all_statements()[name]))
 
 
+def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, "visits")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(track_contact_stats, stream_table(spark, inbox.data_dir, "visits"), output, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for visit_id in (1, 2):
+                inbox.deliver([visit(visit_id)])
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows(job.result(), "contact_name", "n_visits") == [("Dr One", 2)]
+
+
 def test_latest_good_upload_replaces_a_files_rows(spark, tmp_path, output):
     inbox = Inbox(tmp_path, "workbooks")
 
