@@ -5,18 +5,26 @@ wanted by several reps goes to the highest price. The prices also bound the best
 above, so the passes stop on a proof of quality and not after a fixed number.
 """
 
+import itertools
 from collections import defaultdict, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callplan.assignment.greedy import BLOCK_DEPTH, OFFER_COLUMNS, greedy_assign, rep_block, usable_offers
+from callplan.assignment.greedy import BLOCK_DEPTH, OFFER_COLUMNS, greedy_assign, seat_block, usable_offers
+from callplan.assignment.teams import team_blocks
 from callplan.functions.arrays import to_lists
-from callplan.operators.groups import Groups, spread_groups
+from callplan.operators.groups import Groups, lookup, spread_groups
 from callplan.operators.slots import SEAT
 from callplan.sources.scratch import materialize
 
+# These usually suffice. After them, teammates bid within one task and seats get longer shortlists.
+PASSES_BY_REP = 3
+
+# Up to this length Spark cuts each list before the shuffle too, which keeps a crowded seat harmless.
+LONG_SHORTLIST = 1000
+
 
 def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
     """Choose offers with a positive score, worth at least ``quality`` times the best possible total."""
@@ -27,48 +35,60 @@ def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
 
     # Every bid overpays by this share of its score, which uses up half of the allowed loss.
     markup = (1 - quality) / 2
-    shortlists = _shortlists(usable.withColumns({"price": F.lit(0.0), "held": F.lit(False)}))
-    while True:
-        bids = spread_groups(shortlists.withColumn("block", rep_block()), "block").applyInArrow(
-            lambda block: _bid(block, markup), f"{usable.schema.toDDL()}, price double"
-        )
-        sales = bids.groupBy("contact_id").agg(F.max(F.struct("price", "visit_id", "slot_no")).alias("sale"))
-        priced = by_contact.join(usable, by_contact.pin(sales)).selectExpr(
+    teams, length = None, BLOCK_DEPTH
+    shortlists = _shortlists(usable.withColumns({"price": F.lit(0.0), "held": F.lit(False)}), length)
+    for step in itertools.count():
+        if step == PASSES_BY_REP:
+            teams = team_blocks(usable, by_contact)
+            length = LONG_SHORTLIST
+        sales = by_contact.pin(_sell(shortlists, teams, markup))
+        priced = by_contact.join(usable, sales).selectExpr(
             *OFFER_COLUMNS,
             "coalesce(sale.price, 0) AS price",
             "visit_id <=> sale.visit_id AND slot_no <=> sale.slot_no AS held",
         )
-        shortlists = materialize(_shortlists(priced))
+        shortlists = materialize(_shortlists(priced, length))
         if _proven_quality(shortlists) >= quality:
             break
 
+    # The passes may stop with a few seats still empty, which the greedy rule then fills.
     chosen = shortlists.where("held").select(*OFFER_COLUMNS)
     unserved = usable
     for side in (by_contact, by_seat):
         taken = chosen.select(*side.keys, F.lit(True).alias("taken"))
-        unserved = side.join(side.pin(unserved), taken).where("taken IS NULL").drop("taken")
+        unserved = side.join(unserved, taken).where("taken IS NULL").drop("taken")
     return chosen.unionByName(greedy_assign(unserved))
 
 
+def _sell(shortlists: DataFrame, teams: DataFrame | None, markup: float) -> DataFrame:
+    """Run one auction per rep or team, and return each contact's ``sale`` at the highest price."""
+    owned = shortlists.withColumn("block", F.col("rep")) if teams is None else lookup(shortlists, teams, "rep")
+    blocks = spread_groups(owned.withColumn("block", seat_block("block")), "block")
+    schema = f"{shortlists.select(*OFFER_COLUMNS).schema.toDDL()}, price double"
+    bids = blocks.applyInArrow(lambda block: _bid(block, markup), schema)
+    return bids.groupBy("contact_id").agg(F.max(F.struct("price", "visit_id", "slot_no")).alias("sale"))
+
+
 def _proven_quality(shortlists: DataFrame) -> float:
     """The held offers' total over a bound that no choice exceeds: all prices plus each seat's best profit."""
     bound = "sum(if(held, price, 0) + if(depth = 1, best_profit, 0))"
     return shortlists.selectExpr(f"coalesce(try_divide(sum(if(held, double(score), 0)), {bound}), 1)").first()[0]
 
 
-def _shortlists(priced: DataFrame) -> DataFrame:
-    """Each seat's most profitable offers at today's prices.
+def _shortlists(priced: DataFrame, length: int) -> DataFrame:
+    """Each seat's ``length`` most profitable offers at the current prices.
 
     No offer left off a list beats its ``reserve``. A seat whose list sinks below that waits for the
     next pass, which draws up the list again from all offers.
     """
-    seat, profit = Window.partitionBy(*SEAT), F.col("score") - F.col("price")
+    seat = Window.partitionBy(*SEAT)
+    profit = F.col("score") - F.col("price")
     depth = F.row_number().over(seat.orderBy(F.desc("held"), profit.desc(), F.xxhash64("visit_id", "slot_no")))
-    listed = priced.where(F.col("held") | (profit > 0)).withColumn("depth", depth).where(F.col("depth") <= BLOCK_DEPTH)
+    listed = priced.where(F.col("held") | (profit > 0)).withColumn("depth", depth).where(F.col("depth") <= length)
     return listed.withColumns(
         {
             "best_profit": F.greatest(F.max(profit).over(seat), F.lit(0.0)),
-            "reserve": F.max(F.when(F.col("depth") == BLOCK_DEPTH, profit).otherwise(0.0)).over(seat),
+            "reserve": F.max(F.when(F.col("depth") == length, profit).otherwise(0.0)).over(seat),
         }
     )
 
@@ -78,7 +98,8 @@ def _bid(block: pa.Table, markup: float) -> pa.Table:
     block = block.sort_by([("slot_no", "ascending"), ("visit_id", "ascending")])
     contacts, scores, prices, reserves, held = to_lists(block, "contact_id", "score", "price", "reserve", "held")
     seats = list(zip(*to_lists(block, *SEAT)))
-    prices, reserves = dict(zip(contacts, prices)), dict(zip(seats, reserves))
+    prices = dict(zip(contacts, prices))
+    reserves = dict(zip(seats, reserves))
     options = defaultdict(list)
     for offer, seat in enumerate(seats):
         options[seat].append(offer)

@@ -9,6 +9,7 @@ only ever trade up, and the passes end at the greedy result (deferred acceptance
 import heapq
 from collections import defaultdict, deque
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callplan.assignment.passes import priority
+from callplan.assignment.teams import team_blocks
 from callplan.functions.arrays import to_lists, to_matrix
-from callplan.operators.components import connected_components, label_nodes
 from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
 
-# Two reps are teammates when they share a contact for every so many calls of the busier one.
-CALLS_PER_SHARED_CONTACT = 100
+# The profiles whose scores a task remembers, at 8 bytes per slot each. Others are scored again.
+CACHED_PROFILES = 8192
 
 PICK_COLUMNS = ("contact_id", "visit_id", "rep", "block")
 
@@ -37,29 +38,28 @@ SlotScorer = Callable[[np.ndarray], np.ndarray]
 def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFrame:
     """The accepted calls, each with its ``slot_no`` and ``score``.
 
-    ``scorer`` turns a call's ``profile`` array into its finite score in each of the ``n_slots`` slots.
+    ``scorer`` turns a call's ``profile``, an array of doubles, into its finite score in each of the ``n_slots`` slots.
     """
-    # A call takes 8 bytes per slot in a task's memory, so blocks are smaller than other groups.
-    block_rows = max(TASK_ROWS.of(calls.sparkSession) // 10, 1)
     calls = materialize(calls)
-    loads = materialize(calls.groupBy("rep").agg(F.count("*").alias("load")))
-    max_load = loads.agg(F.max("load")).first()[0] or 0
     by_contact = Groups.of(calls, "contact_id")
-    blocks = _team_blocks(lookup(calls, loads, "rep"), by_contact, block_rows)
+    blocks = team_blocks(calls, by_contact)
+    max_load = blocks.agg(F.max("load")).first()[0] or 0
     small = fits_broadcast(blocks)
 
     unrivalled = {name: F.lit(value) for name, value in UNRIVALLED.items()}
     rows = lookup(calls, blocks, "rep", small=small).withColumns(unrivalled)
     schema = f"{rows.select(*PICK_COLUMNS).schema.toDDL()}, slot_no int, score double"
-    turn, standing = priority(F.col("score"), "visit_id", integral=False), None
+    turn = priority(F.col("score"), "visit_id", integral=False)
+    standing = None
     while True:
-        rows = _thin_busy_reps(rows, scorer, n_slots, block_rows, max_load)
+        rows = _thin_busy_reps(rows, scorer, n_slots, max_load)
         picks = spread_groups(rows, "block").applyInArrow(lambda block: _pick(block, scorer, n_slots), schema)
         if standing is not None:
             picks = picks.unionByName(standing)
         picks = by_contact.totals(by_contact.pin(picks), best=F.min(turn))
         picks = materialize(picks.withColumn("kept", turn == F.col("best")).drop("best"))
-        held, refused = picks.where("kept").drop("kept"), picks.where("NOT kept").select("block")
+        held = picks.where("kept").drop("kept")
+        refused = picks.where("NOT kept").select("block")
         if refused.count() == 0:
             return held.drop("block")
 
@@ -68,18 +68,6 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
         rows = _with_rivals(retrying.where("block IS NOT NULL"), held, by_contact)
 
 
-def _team_blocks(loaded: DataFrame, by_contact: Groups, block_rows: int) -> DataFrame:
-    """Each ``rep`` with their ``load`` and ``block``. Teammates share a block as far as its size allows."""
-    stars = by_contact.totals(loaded.select("rep", "contact_id", "load"), hub=F.max(F.struct("load", "rep")))
-    ties = materialize(stars.groupBy("rep", "load", "hub").count())
-    strong = ties.where(f"count * {CALLS_PER_SHARED_CONTACT} >= hub.load AND hub.load <= {block_rows}")
-    teams = connected_components(strong.selectExpr("rep AS left", "hub.rep AS right"))
-    reps = materialize(label_nodes(ties.select("rep", "load").distinct(), "rep", teams))
-    reps = Groups.of(reps, "component").totals(reps, team_load=F.sum("load"))
-    part = F.pmod(F.xxhash64("rep"), F.ceil(F.col("team_load") / block_rows))
-    return materialize(reps.select("rep", "load", F.xxhash64("component", part).alias("block")))
-
-
 def _with_rivals(rows: DataFrame, held: DataFrame, by_contact: Groups) -> DataFrame:
     """Add the offer that each call's contact holds from another block."""
     holders = held.select("contact_id", F.struct("block", "score", "visit_id").alias("holder"))
@@ -91,11 +79,12 @@ def _with_rivals(rows: DataFrame, held: DataFrame, by_contact: Groups) -> DataFr
     return rivalled.fillna(UNRIVALLED)
 
 
-def _thin_busy_reps(rows: DataFrame, scorer: SlotScorer, n_slots: int, block_rows: int, max_load: int) -> DataFrame:
+def _thin_busy_reps(rows: DataFrame, scorer: SlotScorer, n_slots: int, max_load: int) -> DataFrame:
     """Reduce each rep that is too large for a block by a knockout between shares of their contacts.
 
     A contact who gets no seat against some of the rep's contacts gets none against all of them.
     """
+    block_rows = TASK_ROWS.of(rows.sparkSession)
     if max_load <= block_rows:
         return rows
     columns = rows.columns
@@ -103,7 +92,8 @@ def _thin_busy_reps(rows: DataFrame, scorer: SlotScorer, n_slots: int, block_row
     def keep_seated(heat: pa.Table) -> pa.Table:
         return heat.select(columns).filter(pc.is_in(heat["contact_id"], _pick(heat, scorer, n_slots)["contact_id"]))
 
-    busy, covered = rows.where(F.col("load") > block_rows), block_rows
+    busy = rows.where(F.col("load") > block_rows)
+    covered = block_rows
     while covered < max_load:
         heats = busy.withColumn("heat", F.pmod(F.xxhash64("contact_id"), F.ceil(F.col("load") / covered)))
         busy = spread_groups(heats, "rep", "heat").applyInArrow(keep_seated, rows.schema)
@@ -120,30 +110,32 @@ def _pick(block: pa.Table, scorer: SlotScorer, n_slots: int) -> pa.Table:
     block = block.sort_by("visit_id")
     reps, contacts, visits = to_lists(block, "rep", "contact_id", "visit_id")
     rival_scores, rival_visits = to_lists(block, *UNRIVALLED)
-    profiles, queues = to_matrix(block["profile"]), defaultdict(deque)
-    for row, (rep, profile) in enumerate(zip(reps, profiles)):
-        queues[rep, profile.tobytes()].append(row)
+    queues = defaultdict(deque)
+    for row, profile in enumerate(to_matrix(block["profile"])):
+        queues[reps[row], profile.tobytes()].append(row)
+
+    scores_of = lru_cache(CACHED_PROFILES)(lambda profile: scorer(np.frombuffer(profile)))
     seat_penalties = defaultdict(lambda: np.zeros(n_slots))
     offers, picks = [], {}
 
-    def offer(queue: deque, scores: np.ndarray) -> None:
-        penalties = seat_penalties[reps[queue[0]]]
-        slot = int((scores + penalties).argmax())
-        if not penalties[slot]:
-            heapq.heappush(offers, (-scores.item(slot), visits[queue[0]], slot, queue, scores))
+    def offer(rep: str, profile: bytes) -> None:
+        if queue := queues[rep, profile]:
+            scores = scores_of(profile) + seat_penalties[rep]
+            slot = int(scores.argmax())
+            if not seat_penalties[rep][slot]:
+                heapq.heappush(offers, (-scores.item(slot), visits[queue[0]], slot, rep, profile))
 
-    for queue in queues.values():
-        offer(queue, scorer(profiles[queue[0]]))
+    for rep, profile in queues:
+        offer(rep, profile)
     while offers:
-        cost, visit, slot, queue, scores = heapq.heappop(offers)
-        penalties = seat_penalties[reps[queue[0]]]
-        if not penalties[slot]:
-            row = queue.popleft()
+        cost, visit, slot, rep, profile = heapq.heappop(offers)
+        if not seat_penalties[rep][slot]:
+            row = queues[rep, profile].popleft()
             outbid = (-rival_scores[row], rival_visits[row]) < (cost, visit)
             if not outbid and contacts[row] not in picks:
-                picks[contacts[row]], penalties[slot] = (row, slot, -cost), -np.inf
-        if queue:
-            offer(queue, scores)
+                picks[contacts[row]] = row, slot, -cost
+                seat_penalties[rep][slot] = -np.inf
+        offer(rep, profile)
 
     picked = np.array(list(picks.values()), [("row", np.int64), ("slot_no", np.int32), ("score", np.float64)])
     chosen = block.select(PICK_COLUMNS).take(picked["row"])

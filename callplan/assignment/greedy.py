@@ -33,12 +33,14 @@ def usable_offers(offers: DataFrame) -> DataFrame:
 
 
 def offer_priority(offers: DataFrame) -> Column:
+    """A value that is smaller for the offer that the greedy rule considers first."""
     integral = isinstance(offers.schema["score"].dataType, IntegralType)
     return priority(F.col("score"), "visit_id", "slot_no", integral=integral)
 
 
-def rep_block() -> Column:
-    return F.xxhash64("rep", F.floor(F.col("slot_no") / BLOCK_SLOTS))
+def seat_block(owner: str = "rep") -> Column:
+    """The block of an offer's seat: a range of the ``owner``'s slots."""
+    return F.xxhash64(owner, F.floor(F.col("slot_no") / BLOCK_SLOTS))
 
 
 def greedy_assign(offers: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def greedy_assign(offers: DataFrame) -> DataFrame:
 def explain_rejections(offers: DataFrame) -> DataFrame:
     """For every refused offer, what was taken and the first accepted offer that took it."""
     usable = materialize(usable_offers(offers))
-    accepted, turn = materialize(_assign(usable)), offer_priority(usable)
+    accepted = materialize(_assign(usable))
+    turn = offer_priority(usable)
     faced = lookup(usable, accepted.select("contact_id", turn.alias("contact_holder")), "contact_id")
     faced = lookup(faced, accepted.select(*SEAT, turn.alias("seat_holder")), *SEAT)
     blocker = F.least("contact_holder", "seat_holder")
@@ -70,7 +73,7 @@ def _assign(usable: DataFrame) -> DataFrame:
 def _narrow(offers: DataFrame, by_contact: Groups, by_seat: Groups) -> DataFrame:
     turn = offer_priority(offers)
     leading = F.col("depth") < BLOCK_DEPTH
-    block = F.when(leading, rep_block()).otherwise(F.xxhash64("visit_id", "slot_no"))
+    block = F.when(leading, seat_block()).otherwise(F.xxhash64("visit_id", "slot_no"))
     placed = by_seat.preceding(offers, [F.desc("score"), "visit_id"], {"depth": F.lit(1)}).withColumn("block", block)
     placed = by_contact.totals(by_contact.pin(placed), home=F.min_by("block", turn))
     elsewhere = F.min(F.when(F.col("block") != F.col("home"), turn))

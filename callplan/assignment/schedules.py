@@ -102,7 +102,8 @@ def refine_start_times(
     in time, which puts the best start at one end. A call stays put if moving gains nothing.
     """
     per_minute = scorecard.weight("minute_of_day")
-    planned, half_slot = F.col("slot_minute") * 60, float(grid.spacing * 30)
+    planned = F.col("slot_minute") * 60
+    half_slot = float(grid.spacing * 30)
     earliest = F.greatest(F.ceil(planned - half_slot), F.lit(grid.first_minute * 60))
     latest = F.least(F.floor(planned + half_slot) - call_seconds, F.lit(grid.last_minute * 60))
     if call_seconds > half_slot - 1:

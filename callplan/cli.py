@@ -20,6 +20,7 @@ PREVIEW_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command and show the first rows of its result."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, query in all_queries().items():

@@ -72,6 +72,7 @@ def weekday_name(date: Column | str) -> Column:
 
 
 def is_clock_time(column: str) -> Column:
+    """Whether the text is HH:MM:SS and names a real time of day."""
     return F.expr(_matches(column, CLOCK_TIME))
 
 

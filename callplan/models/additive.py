@@ -26,6 +26,7 @@ class AdditiveModel(ABC):
 
     @classmethod
     def probability(cls, score: Column) -> Column:
+        """The chance of reaching the contact that a score stands for."""
         return sigmoid(score / cls.unit)
 
     def with_slot_score(self, based: DataFrame, grid: SlotGrid) -> DataFrame:

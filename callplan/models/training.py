@@ -38,6 +38,7 @@ class TrainingSet:
 
     @classmethod
     def build(cls, visits: DataFrame, seed: int = SEED) -> "TrainingSet":
+        """Clean, enrich, label and split a raw log, and fit its feature space."""
         labelled = labelled_features(visits)
 
         def split_and_scale() -> tuple[DataFrame, Scaler]:

@@ -28,6 +28,8 @@ ROWS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class RateEncoder:
+    """Each category's reach rate; an unseen category gets the overall one."""
+
     rates: LevelValues
     overall_rate: float
 
@@ -45,6 +47,8 @@ class RateEncoder:
 
 @dataclass(frozen=True)
 class TreeModel:
+    """A fitted ensemble with the encoding it was trained on."""
+
     encoder: RateEncoder
     ensemble: Transformer
 

@@ -58,8 +58,10 @@ def fit_wide(vectors: DataFrame, levels: Levels, c: float) -> tuple[DataFrame, l
             shared = shared - shared_step
             reps = reps.selectExpr("position", "weight - step / 2 AS weight", "step / 2 AS step")
             continue
-        shared_step, lowest = -np.linalg.solve(hessian, gradient), objective
-        shared, reps = shared + shared_step, _step_reps(state, shared_step)
+        shared_step = -np.linalg.solve(hessian, gradient)
+        lowest = objective
+        shared = shared + shared_step
+        reps = _step_reps(state, shared_step)
         if rep_promise - gradient @ shared_step <= TOLERANCE * objective:
             break
     else:
@@ -86,17 +88,20 @@ def _derivatives(
 ) -> Iterator[pa.RecordBatch]:
     """Per rep, its gradient and its Hessian row; under ``SHARED``, the loss, gradient and Hessian."""
     for batch in batches:
-        positions, entries = batch["positions"].flatten().to_numpy(), batch["entries"].flatten().to_numpy()
+        positions = batch["positions"].flatten().to_numpy()
+        entries = batch["entries"].flatten().to_numpy()
         row = np.repeat(np.arange(len(batch)), batch["positions"].value_lengths().to_numpy())
         is_rep = positions < n_reps
         inputs = np.zeros((len(batch), len(shared)))
         inputs[row[~is_rep], positions[~is_rep] - n_reps] = entries[~is_rep]
         inputs[:, -1] = 1
 
-        labels, log_odds = batch["label"].to_numpy(), inputs @ shared + batch["offset"].to_numpy()
+        labels = batch["label"].to_numpy()
+        log_odds = inputs @ shared + batch["offset"].to_numpy()
         p_success = np.exp(-np.logaddexp(0, -log_odds))
         loss = c * (np.logaddexp(0, log_odds) - labels * log_odds).sum()
-        error, curved = c * (p_success - labels), inputs * (c * p_success * (1 - p_success))[:, None]
+        error = c * (p_success - labels)
+        curved = inputs * (c * p_success * (1 - p_success))[:, None]
         overall = np.concatenate([[loss], error @ inputs, (inputs.T @ curved).ravel()])
         yield _sums_batch([SHARED], overall[None])
 
@@ -112,7 +117,8 @@ def _reduced_system(state: DataFrame, shared: np.ndarray) -> tuple[float, float,
     overall = np.array(state.where(F.col("position") == SHARED).first().sums)
     reps = state.where(f"position <> {SHARED} AND sums IS NOT NULL")
     removed = np.array(reps.mapInArrow(_eliminate_reps, SUMS_SCHEMA).agg(_add_up("sums")).first().sums)
-    penalty, products = removed[0], removed[1:].reshape(size + 1, size + 1)
+    penalty = removed[0]
+    products = removed[1:].reshape(size + 1, size + 1)
     penalised = np.append(np.ones(size - 1), 0)
     gradient = overall[1 : size + 1] + penalised * shared - products[0, 1:]
     hessian = overall[size + 1 :].reshape(size, size) + np.diag(penalised) - products[1:, 1:]
@@ -121,7 +127,8 @@ def _reduced_system(state: DataFrame, shared: np.ndarray) -> tuple[float, float,
 
 def _eliminate_reps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums, weights = to_matrix(batch["sums"]).copy(), batch["weight"].to_numpy()
+        sums = to_matrix(batch["sums"]).copy()
+        weights = batch["weight"].to_numpy()
         sums[:, 0] += weights
         # The last shared input is the constant 1, so the last sum is also the rep's own curvature.
         products = sums.T @ (sums / (sums[:, -1:] + 1))

@@ -23,11 +23,13 @@ def unusable_inputs(grid: SlotGrid = STANDARD_WEEK) -> Column:
 
 
 def is_scorable(grid: SlotGrid = STANDARD_WEEK) -> Column:
+    """True for a booking without ``unusable_inputs``."""
     complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in MODEL_INPUTS))
     return complete & grid.contains(F.col("slot_no"))
 
 
 def booking_order() -> Column:
+    """A value that is smaller for the booking that came first."""
     return F.struct("booked_at", "booking_id")
 
 

@@ -75,4 +75,5 @@ def fill_missing(frame: DataFrame, columns: Sequence[str], value: float = 0) ->
 
 
 def filter_reached(visits: DataFrame, outcome: str = "outcome", positive: str = REACHED) -> DataFrame:
+    """The rows with exactly the positive outcome, whatever their other columns hold."""
     return visits.where(F.col(outcome) == positive)

@@ -38,6 +38,7 @@ def at_slot_time(frame: DataFrame) -> DataFrame:
 
 
 def with_label(calls: DataFrame) -> DataFrame:
+    """Add ``label``: 1 for a call that reached its contact, else 0."""
     return calls.withColumn("label", F.col("reached").cast("int"))
 
 
@@ -78,6 +79,7 @@ class Levels:
 
     @classmethod
     def fit(cls, calls: DataFrame) -> "Levels":
+        """One level for every category that occurs, with its ``position`` and ``n_visits``."""
         counts = (
             calls.select(F.posexplode(F.array(*CATEGORIES)).alias("block", "category"))
             .groupBy("block", "category")
@@ -132,6 +134,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Scaler":
+        """A constant column gets divisor 1, and so stays as it is."""
         deviations = (
             F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0).alias(name) for name in NUMBERS
         )
@@ -154,10 +157,12 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, enriched: DataFrame) -> "FeatureSpace":
+        """Fit both levels and divisors on the same calls."""
         return cls(*in_parallel(enriched.sparkSession, [partial(part.fit, enriched) for part in (Levels, Scaler)]))
 
     @classmethod
     def load(cls, version: Version) -> "FeatureSpace":
+        """Read back what was published from ``tables``."""
         return cls(Levels(version.read("levels")), Scaler(dict(version.read("divisors").collect())))
 
     def tables(self) -> dict[str, DataFrame]:

@@ -37,6 +37,7 @@ class Groups:
 
     @classmethod
     def of(cls, frame: DataFrame, *keys: str) -> "Groups":
+        """Find the hot values of ``keys`` in one scan of those columns."""
         return cls.several(frame, keys)[0]
 
     @classmethod

@@ -34,6 +34,7 @@ def evaluate(predictions: DataFrame, *by: str) -> DataFrame:
 
 
 def balanced_accuracy() -> Column:
+    """The mean of the two per-class accuracies, which a model cannot raise by ignoring a class."""
     return (F.col("reached_accuracy") + F.col("missed_accuracy")) / 2
 
 

@@ -27,6 +27,7 @@ def null_profile(frame: DataFrame) -> DataFrame:
 
 
 def row_count(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` of the whole table, or of each group, such as each split."""
     return frame.groupBy(*by).agg(F.count("*").alias("n_rows"))
 
 
@@ -110,6 +111,7 @@ def visits_per_weekday(visits: DataFrame) -> DataFrame:
 
 
 def max_durations(visits: DataFrame, columns: Sequence[str] = DURATIONS) -> DataFrame:
+    """The longest value of each duration, ignoring NaN."""
     return visits.agg(*(F.max(nan_to_null(F.col(column))).alias(f"max_{column}") for column in columns))
 
 
@@ -195,7 +197,9 @@ def namesake_contacts(visits: DataFrame) -> DataFrame:
     """Pairs of id and name that are not one to one, with the success rate under either key."""
     pairs = materialize(call_counts(visits, "contact_id", "contact_name"))
     by_name, by_id = Groups.several(pairs, ["contact_name"], ["contact_id"])
-    size, calls, reached = F.count("*"), F.sum("n_visits"), F.sum("n_reached")
+    size = F.count("*")
+    calls = F.sum("n_visits")
+    reached = F.sum("n_reached")
     pairs = by_name.totals(pairs, ids_for_name=size, name_calls=calls, name_reached=reached)
     pairs = by_id.totals(by_id.pin(pairs), names_for_id=size, id_calls=calls, id_reached=reached)
     return pairs.where("ids_for_name > 1 OR names_for_id > 1").selectExpr(

@@ -30,7 +30,8 @@ def approx_contacts_per_rep(visits: DataFrame) -> DataFrame:
 
 def approx_duration_quantiles(visits: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Estimated percentiles of dialling, talking and total time."""
-    dial, talk = usable_duration(F.col("dial_sec")), usable_duration(F.col("talk_sec"))
+    dial = usable_duration(F.col("dial_sec"))
+    talk = usable_duration(F.col("talk_sec"))
     shares = [percent / 100 for percent in percents]
     summaries = [
         F.struct(

@@ -46,12 +46,14 @@ class SlotGrid:
         return [(weekday, minute) for weekday in WEEKDAYS for minute in minutes]
 
     def contains(self, slot_no: Column) -> Column:
+        """Whether the number names a slot; false for null."""
         return slot_no.isNotNull() & slot_no.between(0, self.size - 1)
 
     def weekday_no(self, slot_no: Column) -> Column:
         return F.floor(slot_no / self.per_day).cast("int")
 
     def minute(self, slot_no: Column) -> Column:
+        """The slot's minute of the day, with its fraction."""
         return self.first_minute + slot_no % self.per_day * self.spacing.numerator / self.spacing.denominator
 
     def all_slots(self) -> Column:

@@ -45,7 +45,8 @@ def plan_from_workbook_folder(spark: SparkSession, folder: str, output: str) ->
 @scratch_scope()
 def plan_from_workbooks(uploads: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Load, validate, profile, train, evaluate and plan; publish every step's tables and return the plan."""
-    spark, workbooks = uploads.sparkSession, Workbooks.decode(uploads)
+    spark = uploads.sparkSession
+    workbooks = Workbooks.decode(uploads)
     log = number_rows(workbooks.calls(), ["workbook_id", "row_no"], "visit_id")
     with Store(spark, output).publish() as version:
 

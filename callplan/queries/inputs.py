@@ -29,7 +29,8 @@ def enriched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecards(spark: SparkSession, data_dir: str, names: tuple[str, ...] = MODEL_NAMES) -> dict[str, Scorecard]:
-    terms, rep_weights = read_table(spark, data_dir, "scorecard"), read_table(spark, data_dir, "rep_weights")
+    terms = read_table(spark, data_dir, "scorecard")
+    rep_weights = read_table(spark, data_dir, "rep_weights")
     return {name: Scorecard.from_tables(terms, rep_weights, name) for name in names}
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
@@ -37,4 +39,5 @@ class Folder:
             raise FileExistsError(f"{target.toString()} was created by another run")
 
     def delete(self) -> None:
+        """Remove the folder and its content. Only meant for scratch tables of the current run."""
         self._files.delete(self._folder, True)

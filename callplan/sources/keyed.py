@@ -28,6 +28,7 @@ class KeyedTable:
         return self._parts()[0] is not None
 
     def read(self) -> DataFrame:
+        """The rows as they stand after all published changes."""
         full, changes = self._parts()
         if full is None:
             raise FileNotFoundError(f"no table {self.name} has been published in {self.store.root}")

@@ -70,6 +70,7 @@ class Store:
         return not self._numbers()
 
     def latest(self) -> Version:
+        """The newest published version; read several tables from it to get a consistent set."""
         version = next(self.versions(), None)
         if version is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")

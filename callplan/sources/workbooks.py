@@ -82,6 +82,7 @@ class Workbooks:
         return self.decoded.where("row_no IS NULL").select(*UPLOAD_COLUMNS, "status", "problem", "n_rows")
 
     def bad_files(self) -> DataFrame:
+        """The refused uploads, each with its ``status`` and ``problem``."""
         return self.audit().where("status <> 'ok'").drop("n_rows")
 
     def calls(self) -> DataFrame:
@@ -166,7 +167,8 @@ def _try_call_sheet(content: bytes, layout: SheetLayout) -> tuple[str, str | Non
 def _call_sheet(content: bytes, layout: SheetLayout) -> dict[int, list[Cell]]:
     """The rows below the header that hold a value, with their cells in the declared order."""
     rows = dict(read_sheet(content, layout.sheet))
-    first, header = column_number(layout.first_column), rows.get(layout.header_row, {})
+    first = column_number(layout.first_column)
+    header = rows.get(layout.header_row, {})
     found = {header.get(column, Cell()).text: column for column in range(first, first + len(layout.headers))}
     if missing := [name for name in layout.headers if name not in found]:
         raise HeaderError(f"missing headers: {', '.join(missing)}")

@@ -50,7 +50,9 @@ def read_sheet(content: bytes, name: str) -> Iterator[tuple[int, dict[int, Cell]
         row_no = 0
         for row in _elements(archive, _linked_parts(archive, workbook, "sheet")[link], "row"):
             # Rows and cells may omit their address, and then follow the previous one.
-            row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
+            row_no = int(row.get("r", row_no + 1))
+            column = 0
+            cells = {}
             if not 0 < row_no <= MAX_ROWS:
                 raise ValueError(f"a sheet has no row {row_no}")
             for element in row:
@@ -81,7 +83,8 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 
 def _cell(element: Element, shared: list[str]) -> Cell:
-    kind, parts = element.get("t", "n"), {_tag(part): part for part in element}
+    kind = element.get("t", "n")
+    parts = {_tag(part): part for part in element}
     if "is" in parts:
         return Cell(text=_text(parts["is"]))
     value = parts["v"].text if "v" in parts else None

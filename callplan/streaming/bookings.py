@@ -22,8 +22,10 @@ def score_bookings(
     interval: str | None = None,
 ) -> DataFrame:
     """Append to ``scores`` each booking's chance in its slot and in the best one, or to ``quarantine`` why not."""
-    store, history = Store(bookings.sparkSession, output), materialize(history)
-    small, best_gain = fits_broadcast(history), max(model.slot_gains(grid))
+    store = Store(bookings.sparkSession, output)
+    history = materialize(history)
+    small = fits_broadcast(history)
+    best_gain = max(model.slot_gains(grid))
 
     def score_batch(version: Version, batch: DataFrame) -> None:
         known = attach_history(batch.where(is_scorable(grid)), history, small=small)

@@ -161,8 +161,11 @@ class TestScoresPerSlot:
         check_dense(spark, many_contests(8, 200))
 
     def test_rep_and_teams_too_large_for_a_block(self, spark, cramped):
-        with configured(spark, {TASK_ROWS.key: 160}):
-            check_dense(spark, with_hot_keys(many_contests(9, 40)))
+        check_dense(spark, with_hot_keys(many_contests(9, 40)))
+
+    def test_teammates_with_the_same_contacts(self, spark):
+        calls = [(2 * contact + side, rep, contact) for contact in range(300) for side, rep in enumerate("AB")]
+        check_dense(spark, calls, slots=120)
 
     def test_no_calls(self, spark):
         check_dense(spark, [])
@@ -205,6 +208,11 @@ class TestNearOptimal:
         offers = [(contact, contact, "A", slot_no, 1000 - contact) for contact in range(150) for slot_no in range(100)]
         self.check(spark, offers, sum(1000 - contact for contact in range(100)))
 
+    def test_reps_with_the_same_offers(self, spark):
+        scores = {(contact, slot): 900 + contact * slot % 50 for contact in range(12) for slot in range(12)}
+        offers = [(c, 3 * c + twin, f"rep {twin}", slot, s) for (c, slot), s in scores.items() for twin in range(3)]
+        self.check(spark, offers, sum(max(scores[contact, slot] for slot in range(12)) for contact in range(12)))
+
     def test_nothing_worthwhile(self, spark):
         self.check(spark, [(1, 1, "A", 0, 0), (2, 2, "A", 1, -4)], 0)
 
