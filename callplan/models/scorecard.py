@@ -1,7 +1,7 @@
 """A stored linear model in whole millionths of log-odds, so that scores and their ties are exact."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -13,6 +13,7 @@ from callplan.functions.numbers import constant, floor_ratio
 from callplan.models.additive import AdditiveModel
 from callplan.operators.groups import fits_broadcast, lookup
 from callplan.operators.slots import SlotGrid
+from callplan.sources.scratch import materialize
 
 MODEL_NAMES = ("champion", "challenger")
 
@@ -26,43 +27,46 @@ class Scorecard(AdditiveModel):
 
     unit: ClassVar[int] = 1_000_000
 
+    name: str
     terms: Mapping[str, int]
     rep_weights: DataFrame
 
     @classmethod
-    def from_tables(cls, terms: DataFrame, rep_weights: DataFrame, model: str = "champion") -> "Scorecard":
-        """Take the weights in column ``model`` of the two stored tables."""
-        rows = terms.select("term", model).take(MAX_TERMS + 1)
+    def from_tables(cls, terms: DataFrame, rep_weights: DataFrame, name: str = "champion") -> "Scorecard":
+        """Take the weights in column ``name`` of the two stored tables."""
+        rows = terms.select("term", name).take(MAX_TERMS + 1)
         if len(rows) > MAX_TERMS:
             raise ValueError(f"a scorecard may have at most {MAX_TERMS} terms")
-        return cls(dict(rows), rep_weights.select("rep", F.col(model).alias("rep_weight")))
+        return cls(name, dict(rows), rep_weights.select("rep", name))
 
     def with_base_score(self, calls: DataFrame) -> DataFrame:
+        weighted = _with_rep_weights(calls, self.rep_weights, self._reps_fit_broadcast)
+        return weighted.withColumn("base_score", self.base_score()).drop(self.name)
+
+    def slot_gains(self, grid: SlotGrid) -> list[int]:
+        per_minute = self.weight("minute_of_day")
+        return [self.weight(f"weekday={day}") + math.floor(per_minute * minute) for day, minute in grid.times()]
+
+    def predict(self, calls: DataFrame) -> DataFrame:
+        """Add ``score``, ``p_success`` and ``predicted`` to enriched calls."""
+        return _with_verdict(self.with_base_score(calls).withColumn("score", F.col("base_score") + self.logged_gain()))
+
+    def base_score(self) -> Column:
+        """The timeless part of the score, for an enriched call whose rep's weight is in column ``name``."""
         visits = F.col("n_visits")
         success = F.when(visits > 0, floor_ratio(self.weight("success_rate"), F.col("n_reached"), visits))
-        base_score = (
-            F.zeroifnull("rep_weight")
+        return (
+            F.zeroifnull(self.name)
             + self.weight("intercept")
             + self.category_weight("specialty")
             + self.category_weight("product")
             + visits * self.weight("n_visits")
             + success.otherwise(0)
         )
-        weighted = lookup(calls, self.rep_weights, "rep", small=self._reps_fit_broadcast)
-        return weighted.withColumn("base_score", base_score).drop("rep_weight")
 
-    def slot_gains(self, grid: SlotGrid) -> list[int]:
-        per_minute = self.weight("minute_of_day")
-        return [self.weight(f"weekday={day}") + math.floor(per_minute * minute) for day, minute in grid.times()]
-
-    def logged_score(self) -> Column:
-        """The score of a row with a ``base_score`` at the weekday and minute of its logged call."""
-        minute = F.col("minute_of_day").cast("long")
-        return F.col("base_score") + self.category_weight("weekday") + minute * self.weight("minute_of_day")
-
-    def predict(self, calls: DataFrame) -> DataFrame:
-        """Add ``score``, ``p_success`` and ``predicted`` to enriched calls."""
-        return _with_verdict(self.with_base_score(calls).withColumn("score", self.logged_score()))
+    def logged_gain(self) -> Column:
+        """The part of the score that a call's own weekday and minute add."""
+        return self.category_weight("weekday") + F.col("minute_of_day").cast("long") * self.weight("minute_of_day")
 
     def weight(self, term: str) -> int:
         return self.terms.get(term, 0)
@@ -78,12 +82,19 @@ class Scorecard(AdditiveModel):
         return fits_broadcast(self.rep_weights)
 
 
-def predict_with_each(calls: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
-    """One prediction per call and ``model_name``, from a single pass over the calls."""
-    scored = calls
-    for name, scorecard in scorecards.items():
-        scored = scorecard.with_base_score(scored).withColumn(name, scorecard.logged_score())
-    return _with_verdict(scored.unpivot(calls.columns, list(scorecards), "model_name", "score"))
+def predict_with_each(
+    calls: DataFrame, terms: DataFrame, rep_weights: DataFrame, names: Sequence[str] = MODEL_NAMES
+) -> DataFrame:
+    """One prediction per enriched call and ``model_name``, from a single pass and a single join."""
+    scorecards = [Scorecard.from_tables(terms, rep_weights, name) for name in names]
+    weighted = _with_rep_weights(calls, rep_weights, fits_broadcast(rep_weights))
+    scored = weighted.withColumns({card.name: card.base_score() + card.logged_gain() for card in scorecards})
+    return _with_verdict(scored.unpivot(calls.columns, list(names), "model_name", "score"))
+
+
+def _with_rep_weights(calls: DataFrame, rep_weights: DataFrame, small: bool) -> DataFrame:
+    # The join by shuffle reads the calls several times, and their history is costly to compute.
+    return lookup(calls if small else materialize(calls), rep_weights, "rep", small=small)
 
 
 def _with_verdict(scored: DataFrame) -> DataFrame:

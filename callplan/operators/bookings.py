@@ -7,6 +7,7 @@ from callplan.operators.encoding import SCALED, FeatureSpace, at_slot_time
 from callplan.operators.groups import Groups
 from callplan.operators.history import attach_history
 from callplan.operators.slots import SEAT, STANDARD_WEEK, SlotGrid
+from callplan.sources.scratch import materialize
 
 MODEL_INPUTS = ("rep", "contact_name", "specialty", "product")
 
@@ -55,7 +56,7 @@ def audit_bookings(bookings: DataFrame, visits: DataFrame, grid: SlotGrid = STAN
 
 def as_calls(bookings: DataFrame, history: DataFrame, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Give bookings the model inputs of a logged call: their slot's time and their contact's history."""
-    return at_slot_time(grid.describe(attach_history(bookings, history)))
+    return at_slot_time(grid.describe(materialize(attach_history(bookings, history))))
 
 
 def with_status(

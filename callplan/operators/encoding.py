@@ -145,7 +145,7 @@ class Scaler:
 
     def table(self, spark: SparkSession) -> DataFrame:
         columns = {"feature": list(self.divisors), "divisor": list(self.divisors.values())}
-        return small_table(spark, columns, "feature string, divisor double").coalesce(1)
+        return small_table(spark, columns, "feature string, divisor double")
 
 
 @dataclass(frozen=True)

@@ -137,7 +137,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(frame: DataFrame, table: DataFrame, *keys: str, small: bool | None = None) -> DataFrame:
     """Left-join a table with one row per key: by broadcast if it is small, else by a balanced shuffle.
 
-    ``small`` passes on an earlier answer of ``fits_broadcast``.
+    ``small`` passes on an earlier answer of ``fits_broadcast``. The shuffle reads ``frame`` up to three
+    times, so a frame that is costly to compute should be materialized first.
     """
     if fits_broadcast(table) if small is None else small:
         return frame.join(F.broadcast(table), list(keys), "left")

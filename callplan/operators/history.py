@@ -17,10 +17,13 @@ from callplan.operators.reach import reach_counts, reach_rate
 
 HISTORY_KEY = "contact_name"
 
+# Columns of the log that no feature, model or schedule reads once a call is clean.
+SPENT_COLUMNS = ("date_raw", "time_raw", "visit_date", "outcome", "dial_sec", "talk_sec", "note", "logged_at")
+
 
 def enrich_log(visits: DataFrame, key: str = HISTORY_KEY) -> DataFrame:
-    """The clean calls of a raw log, with their contact's history."""
-    return enrich(clean(visits), Groups.of(visits, key))
+    """The ids, categories, time and ``reached`` flag of a raw log's clean calls, with their contact's history."""
+    return enrich(clean(visits).drop(*SPENT_COLUMNS), Groups.of(visits, key))
 
 
 def count_encode(calls: DataFrame, contacts: Groups) -> DataFrame:

@@ -70,6 +70,7 @@ def fit_encoding(visits: DataFrame, output: str) -> None:
         version.write_all({**space.tables(), "history": contact_history(calls)})
 
 
+@scratch_scope()
 def apply_encoding(bookings: DataFrame, encoding_folder: str, output: str) -> DataFrame:
     """Publish and return the bookings' ``features`` under a published encoding, without refitting."""
     saved = Store(bookings.sparkSession, encoding_folder).latest()

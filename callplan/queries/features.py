@@ -144,8 +144,8 @@ ONE_HOT_ENCODE_SQL = f"WITH {ENCODED} SELECT visit_id, {HOT_POSITIONS} AS hot_po
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every clean call's label and unscaled sparse feature vector."""
-    levels = encoding.Levels.fit(clean_calls(spark, data_dir))
-    calls = encoding.with_label(enriched_calls(spark, data_dir))
+    calls = labelled_features(raw_log(spark, data_dir))
+    levels = encoding.Levels.fit(calls)
     vectors = levels.assemble(levels.encode(calls), list(encoding.NUMBERS))
     return vectors.select("visit_id", "label", F.lit(levels.width).alias("width"), "positions", "entries")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callplan.models.scorecard import MODEL_NAMES, Scorecard
+from callplan.models.scorecard import Scorecard
 from callplan.operators.cleaning import clean
 from callplan.operators.groups import Groups
 from callplan.operators.history import HISTORY_KEY, enrich_log
@@ -28,15 +28,14 @@ def enriched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_log(raw_log(spark, data_dir))
 
 
-def scorecards(spark: SparkSession, data_dir: str, names: tuple[str, ...] = MODEL_NAMES) -> dict[str, Scorecard]:
-    terms = read_table(spark, data_dir, "scorecard")
-    rep_weights = read_table(spark, data_dir, "rep_weights")
-    return {name: Scorecard.from_tables(terms, rep_weights, name) for name in names}
+def stored_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The terms and the rep weights of the stored models."""
+    return read_table(spark, data_dir, "scorecard"), read_table(spark, data_dir, "rep_weights")
 
 
 def champion(spark: SparkSession, data_dir: str) -> Scorecard:
     """The stored model that is in use."""
-    return scorecards(spark, data_dir, ("champion",))["champion"]
+    return Scorecard.from_tables(*stored_weights(spark, data_dir), "champion")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

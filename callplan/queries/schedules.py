@@ -142,7 +142,7 @@ def schedule_gain_by_rep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each rep's planned load, and the successes expected from it against the same calls' old times."""
     model = champion(spark, data_dir)
     planner = Planner(enriched_calls(spark, data_dir), model, keep=["weekday", "minute_of_day"])
-    return planner.gain_by_rep(planner.week(), model.probability(model.logged_score()))
+    return planner.gain_by_rep(planner.week(), model.probability(F.col("base_score") + model.logged_gain()))
 
 
 SCHEDULE_GAIN_BY_REP_SQL = f"""

@@ -6,7 +6,7 @@ from callplan.models.scorecard import MODEL_NAMES, predict_with_each
 from callplan.operators import metrics
 from callplan.operators.encoding import with_label
 from callplan.queries import common_sql as sql
-from callplan.queries.inputs import champion, enriched_calls, scorecards
+from callplan.queries.inputs import champion, enriched_calls, stored_weights
 from callplan.sources.tables import small_table
 
 
@@ -131,7 +131,7 @@ def _champion_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predict_with_each(with_label(enriched_calls(spark, data_dir)), scorecards(spark, data_dir))
+    return predict_with_each(with_label(enriched_calls(spark, data_dir)), *stored_weights(spark, data_dir))
 
 
 def _model_names(spark: SparkSession) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callplan.models.additive import AdditiveModel
 from callplan.operators.bookings import booking_order, holds_seat, is_scorable, unusable_inputs
 from callplan.operators.groups import fits_broadcast
-from callplan.operators.history import attach_history
+from callplan.operators.history import HISTORY_KEY, attach_history
 from callplan.operators.slots import SEAT, STANDARD_WEEK, SlotGrid
 from callplan.sources.scratch import materialize
 from callplan.sources.store import Store, Version
@@ -28,7 +28,13 @@ def score_bookings(
     best_gain = max(model.slot_gains(grid))
 
     def score_batch(version: Version, batch: DataFrame) -> None:
-        known = attach_history(batch.where(is_scorable(grid)), history, small=small)
+        scorable = batch.where(is_scorable(grid))
+        if small:
+            known = attach_history(scorable, history, small=True)
+        else:
+            # Picking out the batch's contacts first costs a scan of the history, not a shuffle of it.
+            needed = history.join(scorable.select(HISTORY_KEY).distinct(), HISTORY_KEY, "left_semi")
+            known = attach_history(scorable, materialize(needed))
         best = model.probability(F.col("base_score") + best_gain).alias("best_p_success")
         scores = model.with_slot_score(model.with_base_score(known), grid)
         refused = batch.where(~is_scorable(grid)).withColumn("bad_columns", unusable_inputs(grid))

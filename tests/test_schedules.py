@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,13 @@ from callplan.assignment.schedules import Planner, refine_start_times
 from callplan.functions.numbers import floor_ratio
 from callplan.models.logistic import LogisticModel
 from callplan.models.network import NetworkModel
+from callplan.models.scorecard import Scorecard
 from callplan.operators.encoding import at_slot_time
 from callplan.operators.history import enrich_log
 from callplan.operators.slots import STANDARD_WEEK, SlotGrid
 from callplan.plans import scheduling
 from callplan.queries import schedules
-from callplan.queries.inputs import champion, enriched_calls, raw_log, scorecards
+from callplan.queries.inputs import champion, enriched_calls, raw_log, stored_weights
 from callplan.sources.store import Store
 from callplan.sources.tables import read_table
 from callplan.sources.workbooks import Workbooks, read_workbook_folder
@@ -45,7 +47,8 @@ def assert_is_greedy(plan, calls, model, grid, keys=("visit_id",)):
 
 @pytest.mark.parametrize("model_name", ["champion", "challenger"])
 def test_stored_model_plan_equals_the_rule_applied_one_by_one(spark, awkward_dir, model_name):
-    model, calls = scorecards(spark, awkward_dir)[model_name], enriched_calls(spark, awkward_dir)
+    model = Scorecard.from_tables(*stored_weights(spark, awkward_dir), model_name)
+    calls = enriched_calls(spark, awkward_dir)
     candidates = model.with_slot_score(TIGHT_WEEK.expand(model.with_base_score(calls)), TIGHT_WEEK)
     plan = Planner(calls, model).week(TIGHT_WEEK)
     assert rows(plan, *OFFER_COLUMNS) == greedy_one_by_one(rows(candidates, *OFFER_COLUMNS))
@@ -115,7 +118,7 @@ def test_replanning_replaces_the_plan_so_a_second_time_changes_nothing(spark, aw
 
 @pytest.mark.parametrize("model_name", ["champion", "challenger"])
 def test_refined_start_is_the_best_second_that_fits_the_slot(spark, awkward_dir, model_name):
-    model = scorecards(spark, awkward_dir)[model_name]
+    model = Scorecard.from_tables(*stored_weights(spark, awkward_dir), model_name)
     every_slot = model.with_slot_score(STANDARD_WEEK.slots(spark).withColumn("base_score", F.lit(7)), STANDARD_WEEK)
     half_slot, per_second = float(STANDARD_WEEK.spacing * 30), model.weight("minute_of_day") / 60
     for call in refine_start_times(every_slot, model).collect():
@@ -145,3 +148,12 @@ def test_grid_includes_both_ends_of_the_day(spark):
     assert STANDARD_WEEK.times()[200:202] == [("Tuesday", 480), ("Tuesday", 480 + Fraction(683, 199))]
     assert rows(STANDARD_WEEK.slots(spark))[-1] == (1399, "Sunday", 1163.0)
     assert rows(SlotGrid(600, 600).slots(spark).select("slot_minute").distinct()) == [(600.0,)]
+
+
+@pytest.mark.parametrize("grid", [STANDARD_WEEK, SlotGrid(480, 600, 5), SlotGrid(540, 540, 3), SlotGrid(per_day=1)])
+def test_slots_between_two_minutes(spark, grid):
+    spans = list(combinations_with_replacement([0, 479, 480, 481, 510, 540, 541, 1163, 1164], 2))
+    hours = spark.createDataFrame(spans, "start int, end int")
+    tuesday = {slot_no: minute for slot_no, (day, minute) in enumerate(grid.times()) if day == "Tuesday"}
+    for start, end, found in hours.withColumn("found", grid.slots_between(F.lit(1), hours.start, hours.end)).collect():
+        assert found == [slot_no for slot_no, minute in tuesday.items() if start <= minute <= end]
