@@ -6,6 +6,7 @@ above, so the passes stop on a proof of quality and not after a fixed number.
 """
 
 import itertools
+import logging
 from collections import defaultdict, deque
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from callplan.operators.groups import Groups, lookup, spread_groups
 from callplan.operators.slots import SEAT
 from callplan.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # These usually suffice. After them, teammates bid within one task and seats get longer shortlists.
 PASSES_BY_REP = 3
 
@@ -48,7 +51,9 @@ def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
             "visit_id <=> sale.visit_id AND slot_no <=> sale.slot_no AS held",
         )
         shortlists = materialize(_shortlists(priced, length))
-        if _proven_quality(shortlists) >= quality:
+        proven = _proven_quality(shortlists)
+        logger.info("auction pass %d reached at least %.1f%% of the best total", step + 1, 100 * proven)
+        if proven >= quality:
             break
 
     # The passes may stop with a few seats still empty, which the greedy rule then fills.

@@ -7,6 +7,7 @@ only ever trade up, and the passes end at the greedy result (deferred acceptance
 """
 
 import heapq
+import logging
 from collections import defaultdict, deque
 from collections.abc import Callable
 from functools import lru_cache
@@ -24,6 +25,8 @@ from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_gro
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The profiles whose scores a task remembers, at 8 bytes per slot each. Others are scored again.
 CACHED_PROFILES = 8192
 
@@ -60,7 +63,9 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
         picks = materialize(picks.withColumn("kept", turn == F.col("best")).drop("best"))
         held = picks.where("kept").drop("kept")
         refused = picks.where("NOT kept").select("block")
-        if refused.count() == 0:
+        n_refused = refused.count()
+        logger.info("contacts turned down %d calls in this pass", n_refused)
+        if n_refused == 0:
             return held.drop("block")
 
         standing = held.join(refused, "block", "left_anti")

@@ -1,6 +1,7 @@
 """The loop shared by the exact assignments: settle what is certain, and repeat on what is left."""
 
 import itertools
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -12,6 +13,8 @@ from callplan.operators.groups import Groups
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A pass that leaves more than this share of its rows open has run into long chains of conflicts.
 STALLED_SHARE = 0.5
 
@@ -45,6 +48,7 @@ def settle(
         settled.append(state.where("settled").drop("settled"))
         rows = state.where("NOT settled").drop("settled")
         left = rows.count()
+        logger.info("assignment pass %d left %d rows open", step + 1, left)
         if left == 0:
             break
         if left <= limit:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("callplan").setLevel(logging.INFO)
     with scratch_scope():
         arguments.job(spark or build_session(), arguments).show(PREVIEW_ROWS)
 

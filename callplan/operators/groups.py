@@ -5,6 +5,7 @@ task, and so does a shuffle join. A shared login or a switchboard can hold a thi
 ``Groups`` finds such hot keys first and gives their rows another route to the same result.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,8 @@ from callplan.operators.ordering import preceding_by_range, preceding_by_window
 from callplan.settings import BROADCAST_BYTES, TASK_ROWS, shuffle_partitions
 from callplan.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Bounds what is collected and broadcast. A key left off a full list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -55,6 +58,8 @@ class Groups:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS * len(key_sets))
         )
+        if frequent:
+            logger.info("spreading %d hot keys of %s", len(frequent), key_sets)
         return [
             cls(tuple(keys), tuple(row.key for row in frequent if row.grouping == number))
             for number, keys in enumerate(key_sets)

@@ -32,7 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark jobs together and return their results in order."""
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+    """Run independent Spark jobs together and return their results in order.
+
+    They inherit the caller's job group and scratch scope. After a failure, jobs still waiting are dropped.
+    """
+    pool = ThreadPoolExecutor(MAX_PARALLEL_JOBS)
+    try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

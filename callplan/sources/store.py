@@ -10,6 +10,7 @@ that stopped midway is invisible. Nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from callplan.session import in_parallel
 from callplan.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Version:
@@ -98,6 +101,7 @@ class Store:
         tables = {table: schema.jsonValue() for table, schema in version.schemas.items()}
         manifest = {"folder": folder, "batch_id": batch_id, "tables": tables}
         self._manifests.create_text(f"{number:06d}.json", json.dumps(manifest))
+        logger.info("published %s in %s", ", ".join(sorted(tables)), version.folder)
 
     def _numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")]
