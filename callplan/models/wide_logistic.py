@@ -34,12 +34,17 @@ SHARED = -1
 SUMS_SCHEMA = "position int, sums array<double>"
 
 
+def can_fit_wide(levels: Levels) -> bool:
+    """Whether the system in the shared weights is small enough to collect."""
+    return levels.width - levels.sizes["rep"] < MAX_SHARED_WEIGHTS
+
+
 def fit_wide(vectors: DataFrame, levels: Levels, c: float) -> tuple[DataFrame, list[float]]:
     """Return each level's ``weight`` by ``position``, and the numbers' weights followed by the intercept."""
+    if not can_fit_wide(levels):
+        raise ValueError(f"a model this wide may have at most {MAX_SHARED_WEIGHTS} weights besides the reps'")
     n_reps = levels.sizes["rep"]
     shared = np.zeros(levels.width - n_reps + 1)
-    if len(shared) > MAX_SHARED_WEIGHTS:
-        raise ValueError(f"a model this wide may have at most {MAX_SHARED_WEIGHTS} weights besides the reps'")
 
     second = F.get("positions", 1)
     rows = vectors.withColumns({"first": F.get("positions", 0), "second": F.when(second < n_reps, second)})
@@ -54,6 +59,7 @@ def fit_wide(vectors: DataFrame, levels: Levels, c: float) -> tuple[DataFrame, l
         state = materialize(sums.join(reps, "position", "full"))
         objective, rep_promise, gradient, hessian = _reduced_system(state, shared)
         if objective > lowest:
+            # The last step overshot: take half of it back.
             shared_step /= 2
             shared = shared - shared_step
             reps = reps.selectExpr("position", "weight - step / 2 AS weight", "step / 2 AS step")

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from callplan.models.logistic import LogisticModel, LogisticTrainer
+from callplan.models import logistic
+from callplan.models.logistic import LogisticModel, LogisticTrainer, fit_logistic
 from callplan.models.training import MissingClassError, labelled_features
 from callplan.operators import resampling
-from callplan.operators.encoding import NUMBERS, SCALED
+from callplan.operators.encoding import NUMBERS, SCALED, FeatureSpace
 from callplan.plans import modelling
 from callplan.queries import features, learning
 from callplan.queries.inputs import raw_log
@@ -60,6 +61,20 @@ def test_other_penalty_on_rows_that_blend_two_reps(training_set, any_solver):
     assert_near_minimum(LogisticTrainer(points, space).fit(c=0.1), points, c=0.1)
 
 
+def test_minimum_is_reached_when_most_calls_are_copies_of_one(spark, awkward_dir):
+    copied = {"rep": "Robot", "contact_name": "Echo", "specialty": "None", "product": "Same"}
+    copies = table(spark, "visits", [visit(visit_id, **copied) for visit_id in range(1000, 9000)])
+    calls = labelled_features(raw_log(spark, awkward_dir).unionByName(copies))
+    space = FeatureSpace.fit(calls)
+    assert_near_minimum(fit_logistic(calls, space), space.vectors(calls))
+
+
+def test_newton_takes_over_from_an_unfinished_fit(training_set, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    space = training_set.space
+    assert_near_minimum(fit_logistic(training_set.test, space), space.vectors(training_set.test))
+
+
 def test_balanced_model_matches_the_exact_fit_on_its_rows(spark, sample_dir, training_set):
     predictions = learning.balanced_logistic_fit(spark, sample_dir)
     vectors = training_set.space.vectors(training_set.rows).join(predictions, ["visit_id", "label", "split"])
