@@ -13,6 +13,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from callplan.operators.ordering import preceding_by_range, preceding_by_window
 from callplan.settings import BROADCAST_BYTES, TASK_ROWS, shuffle_partitions
@@ -128,15 +129,23 @@ class Groups:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored or materialized table of numbers, text and numeric arrays against the limit."""
-    sizes = [F.lit(16 * len(table.columns)).cast("long")]
-    for name, data_type in table.dtypes:
-        if data_type == "string":
-            sizes.append(F.zeroifnull(F.octet_length(name)))
-        elif data_type.startswith("array"):
-            sizes.append(F.zeroifnull(F.array_size(name)) * 8)
-    measured = table.agg(F.sum(reduce(add, sizes))).first()[0] or 0
-    return measured <= BROADCAST_BYTES.of(table.sparkSession)
+    """Measure a stored or materialized table against the limit."""
+    row_bytes = reduce(add, (_bytes(table[field.name], field.dataType) for field in table.schema))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    fixed = F.lit(16).cast("long")
+    match data_type:
+        case StringType() | BinaryType():
+            return fixed + F.zeroifnull(F.octet_length(value))
+        case ArrayType(elementType=NumericType()):
+            return fixed + F.zeroifnull(F.array_size(value)) * 8
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, fixed, lambda total, item: total + _bytes(item, element)), fixed)
+        case StructType():
+            return reduce(add, (_bytes(value[field.name], field.dataType) for field in data_type))
+    return fixed
 
 
 def lookup(frame: DataFrame, table: DataFrame, *keys: str, small: bool | None = None) -> DataFrame:
