@@ -54,7 +54,7 @@ def remove_repeated_lines(
         if not starts:
             return len(lines), 0, [], text
         filled = [number for number, line in enumerate(lines) if NOT_BLANK.search(line)]
-        runs = [(filled[start], filled[end - 1] + 1) for start, end in merge_spans((at, at + window) for at in starts)]
+        runs = merge_spans((filled[start], filled[start + window - 1] + 1) for start in starts)
         return len(lines), covered(runs), runs, "\n".join(line for kept in outside(lines, runs) for line in kept)
 
     starts = unused_name(documents, "_starts")
