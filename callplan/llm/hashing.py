@@ -1,10 +1,15 @@
 """Hashes of runs of words and bytes, for all positions at once."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 # The odd 64-bit number nearest to 2**64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# So many fit the processor's cache.
+HASHES_AT_ONCE = 2**15
+
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hashes of pairs of 64-bit values. Their order matters."""
@@ -14,7 +19,7 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def slide(values: np.ndarray, width: int, combine, covered: int = 1) -> np.ndarray:
+def slide(values: np.ndarray, width: int, combine: Callable, covered: int = 1) -> np.ndarray:
     """Combine each ``width`` consecutive positions by doubling, from values that stand for ``covered`` each."""
     while covered < width:
         step = min(covered, width - covered)
@@ -23,9 +28,12 @@ def slide(values: np.ndarray, width: int, combine, covered: int = 1) -> np.ndarr
     return values
 
 
-def gram_hashes(content: bytes | memoryview | np.ndarray, length: int) -> np.ndarray:
+def gram_hashes(content: bytes, length: int) -> np.ndarray:
     """One hash for each run of ``length`` bytes in a content that has at least one."""
-    if length < 8:
-        return slide(np.frombuffer(content, np.uint8).astype(np.uint64), length, chain) * MULTIPLIER
-    eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=(1,)).copy()
-    return slide(eight_bytes, length, chain, covered=8) * MULTIPLIER
+    word = 8 if length >= 8 else 1
+    words = np.ndarray(len(content) - word + 1, f"<u{word}", content, strides=(1,))
+    hashes = np.empty(len(content) - length + 1, np.uint64)
+    for start in range(0, len(hashes), HASHES_AT_ONCE):
+        some = words[start : start + HASHES_AT_ONCE + length - word].astype(np.uint64)
+        np.multiply(slide(some, length, chain, word), MULTIPLIER, out=hashes[start : start + HASHES_AT_ONCE])
+    return hashes

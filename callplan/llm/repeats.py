@@ -5,70 +5,46 @@ window of ``min_length`` bytes is the smallest hash among the shorter anchors wi
 share their bucket, and so do long runs of neighbouring windows, which travel together as one segment.
 
 1. Only the segments' positions and buckets are shuffled, to learn which buckets occur twice.
-2. The bytes of those segments go to their bucket's task, which scans their suffix array for repeats.
+2. The bytes of those segments go to their bucket's task, which scans their suffix array for maximal repeats.
 3. A bucket too large for a task is reduced to its distinct segments, which are searched in the same
    way with longer anchors. In the end an anchor is a whole window, and a bucket is one repeat.
 
 Hashes only route the work. What is reported has been compared byte by byte.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
-from xxhash import xxh3_128_digest
 
 from callplan.llm.columns import attach, digest, document_key, unused_name, utf8, with_fields
 from callplan.llm.hashing import MULTIPLIER, gram_hashes, slide
-from callplan.llm.spans import SPANS_TYPE, covered, merge_spans, outside
+from callplan.llm.spans import SPANS_TYPE, Span, covered, merge_spans, outside
 from callplan.llm.suffix_array import SuffixArray
 from callplan.llm.tasks import blocks, per_document
 from callplan.operators.groups import lookup
 from callplan.sources.scratch import materialize
 
-# Windows of a text that are hashed at a time; so many fit the processor's cache.
-WINDOWS_AT_ONCE = 2**15
+# The segments of one bucket that a task may be given, by default.
+BUCKET_BYTES = 4 << 20
 
-# Segments whose bytes are gathered for one suffix array, unless a bucket has more.
+# Segments that are gathered for one suffix array, unless a bucket has more.
 ARRAY_BYTES = 1 << 20
 
 # Each time a bucket is split, a window gets this many times fewer anchors.
 NARROWING = 8
 
-# A repeat within one segment: its start, its end and, where groups are reported, their id.
-Finding = tuple[int, int, bytes | None]
-FINDINGS_TYPE = "array<struct<start: int, end: int, repeat_id: binary>>"
-Report = Callable[[SuffixArray, list[bytes]], list[list[Finding]]]
-
-
-def repeat_groups(
-    documents: DataFrame,
-    min_length: int = 400,
-    bucket_bytes: int = 4 << 20,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """List maximal repeats with all their occurrences: ``repeat_id``, the id, ``start`` and ``end`` in bytes.
-
-    Rows with one ``repeat_id`` are all the places of one string of at least ``min_length`` bytes. It is
-    maximal within its segments, so a repeat that outlasts a segment comes as several overlapping groups.
-    Odd input is treated as in ``remove_repeats``; a repeated row lists its occurrences again.
-    """
-    found = _Search(min_length, bucket_bytes, _occurrences).run(_texts(documents, id_column, text_column))
-    return found.select("repeat_id", F.col("owner.id").alias(id_column), "start", "end")
-
 
 def remove_repeats(
     documents: DataFrame,
     min_length: int = 400,
-    bucket_bytes: int = 4 << 20,
+    bucket_bytes: int = BUCKET_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -81,20 +57,20 @@ def remove_repeats(
     A null text is empty, and long texts are searched whole. Ids may be null or repeated; a repeated row is
     a repeat like any other. Columns with the new names are replaced, others are kept; no rows give no rows.
     """
-    found = _Search(min_length, bucket_bytes, _coverage).run(_texts(documents, id_column, text_column))
-    by_document = found.groupBy("owner").agg(F.collect_set(F.struct("start", "end")))
+    found = RepeatSearch(min_length, bucket_bytes).by_owner(owned_texts(documents, id_column, text_column))
 
     def cut(content: bytes, spans: list[dict] | None) -> tuple:
         runs = merge_spans((span["start"], span["end"]) for span in spans or ())
         return covered(runs), runs, b"".join(outside(content, runs))
 
     spans = unused_name(documents, "_spans")
-    marked = attach(documents, document_key(id_column, text_column), by_document, spans)
+    marked = attach(documents, document_key(id_column, text_column), found, spans)
     result = f"n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary"
     return with_fields(marked, per_document(cut, result)(utf8(text_column), spans)).drop(spans)
 
 
-def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def owned_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """What a search takes: the bytes of each ``owner``, as a ``content`` that stands for some ``copies``."""
     return documents.select(
         document_key(id_column, text_column).alias("owner"),
         F.lit(1).cast("long").alias("copies"),
@@ -103,100 +79,102 @@ def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Search:
+class RepeatSearch:
+    """Finds the longest repeat at each place where one starts that is maximal within its segments.
+
+    With ``merged``, those that overlap within a segment are reported as one span, which keeps the result small.
+    """
+
     min_length: int
-    bucket_bytes: int
-    report: Report
+    bucket_bytes: int = BUCKET_BYTES
+    merged: bool = True
 
     def __post_init__(self):
         if self.min_length < 1:
             raise ValueError(f"min_length must be at least 1, got {self.min_length}")
 
-    def run(self, texts: DataFrame, n_anchors: int | None = None) -> DataFrame:
-        """The findings of each ``owner``, whose ``content`` stands for some ``copies``."""
-        n_anchors = n_anchors or max(1, self.min_length * 3 // 4)
+    def by_owner(self, texts: DataFrame) -> DataFrame:
+        """Each ``owner`` that has repeats, with their ``spans``."""
+        return self._search(texts, max(1, self.min_length * 3 // 4))
+
+    def _search(self, texts: DataFrame, n_anchors: int) -> DataFrame:
         cuts = materialize(_cuts(texts, self.min_length, n_anchors))
-        crowded = (F.sum("length") > self.bucket_bytes) & F.lit(n_anchors > 1)
-        buckets = cuts.groupBy("bucket").agg(F.sum("copies").alias("copies"), crowded.alias("crowded"))
-        buckets = materialize(buckets.where("copies > 1").drop("copies"))
+        buckets = cuts.groupBy("bucket").agg(
+            F.expr("sum(copies + echo) > 1").alias("recurs"), (F.sum("length") > self.bucket_bytes).alias("crowded")
+        )
+        buckets = materialize(buckets.where("recurs").drop("recurs"))
 
         shared = lookup(cuts, buckets, "bucket").where("crowded IS NOT NULL")
-        wanted = shared.groupBy("owner").agg(F.collect_set(F.struct("bucket", "crowded", "start", "length")))
+        wanted = shared.groupBy("owner").agg(F.collect_set(F.struct("bucket", "crowded", "origin", "length")))
         segments = attach(texts, F.col("owner"), wanted, "cuts").select("owner", "copies", "content", F.inline("cuts"))
-        segments = segments.withColumn("content", F.substring("content", F.col("start") + 1, F.col("length")))
+        segments = segments.withColumn("content", F.substring("content", F.col("origin") + 1, F.col("length")))
         if buckets.where("crowded").isEmpty():
-            return _scan(segments, self.min_length, self.report)
+            return _gather(_scan(segments, self.min_length, self.merged))
         segments = materialize(segments)
-        finer = self._split(segments.where("crowded"), max(1, n_anchors // NARROWING))
-        return _scan(segments.where("NOT crowded"), self.min_length, self.report).unionByName(finer)
+        roomy = _scan(segments.where("NOT crowded"), self.min_length, self.merged)
+        return _gather(roomy.unionByName(self._split(segments.where("crowded"), n_anchors)))
 
     def _split(self, segments: DataFrame, n_anchors: int) -> DataFrame:
-        """Search each distinct segment once, and hand its findings to all its places."""
+        """Search each distinct segment once, and hand its spans to all its places."""
         segments = segments.withColumn("segment", digest(F.col("content")))
-        distinct = segments.groupBy(F.col("segment").alias("owner")).agg(
+        distinct = segments.groupBy(F.col("segment").alias("owner"), "bucket").agg(
             F.sum("copies").alias("copies"), F.first("content").alias("content")
         )
-        found = self.run(materialize(distinct), n_anchors)
-        findings = found.groupBy("owner").agg(F.collect_list(F.struct("start", "end", "repeat_id")))
-        places = segments.select("owner", F.col("start").alias("origin"), "segment")
-        return _in_owner(attach(places, F.col("segment"), findings, "findings").select("*", F.inline("findings")))
+        if n_anchors > 1:
+            found = self._search(materialize(distinct.drop("bucket")), max(1, n_anchors // NARROWING))
+        else:
+            found = _gather(_scan(distinct.withColumn("origin", F.lit(0)), self.min_length, self.merged))
+        return attach(segments.select("owner", "origin", "segment"), F.col("segment"), found, "spans").drop("segment")
 
 
 def _cuts(texts: DataFrame, min_length: int, n_anchors: int) -> DataFrame:
-    """The ``bucket``, ``start`` and ``length`` of every segment."""
+    """The ``bucket``, ``origin``, ``length`` and ``echo`` of every segment."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "content"):
             cuts = [_segments(content, min_length, n_anchors) for content in block["content"].to_pylist()]
             rows = np.repeat(np.arange(len(block)), [segments.shape[1] for segments in cuts])
             columns = [*block.select(["owner", "copies"]).take(rows).columns, *np.hstack(cuts)]
-            yield pa.record_batch(columns, names=["owner", "copies", "bucket", "start", "length"])
+            yield pa.record_batch(columns, names=["owner", "copies", "bucket", "origin", "length", "echo"])
 
-    schema = f"{texts.select('owner', 'copies').schema.toDDL()}, bucket long, start long, length long"
+    schema = f"{texts.select('owner', 'copies').schema.toDDL()}, bucket long, origin long, length long, echo long"
     return texts.where(F.length("content") >= min_length).mapInArrow(cut, schema)
 
 
-def _scan(segments: DataFrame, min_length: int, report: Report) -> DataFrame:
-    """Bring each bucket's segments together, and report on their suffix array."""
+def _segments(content: bytes, length: int, n_anchors: int) -> np.ndarray:
+    """Rows of buckets, origins, lengths and echoes. Every window of ``length`` bytes lies in exactly one segment.
+
+    A segment has an echo if its anchor occurs in the text again, perhaps within the segment itself.
+    """
+    anchors = gram_hashes(content, length - n_anchors + 1)
+    smallest = slide(anchors, n_anchors, np.minimum)
+    opens = np.concatenate([[True], smallest[1:] != smallest[:-1], [True]])
+    edges = np.flatnonzero(opens)
+    # Periodic text keeps its smallest anchor indefinitely, so it is cut by position.
+    for run in np.flatnonzero(np.diff(edges) > length):
+        opens[edges[run] : edges[run + 1] : length] = True
+    edges = np.flatnonzero(opens)
+    chosen = smallest[edges[:-1]]
+    small = np.sort(anchors[anchors <= chosen.max()])
+    echoes = np.searchsorted(small, chosen, "right") - np.searchsorted(small, chosen) > 1
+    return np.stack([(chosen * MULTIPLIER).view(np.int64), edges[:-1], np.diff(edges) + length - 1, echoes])
+
+
+def _scan(segments: DataFrame, min_length: int, merged: bool) -> DataFrame:
+    """Bring each bucket's segments together, and give each the ``spans`` that their suffix array shows."""
+    spans_type = to_arrow_type(DataType.fromDDL(SPANS_TYPE))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
             coded = batch["content"].dictionary_encode()
-            texts = coded.dictionary.to_pylist()
             copies = np.bincount(coded.indices.to_numpy(), batch["copies"].to_numpy()).astype(np.int64)
-            findings = pa.array(report(SuffixArray(texts, copies, min_length), texts), findings_type)
-            yield batch.select(["owner", "origin"]).append_column("findings", findings.take(coded.indices))
-
-    segments = segments.select("bucket", "owner", F.col("start").alias("origin"), "copies", "content")
-    findings_type = to_arrow_type(DataType.fromDDL(FINDINGS_TYPE))
-    schema = f"{segments.select('owner', 'origin').schema.toDDL()}, findings {FINDINGS_TYPE}"
-    scanned = segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scan, schema)
-    return _in_owner(scanned.select("owner", "origin", F.inline("findings")))
-
-
-def _in_owner(findings: DataFrame) -> DataFrame:
-    """Count positions from the start of the owner, not from the ``origin`` of their segment."""
-
-    def shifted(name: str) -> Column:
-        return (F.col("origin") + F.col(name)).cast("int").alias(name)
+            spans = _longest_repeats(coded.dictionary.to_pylist(), copies, min_length)
+            spans = pa.array(map(merge_spans, spans) if merged else spans, spans_type)
+            yield batch.select(["owner", "origin"]).append_column("spans", spans.take(coded.indices))
 
-    return findings.select("owner", shifted("start"), shifted("end"), "repeat_id")
-
-
-def _segments(content: bytes, length: int, n_anchors: int) -> np.ndarray:
-    """Rows of buckets, starts and lengths. Every window of ``length`` bytes lies in exactly one segment."""
-    parts = []
-    for origin in range(0, len(content) - length + 1, WINDOWS_AT_ONCE):
-        anchors = gram_hashes(content[origin : origin + WINDOWS_AT_ONCE + length - 1], length - n_anchors + 1)
-        smallest = slide(anchors, n_anchors, np.minimum)
-        opens = np.concatenate([[True], smallest[1:] != smallest[:-1], [True]])
-        if np.diff(np.flatnonzero(opens)).max() > length:
-            # Periodic text keeps its smallest anchor indefinitely.
-            opens[::length] = True
-        edges = np.flatnonzero(opens)
-        buckets = (smallest[edges[:-1]] * MULTIPLIER).view(np.int64)
-        parts.append(np.stack([buckets, origin + edges[:-1], np.diff(edges) + length - 1]))
-    return np.hstack(parts)
+    segments = segments.select("bucket", "owner", "origin", "copies", "content")
+    schema = f"{segments.select('owner', 'origin').schema.toDDL()}, spans {SPANS_TYPE}"
+    return segments.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scan, schema)
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,25 +192,19 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _occurrences(suffixes: SuffixArray, texts: list[bytes]) -> list[list[Finding]]:
-    """For each text, its occurrences of each maximal repeat."""
-    findings: list[list[Finding]] = [[] for _ in texts]
-    places = list(zip(suffixes.text_no.tolist(), suffixes.offset.tolist()))
-    for repeat in suffixes.maximal_repeats():
-        number, offset = places[repeat.first]
-        repeat_id = xxh3_128_digest(texts[number][offset : offset + repeat.length])
-        for number, offset in set(places[repeat.first : repeat.end]):
-            findings[number].append((offset, offset + repeat.length, repeat_id))
-    return findings
-
-
-def _coverage(suffixes: SuffixArray, texts: list[bytes]) -> list[list[Finding]]:
-    """For each text, the runs that maximal repeats cover. Nested repeats would make their full list far longer."""
+def _longest_repeats(texts: list[bytes], copies: np.ndarray, min_length: int) -> list[list[Span]]:
+    """For each text, its occurrences of maximal repeats, except those that a longer one begins with."""
+    suffixes = SuffixArray(texts, copies, min_length)
     longest = np.zeros(len(suffixes.offset), np.int64)
-    for repeat in reversed(list(suffixes.maximal_repeats())):
+    for repeat in reversed(suffixes.maximal_repeats()):
         longest[repeat.first : repeat.end] = repeat.length
-    occurrences = np.stack([suffixes.text_no, suffixes.offset, suffixes.offset + longest], axis=1)[longest > 0]
-    findings: list[list[Finding]] = [[] for _ in texts]
-    for number, own in groupby(sorted(occurrences.tolist()), key=lambda occurrence: occurrence[0]):
-        findings[number] = [(*run, None) for run in merge_spans((start, end) for _, start, end in own)]
-    return findings
+    spans: list[list[Span]] = [[] for _ in texts]
+    for number, start, length in np.stack([suffixes.text_no, suffixes.offset, longest], axis=1)[longest > 0].tolist():
+        spans[number].append((start, start + length))
+    return spans
+
+
+def _gather(segments: DataFrame) -> DataFrame:
+    """Collect the ``spans`` of each owner's segments, counted from the start of the owner."""
+    span = F.struct(*((F.col("origin") + F.col(edge)).cast("int").alias(edge) for edge in ("start", "end")))
+    return segments.select("owner", "origin", F.inline("spans")).groupBy("owner").agg(F.collect_set(span).alias("spans"))

@@ -5,26 +5,63 @@ which one scan with a stack walks bottom-up. An interval's prefix cannot be exte
 suffixes are not all preceded by the same byte, it cannot be extended to the left either: it is maximal.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 
 from callplan.llm.hashing import gram_hashes
 
-# In place of the byte before a suffix or interval, where there is none or more than one.
+# In place of the byte before some suffixes, where there is none or more than one.
 DIVERSE = -1
 
 
-@dataclass
-class Interval:
-    """The suffixes of ranks ``first`` to before ``end`` share ``length`` bytes, and ``before`` precedes them."""
+class Stretch(NamedTuple):
+    """The suffixes of ranks ``first`` to before ``end``, and how many bytes they share with their neighbours."""
 
-    length: int
     first: int
+    end: int
     before: int
-    end: int = 0
+    with_previous: int
+    with_next: int
+
+
+class Repeat(NamedTuple):
+    """The first ``length`` bytes of the suffixes of ranks ``first`` to before ``end``."""
+
+    first: int
+    end: int
+    length: int
+
+
+def scan_intervals(stretches: Iterable[Stretch]) -> tuple[list[Repeat], list[Stretch]]:
+    """Return the left-diverse intervals, inner ones first, and the stretches of intervals that stay open.
+
+    Two stretches are joined when neither shares more with its other neighbour. So parts of an array can be
+    scanned separately, and a scan of what stays open of them finds the intervals that span parts.
+    """
+    repeats, stack = [], []
+    for first, end, before, with_previous, with_next in stretches:
+        while stack and stack[-1].with_previous <= with_previous >= with_next:
+            left, length = stack.pop(), with_previous
+            first, with_previous = left.first, left.with_previous
+            if before != left.before:
+                before = DIVERSE
+            if before == DIVERSE and with_previous < length > with_next:
+                repeats.append(Repeat(first, end, length))
+        if with_previous or with_next:
+            stack.append(Stretch(first, end, before, with_previous, with_next))
+    return repeats, stack
+
+
+def single_suffixes(suffixes: Sequence[bytes], before: Sequence[int], first_rank: int) -> list[Stretch]:
+    """One stretch for each of some sorted suffixes, of which the outer two share nothing further."""
+    common = [0, *starmap(_common_prefix, pairwise(suffixes)), 0]
+    return [
+        Stretch(rank, rank + 1, byte, *shared)
+        for rank, (byte, shared) in enumerate(zip(before, pairwise(common)), first_rank)
+    ]
 
 
 class SuffixArray:
@@ -36,50 +73,36 @@ class SuffixArray:
 
     def __init__(self, texts: Sequence[bytes], copies: np.ndarray, min_length: int):
         self._min_length = min_length
-        places, self._common, self._before = [], [], []
+        places, self._stretches = [], []
         for family in _families(texts, copies, min_length):
             # A text with copies is entered twice, which makes each of its suffixes a repeat.
-            entries = sorted(
-                (texts[number][offset:], number, offset) for number, offset in family for _ in range(min(copies[number], 2))
-            )
-            self._common += [0, *(_common_prefix(left[0], right[0]) for left, right in pairwise(entries))]
-            self._before += [texts[number][offset - 1] if offset else DIVERSE for _, number, offset in entries]
-            places += [entry[1:] for entry in entries]
+            family += [place for place in family if copies[place[0]] > 1]
+            suffixes, ordered = zip(*sorted((texts[number][offset:], (number, offset)) for number, offset in family))
+            before = [texts[number][offset - 1] if offset else DIVERSE for number, offset in ordered]
+            self._stretches += single_suffixes(suffixes, before, len(places))
+            places += ordered
         self.text_no, self.offset = np.array(places, np.int64).reshape(-1, 2).T
 
-    def maximal_repeats(self) -> Iterator[Interval]:
-        """The left-diverse intervals of at least the minimum length. Inner ones come before those around them."""
-        stack = [Interval(0, 0, DIVERSE)]
-        for rank, (before, with_next) in enumerate(zip(self._before, [*self._common[1:], 0])):
-            first = rank
-            while with_next < stack[-1].length:
-                closed = stack.pop()
-                first, before = closed.first, before if before == closed.before else DIVERSE
-                if before == DIVERSE and closed.length >= self._min_length:
-                    yield Interval(closed.length, first, before, rank + 1)
-            if with_next > stack[-1].length:
-                stack.append(Interval(with_next, first, before))
-            elif stack[-1].before != before:
-                stack[-1].before = DIVERSE
+    def maximal_repeats(self) -> list[Repeat]:
+        """Those of at least the minimum length. Longer ones come before their prefixes."""
+        return [repeat for repeat in scan_intervals(self._stretches)[0] if repeat.length >= self._min_length]
 
 
 def _families(texts: Sequence[bytes], copies: np.ndarray, length: int) -> Iterator[list[tuple[int, int]]]:
-    """The (text, offset) of suffixes whose first ``length`` bytes hash alike, where they repeat and are left-diverse.
+    """The (text, offset) of suffixes whose first ``length`` bytes hash alike, if they repeat and are left-diverse.
 
     A hash collision only lets more suffixes through, and those are then compared byte by byte.
     """
-    content = np.frombuffer(b"".join(texts), np.uint8)
+    content = b"".join(texts)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    n_suffixes = sizes - length + 1
-    text_no = np.repeat(np.arange(len(texts)), n_suffixes)
+    text_no = np.repeat(np.arange(len(texts)), sizes - length + 1)
     position = np.arange(len(text_no)) + text_no * (length - 1)
-    hashes = np.concatenate([gram_hashes(content[at : at + 2**15 + length - 1], length) for at in range(0, len(content) - length + 1, 2**15)])
-    hashes = hashes[position]
+    hashes = gram_hashes(content, length)[position]
 
     order = np.argsort(hashes)
     hashes, text_no, position = hashes[order], text_no[order], position[order]
     offset = position - (np.cumsum(sizes) - sizes)[text_no]
-    before = np.where(offset > 0, content[position - 1].astype(np.int16), DIVERSE)
+    before = np.where(offset > 0, np.frombuffer(content, np.uint8)[position - 1].astype(np.int16), DIVERSE)
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
     lowest, highest = np.minimum.reduceat(before, starts), np.maximum.reduceat(before, starts)
     wanted = (np.add.reduceat(copies[text_no], starts) > 1) & ((lowest == DIVERSE) | (lowest != highest))
