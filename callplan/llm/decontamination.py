@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callplan.llm.columns import attach, document_key, text_or_empty, unused_name, unwrap_rows, with_fields, wrap_rows
+from callplan.llm.columns import document_key, text_or_empty, unused_name, unwrap_rows, with_fields, wrap_rows
+from callplan.llm.joins import attach
 from callplan.llm.spans import SPANS_TYPE, Span, covered, merge_spans, outside
 from callplan.llm.suffix_automaton import Item, SuffixAutomaton
 from callplan.llm.tasks import PerWorker, per_document
@@ -108,7 +109,8 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[
 
 def _build_automaton(texts: list[tuple[str, str]], min_words: int, min_share: Fraction) -> SuffixAutomaton:
     worded = [(name, words) for name, text in texts if (words := _words(text))]
-    return SuffixAutomaton([Item(name, words, min(min_words, math.ceil(min_share * len(words)))) for name, words in worded])
+    items = [Item(name, words, min(min_words, math.ceil(min_share * len(words)))) for name, words in worded]
+    return SuffixAutomaton(items)
 
 
 def _words(text: str) -> list[bytes]:

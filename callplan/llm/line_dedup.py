@@ -9,19 +9,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callplan.llm.columns import (
-    attach,
-    digest,
-    document_key,
-    text_or_empty,
-    unused_name,
-    unwrap_rows,
-    with_fields,
-    wrap_rows,
-)
+from callplan.llm.columns import digest, document_key, text_or_empty, unused_name, unwrap_rows, with_fields, wrap_rows
+from callplan.llm.joins import attach, matching
 from callplan.llm.spans import SPANS_TYPE, covered, merge_spans, outside
 from callplan.llm.tasks import per_document
-from callplan.operators.groups import lookup
+from callplan.operators.groups import Groups
 from callplan.sources.scratch import materialize
 
 NOT_BLANK = re.compile(r"[^\x20\x09-\x0D]")
@@ -44,10 +36,11 @@ def remove_repeated_lines(
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}")
     key = document_key(id_column, text_column)
-    windows = materialize(_windows(documents.select(key.alias("key"), text_or_empty(text_column).alias("text")), window))
+    texts = documents.select(key.alias("key"), text_or_empty(text_column).alias("text"))
+    windows = materialize(_windows(texts, window))
     place = F.struct("key", "line")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = lookup(windows, materialize(repeated.drop("n")), "window").where(place > F.col("first"))
+    later = matching(windows, repeated.drop("n"), "window", Groups.of(windows, "window")).where(place > F.col("first"))
 
     def cut(text: str | None, starts: list[int] | None) -> tuple:
         lines = text.split("\n") if text else []
