@@ -6,9 +6,10 @@ task, and so does a shuffle join. A shared login or a switchboard can hold a thi
 """
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -21,7 +22,7 @@ from callplan.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Bounds what is collected and broadcast. A key left off a full list holds under 1/10,000 of the rows.
+# Bounds what is collected and broadcast. If more keys are hot, all the others are split into pieces.
 MAX_HOT_KEYS = 10_000
 
 # Sampled rows that a key of exactly one task's size is expected to have.
@@ -33,11 +34,13 @@ class Groups:
     """Key columns, with the hashes of the values that are too frequent for one task.
 
     The hot list only chooses the route, never the result, so it may be estimated from a sample and
-    reused for any table derived from the one it was found on.
+    reused for any table derived from the one it was found on. Where hot values are too many to list,
+    ``pieces`` says into how many parts the largest of the remaining groups must be cut.
     """
 
     keys: tuple[str, ...]
     hot: tuple[int, ...] = ()
+    pieces: int = 1
 
     @classmethod
     def of(cls, frame: DataFrame, *keys: str) -> "Groups":
@@ -57,12 +60,13 @@ class Groups:
             .count()
             .where(F.col("count") > limit * share)
             .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS * len(key_sets))
+            .take(MAX_HOT_KEYS + 1)
         )
+        pieces = math.ceil(frequent.pop()["count"] / (limit * share)) if len(frequent) > MAX_HOT_KEYS else 1
         if frequent:
             logger.info("spreading %d hot keys of %s", len(frequent), key_sets)
         return [
-            cls(tuple(keys), tuple(row.key for row in frequent if row.grouping == number))
+            cls(tuple(keys), tuple(row.key for row in frequent if row.grouping == number), pieces)
             for number, keys in enumerate(key_sets)
         ]
 
@@ -77,13 +81,14 @@ class Groups:
         def by_window(rows: DataFrame) -> DataFrame:
             return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
 
-        def by_broadcast(rows: DataFrame) -> DataFrame:
+        def by_join(rows: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
             # Structs are equal when their null fields agree, which is how windows group null keys.
             keyed = rows.withColumn("_group", F.struct(*self.keys))
             totals = keyed.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
-            return keyed.join(F.broadcast(totals), "_group").drop("_group")
+            return join(keyed, totals, ["_group"]).drop("_group")
 
-        return self._route(frame, by_window, by_broadcast)
+        ordinary = by_window if self.pieces == 1 else partial(by_join, join=self._shuffle_join)
+        return self._route(frame, ordinary, partial(by_join, join=_broadcast_join))
 
     def preceding(
         self,
@@ -94,10 +99,9 @@ class Groups:
     ) -> DataFrame:
         """Add sums (0 at first) and maxima (null at first) over the earlier rows of each row's group."""
         arguments = self.keys, order, sums or {}, maxima or {}
+        ordinary = preceding_by_window if self.pieces == 1 else partial(preceding_by_range, few_groups=False)
         return self._route(
-            frame,
-            lambda rows: preceding_by_window(rows, *arguments),
-            lambda rows: preceding_by_range(rows, *arguments),
+            frame, lambda rows: ordinary(rows, *arguments), lambda rows: preceding_by_range(rows, *arguments)
         )
 
     def join(self, frame: DataFrame, table: DataFrame) -> DataFrame:
@@ -107,9 +111,17 @@ class Groups:
         def by_broadcast(rows: DataFrame) -> DataFrame:
             # Equal numbers of different types have different hashes.
             alike = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-            return rows.join(F.broadcast(alike.where(self._is_hot())), keys, "left")
+            return _broadcast_join(rows, alike.where(self._is_hot()), keys)
+
+        return self._route(frame, lambda rows: self._shuffle_join(rows, table, keys), by_broadcast)
 
-        return self._route(frame, lambda rows: rows.join(table, keys, "left"), by_broadcast)
+    def _shuffle_join(self, frame: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        """A left join, with one copy of a table row for each piece of its group."""
+        if self.pieces == 1:
+            return frame.join(table, keys, "left")
+        cut = materialize(frame.withColumn("_piece", F.monotonically_increasing_id() % self.pieces))
+        copies = cut.select(*keys, "_piece").distinct().join(table, keys)
+        return cut.join(copies, [*keys, "_piece"], "left").drop("_piece")
 
     def _route(
         self,
@@ -128,6 +140,10 @@ class Groups:
         return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
 
+def _broadcast_join(frame: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    return frame.join(F.broadcast(table), keys, "left")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored or materialized table against the limit."""
     row_bytes = reduce(add, (_bytes(table[field.name], field.dataType) for field in table.schema))
@@ -155,7 +171,7 @@ def lookup(frame: DataFrame, table: DataFrame, *keys: str, small: bool | None =
     times, so a frame that is costly to compute should be materialized first.
     """
     if fits_broadcast(table) if small is None else small:
-        return frame.join(F.broadcast(table), list(keys), "left")
+        return _broadcast_join(frame, table, list(keys))
     return Groups.of(frame, *keys).join(frame, table)
 
 

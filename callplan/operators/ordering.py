@@ -54,8 +54,9 @@ def preceding_by_range(
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column],
+    few_groups: bool = True,
 ) -> DataFrame:
-    """``preceding_by_window`` for a bounded number of groups of any size."""
+    """``preceding_by_window`` for groups of any size. If their number is bounded, their subtotals are broadcast."""
     ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     ranged = ranged.withColumn("_group", F.struct(*keys))
     piece = ["_group", "_range"]
@@ -78,7 +79,7 @@ def preceding_by_range(
     by_range = ranged.repartitionById(shuffle_partitions(frame.sparkSession), "_range")
     return (
         preceding_by_window(by_range, piece, order, sums, maxima)
-        .join(F.broadcast(carry), piece)
+        .join(F.broadcast(carry) if few_groups else carry, piece)
         .withColumns(corrected)
         .drop(*piece, *carried.values())
     )

@@ -43,6 +43,20 @@ def test_hot_keys_are_spread_without_changing_the_result(skewed, cramped, name):
     assert largest_task(spread) < SIZE / 4 < largest_task(plain)
 
 
+@pytest.mark.parametrize("name", OPERATIONS)
+def test_hot_keys_beyond_the_listed_ones_are_split_too(skewed, cramped, monkeypatch, name):
+    monkeypatch.setattr("callplan.operators.groups.MAX_HOT_KEYS", 0)
+    spread, plain = (OPERATIONS[name](groups, skewed) for groups in (Groups.of(skewed, "key"), Groups(("key",))))
+    assert rows(spread, *plain.columns) == rows(plain)
+    assert largest_task(spread) < SIZE / 2 <= largest_task(plain)
+
+
+def test_nested_columns_are_measured(spark):
+    nested = spark.range(1).selectExpr("array(named_struct('bytes', binary(repeat('x', 2000)))) AS values")
+    with configured(spark, {BROADCAST_BYTES.key: 1000}):
+        assert not fits_broadcast(nested)
+
+
 def test_hot_key_finds_its_row_in_a_table_of_another_number_type(spark, skewed, cramped):
     names = spark.createDataFrame([(-1, "hot"), (0, "cold")], "key int, name string")
     assert rows(lookup(skewed, names, "key"), "id", "name") == rows(skewed.join(names, "key", "left"), "id", "name")
