@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callplan.assignment.passes import priority, settle
+from callplan.assignment.passes import mark_front, priority, settle
 from callplan.functions.arrays import to_lists
 from callplan.functions.numbers import constant
 from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
@@ -67,9 +67,9 @@ def best_pairs(based: DataFrame, *keep: str) -> DataFrame:
 
 def assign_additive(pairs: DataFrame, seats: Seats) -> DataFrame:
     """The accepted rows of materialized ``best_pairs``, each with its ``slot_no`` and ``score``."""
-    unknown = F.lit(None).cast("long")
-    start = pairs.withColumns({"ahead": F.lit(0).cast("long"), "best_offer": unknown, "worst_offer": unknown})
-    queues = settle(start, ["rep"], partial(_narrow, seats=seats), partial(_play_out, seats=seats))
+    unknown = dict.fromkeys(["best_offer", "likely_offer", "worst_offer"], F.lit(None).cast("long"))
+    start = pairs.withColumns({"ahead": F.lit(0).cast("long"), **unknown})
+    queues = settle(start, ["rep"], partial(_narrow, seats=seats), partial(_play_out, seats=seats), _front)
     # No pass settles more contacts for a rep than the rep has slots, so these queues are short.
     ahead = F.row_number().over(Window.partitionBy("rep").orderBy(*_queue_order())) - 1
     seated = seats.attach(queues.withColumn("ahead", ahead))
@@ -91,17 +91,43 @@ def _narrow(pairs: DataFrame, by_contact: Groups, by_rep: Groups, seats: Seats)
     running = by_contact.totals(by_contact.pin(running), n_reps=F.count("*"))
 
     settled = F.col("n_reps") == 1
-    sums = {"newly_ahead": settled.cast("int"), "maybe_ahead": (~settled).cast("int")}
+    contested = (~settled).cast("int")
+    sums = {"newly_ahead": 1 - contested, "maybe_ahead": contested, "likely_ahead": contested / F.col("n_reps")}
     queued = seats.attach(by_rep.preceding(by_rep.pin(running), _queue_order(), sums), by_rep)
 
     def offer(ahead: Column) -> Column:
         return F.col("base_score") + seats.gain(seats.slot(ahead))
 
     ahead = F.col("ahead") + F.col("newly_ahead")
-    bounds = {"ahead": ahead, "best_offer": offer(ahead), "worst_offer": offer(ahead + F.col("maybe_ahead"))}
+    bounds = {
+        "ahead": ahead,
+        "best_offer": offer(ahead),
+        "likely_offer": offer(ahead + F.floor("likely_ahead")),
+        "worst_offer": offer(ahead + F.col("maybe_ahead")),
+    }
     return queued.withColumns(bounds).select(*pairs.columns, settled.alias("settled")).where(best.isNotNull())
 
 
+def _front(pairs: DataFrame, size: int) -> DataFrame:
+    """The pairs of the contacts that are likely to come up first, and those ``beyond`` at which play must stop.
+
+    These are the next pair of each queue that takes part, and the best pair of all other queues.
+    """
+    timed = Groups.of(pairs, "contact_id").totals(pairs, due=F.max("likely_offer"))
+    marked = mark_front(materialize(timed), [F.desc("due"), F.desc("likely_offer"), "visit_id"], size)
+    turn = F.when(~F.col("in_front"), priority(F.col("base_score"), "visit_id"))
+    queues = marked.groupBy("block", "rep").agg(
+        F.bool_or("in_front").alias("plays"), F.min_by(F.struct(*pairs.columns), turn).alias("next")
+    )
+    stops = (
+        queues.where("next IS NOT NULL")
+        .groupBy("block", "plays", F.when(F.col("plays"), F.col("rep")))
+        .agg(F.min_by("next", priority(F.col("next.best_offer"), "next.visit_id")).alias("next"))
+    )
+    playing = marked.where("in_front").select(*pairs.columns, F.lit(False).alias("beyond"))
+    return playing.union(stops.select("next.*", F.lit(True)))
+
+
 def _play_out(pairs: DataFrame, seats: Seats) -> DataFrame:
     """Decide the open pairs of each block by walking all of its queues together.
 
@@ -112,7 +138,7 @@ def _play_out(pairs: DataFrame, seats: Seats) -> DataFrame:
     reach = F.max("ahead").over(queue) - F.col("ahead") + F.count("*").over(queue)
     queued = seats.attach(pairs.withColumn("reach", F.when(is_head, reach).otherwise(0)))
     gains = F.transform(F.expr("slice(open_slots, int(ahead) + 1, int(reach))"), seats.gain).alias("gains")
-    result = pairs.drop("block").schema
+    result = pairs.drop("block", "beyond").schema
     blocks = spread_groups(queued.select(*pairs.columns, gains), "block")
     return blocks.applyInArrow(lambda block: _walk_queues(block).select(result.names), result)
 
@@ -122,6 +148,7 @@ def _walk_queues(pairs: pa.Table) -> pa.Table:
     pairs = pairs.sort_by([("rep", "ascending"), ("base_score", "descending"), ("visit_id", "ascending")])
     columns = "rep", "contact_id", "visit_id", "base_score", "ahead", "gains"
     reps, contacts, visits, bases, aheads, gains = to_lists(pairs, *columns)
+    beyond = pairs["beyond"].to_numpy() if "beyond" in pairs.column_names else [False] * len(pairs)
     offers, winners = [], {}
 
     def offer(head: int, row: int, won: int) -> None:
@@ -134,6 +161,8 @@ def _walk_queues(pairs: pa.Table) -> pa.Table:
         offer(row, row, 0)
     while offers:
         _, _, head, row, won = heapq.heappop(offers)
+        if beyond[row]:
+            break
         accepted = winners.setdefault(contacts[row], row) == row
         offer(head, row + 1, won + accepted)
     return pairs.take(pa.array(winners.values(), pa.int64()))

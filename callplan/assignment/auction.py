@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.assignment.greedy import BLOCK_DEPTH, OFFER_COLUMNS, greedy_assign, seat_block, usable_offers
+from callplan.assignment.passes import AssignmentError
 from callplan.assignment.teams import team_blocks
 from callplan.functions.arrays import to_lists
 from callplan.operators.groups import Groups, lookup, spread_groups
@@ -38,7 +39,7 @@ def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
 
     # Every bid overpays by this share of its score, which uses up half of the allowed loss.
     markup = (1 - quality) / 2
-    teams, length = None, BLOCK_DEPTH
+    teams, length, earlier_sales = None, BLOCK_DEPTH, None
     shortlists = _shortlists(usable.withColumns({"price": F.lit(0.0), "held": F.lit(False)}), length)
     for step in itertools.count():
         if step == PASSES_BY_REP:
@@ -51,10 +52,13 @@ def near_optimal_assign(offers: DataFrame, quality: float = 0.98) -> DataFrame:
             "visit_id <=> sale.visit_id AND slot_no <=> sale.slot_no AS held",
         )
         shortlists = materialize(_shortlists(priced, length))
-        proven = _proven_quality(shortlists)
+        proven, checksum = _progress(shortlists)
         logger.info("auction pass %d reached at least %.1f%% of the best total", step + 1, 100 * proven)
         if proven >= quality:
             break
+        if checksum == earlier_sales and step > PASSES_BY_REP:
+            raise AssignmentError(f"the auction is stuck at {proven:.1%} of the best total")
+        earlier_sales = checksum
 
     # The passes may stop with a few seats still empty, which the greedy rule then fills.
     chosen = shortlists.where("held").select(*OFFER_COLUMNS)
@@ -74,10 +78,14 @@ def _sell(shortlists: DataFrame, teams: DataFrame | None, markup: float) -> Data
     return bids.groupBy("contact_id").agg(F.max(F.struct("price", "visit_id", "slot_no")).alias("sale"))
 
 
-def _proven_quality(shortlists: DataFrame) -> float:
-    """The held offers' total over a bound that no choice exceeds: all prices plus each seat's best profit."""
+def _progress(shortlists: DataFrame) -> tuple[float, int]:
+    """The proven quality, and a checksum of the sales.
+
+    The quality is the held offers' total over a bound that no choice exceeds: all prices plus each seat's best profit.
+    """
     bound = "sum(if(held, price, 0) + if(depth = 1, best_profit, 0))"
-    return shortlists.selectExpr(f"coalesce(try_divide(sum(if(held, double(score), 0)), {bound}), 1)").first()[0]
+    quality = f"coalesce(try_divide(sum(if(held, double(score), 0)), {bound}), 1)"
+    return shortlists.selectExpr(quality, "bit_xor(if(held, xxhash64(visit_id, slot_no, price), 0))").first()
 
 
 def _shortlists(priced: DataFrame, length: int) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callplan.assignment.passes import priority
+from callplan.assignment.passes import AssignmentError, priority
 from callplan.assignment.teams import team_blocks
 from callplan.functions.arrays import to_lists, to_matrix
 from callplan.operators.groups import Groups, fits_broadcast, lookup, spread_groups
@@ -53,7 +53,7 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
     rows = lookup(calls, blocks, "rep", small=small).withColumns(unrivalled)
     schema = f"{rows.select(*PICK_COLUMNS).schema.toDDL()}, slot_no int, score double"
     turn = priority(F.col("score"), "visit_id", integral=False)
-    standing = None
+    standing, earlier_picks = None, set()
     while True:
         rows = _thin_busy_reps(rows, scorer, n_slots, max_load)
         picks = spread_groups(rows, "block").applyInArrow(lambda block: _pick(block, scorer, n_slots), schema)
@@ -63,10 +63,13 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
         picks = materialize(picks.withColumn("kept", turn == F.col("best")).drop("best"))
         held = picks.where("kept").drop("kept")
         refused = picks.where("NOT kept").select("block")
-        n_refused = refused.count()
+        n_refused, checksum = picks.selectExpr("count_if(NOT kept)", "bit_xor(xxhash64(visit_id, slot_no))").first()
         logger.info("contacts turned down %d calls in this pass", n_refused)
         if n_refused == 0:
             return held.drop("block")
+        if checksum in earlier_picks:
+            raise AssignmentError(f"the assignment is stuck with {n_refused} calls turned down")
+        earlier_picks.add(checksum)
 
         standing = held.join(refused, "block", "left_anti")
         retrying = lookup(calls, blocks.join(refused, "block", "left_semi"), "rep", small=small)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from callplan.assignment.passes import priority, settle
+from callplan.assignment.passes import mark_front, priority, settle
 from callplan.functions.arrays import to_lists
 from callplan.operators.groups import Groups, lookup
 from callplan.operators.slots import SEAT
@@ -22,7 +22,7 @@ from callplan.sources.scratch import materialize
 OFFER_COLUMNS = ("contact_id", "visit_id", "rep", "slot_no", "score")
 
 # A block holds the leading offers for a range of one rep's slots, which bounds its size. Deeper
-# offers stay open and move up in later passes.
+# offers never enter Python: they stay open and move up in later passes.
 BLOCK_DEPTH = 64
 BLOCK_SLOTS = 2048
 
@@ -67,7 +67,7 @@ def explain_rejections(offers: DataFrame) -> DataFrame:
 
 
 def _assign(usable: DataFrame) -> DataFrame:
-    return settle(usable, SEAT, _narrow, _play_out)
+    return settle(usable, SEAT, _narrow, _play_out, _front)
 
 
 def _narrow(offers: DataFrame, by_contact: Groups, by_seat: Groups) -> DataFrame:
@@ -79,22 +79,31 @@ def _narrow(offers: DataFrame, by_contact: Groups, by_seat: Groups) -> DataFrame
     elsewhere = F.min(F.when(F.col("block") != F.col("home"), turn))
     placed = by_contact.totals(by_contact.pin(placed), best_elsewhere=elsewhere)
 
-    walked = _walk(placed, F.isnull("best_elsewhere") | (turn < F.col("best_elsewhere")), leading)
+    in_view = F.isnull("best_elsewhere") | (turn < F.col("best_elsewhere"))
+    waiting = placed.where(~leading).select(*OFFER_COLUMNS, F.lit(False).alias("settled"))
+    walked = _walk(placed.where(leading), in_view).union(waiting)
     for side in (by_contact, by_seat):
         walked = side.totals(side.pin(walked), taken=F.bool_or("settled")).where("settled OR NOT taken").drop("taken")
     return walked
 
 
+def _front(offers: DataFrame, size: int) -> DataFrame:
+    """The best offers of each block. Their fate depends on no others."""
+    return mark_front(offers, [F.desc("score"), "visit_id", "slot_no"], size).where("in_front").drop("in_front")
+
+
 def _play_out(offers: DataFrame) -> DataFrame:
-    return _walk(offers, F.lit(True), F.lit(True)).where("settled").drop("settled")
+    return _walk(offers, F.lit(True)).where("settled").drop("settled")
+
 
+def _walk(offers: DataFrame, in_view: Column) -> DataFrame:
+    """Walk each ``block``, which holds its seats' best offers.
 
-def _walk(offers: DataFrame, contact_in_view: Column, seat_in_view: Column) -> DataFrame:
-    """Walk each ``block``. A side is in view if all of its better offers are in the same block."""
+    An offer's contact is in view if all of that contact's better offers are in the same block.
+    """
     schema = f"{offers.select(*OFFER_COLUMNS).schema.toDDL()}, settled boolean"
-    views = contact_in_view.alias("contact_in_view"), seat_in_view.alias("seat_in_view")
     return (
-        offers.select(*OFFER_COLUMNS, "block", *views)
+        offers.select(*OFFER_COLUMNS, "block", in_view.alias("in_view"))
         .repartition("block")
         .sortWithinPartitions("block", F.desc("score"), "visit_id", "slot_no")
         .mapInArrow(_walk_blocks, schema)
@@ -105,16 +114,16 @@ def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # For each contact and seat met in the block: is it certain to be taken by now?
     current, contacts, seats = None, {}, {}
     for batch in batches:
-        rows = zip(*to_lists(batch, "block", "contact_id", *SEAT, "contact_in_view", "seat_in_view"))
+        rows = zip(*to_lists(batch, "block", "contact_id", *SEAT, "in_view"))
         kept, won = [], []
-        for index, (block, contact, rep, slot_no, contact_in_view, seat_in_view) in enumerate(rows):
+        for index, (block, contact, rep, slot_no, in_view) in enumerate(rows):
             if block != current:
                 current, contacts, seats = block, {}, {}
             seat = rep, slot_no
             if contacts.get(contact) or seats.get(seat):
                 continue
-            leads_contact = contact_in_view and contact not in contacts
-            leads_seat = seat_in_view and seat not in seats
+            leads_contact = in_view and contact not in contacts
+            leads_seat = seat not in seats
             contacts[contact], seats[seat] = leads_seat, leads_contact
             kept.append(index)
             won.append(leads_contact and leads_seat)

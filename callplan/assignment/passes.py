@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callplan.operators.components import with_component
-from callplan.operators.groups import Groups
+from callplan.operators.components import label_nodes, shared_components
+from callplan.operators.groups import Groups, lookup
 from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
 
@@ -18,8 +18,11 @@ logger = logging.getLogger(__name__)
 # A pass that leaves more than this share of its rows open has run into long chains of conflicts.
 STALLED_SHARE = 0.5
 
-# Passes are so slow on such a chain that one task may take it at this many times the usual row limit.
-CHAIN_ALLOWANCE = 20
+# Passes are so slow on such chains that a task may play out this many times the usual number of rows.
+CHAIN_ALLOWANCE = 5
+
+PlayOut = Callable[[DataFrame], DataFrame]
+Front = Callable[[DataFrame, int], DataFrame]
 
 
 class AssignmentError(RuntimeError):
@@ -30,7 +33,8 @@ def settle(
     rows: DataFrame,
     owner: Sequence[str],
     narrow: Callable[[DataFrame, Groups, Groups], DataFrame],
-    play_out: Callable[[DataFrame], DataFrame],
+    play_out: PlayOut,
+    front: Front,
 ) -> DataFrame:
     """Return the settled rows of a contest between contacts and ``owner`` keys (reps or seats).
 
@@ -38,17 +42,19 @@ def settle(
     owner, drops those that are certain to lose, and marks those certain to win as ``settled``.
     Typically under a tenth stay open, so the first pass is most of the cost.
 
-    ``play_out`` decides rows one by one within each ``block``. It gets the last few open rows, and
-    any chains of conflicts that are independent of all other rows and small enough for one task.
+    ``play_out`` decides rows one by one within each ``block``. It gets the last few open rows and, after a
+    pass that stalled, the connected components of the open rows. Of a component too large for a task it
+    gets the ``front``: the given number of rows that come up first. So a component of any size and shape
+    loses about a task's worth of rows in every pass.
     """
     limit = TASK_ROWS.of(rows.sparkSession)
-    settled, previous = [], float("inf")
-    for step in itertools.count():
+    settled, previous, stalls = [], float("inf"), 0
+    for step in itertools.count(1):
         state = materialize(narrow(rows, *Groups.several(rows, ["contact_id"], owner)))
         settled.append(state.where("settled").drop("settled"))
         rows = state.where("NOT settled").drop("settled")
         left = rows.count()
-        logger.info("assignment pass %d left %d rows open", step + 1, left)
+        logger.info("assignment pass %d left %d rows open", step, left)
         if left == 0:
             break
         if left <= limit:
@@ -56,23 +62,40 @@ def settle(
             break
         if left >= previous:
             raise AssignmentError(f"the assignment is stuck with {left} open candidates")
-        # Searching for chains is costly, so the gaps between attempts double.
-        if left > STALLED_SHARE * previous and step.bit_count() == 1:
-            chains, rows = _split_off_chains(rows, owner, left // limit + 1, CHAIN_ALLOWANCE * limit)
-            settled.append(play_out(chains))
+        if left > STALLED_SHARE * previous:
+            stalls += 1
+            owned = rows.withColumn("node", F.xxhash64(*owner))
+            # Components only fall apart, so old labels stay valid. The gaps between the costly searches double.
+            if stalls.bit_count() == 1:
+                labels = shared_components(owned, "node", "contact_id")
+            small, large = _by_size(label_nodes(owned, "node", labels).drop("node"), left // limit + 1, limit)
+            settled.append(materialize(play_out(small)))
+            if large is None:
+                break
+            rows = _without_rivals(large.drop("block"), play_out(front(large, CHAIN_ALLOWANCE * limit)), owner)
         previous = left
     return reduce(DataFrame.unionByName, settled)
 
 
-def _split_off_chains(
-    rows: DataFrame, owner: Sequence[str], blocks: int, max_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Pack the connected components of at most ``max_rows`` rows into blocks; also return the rest."""
-    linked = materialize(with_component(rows.withColumn("node", F.xxhash64(*owner)), "node", "contact_id"))
-    sized = materialize(Groups.of(linked, "component").totals(linked, component_rows=F.count("*")))
-    fits = F.col("component_rows") <= max_rows
-    block = F.pmod("component", F.lit(blocks)).alias("block")
-    return sized.where(fits).select(*rows.columns, block), sized.where(~fits).select(rows.columns)
+def _by_size(rows: DataFrame, n_blocks: int, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The components that fit a task, packed into blocks, and the others, if any, with a block each."""
+    oversized = materialize(rows.groupBy("component").count().where(F.col("count") > CHAIN_ALLOWANCE * limit))
+    sized = lookup(rows, oversized, "component").withColumnRenamed("component", "block")
+    small = sized.where("count IS NULL").withColumn("block", F.pmod("block", F.lit(n_blocks))).drop("count")
+    return small, None if oversized.isEmpty() else sized.where("count IS NOT NULL").drop("count")
+
+
+def _without_rivals(rows: DataFrame, winners: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Leave each winner as the only row of its contact, so that the next pass settles it."""
+    call = F.struct("visit_id", *owner)
+    faced = lookup(rows, materialize(winners.select("contact_id", call.alias("winner"))), "contact_id")
+    return faced.where(F.isnull("winner") | (call == F.col("winner"))).select(rows.columns)
+
+
+def mark_front(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """Add ``in_front``, true for the first ``size`` rows of each ``block``, however large that is."""
+    placed = Groups.of(rows, "block").preceding(rows, order, {"place": F.lit(1)})
+    return placed.select(*rows.columns, (F.col("place") < size).alias("in_front"))
 
 
 def priority(score: Column, *tie_breaks: str, integral: bool = True) -> Column:

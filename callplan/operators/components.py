@@ -16,15 +16,14 @@ from callplan.settings import TASK_ROWS
 from callplan.sources.scratch import materialize
 
 
-def with_component(frame: DataFrame, node: str, shared: str) -> DataFrame:
-    """Add ``component``, equal for all ``node`` values joined by a chain of common ``shared`` values.
+def shared_components(frame: DataFrame, node: str, shared: str) -> DataFrame:
+    """``connected_components`` of the ``node`` values that chains of common ``shared`` values join.
 
     ``frame`` is read several times, so it should be stored or materialized.
     """
     # Linking each node to one hub per shared value connects as much as listing all pairs would.
     stars = Groups.of(frame, shared).totals(frame.select(node, shared), hub=F.min(node))
-    labels = connected_components(stars.select(F.col(node).alias("left"), F.col("hub").alias("right")))
-    return label_nodes(frame, node, labels)
+    return connected_components(stars.select(F.col(node).alias("left"), F.col("hub").alias("right")))
 
 
 def label_nodes(frame: DataFrame, node: str, labels: DataFrame) -> DataFrame:

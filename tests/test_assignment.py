@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callplan.assignment import passes
+from callplan.assignment import auction, dense, passes
 from callplan.assignment.additive import Seats, assign_additive, best_pairs
 from callplan.assignment.auction import near_optimal_assign
 from callplan.assignment.dense import assign_dense
@@ -124,6 +124,12 @@ class TestListedOffers:
             check_greedy(spark, chain)
         assert len(pass_count) <= 3
 
+    def test_chain_too_long_for_a_task_loses_a_tasks_worth_per_pass(self, spark, pass_count):
+        chain = [((link + 1) // 2, link, f"rep {link // 2}", 0, -link) for link in range(900)]
+        with configured(spark, {TASK_ROWS.key: 60}):
+            check_greedy(spark, chain)
+        assert len(pass_count) <= 2 + 900 / (60 * passes.CHAIN_ALLOWANCE)
+
     def test_incomplete_and_repeated_offers(self, spark):
         offers = [(1, 1, "A", 0, 5)] * 3 + [(None, 2, "A", 0, 9), (2, 3, None, 0, 9), (3, 4, "A", 0, None)]
         table = spark.createDataFrame(offers, OFFER_SCHEMA)
@@ -155,6 +161,19 @@ class TestAdditiveScores:
             check_additive(spark, calls, list(range(120)))
         assert len(pass_count) <= 3
 
+    @pytest.mark.parametrize(("contact_spread", "rep_spread"), [(4000, 1), (1, 1), (300, 300)])
+    def test_connected_reps_too_many_for_a_task_take_few_passes(self, spark, pass_count, contact_spread, rep_spread):
+        draw = random.Random(8)
+        weights = [draw.randrange(rep_spread) for _ in range(12)]
+        calls = [
+            (3 * contact + side, f"rep {rep}", contact, base + weights[rep])
+            for contact, base in enumerate(draw.choices(range(contact_spread), k=800))
+            for side, rep in enumerate(draw.sample(range(12), 3))
+        ]
+        with configured(spark, {TASK_ROWS.key: 150}):
+            check_additive(spark, calls, draw.choices(range(900), k=80), {"rep 0": list(range(70))})
+        assert 2 < len(pass_count) <= 3 + len(calls) / (150 * passes.CHAIN_ALLOWANCE)
+
 
 class TestScoresPerSlot:
     def test_many_contests(self, spark):
@@ -167,6 +186,14 @@ class TestScoresPerSlot:
         calls = [(2 * contact + side, rep, contact) for contact in range(300) for side, rep in enumerate("AB")]
         check_dense(spark, calls, slots=120)
 
+    def test_pass_that_changes_nothing_fails(self, spark, monkeypatch):
+        rivals = dense._with_rivals
+        monkeypatch.setattr(dense, "_with_rivals", lambda calls, held, groups: rivals(calls, held.limit(0), groups))
+        alone = "rep", "bigint(1) AS load", "xxhash64(rep) AS block"
+        monkeypatch.setattr(dense, "team_blocks", lambda calls, groups: calls.selectExpr(*alone))
+        with pytest.raises(passes.AssignmentError, match="stuck"):
+            check_dense(spark, [(1, "A", 1), (2, "B", 1)])
+
     def test_no_calls(self, spark):
         check_dense(spark, [])
 
@@ -213,6 +240,13 @@ class TestNearOptimal:
         offers = [(c, 3 * c + twin, f"rep {twin}", slot, s) for (c, slot), s in scores.items() for twin in range(3)]
         self.check(spark, offers, sum(max(scores[contact, slot] for slot in range(12)) for contact in range(12)))
 
+    def test_auction_that_sells_nothing_fails(self, spark, monkeypatch):
+        sell = auction._sell
+        monkeypatch.setattr(auction, "PASSES_BY_REP", -1)
+        monkeypatch.setattr(auction, "_sell", lambda *arguments: sell(*arguments).limit(0))
+        with pytest.raises(passes.AssignmentError, match="stuck at 0.0%"):
+            self.check(spark, [(1, 1, "A", 0, 5)], 5)
+
     def test_nothing_worthwhile(self, spark):
         self.check(spark, [(1, 1, "A", 0, 0), (2, 2, "A", 1, -4)], 0)
 
@@ -224,7 +258,7 @@ def test_pass_without_progress_fails(spark, cramped):
         return open_rows.selectExpr("*", "false AS settled")
 
     with pytest.raises(passes.AssignmentError, match="stuck with 500"):
-        passes.settle(offers, ["rep"], settle_nothing, lambda open_rows: open_rows)
+        passes.settle(offers, ["rep"], settle_nothing, lambda open_rows: open_rows, lambda open_rows, size: open_rows)
 
 
 @pytest.mark.parametrize("second_call", [(1, 2, "B", 1, 0), (2, 2, "A", 0, 0)])
