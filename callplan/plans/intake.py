@@ -77,6 +77,6 @@ def merge_changes(visits: DataFrame, edits: DataFrame, output: str) -> DataFrame
         with store.publish() as version:
             ledger.upsert(version, changes.as_ledger(visits))
     with store.publish() as version:
-        effective = changes.effective_edits(ledger.read(), changes.winning_edits(edits))
+        effective = changes.effective_edits(ledger.read(around=edits), changes.winning_edits(edits))
         ledger.upsert(version, effective.drop("previous"))
     return changes.current_visits(ledger.read())

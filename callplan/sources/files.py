@@ -1,6 +1,7 @@
 """The few file operations for which PySpark has no API of its own, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,17 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._folder)]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(self._folder, name))
+
+    def empty_files(self) -> Iterator[str]:
+        """The relative paths of the files of no bytes at any depth. The listing is streamed, never held."""
+        listing, root = self._files.listFiles(self._folder, True), f"{self.uri}/"
+        while listing.hasNext():
+            status = listing.next()
+            if status.getLen() == 0:
+                yield status.getPath().toString().removeprefix(root)
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path(self._folder, name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")

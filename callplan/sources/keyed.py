@@ -1,11 +1,14 @@
-"""Upserts and deletes on plain Parquet: a write costs as much as its changes, not the whole table."""
+"""Upserts and deletes on plain Parquet: a batch costs as much as the buckets it touches, not the whole table."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from callplan.settings import shuffle_partitions
+from callplan.sources.scratch import materialize, scratch_scope
 from callplan.sources.store import Store, Version
 
 DELETED = "deleted"
@@ -13,58 +16,72 @@ DELETED = "deleted"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table made of one full copy and the changes published after it.
+    """A stored table that is dealt into buckets by key, each a full copy and the changes published after it.
 
     A change replaces every earlier row of its key; a row whose ``deleted`` column is true replaces
-    them with nothing. After ``max_changes`` sets of changes the next write is a full copy again.
+    them with nothing. A bucket that has ``max_changes`` sets of changes is copied anew when it is next
+    touched. There are ``n_buckets``, by default as many as shuffle partitions when the table is created.
+    The newest manifest names the parts of every bucket, so no older manifest is ever read.
     """
 
     store: Store
     name: str
     keys: tuple[str, ...]
     max_changes: int = 16
+    n_buckets: int | None = None
 
     def exists(self) -> bool:
-        return self._parts()[0] is not None
+        return self.name in self.store.layouts()
 
-    def read(self) -> DataFrame:
-        """The rows as they stand after all published changes."""
-        full, changes = self._parts()
-        if full is None:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The rows as they stand after all published changes: all, or those of the buckets ``around`` some keys."""
+        layout = self.store.layouts().get(self.name)
+        if layout is None:
             raise FileNotFoundError(f"no table {self.name} has been published in {self.store.root}")
-        return self._apply(full, changes)
+        n_buckets = len(layout["parts"])
+        return self._merge(layout, range(n_buckets) if around is None else self._touched(around, n_buckets))
 
+    @scratch_scope()
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Add ``rows`` to a version that is being published."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        full, changes = self._parts()
-        if full is None:
-            version.write(self.name, rows.where(~F.col(DELETED)).drop(DELETED))
-        elif len(changes) >= self.max_changes:
-            version.write(self.name, self._apply(full, [rows, *changes]))
-        else:
-            version.write(self._changes_name, rows)
-
-    @property
-    def _changes_name(self) -> str:
-        return f"{self.name}_changes"
-
-    def _parts(self) -> tuple[DataFrame | None, list[DataFrame]]:
-        """The newest full copy and the changes since, newest first."""
-        changes = []
-        for version in self.store.versions():
-            if self.name in version.schemas:
-                return version.read(self.name), changes
-            if self._changes_name in version.schemas:
-                changes.append(version.read(self._changes_name))
-        return None, changes
-
-    def _apply(self, full: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return full
-        aged = (rows.withColumn("age", F.lit(age)) for age, rows in enumerate(changes))
-        changed = reduce(DataFrame.unionByName, aged)
-        newest = changed.withColumn("recency", F.rank().over(Window.partitionBy(*self.keys).orderBy("age")))
-        current = newest.where((F.col("recency") == 1) & ~F.col(DELETED)).select(full.columns)
-        return current.unionByName(full.join(changed, list(self.keys), "left_anti"))
+        rows = rows.withColumn("_version", F.lit(version.number))
+        layout = version.layouts.get(self.name)
+        parts = layout["parts"] if layout else [[]] * (self.n_buckets or shuffle_partitions(version.spark))
+
+        renewed = {bucket for bucket, folders in enumerate(parts) if len(folders) > self.max_changes}
+        if renewed:
+            rows = materialize(rows)
+            renewed &= self._touched(rows, len(parts))
+            unchanged = self._merge(layout, renewed).join(rows, list(self.keys), "left_anti")
+            rows = rows.unionByName(unchanged.withColumns({DELETED: F.lit(False), "_version": F.lit(version.number)}))
+
+        dealt = rows.withColumn("bucket", self._bucket(len(parts))).hint("rebalance", "bucket")
+        version.write(self.name, dealt, partition_by=["bucket"])
+        written = {int(value) for value in version.partition_values(self.name)}
+        parts = [
+            ([] if bucket in renewed else folders) + ([version.name] if bucket in written else [])
+            for bucket, folders in enumerate(parts)
+        ]
+        version.layouts[self.name] = {"schema": rows.schema.jsonValue(), "parts": parts}
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+
+    def _touched(self, rows: DataFrame, n_buckets: int) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket(n_buckets)).distinct().collect()}
+
+    def _merge(self, layout: dict, buckets: Iterable[int]) -> DataFrame:
+        paths = [
+            [f"{self.store.root}/{folder}/{self.name}/bucket={bucket}" for folder in layout["parts"][bucket]]
+            for bucket in buckets
+        ]
+        reader = self.store.spark.read.schema(StructType.fromJson(layout["schema"]))
+        current = reader.parquet(*(path for own in paths for path in own[:1]))
+        if changes := [path for own in paths for path in own[1:]]:
+            changed = reader.parquet(*changes)
+            recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            newest = changed.withColumn("_version", recency).where("_version = 1")
+            current = newest.unionByName(current.join(changed, list(self.keys), "left_anti"))
+        return current.where(~F.col(DELETED)).drop(DELETED, "_version")

@@ -14,8 +14,9 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,24 +29,42 @@ logger = logging.getLogger(__name__)
 
 @dataclass
 class Version:
-    """The tables written by one run, or by one batch of a stream."""
+    """The tables written by one run, or by one batch of a stream.
+
+    ``layouts`` describe tables whose rows lie in several versions. Each version inherits them from the last.
+    """
 
     spark: SparkSession
     folder: str
+    number: int
     batch_id: int | None = None
     schemas: dict[str, StructType] = field(default_factory=dict)
+    layouts: dict[str, dict] = field(default_factory=dict)
+    prefix: str = ""
+
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
+    def section(self, name: str) -> "Version":
+        """A part of this version with table names of its own, such as one of several models."""
+        return replace(self, prefix=f"{self.prefix}{name}/")
+
+    def partition_values(self, table: str) -> list[str]:
+        """The values that the first partition column of a written table takes."""
+        return [name.partition("=")[2] for name in Folder(self.spark, self.path(table)).names() if "=" in name]
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}"
+        return f"{self.folder}/{self.prefix}{table}"
 
     def read(self, table: str) -> DataFrame:
-        schema = self.schemas[table]
+        schema = self.schemas[self.prefix + table]
         return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.names)
 
     def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
         frame.write.partitionBy(*partition_by).parquet(self.path(table))
-        self.schemas[table] = frame.schema
+        self.schemas[self.prefix + table] = frame.schema
         return self.read(table)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -61,16 +80,21 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
+        self._known_number: int | None = None
 
     def versions(self) -> Iterator[Version]:
-        """The published versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        """The published versions, newest first, back to the oldest that has not been retired."""
+        for number in takewhile(self._is_published, range(self._newest_number(), 0, -1)):
             manifest = json.loads(self._manifests.read_text(f"{number:06d}.json"))
             schemas = {table: StructType.fromJson(schema) for table, schema in manifest["tables"].items()}
-            yield Version(self.spark, f"{self.root}/{manifest['folder']}", manifest["batch_id"], schemas)
+            folder = f"{self.root}/{manifest['folder']}"
+            yield Version(self.spark, folder, number, manifest["batch_id"], schemas, manifest.get("layouts", {}))
 
     def is_empty(self) -> bool:
-        return not self._numbers()
+        return self._newest_number() == 0
+
+    def layouts(self) -> dict[str, dict]:
+        return {} if self.is_empty() else self.latest().layouts
 
     def latest(self) -> Version:
         """The newest published version; read several tables from it to get a consistent set."""
@@ -94,14 +118,23 @@ class Store:
     @contextmanager
     def publish(self, batch_id: int | None = None) -> Iterator[Version]:
         """Open a new version, which becomes visible only if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._newest_number() + 1
         folder = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        version = Version(self.spark, f"{self.root}/{folder}", batch_id)
+        version = Version(self.spark, f"{self.root}/{folder}", number, batch_id, layouts=self.layouts())
         yield version
         tables = {table: schema.jsonValue() for table, schema in version.schemas.items()}
-        manifest = {"folder": folder, "batch_id": batch_id, "tables": tables}
+        manifest = {"folder": folder, "batch_id": batch_id, "tables": tables, "layouts": version.layouts}
         self._manifests.create_text(f"{number:06d}.json", json.dumps(manifest))
         logger.info("published %s in %s", ", ".join(sorted(tables)), version.folder)
 
-    def _numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")]
+    def _newest_number(self) -> int:
+        """The manifests are listed once. After that it is enough to look for the next number."""
+        if self._known_number is None:
+            names = (name for name in self._manifests.names() if name.endswith(".json"))
+            self._known_number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._is_published(self._known_number + 1):
+            self._known_number += 1
+        return self._known_number
+
+    def _is_published(self, number: int) -> bool:
+        return self._manifests.has(f"{number:06d}.json")

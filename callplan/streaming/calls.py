@@ -42,7 +42,7 @@ def track_corrected_contact_stats(
     """Keep ``contact_stats`` right for a stored log while a stream of edits corrects it.
 
     A ledger remembers what each visit last contributed. An edit that takes effect subtracts that and
-    adds its own, and both tables are published in one version.
+    adds its own, and both tables are published in one version. A batch reads only the buckets it touches.
     """
     store = Store(visits.sparkSession, output)
     ledger = KeyedTable(store, "ledger", ("visit_id",))
@@ -53,10 +53,10 @@ def track_corrected_contact_stats(
             stats.upsert(version, contact_history(clean(visits)))
 
     def apply_batch(version: Version, batch: DataFrame) -> None:
-        winners = changes.winning_edits(_with_contribution(batch), CONTRIBUTION)
-        effective = materialize(changes.effective_edits(ledger.read(), winners))
+        winners = materialize(changes.winning_edits(_with_contribution(batch), CONTRIBUTION))
+        effective = materialize(changes.effective_edits(ledger.read(around=winners), winners))
         ledger.upsert(version, effective.drop("previous"))
-        stats.upsert(version, _corrected(stats.read(), effective))
+        stats.upsert(version, _corrected(stats, effective))
 
     run_stream(edits, store, apply_batch, interval)
     return stats.read().withColumn("success_rate", reach_rate())
@@ -66,7 +66,7 @@ def _with_contribution(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"is_clean": is_clean(), "reached": is_reached()})
 
 
-def _corrected(stats: DataFrame, effective: DataFrame) -> DataFrame:
+def _corrected(stats: KeyedTable, effective: DataFrame) -> DataFrame:
     """The new totals of the contacts that the edits touch; one left without calls is deleted."""
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
@@ -79,7 +79,7 @@ def _corrected(stats: DataFrame, effective: DataFrame) -> DataFrame:
         .groupBy("contact_name")
         .agg(F.sum("visits").alias("visits"), F.sum("reached").alias("reached"))
     )
-    touched = stats.join(moves, "contact_name", "left_semi")
+    touched = stats.read(around=moves).join(moves, "contact_name", "left_semi")
     totals = moves.join(touched, "contact_name", "left").selectExpr(
         "contact_name", "coalesce(n_visits, 0) + visits AS n_visits", "coalesce(n_reached, 0) + reached AS n_reached"
     )

@@ -39,5 +39,5 @@ def _newer_uploads(audit: DataFrame, files: KeyedTable) -> DataFrame:
     winners = audit.where("status = 'ok'").groupBy("file_name").agg(latest)
     if not files.exists():
         return winners
-    stored = files.read().withColumnRenamed("upload", "stored")
+    stored = files.read(around=winners).withColumnRenamed("upload", "stored")
     return winners.join(stored, "file_name", "left").where("stored IS NULL OR upload > stored").drop("stored")

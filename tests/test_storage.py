@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from callplan.session import in_parallel
+from callplan.sources.files import Folder
 from callplan.sources.keyed import KeyedTable
 from callplan.sources.scratch import materialize, scratch_scope, shared_folder
 from callplan.sources.store import Store
@@ -54,8 +55,9 @@ class TestStore:
             Store(spark, output).read("numbers")
 
 
-def test_keyed_table_follows_upserts_and_deletes_across_full_copies(spark, output):
-    keyed = KeyedTable(Store(spark, output), "letters", ("key",), max_changes=2)
+@pytest.mark.parametrize("n_buckets", [1, 5])
+def test_keyed_table_follows_upserts_and_deletes_across_full_copies(spark, output, n_buckets):
+    keyed = KeyedTable(Store(spark, output), "letters", ("key",), max_changes=2, n_buckets=n_buckets)
     steps = [
         ([("a", 1, False), ("b", 1, False), ("z", 0, True)], [("a", 1), ("b", 1)]),
         ([("a", 2, False), ("a", 3, False)], [("a", 2), ("a", 3), ("b", 1)]),
@@ -67,7 +69,24 @@ def test_keyed_table_follows_upserts_and_deletes_across_full_copies(spark, outpu
         with keyed.store.publish() as version:
             keyed.upsert(version, spark.createDataFrame(changes, "key string, value int, deleted boolean"))
         assert rows(keyed.read()) == expected
-    assert ["letters" in version.schemas for version in keyed.store.versions()] == [False, True, False, False, True]
+        assert max(map(len, keyed.store.layouts()["letters"]["parts"])) <= 3
+
+
+def test_work_on_manifests_does_not_grow_with_their_number(spark, output, monkeypatch):
+    keyed, calls, per_batch = KeyedTable(Store(spark, output), "numbers", ("id",), max_changes=3), [], []
+
+    def counting(method):
+        return lambda *arguments: calls.append(method.__name__) or method(*arguments)
+
+    for name in ("names", "has", "read_text"):
+        monkeypatch.setattr(Folder, name, counting(getattr(Folder, name)))
+    for _ in range(7):
+        with keyed.store.publish() as version:
+            keyed.upsert(version, spark.range(1))
+        keyed.read()
+        per_batch.append(sorted(calls))
+        calls.clear()
+    assert per_batch[1] == per_batch[-1] and per_batch[-1].count("names") == 1
 
 
 class TestScratch:
@@ -83,8 +102,13 @@ class TestScratch:
         assert not any(folder.exists() for folder in folders)
         assert outside.count() == 3
 
-    def test_cluster_must_name_a_shared_folder(self):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def test_session_within_one_process_is_left_as_it_is(self):
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+        assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).is_dir()
+
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+    def test_cluster_must_name_a_shared_folder(self, master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 

@@ -15,10 +15,11 @@ from callplan.queries import intake, streams
 from callplan.queries.catalog import all_queries, all_statements
 from callplan.queries.inputs import raw_log
 from callplan.sources.files import Folder
+from callplan.sources.keyed import KeyedTable
 from callplan.sources.store import Store
 from callplan.sources.tables import stream_table
 from callplan.streaming.calls import track_contact_stats
-from tests.builders import arrow_table, awkward_tables, call_workbook, table, upload, visit, write_tables
+from tests.builders import arrow_table, awkward_tables, call_workbook, edit, table, upload, visit, write_tables
 from tests.support import assert_same_table, rows, run_sql
 
 STREAMED_TABLE = {
@@ -96,6 +97,22 @@ def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, outpu
     assert rows(job.result(), "contact_name", "n_visits") == [("Dr One", 2)]
 
 
+def test_one_edit_reads_and_writes_only_its_own_buckets(spark, tmp_path, output, monkeypatch):
+    inbox, read, folders = Inbox(tmp_path, "visit_changes"), KeyedTable.read, []
+
+    def recording(keyed, around=None):
+        found = read(keyed, around)
+        folders.append(len({Path(file).parent.name for file in found.inputFiles()}))
+        return found
+
+    monkeypatch.setattr(KeyedTable, "read", recording)
+    inbox.deliver([edit(1, 5000, hour=1)])
+    streams.stream_corrected_contact_stats(spark, inbox.data_dir, output)
+    assert folders == [1, 1, 4]
+    latest = Store(spark, output).latest()
+    assert [len(latest.partition_values(name)) for name in ("ledger", "contact_stats")] == [1, 1]
+
+
 def test_latest_good_upload_replaces_a_files_rows(spark, tmp_path, output):
     inbox = Inbox(tmp_path, "workbooks")
 
