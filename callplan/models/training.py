@@ -3,14 +3,20 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from callplan.operators.encoding import FeatureSpace, Levels, Scaler, select_features, with_label
 from callplan.operators.history import enrich_log
 from callplan.operators.sampling import SEED, class_sizes, stratified_split
 from callplan.session import in_parallel
+from callplan.settings import MODEL_WIDTH
 from callplan.sources.scratch import materialize
 
+# MLlib's optimiser runs a job per iteration, which tiny tasks would only slow down.
+ROWS_PER_TASK = 30_000
+
 
 class MissingClassError(ValueError):
     """The rows to learn from do not hold both reached and missed calls."""
@@ -24,6 +30,19 @@ def count_both_classes(rows: DataFrame) -> tuple[int, int]:
     return missed, reached
 
 
+def check_model_size(spark: SparkSession, n_weights: int) -> None:
+    """Refuse a model whose weights MLlib should not broadcast."""
+    if n_weights > MODEL_WIDTH.of(spark):
+        raise ValueError(f"the model has {n_weights} weights; raise {MODEL_WIDTH.key} if there is memory for them")
+
+
+def mllib_rows(vectors: DataFrame, width: int) -> DataFrame:
+    """Store labelled sparse vectors in the Parquet layout of MLlib's ``features``, for which there is no cast."""
+    vector = f"named_struct('type', tinyint(0), 'size', {width}, 'indices', positions, 'values', entries)"
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return materialize(vectors.selectExpr("int(label)", f"{vector} AS features"), schema)
+
+
 def labelled_features(visits: DataFrame) -> DataFrame:
     """Materialize the ids, ``label`` and seven inputs of a log's clean calls, which training reads often."""
     return materialize(select_features(with_label(enrich_log(visits)), "visit_id", "contact_id", "label"))

@@ -27,6 +27,26 @@ SCALED = tuple(NUMBERS.values())
 TIMELESS = ("rep", "specialty", "product", "n_visits", "success_rate")
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """The inputs of a model: text columns to encode one-hot, and numeric columns to scale."""
+
+    categories: tuple[str, ...] = CATEGORIES
+    numbers: tuple[str, ...] = tuple(NUMBERS)
+
+    @classmethod
+    def load(cls, version: Version) -> "FeatureSet":
+        return cls(*map(tuple, version.read("features").first()))
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        columns = {"categories": [self.categories], "numbers": [self.numbers]}
+        return small_table(spark, columns, "categories array<string>, numbers array<string>")
+
+
+def scaled_name(number: str) -> str:
+    return NUMBERS.get(number, f"{number}_scaled")
+
+
 def select_features(frame: DataFrame, *keep: str) -> DataFrame:
     """The seven model inputs, after the ``keep`` columns."""
     return frame.select(*keep, *CATEGORIES, *NUMBERS)
@@ -48,11 +68,12 @@ class LevelValues:
 
     table: DataFrame
     value: str
+    categories: tuple[str, ...] = CATEGORIES
 
-    def attach(self, frame: DataFrame, features: Sequence[str] = CATEGORIES) -> DataFrame:
-        """Add ``<feature>_<value>`` for each category among ``features``; it is null for an unseen one."""
-        for feature in CATEGORIES:
-            if feature in features:
+    def attach(self, frame: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+        """Add ``<feature>_<value>`` for each category, or each among ``features``; it is null for an unseen one."""
+        for feature in self.categories:
+            if features is None or feature in features:
                 frame = lookup(frame, self._of(feature), feature, small=self._small[feature])
         return frame
 
@@ -67,8 +88,8 @@ class LevelValues:
     @cached_property
     def _small(self) -> dict[str, bool]:
         if fits_broadcast(self.table):
-            return dict.fromkeys(CATEGORIES, True)
-        return {feature: fits_broadcast(self._of(feature)) for feature in CATEGORIES}
+            return dict.fromkeys(self.categories, True)
+        return {feature: fits_broadcast(self._of(feature)) for feature in self.categories}
 
 
 @dataclass(frozen=True)
@@ -76,23 +97,24 @@ class Levels:
     """The position of every category in the feature vector: by feature, then in code point order."""
 
     table: DataFrame
+    features: FeatureSet = FeatureSet()
 
     @classmethod
-    def fit(cls, calls: DataFrame) -> "Levels":
+    def fit(cls, calls: DataFrame, features: FeatureSet = FeatureSet()) -> "Levels":
         """One level for every category that occurs, with its ``position`` and ``n_visits``."""
         counts = (
-            calls.select(F.posexplode(F.array(*CATEGORIES)).alias("block", "category"))
+            calls.select(F.posexplode(F.array(*features.categories)).alias("block", "category"))
             .groupBy("block", "category")
             .agg(F.count("*").alias("n_visits"))
         )
         numbered = number_rows(counts, ["block", "category"], "position", first=0)
-        feature = F.get(F.lit(list(CATEGORIES)), "block").alias("feature")
-        return cls(numbered.select(feature, "category", F.col("position").cast("int"), "n_visits"))
+        feature = F.get(F.lit(list(features.categories)), "block").alias("feature")
+        return cls(numbered.select(feature, "category", F.col("position").cast("int"), "n_visits"), features)
 
     @cached_property
     def sizes(self) -> dict[str, int]:
         """The number of levels of each feature."""
-        return dict.fromkeys(CATEGORIES, 0) | dict(self.table.groupBy("feature").count().collect())
+        return dict.fromkeys(self.features.categories, 0) | dict(self.table.groupBy("feature").count().collect())
 
     @property
     def count(self) -> int:
@@ -101,17 +123,18 @@ class Levels:
     @property
     def width(self) -> int:
         """The length of the whole feature vector."""
-        return self.count + len(NUMBERS)
+        return self.count + len(self.features.numbers)
 
     def encode(self, frame: DataFrame) -> DataFrame:
-        """Add ``hot_positions``, the positions of the row's four categories, null where one is unseen."""
-        columns = [f"{feature}_position" for feature in CATEGORIES]
+        """Add ``hot_positions``, the positions of the row's categories, null where one is unseen."""
+        columns = [f"{feature}_position" for feature in self.features.categories]
         return self._positions.attach(frame).withColumn("hot_positions", F.array(columns)).drop(*columns)
 
-    def assemble(self, encoded: DataFrame, numbers: Sequence[str] = SCALED) -> DataFrame:
-        """Add the sparse feature vector as ascending ``positions`` and their ``entries``."""
+    def assemble(self, encoded: DataFrame, numbers: Sequence[str] | None = None) -> DataFrame:
+        """Add the sparse feature vector as ascending ``positions`` and their ``entries``, by default scaled."""
         tail = F.lit(list(range(self.count, self.width)))
-        entries = [F.lit(1.0)] * len(CATEGORIES) + [F.col(name).cast("double") for name in numbers]
+        values = [F.col(name).cast("double") for name in numbers or map(scaled_name, self.features.numbers)]
+        entries = [F.lit(1.0)] * len(self.features.categories) + values
         return encoded.withColumns({"positions": F.concat("hot_positions", tail), "entries": F.array(entries)})
 
     def densify(self, encoded: DataFrame) -> DataFrame:
@@ -123,7 +146,7 @@ class Levels:
 
     @cached_property
     def _positions(self) -> LevelValues:
-        return LevelValues(self.table, "position")
+        return LevelValues(self.table, "position", self.features.categories)
 
 
 @dataclass(frozen=True)
@@ -133,15 +156,16 @@ class Scaler:
     divisors: Mapping[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Scaler":
+    def fit(cls, rows: DataFrame, features: FeatureSet = FeatureSet()) -> "Scaler":
         """A constant column gets divisor 1, and so stays as it is."""
         deviations = (
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0).alias(name) for name in NUMBERS
+            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0).alias(name)
+            for name in features.numbers
         )
         return cls(rows.agg(*deviations).first().asDict())
 
     def scale(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns({NUMBERS[name]: F.col(name) / self.divisors[name] for name in NUMBERS})
+        return frame.withColumns({scaled_name(name): F.col(name) / divisor for name, divisor in self.divisors.items()})
 
     def table(self, spark: SparkSession) -> DataFrame:
         columns = {"feature": list(self.divisors), "divisor": list(self.divisors.values())}
@@ -163,11 +187,21 @@ class FeatureSpace:
     @classmethod
     def load(cls, version: Version) -> "FeatureSpace":
         """Read back what was published from ``tables``."""
-        return cls(Levels(version.read("levels")), Scaler(dict(version.read("divisors").collect())))
+        levels = Levels(version.read("levels"), FeatureSet.load(version))
+        return cls(levels, Scaler(dict(version.read("divisors").collect())))
 
     def tables(self) -> dict[str, DataFrame]:
         """What ``load`` needs to find in a published version."""
-        return {"levels": self.levels.table, "divisors": self.scaler.table(self.levels.table.sparkSession)}
+        spark = self.levels.table.sparkSession
+        return {
+            "features": self.features.table(spark),
+            "levels": self.levels.table,
+            "divisors": self.scaler.table(spark),
+        }
+
+    @property
+    def features(self) -> FeatureSet:
+        return self.levels.features
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Add ``hot_positions`` and the three scaled numbers."""

@@ -29,5 +29,5 @@ TASK_ROWS = Limit("spark.callplan.taskRows", 100_000)
 # Measured size up to which a lookup table is broadcast. Larger ones are joined by shuffle.
 BROADCAST_BYTES = Limit("spark.callplan.broadcastBytes", 32 * 1024 * 1024)
 
-# Longest weight vector that MLlib may broadcast. Wider models keep their weights in a table.
-MODEL_WIDTH = Limit("spark.callplan.modelWidth", 1_000_000)
+# Longest weight vector that MLlib may broadcast. Its optimiser keeps some twenty-five copies of it in memory.
+MODEL_WIDTH = Limit("spark.callplan.modelWidth", 10_000_000)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from callplan.models.training import TrainingSet
 from callplan.session import build_session
-from callplan.settings import BROADCAST_BYTES, MODEL_WIDTH, TASK_ROWS
+from callplan.settings import BROADCAST_BYTES, TASK_ROWS
 from callplan.sources.tables import read_table
 from tests.builders import write_awkward_tables
 from tests.support import configured
@@ -61,21 +61,21 @@ def any_limits(request) -> None:
         request.getfixturevalue("cramped")
 
 
-@pytest.fixture(params=["mllib", "wide"])
-def any_solver(request, spark) -> Iterator[None]:
-    with configured(spark, {MODEL_WIDTH.key: 1} if request.param == "wide" else {}):
-        yield
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Large enough for a rep to have more contacts than a week has slots."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
