@@ -40,11 +40,12 @@ def enrich(calls: DataFrame, contacts: Groups) -> DataFrame:
     return counted.withColumn("success_rate", reach_rate())
 
 
-def enrich_from(calls: DataFrame, contacts: Groups, fitting: Column) -> DataFrame:
-    """``enrich`` from the ``fitting`` rows only. A contact without any gets their overall rate."""
-    overall_rate = calls.where(fitting).agg(F.avg(F.col("reached").cast("double"))).scalar()
+def enrich_from(calls: DataFrame, contacts: Groups, fitting: Column, unknown_rate: Column | None = None) -> DataFrame:
+    """``enrich`` from the ``fitting`` rows only. A contact without any gets ``unknown_rate``, or their overall rate."""
+    if unknown_rate is None:
+        unknown_rate = calls.where(fitting).agg(F.avg(F.col("reached").cast("double"))).scalar()
     counted = contacts.totals(calls, n_visits=F.count_if(fitting), n_reached=F.count_if(fitting & F.col("reached")))
-    return counted.withColumn("success_rate", F.coalesce(F.try_divide("n_reached", "n_visits"), overall_rate))
+    return counted.withColumn("success_rate", F.coalesce(F.try_divide("n_reached", "n_visits"), unknown_rate))
 
 
 def prior_history(calls: DataFrame, contacts: Groups) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Both logistic solvers against Newton's method on the dense matrix."""
+"""Logistic fits against Newton's method on the dense matrix."""
 
 import numpy as np
 import pytest
@@ -7,14 +7,16 @@ from callplan.models import logistic
 from callplan.models.logistic import LogisticModel, LogisticTrainer, fit_logistic
 from callplan.models.training import MissingClassError, labelled_features
 from callplan.operators import resampling
-from callplan.operators.encoding import NUMBERS, SCALED, FeatureSpace
+from callplan.operators.encoding import CATEGORIES, NUMBERS, SCALED, FeatureSpace
 from callplan.plans import modelling
+from callplan.plans.validation import FEATURE_SETS, backtest
 from callplan.queries import features, learning
-from callplan.queries.inputs import raw_log
+from callplan.queries.inputs import clean_calls, raw_log
+from callplan.settings import MODEL_WIDTH
 from callplan.sources.scratch import materialize
 from callplan.sources.store import Store
-from tests.builders import MISSED, table, visit
-from tests.support import dense_inputs, rows
+from tests.builders import MISSED, REACHED, table, visit
+from tests.support import configured, dense_inputs, rows
 
 
 def chance(inputs, weights):
@@ -48,14 +50,14 @@ def assert_near_minimum(model, vectors, c=1.0):
     assert objective(inputs, examples.label, weight_vector(model), c) == pytest.approx(lowest, rel=1e-4)
 
 
-def test_saved_model_of_the_whole_log_is_at_the_minimum(spark, awkward_dir, output, any_solver):
+def test_saved_model_of_the_whole_log_is_at_the_minimum(spark, awkward_dir, output):
     weights = learning.logistic_fit(spark, awkward_dir, output)
     model = LogisticModel.load(Store(spark, output).latest())
     assert weights.count() == model.space.levels.width + 1
     assert_near_minimum(model, model.space.vectors(labelled_features(raw_log(spark, awkward_dir))))
 
 
-def test_other_penalty_on_rows_that_blend_two_reps(training_set, any_solver):
+def test_other_penalty_on_rows_that_blend_two_reps(training_set):
     space = training_set.space
     points = materialize(resampling.smote(resampling.as_points(space.vectors(training_set.train))))
     assert_near_minimum(LogisticTrainer(points, space).fit(c=0.1), points, c=0.1)
@@ -69,10 +71,78 @@ def test_minimum_is_reached_when_most_calls_are_copies_of_one(spark, awkward_dir
     assert_near_minimum(fit_logistic(calls, space), space.vectors(calls))
 
 
-def test_newton_takes_over_from_an_unfinished_fit(training_set, monkeypatch):
+def test_thousands_of_products(spark):
+    draw = np.random.default_rng(0)
+    changes = ({"product": f"p{n % 2100}", "contact_name": f"c{n % 300}"} for n in range(5000))
+    log = [visit(n, **change, outcome=draw.choice([REACHED, MISSED])) for n, change in enumerate(changes)]
+    calls = labelled_features(table(spark, "visits", log))
+    model = fit_logistic(calls, FeatureSpace.fit(calls))
+    inputs, examples = dense_inputs(model.space.vectors(calls), model.space.levels.width)
+    weights = weight_vector(model)
+    errors = chance(inputs, weights) - examples.label.to_numpy()
+    # The penalty makes the objective so convex that it exceeds its minimum by about half this at most.
+    squared_gradient = np.square(inputs.T @ errors + weights[:-1]).sum() + errors.sum() ** 2
+    assert squared_gradient < 1e-3 * objective(inputs, examples.label, weights)
+
+
+def test_unfinished_fit_is_never_published(spark, awkward_dir, output, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
-    space = training_set.space
-    assert_near_minimum(fit_logistic(training_set.test, space), space.vectors(training_set.test))
+    with pytest.raises(logistic.ConvergenceError):
+        learning.logistic_fit(spark, awkward_dir, output)
+    assert Store(spark, output).is_empty()
+
+
+def test_weights_too_many_to_broadcast_are_refused(spark, training_set):
+    with configured(spark, {MODEL_WIDTH.key: 5}), pytest.raises(ValueError, match=MODEL_WIDTH.key):
+        fit_logistic(training_set.train, training_set.space)
+
+
+def design(calls, fitted_on, categories, numbers):
+    """One-hot blocks and scaled numbers, with the levels and divisors of the calls ``fitted_on``."""
+    blocks = [calls[[name]].to_numpy() == np.array(fitted_on[name].unique()) for name in categories]
+    return np.hstack([*blocks, calls[list(numbers)] / fitted_on[list(numbers)].std(ddof=0).replace(0, 1)])
+
+
+def test_each_feature_set_matches_its_exact_fit(spark, sample_dir, output):
+    predictions = learning.compare_feature_sets(spark, sample_dir, output).toPandas()
+    calls = clean_calls(spark, sample_dir).toPandas()
+    calls = calls.assign(
+        n_visits=calls.groupby("contact_name").reached.transform("size"),
+        success_rate=calls.groupby("contact_name").reached.transform("mean"),
+        rep_success_rate=calls.groupby("rep").reached.transform("mean"),
+        month_no=[day.month for day in calls.visit_date],
+    )
+    assert len(predictions) == 4 * len(predictions[["visit_id", "split", "used"]].drop_duplicates()) == 4 * len(calls)
+    for name, chosen in FEATURE_SETS.items():
+        own = calls.merge(predictions[predictions.feature_set == name])
+        inputs = design(own, own[own.split == "train"], chosen.categories, chosen.numbers)
+        exact = chance(inputs, exact_weights(inputs[own.used], own.label[own.used]))
+        assert np.abs(own.p_success - exact).mean() < 1e-4
+        assert LogisticModel.load(Store(spark, output).latest().section(name)).space.features == chosen
+
+
+def test_each_month_is_predicted_from_its_past_alone(spark, awkward_dir, output):
+    predictions = learning.backtest_reach_model(spark, awkward_dir, output).toPandas()
+    calls = clean_calls(spark, awkward_dir).toPandas().merge(predictions, validate="1:1", how="outer")
+    assert calls.call_month.tolist() == [f"{day:%Y-%m}" for day in calls.visit_date]
+    for month, present in calls.groupby("call_month"):
+        past = calls[calls.call_month < month]
+        history = past.groupby("contact_name").label.agg(n_visits="size", success_rate="mean")
+        past = past.drop(columns=history.columns).join(history, on="contact_name")
+        assert set(present.n_fit) == {len(past)}
+        assert np.allclose(present[history.columns], history.reindex(present.contact_name, fill_value=0))
+        if past.label.nunique() < 2:
+            assert present.p_success.isna().all()
+        else:
+            weights = exact_weights(design(past, past, CATEGORIES, NUMBERS), past.label)
+            exact = chance(design(present, past, CATEGORIES, NUMBERS), weights)
+            assert np.abs(present.p_success.to_numpy() - exact).mean() < 1e-3
+    predicted = calls.dropna(subset="p_success").groupby("call_month").size()
+    assert rows(Store(spark, output).read("confusion").groupBy("call_month").sum("n_visits")) == list(predicted.items())
+
+
+def test_backtest_of_no_calls(spark, output):
+    assert backtest(table(spark, "visits", []), output).isEmpty()
 
 
 def test_balanced_model_matches_the_exact_fit_on_its_rows(spark, sample_dir, training_set):
