@@ -9,7 +9,7 @@ from callplan.operators.encoding import NUMBERS, FeatureSpace
 from callplan.operators.sampling import class_sizes
 from callplan.queries import features, learning
 from callplan.sources.store import Store
-from tests.support import assert_learned_something, rows
+from tests.support import assert_learned_something, configured, rows
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +54,14 @@ def test_tree_models(spark, sample_dir, training_set, output):
 
 
 def test_resampler_comparison(spark, sample_dir, training_set):
-    report = {row.method: row for row in learning.compare_resamplers(spark, sample_dir).collect()}
-    fitted = {method: (row.n_fit_missed, row.n_fit_reached) for method, row in report.items()}
+    counts = []
+    for partitions in (2, 16):
+        layout = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with configured(spark, layout):
+            report = {row.method: row for row in learning.compare_resamplers(spark, sample_dir).collect()}
+        counts.append({method: (row.n_fit_missed, row.n_fit_reached) for method, row in report.items()})
+    fitted = counts[0]
+    assert fitted == counts[1]
     missed, reached = class_sizes(training_set.train)
     assert fitted["none"] == (missed, reached)
     assert fitted["undersample"] == (reached, reached)
