@@ -11,6 +11,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 SECONDS_PER_DAY = 86_400
 
 # The accepted formats: YYYY-MM-DD, D.M.YYYY and HH:MM:SS. "$" would let a trailing line break through.
+# The calendar has no year 0000, and neither has Python, so such a date is unreadable in both formats.
 ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 DOTTED_DATE = r"\A\d\d?\.(0?[1-9]|1[0-2])\.(?!0000)\d{4}\z"
 CLOCK_TIME = r"\A(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"

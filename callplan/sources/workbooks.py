@@ -6,7 +6,7 @@ An upload is a row of ``workbook_id``, ``uploaded_at``, ``file_name`` and ``file
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,17 +97,22 @@ class Workbooks:
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files below ``folder`` as uploads. A file's id is a hash of its relative path."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    root = Folder(spark, folder).uri
+    root = Folder(spark, folder)
     found = files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
+        F.substr("path", F.lit(len(root.uri) + 2)).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("content").alias("file_bytes"),
     )
     # Spark lists files of no bytes but reads no row for them, and they must be reported as bad.
-    names = [unquote(urlsplit(uri).path).removeprefix(f"{urlsplit(root).path}/") for uri in files.inputFiles()]
-    empty = small_table(spark, {"file_name": names}, "file_name string").join(found, "file_name", "left_anti")
-    uploads = found.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
-    return uploads.withColumn("workbook_id", F.xxhash64("file_name"))
+    # The folder is searched for them only if some are missing, and only their names are kept.
+    n_empty = len(files._jdf.inputFiles()) - files.count()
+    names = list(islice(filter(_is_visible_workbook, root.empty_files()), n_empty))
+    empty = small_table(spark, {"file_name": names}, "file_name string").withColumn("file_bytes", F.lit(b""))
+    return found.unionByName(empty, allowMissingColumns=True).withColumn("workbook_id", F.xxhash64("file_name"))
+
+
+def _is_visible_workbook(path: str) -> bool:
+    return path.lower().endswith(".xlsx") and not any(part.startswith((".", "_")) for part in path.split("/"))
 
 
 def _typed(column: str, text: Column, number: Column) -> Column:
@@ -117,7 +122,9 @@ def _typed(column: str, text: Column, number: Column) -> Column:
         return F.coalesce(text, date.cast("string"), number)
     if column == "time_raw":
         day_share = number.try_cast("double")
-        seconds = F.when(day_share.between(0, 1), F.floor(day_share * SECONDS_PER_DAY + 0.5))
+        # The last half second of a day stays on that day, whose date the call carries.
+        nearest = F.least(F.floor(day_share * SECONDS_PER_DAY + 0.5), F.lit(SECONDS_PER_DAY - 1))
+        seconds = F.when(day_share.between(0, 1), nearest)
         return F.coalesce(text, clock_time(seconds), number)
 
     data_type = CALL_COLUMNS.get(column, "string")

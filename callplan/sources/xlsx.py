@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -10,6 +11,9 @@ from xml.etree.ElementTree import Element
 
 MAX_ROWS = 1_048_576
 
+# How a cell spells a UTF-16 unit that XML cannot carry: _x000D_ is a carriage return.
+ESCAPED_UNIT = re.compile("_x([0-9A-Fa-f]{4})_")
+
 
 class MissingSheetError(LookupError):
     """The workbook is intact but has no sheet of the wanted name."""
@@ -94,15 +98,22 @@ def _cell(element: Element, shared: list[str]) -> Cell:
         return Cell(text=shared[int(value)])
     if kind == "b":
         return Cell(text="TRUE" if value == "1" else "FALSE")
-    return Cell(number=value) if kind == "n" else Cell(text=value)
+    return Cell(number=value) if kind == "n" else Cell(text=_unescape(value))
 
 
 def _text(item: Element) -> str:
     """Join plain text and formatted runs, leaving out phonetic hints."""
     if _tag(item) == "t":
-        return item.text or ""
+        return _unescape(item.text or "")
     return "".join(_text(part) for part in item if _tag(part) in ("t", "r"))
 
 
+def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
+    units = ESCAPED_UNIT.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _tag(element: Element) -> str:
     return element.tag.rpartition("}")[2]

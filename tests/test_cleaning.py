@@ -36,6 +36,7 @@ def test_date_repair_rules(spark):
         "29.02.2023": ("dotted", date(2023, 2, 28), date(2023, 2, 28)),
         "30.2.2024": ("dotted", date(2024, 2, 28), date(2024, 2, 29)),
         "0.4.2023": ("dotted", date(2023, 4, 28), date(2023, 4, 1)),
+        "1.1.0000": ("bad", None, None),
         **dict.fromkeys(["2023-02-30", "2023-03-15\n", "0000-01-01", "1.13.2023", "", None], ("bad", None, None)),
     }
     repaired = cleaning.repair_dates(table(spark, "visits", [visit(1, date_raw=text) for text in cases]))

@@ -44,7 +44,15 @@ CELL_CASES = {
         ("45000", "45000"),
         (1e30, "1e+30"),
     ],
-    "time_raw": [(0, "00:00:00"), (0.5, "12:00:00"), (35999.6 / 86400, "10:00:00"), ("9.30", "9.30"), (-0.5, "-0.5")],
+    "time_raw": [
+        (0, "00:00:00"),
+        (0.5, "12:00:00"),
+        (35999.6 / 86400, "10:00:00"),
+        (0.999999, "23:59:59"),
+        (1, "23:59:59"),
+        ("9.30", "9.30"),
+        (-0.5, "-0.5"),
+    ],
     "contact_id": [
         (2**62 + 1, 2**62 + 1),
         (Xml("><v>5.017320009E9</v>"), 5_017_320_009),
@@ -60,6 +68,7 @@ CELL_CASES = {
         (Xml('t="inlineStr"><is><r><t>Ve</t></r><r><rPr/><t>ry</t></r><rPh><t>hint</t></rPh></is>'), "Very"),
         (Xml('t="str"><f>A1</f><v>computed</v>'), "computed"),
         (Xml('t="b"><v>1</v>'), "TRUE"),
+        ("one_x000D_\ntwo _x005F_x000D_ _xD83D__xDCDE_ _x12_", "one\r\ntwo _x000D_ 📞 _x12_"),
         (7, "7"),
         ("", None),
     ],
