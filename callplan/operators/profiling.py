@@ -164,11 +164,20 @@ def observed_grid(visits: DataFrame, per_day: int = STANDARD_WEEK.per_day) -> Sl
 
 def size_week(visits: DataFrame, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """One row with the longest call, the working day, the heaviest load and the number of candidates."""
-    return _side_by_side(
-        max_durations(visits),
-        working_day(visits).drop("n_visits"),
-        max_rep_load(visits, grid.size),
-        visits.agg((F.count("*") * grid.size).alias("n_candidates")),
+    minute = F.when(F.isnotnull("rep"), dates.minute_of_day("time_raw"))
+    per_rep = visits.withColumn("minute", minute).groupBy("rep").agg(
+        *(F.max(nan_to_null(F.col(column))).alias(column) for column in DURATIONS),
+        F.min("minute").alias("earliest"),
+        F.max("minute").alias("latest"),
+        F.count("*").alias("n_visits"),
+    )
+    return per_rep.selectExpr(
+        *(f"max({column}) AS max_{column}" for column in DURATIONS),
+        "min(earliest) AS earliest_minute",
+        "max(latest) AS latest_minute",
+        "max(n_visits) FILTER (WHERE rep IS NOT NULL) AS max_rep_visits",
+        f"count_if(rep IS NOT NULL AND n_visits > {grid.size}) AS n_reps_over",
+        f"zeroifnull(sum(n_visits)) * {grid.size} AS n_candidates",
     )
 
 

@@ -33,6 +33,10 @@ def test_filter_and_columns_reach_the_scan(plan_of):
     assert "talk_sec" not in plan
 
 
+def test_week_is_sized_in_one_scan(plan_of):
+    assert len(re.findall(r"^\(\d+\) Scan", plan_of("size_week"), re.MULTILINE)) == 1
+
+
 @pytest.mark.parametrize("name", ["score_visits", "prior_history_features", "enrich_visits"])
 def test_history_costs_one_shuffle_and_stays_in_the_jvm(plan_of, name):
     plan = plan_of(name)
