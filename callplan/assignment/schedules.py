@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.assignment.additive import Seats, assign_additive, best_pairs
@@ -11,10 +11,17 @@ from callplan.functions.numbers import floor_ratio
 from callplan.models.additive import AdditiveModel
 from callplan.models.scorecard import Scorecard
 from callplan.operators.bookings import holds_seat
+from callplan.operators.cleaning import clean, fill_missing
 from callplan.operators.groups import lookup
+from callplan.operators.ordering import number_rows
+from callplan.operators.profiling import DURATIONS
 from callplan.operators.slots import STANDARD_WEEK, SlotGrid
 from callplan.sources.scratch import materialize
 
+# What a rep is told about the logged call that a planned one follows up.
+SHEET_CONTACT = ("contact_name", "specialty", "product")
+SHEET_VISIT = ("visit_id", "visit_date", "weekday", "minute_of_day", "outcome", *DURATIONS, "note")
+
 
 class Planner:
     """Plans calls for the contacts of an enriched log: one each, from a rep who has called them before."""
@@ -83,6 +90,35 @@ class Planner:
         return grid.describe(schedule).withColumn("p_success", self.model.probability(F.col("score")))
 
 
+def call_sheets(schedule: DataFrame, visits: DataFrame, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
+    """What reps dial from: each planned call with its time of day and the details of its visit in the raw log.
+
+    ``call_no`` counts a rep's calls of one day, and ``plan_rank`` all calls from the most promising. The
+    schedule must have kept ``n_visits`` and ``success_rate``.
+    """
+    seconds_per_slot = grid.spacing * 60
+    since_first = floor_ratio(
+        seconds_per_slot.numerator, F.col("slot_no") % grid.per_day, F.lit(seconds_per_slot.denominator)
+    )
+    details = fill_missing(clean(visits), DURATIONS).select(*SHEET_CONTACT, *SHEET_VISIT)
+    ranked = number_rows(materialize(schedule), [F.desc("score"), "visit_id"], "plan_rank")
+    return ranked.join(details, "visit_id").select(
+        "contact_id",
+        "rep",
+        "slot_weekday",
+        F.row_number().over(Window.partitionBy("rep", "slot_weekday").orderBy("slot_no")).alias("call_no"),
+        clock_time(since_first + grid.first_minute * 60).alias("call_time"),
+        "slot_no",
+        "slot_minute",
+        *details.columns,
+        "n_visits",
+        "success_rate",
+        "score",
+        "p_success",
+        "plan_rank",
+    )
+
+
 def off_duty_slots(calls: DataFrame, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Each rep's ``closed_slots``: those outside the hours in which the rep has called on that weekday."""
     hours = calls.groupBy("rep", F.weekday("visit_date").alias("day")).agg(

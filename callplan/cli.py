@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callplan.operators.slots import STANDARD_WEEK
 from callplan.plans.intake import ingest_workbooks
 from callplan.plans.modelling import predict_bookings
 from callplan.plans.scheduling import plan_from_workbook_folder
@@ -38,10 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries that 'run' accepts")
 
-    plan = commands.add_parser("plan", help="go from a folder of workbooks to a published call plan")
+    plan = commands.add_parser("plan", help="go from a folder of workbooks to a published plan and call sheets")
     ingest = commands.add_parser("ingest", help="publish the calls in a folder of workbooks as one table")
     for command in (plan, ingest):
         command.add_argument("--workbooks", required=True, help="folder of .xlsx files")
+    plan.add_argument("--observed-day", action="store_true", help="plan within the hours seen in the workbooks")
 
     run = commands.add_parser("run", help="run one query over the input tables")
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
@@ -57,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _plan(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return plan_from_workbook_folder(spark, arguments.workbooks, arguments.output)
+    grid = None if arguments.observed_day else STANDARD_WEEK
+    return plan_from_workbook_folder(spark, arguments.workbooks, arguments.output, grid=grid, with_call_sheets=True)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callplan.assignment.dense import assign_dense
 from callplan.assignment.greedy import greedy_assign
 from callplan.assignment.passes import check_conflict_free
-from callplan.assignment.schedules import Planner, schedule_changes
+from callplan.assignment.schedules import Planner, call_sheets, schedule_changes
 from callplan.functions.numbers import sigmoid
 from callplan.models.logistic import LogisticModel, fit_balanced_logistic
 from callplan.models.network_training import fit_network
@@ -18,6 +18,7 @@ from callplan.operators.changes import apply_edits
 from callplan.operators.cleaning import rejected
 from callplan.operators.history import enrich_log
 from callplan.operators.ordering import number_rows
+from callplan.operators.profiling import observed_grid
 from callplan.operators.slots import SEAT, STANDARD_WEEK, SlotGrid
 from callplan.plans.intake import write_profile
 from callplan.plans.modelling import write_evaluation
@@ -27,6 +28,7 @@ from callplan.sources.store import Store, Version
 from callplan.sources.workbooks import Workbooks, read_workbook_folder
 
 SLOT_COLUMNS = ("slot_no", "slot_weekday", "slot_minute")
+CONTACT_HISTORY = ("n_visits", "success_rate")
 
 
 def write_schedule(version: Version, schedule: DataFrame) -> DataFrame:
@@ -37,17 +39,23 @@ def write_schedule(version: Version, schedule: DataFrame) -> DataFrame:
     return written
 
 
-def plan_from_workbook_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def plan_from_workbook_folder(spark: SparkSession, folder: str, output: str, **options) -> DataFrame:
     """``plan_from_workbooks`` for a folder of .xlsx files."""
-    return plan_from_workbooks(read_workbook_folder(spark, folder), output)
+    return plan_from_workbooks(read_workbook_folder(spark, folder), output, **options)
 
 
 @scratch_scope()
-def plan_from_workbooks(uploads: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
-    """Load, validate, profile, train, evaluate and plan; publish every step's tables and return the plan."""
+def plan_from_workbooks(
+    uploads: DataFrame, output: str, grid: SlotGrid | None = STANDARD_WEEK, with_call_sheets: bool = False
+) -> DataFrame:
+    """Load, validate, profile, train, evaluate and plan; publish every step's tables and return the plan.
+
+    Without a ``grid``, the slots span the working day seen in the workbooks.
+    """
     spark = uploads.sparkSession
     workbooks = Workbooks.decode(uploads)
     log = number_rows(workbooks.calls(), ["workbook_id", "row_no"], "visit_id")
+    grid = grid or observed_grid(log) or STANDARD_WEEK
     with Store(spark, output).publish() as version:
 
         def write_intake() -> None:
@@ -61,8 +69,10 @@ def plan_from_workbooks(uploads: DataFrame, output: str, grid: SlotGrid = STANDA
             write_evaluation(version, model.predict(data.rows))
 
         def write_plan() -> DataFrame:
-            plan = Planner(data.rows, model, ["product"]).week(grid)
-            traced = plan.join(log.select("visit_id", "workbook_id", "row_no"), "visit_id")
+            plan = Planner(data.rows, model, CONTACT_HISTORY).week(grid)
+            if with_call_sheets:
+                version.write("call_sheets", call_sheets(plan, log, grid))
+            traced = plan.join(log.select("visit_id", "workbook_id", "row_no", "product"), "visit_id")
             columns = "contact_id", "workbook_id", "row_no", "rep", "product", *SLOT_COLUMNS, "p_success"
             return write_schedule(version, traced.select(*columns))
 
@@ -93,6 +103,17 @@ def plan_with_scorecard(
         return write_schedule(version, _scorecard_plan(visits, scorecard, grid))
 
 
+@scratch_scope()
+def plan_call_sheets(visits: DataFrame, scorecard: Scorecard, output: str, grid: SlotGrid | None = None) -> DataFrame:
+    """Plan with a stored model, by default on the working day seen in the log; publish and return ``call_sheets``."""
+    grid = grid or observed_grid(visits) or STANDARD_WEEK
+    plan = Planner(enrich_log(visits), scorecard, CONTACT_HISTORY).week(grid)
+    with Store(visits.sparkSession, output).publish() as version:
+        sheets = version.write("call_sheets", call_sheets(plan, visits, grid))
+        check_conflict_free(sheets, SEAT)
+        return sheets
+
+
 @scratch_scope()
 def plan_with_network(visits: DataFrame, output: str, grid: SlotGrid = STANDARD_WEEK) -> DataFrame:
     """Train the network and plan with it, so that contacts can differ in their best times."""

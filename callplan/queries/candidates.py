@@ -20,7 +20,7 @@ def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLOT_GRID_SQL = f"""
     WITH {sql.calls()},
-    bounds AS (SELECT min(minute_of_day) AS lo, max(minute_of_day) AS hi FROM parsed WHERE rep IS NOT NULL)
+    bounds AS ({sql.OBSERVED_DAY})
     SELECT range::INT AS slot_no, {sql.weekday("range // 200")} AS slot_weekday,
         lo + (hi - lo) * (range % 200) / 199 AS slot_minute
     FROM bounds, range(1400) WHERE lo IS NOT NULL"""

@@ -1,6 +1,10 @@
 """Common table expressions that the queries' DuckDB statements share."""
 
-DOTTED_DATE = r"regexp_full_match(date_raw, '[0-9]{1,2}\.(0?[1-9]|1[0-2])\.[0-9]{4}')"
+DOTTED_DATE = r"regexp_full_match(date_raw, '[0-9]{1,2}\.(0?[1-9]|1[0-2])\.[0-9]{4}') AND date_raw NOT LIKE '%0000'"
+
+# The first and last calling minute: as usual, and as seen in the ``parsed`` log.
+USUAL_DAY = "SELECT 480 AS lo, 1163 AS hi"
+OBSERVED_DAY = "SELECT min(minute_of_day) AS lo, max(minute_of_day) AS hi FROM parsed WHERE rep IS NOT NULL"
 
 # The log with null in place of NaN.
 WITHOUT_NAN = """(
@@ -23,7 +27,7 @@ def calls(log: str = "visits") -> str:
     return f"""
     parsed AS (
         SELECT *, outcome IS NOT DISTINCT FROM 'Ulasildi' AS reached,
-            CASE WHEN regexp_full_match(date_raw, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            CASE WHEN regexp_full_match(date_raw, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND date_raw NOT LIKE '0000%'
                  THEN try_cast(date_raw AS DATE)
                  WHEN {DOTTED_DATE}
                  THEN make_date(split_part(date_raw, '.', 3)::INT, split_part(date_raw, '.', 2)::INT, 28)
@@ -67,14 +71,14 @@ def weekday(number: str) -> str:
     return f"dayname(DATE '2024-01-01' + ({number})::INT)"
 
 
-def slots(per_day: int = 200) -> str:
-    """``slots`` of the usual working day with the champion's ``gain``; follows ``scores``."""
+def slots(per_day: int = 200, working_day: str = USUAL_DAY) -> str:
+    """``slots`` of a working day with the champion's ``gain``; follows ``scores``."""
     return f"""
     grid AS (
         SELECT range::INT AS slot_no, {weekday(f"range // {per_day}")} AS slot_weekday,
-            480 * {per_day - 1} + 683 * (range % {per_day}) AS ticks,
-            480 + 683 * (range % {per_day}) / {per_day - 1} AS slot_minute
-        FROM range({7 * per_day})),
+            lo * {per_day - 1} + (hi - lo) * (range % {per_day}) AS ticks,
+            lo + (hi - lo) * (range % {per_day}) / {per_day - 1} AS slot_minute
+        FROM ({working_day}), range({7 * per_day})),
     slots AS (
         SELECT grid.*, coalesce(w['weekday=' || slot_weekday], 0)
             + floor(coalesce(w['minute_of_day'], 0) * ticks / {per_day - 1})::BIGINT AS gain
@@ -82,13 +86,18 @@ def slots(per_day: int = 200) -> str:
 
 
 def schedule(
-    log: str = "visits", per_day: int = 200, weeks: int = 1, seat_is_open: str = "true", may_call: str = "true"
+    log: str = "visits",
+    per_day: int = 200,
+    weeks: int = 1,
+    seat_is_open: str = "true",
+    may_call: str = "true",
+    working_day: str = USUAL_DAY,
 ) -> str:
     """``scores`` and ``slots``, then the greedy ``schedule``; needs WITH RECURSIVE.
 
     It guesses which rep wins each contact, seats the winners, and repeats until the guess holds.
     """
-    return f"""{scores(log)}, {slots(per_day)},
+    return f"""{scores(log)}, {slots(per_day, working_day)},
     pairs AS (
         SELECT rep, contact_id, visit_id, product, base, p_success AS p_logged FROM rated WHERE {may_call}
         QUALIFY row_number() OVER (PARTITION BY rep, contact_id ORDER BY base DESC, visit_id) = 1),

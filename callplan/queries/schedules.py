@@ -45,6 +45,22 @@ SCORECARD_SCHEDULE_SQL = f"""
     FROM schedule"""
 
 
+def observed_day_call_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Plan the week on the working day seen in the log, and publish the sheets that the reps dial from."""
+    model = champion(spark, data_dir)
+    return scheduling.plan_call_sheets(raw_log(spark, data_dir), model, output_folder(spark, output))
+
+
+OBSERVED_DAY_CALL_SHEETS_SQL = f"""
+    WITH RECURSIVE {sql.schedule(working_day=sql.OBSERVED_DAY)}
+    SELECT contact_id, rep, slot_weekday, row_number() OVER (PARTITION BY rep, slot_weekday ORDER BY slot_no) AS call_no,
+        (TIME '00:00:00' + to_seconds(ticks * 60 // 199))::VARCHAR AS call_time, slot_no, slot_minute,
+        contact_name, specialty, product, visit_id, visit_date, weekday, minute_of_day, outcome,
+        if(NOT isnan(dial_sec), dial_sec, 0) AS dial_sec, if(NOT isnan(talk_sec), talk_sec, 0) AS talk_sec, note,
+        n_visits, success_rate, score, p_success, row_number() OVER (ORDER BY score DESC, visit_id) AS plan_rank
+    FROM schedule JOIN enriched USING (visit_id, rep, contact_id, product)"""
+
+
 def minute_grid_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the week in one-minute slots, so that busy reps fit more contacts."""
     grid = STANDARD_WEEK.every_minute()

@@ -3,7 +3,8 @@ import pytest
 from callplan.cli import main
 from callplan.queries.catalog import all_queries
 from callplan.sources.store import Store
-from tests.builders import call_workbook
+from tests.builders import MISSED, REACHED, call_workbook
+from tests.support import rows
 
 
 def test_list_describes_every_query_on_one_line(capsys):
@@ -25,6 +26,19 @@ def test_ingest_a_folder(spark, tmp_path, output):
     assert Store(spark, output).read("calls").count() == 2
 
 
+def test_plan_on_the_observed_day_with_call_sheets(spark, tmp_path, output):
+    calls = [
+        {"contact_id": n, "contact_name": f"Dr {n}", "time_raw": f"0{5 + n % 2}:00:00", "outcome": outcome}
+        for n, outcome in enumerate([REACHED, MISSED, MISSED] * 10)
+    ]
+    (tmp_path / "calls.xlsx").write_bytes(call_workbook(*calls))
+    main(["plan", "--observed-day", "--workbooks", str(tmp_path), "--output", output], spark)
+    schedule, sheets = (Store(spark, output).read(name) for name in ("schedule", "call_sheets"))
+    assert schedule.where("slot_minute BETWEEN 300 AND 360").count() == 30
+    assert rows(sheets, "contact_id", "slot_no") == rows(schedule, "contact_id", "slot_no")
+    assert rows(sheets, "contact_id", "contact_name", "specialty") == [(n, f"Dr {n}", "Cardiology") for n in range(30)]
+
+
 def test_train_in_one_run_and_predict_in_another(spark, awkward_dir, tmp_path, output):
     model = str(tmp_path / "model")
     main(["run", "balanced_logistic_fit", "--data", awkward_dir, "--output", model], spark)
