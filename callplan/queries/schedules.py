@@ -53,7 +53,8 @@ def observed_day_call_sheets(spark: SparkSession, data_dir: str, output: str | N
 
 OBSERVED_DAY_CALL_SHEETS_SQL = f"""
     WITH RECURSIVE {sql.schedule(working_day=sql.OBSERVED_DAY)}
-    SELECT contact_id, rep, slot_weekday, row_number() OVER (PARTITION BY rep, slot_weekday ORDER BY slot_no) AS call_no,
+    SELECT contact_id, rep, slot_weekday,
+        row_number() OVER (PARTITION BY rep, slot_weekday ORDER BY slot_no) AS call_no,
         (TIME '00:00:00' + to_seconds(ticks * 60 // 199))::VARCHAR AS call_time, slot_no, slot_minute,
         contact_name, specialty, product, visit_id, visit_date, weekday, minute_of_day, outcome,
         if(NOT isnan(dial_sec), dial_sec, 0) AS dial_sec, if(NOT isnan(talk_sec), talk_sec, 0) AS talk_sec, note,
