@@ -8,10 +8,12 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import product
 from operator import and_
 
 import numpy as np
 import pandas as pd
+from numpy.random import Generator
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,27 +57,33 @@ class DecisionList:
 
     def first_match(self) -> Column:
         """A ``CASE`` expression that gives the wording of the first rule a row meets, and null if it meets none."""
-        if not self.rules:
-            return F.lit(None).cast("string")
-        first, *others = self.rules
-        return reduce(lambda case, rule: case.when(rule.column(), str(rule)), others, F.when(first.column(), str(first)))
+        case = F.when(F.lit(False), "")
+        for rule in self.rules:
+            case = case.when(rule.column(), str(rule))
+        return case
 
     def to_json(self) -> str:
         return json.dumps([asdict(rule) for rule in self.rules])
 
     @classmethod
     def from_json(cls, text: str) -> "DecisionList":
-        rules = json.loads(text)
-        return cls(tuple(Rule(rule["label"], tuple(Condition(**test) for test in rule["conditions"])) for rule in rules))
+        def read(label: str, conditions: list[dict]) -> Rule:
+            return Rule(label, tuple(Condition(**test) for test in conditions))
+
+        return cls(tuple(read(**rule) for rule in json.loads(text)))
 
 
 @dataclass(frozen=True)
 class Covering:
-    """A rule is accepted if it covers ``min_support`` examples of its class, with ``min_precision``."""
+    """A rule is accepted if it covers ``min_support`` examples of its class, with ``min_precision``.
+
+    While it is grown and pruned, an example that it covers wrongly weighs ``false_alarm_cost`` right ones.
+    """
 
     min_precision: float = 0.8
     min_support: int = 3
     max_conditions: int = 4
+    false_alarm_cost: float = 3.0
     seed: int = 0
 
     def learn(self, examples: pd.DataFrame, classes: Mapping[str, Sequence[float]]) -> DecisionList:
@@ -86,14 +94,15 @@ class Covering:
             membership = np.asarray(membership, float)
             while True:
                 rows = uncovered & ~np.isnan(membership)
-                attempts = (self._attempt(label, examples[rows], membership[rows] == 1, random) for _ in range(ATTEMPTS))
+                positive = membership[rows] == 1
+                attempts = (self._attempt(label, examples[rows], positive, random) for _ in range(ATTEMPTS))
                 if (rule := next(filter(None, attempts), None)) is None:
                     break
                 rules.append(rule)
                 uncovered &= ~rule.covers(examples)
         return DecisionList(tuple(rules))
 
-    def _attempt(self, label: str, examples: pd.DataFrame, positive: np.ndarray, random: np.random.Generator) -> Rule | None:
+    def _attempt(self, label: str, examples: pd.DataFrame, positive: np.ndarray, random: Generator) -> Rule | None:
         held_out = np.zeros(len(examples), bool)
         for members in (positive, ~positive):
             held_out[random.permutation(np.flatnonzero(members))[::3]] = True
@@ -103,7 +112,7 @@ class Covering:
 
         def worth(rule: Rule) -> float:
             hits = positive[held_out & rule.covers(examples)]
-            return (2 * hits.sum() - len(hits)) / (len(hits) + 2)
+            return (hits.sum() - self.false_alarm_cost * (~hits).sum()) / (len(hits) + 2)
 
         pruned = max((Rule(label, grown[:length]) for length in range(1, len(grown) + 1)), key=worth)
         covered = pruned.covers(examples)
@@ -115,7 +124,8 @@ class Covering:
     def _grow(self, examples: pd.DataFrame, positive: np.ndarray) -> tuple[Condition, ...]:
         conditions = []
         while len(conditions) < self.max_conditions and 0 < positive.sum() < len(positive):
-            options = (_best_threshold(examples[name], above, positive) for name in examples for above in (True, False))
+            tests = product(examples, (True, False))
+            options = (_best_threshold(examples[name], above, positive, self.false_alarm_cost) for name, above in tests)
             gain, _, best = max(options, key=lambda option: option[:2])
             if gain <= 0:
                 break
@@ -125,12 +135,14 @@ class Covering:
         return tuple(conditions)
 
 
-def _best_threshold(statistic: pd.Series, above: bool, positive: np.ndarray) -> tuple[float, float, Condition]:
-    """The condition with the highest FOIL gain, that gain, and the relative gap in which its threshold lies."""
+def _best_threshold(
+    statistic: pd.Series, above: bool, positive: np.ndarray, false_alarm_cost: float
+) -> tuple[float, float, Condition]:
+    """The highest FOIL gain of a condition, the relative gap in which its threshold lies, and the condition."""
     order = np.argsort(statistic.to_numpy())[:: -1 if above else 1]
-    values, hits = statistic.to_numpy(float)[order], np.cumsum(positive[order])[:-1]
-    precision = np.maximum(hits, 1) / np.arange(1, len(values))
-    gains = np.where(values[:-1] != values[1:], hits * np.log2(precision / positive.mean()), 0)
+    values, hits = statistic.to_numpy(float)[order], np.cumsum(positive[order])
+    precision = np.maximum(hits, 1) / (hits + false_alarm_cost * np.cumsum(~positive[order]))
+    gains = np.where(values[:-1] != values[1:], (hits * np.log2(precision / precision[-1]))[:-1], 0)
     best = int(np.argmax(gains))
     inside, outside = values[best], values[best + 1]
     gap = abs(inside - outside) / (np.ptp(values) or 1)

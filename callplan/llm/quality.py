@@ -13,9 +13,6 @@ from callplan.sources.scratch import materialize
 # Whatever the rules say, a document needs this many words, and at most this percentage in repeated runs.
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
-# What a rule may test. Other counts would only stand in for a document's length.
-RULE_STATISTICS = (*RATIOS, "n_flagged")
-
 # A stem is the start of a word. It is flagged if toxic examples use it this often and others hardly do.
 STEM_LENGTHS = range(4, 11)
 STEM_SUPPORT, STEM_PRECISION = 6, 0.9
@@ -57,7 +54,8 @@ def learn_quality_rules(
     """Learn to reject what ``labels`` marks with ``quality`` 0 or, if it has that column, with ``toxic`` 1.
 
     The examples are the ``max_examples`` labelled documents whose ids have the smallest hashes; only their
-    statistics are collected. The model keeps the ``max_stems`` stems that toxic examples use most.
+    statistics are collected. Rules test only ratios, so that none turns against long documents.
+    The model keeps the ``max_stems`` stems that toxic examples use most.
 
     A null label teaches nothing about its class, and conflicting labels count as the worse one. Null ids and
     labels without a document are ignored; of several texts under one id, the greatest is the example.
@@ -70,19 +68,23 @@ def learn_quality_rules(
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     present = marks.join(texts.select("id").distinct(), "id")
     chosen = present.orderBy(F.xxhash64("id", F.lit(covering.seed)), "id").limit(max_examples)
-    examples = materialize(texts.join(F.broadcast(chosen), "id").groupBy(*marks.columns).agg(F.max("text").alias("text")))
+    labelled = texts.join(F.broadcast(chosen), "id")
+    examples = materialize(labelled.groupBy(*marks.columns).agg(F.max("text").alias("text")))
 
     stems = _toxic_stems(examples, max_stems)
-    table = with_statistics(examples, stems).select(*marks.columns, *RULE_STATISTICS).toArrow().sort_by("id").to_pandas()
+    measured = with_statistics(examples, stems).select(*marks.columns, *RATIOS)
+    table = measured.toArrow().sort_by("id").to_pandas()
     classes = {"low quality": table["low_quality"], "toxic": table["toxic"]}
-    return QualityRules(covering.learn(table[list(RULE_STATISTICS)], classes), stems)
+    return QualityRules(covering.learn(table[list(RATIOS)], classes), stems)
 
 
 def _toxic_stems(examples: DataFrame, max_stems: int) -> tuple[str, ...]:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\S)\p{{L}}{{{STEM_LENGTHS[0]},{STEM_LENGTHS[-1]}}}"), 0))
+    longest_stem = F.lit(rf"(?<!\S)\p{{L}}{{{STEM_LENGTHS[0]},{STEM_LENGTHS[-1]}}}")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), longest_stem, 0))
     uses = examples.where("toxic IS NOT NULL").select("toxic", F.explode(words).alias("word"))
     by_word = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-    stems = F.array_distinct(F.array([F.substring("word", 1, length) for length in STEM_LENGTHS]))
-    by_stem = by_word.withColumn("stem", F.explode(stems)).groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("toxic", "all")))
+    stem = F.explode(F.array_distinct(F.array([F.substring("word", 1, length) for length in STEM_LENGTHS])))
+    totals = (F.sum(name).alias(name) for name in ("toxic", "all"))
+    by_stem = by_word.withColumn("stem", stem).groupBy("stem").agg(*totals)
     telling = by_stem.where((F.col("toxic") >= STEM_SUPPORT) & (F.col("toxic") >= STEM_PRECISION * F.col("all")))
     return tuple(sorted(row.stem for row in telling.orderBy(F.desc("toxic"), "stem").take(max_stems)))

@@ -3,6 +3,7 @@
 import string
 from collections import Counter
 from collections.abc import Sequence
+from itertools import batched
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -21,10 +22,12 @@ CHARACTER_CLASSES = {
 
 REPEAT_WINDOW = 8
 
+# Distinct words are counted within runs of this many. Over a whole text, their share would fall with its length.
+VARIETY_WINDOW = 50
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_flagged")
 RATIOS = (
     "mean_word_length",
-    "words_per_line",
     "symbol_share",
     "dup_line_share",
     "repeat_word_share",
@@ -59,11 +62,10 @@ class Measure:
         n_words, n_lines, n_chars = len(words) or 1, len(lines) or 1, counts["word_chars"] or 1
         return counts | {
             "mean_word_length": counts["word_chars"] / n_words,
-            "words_per_line": len(words) / n_lines,
             "symbol_share": counts["n_symbols"] / n_chars,
             "dup_line_share": counts["n_dup_lines"] / n_lines,
             "repeat_word_share": counts["n_repeat_words"] / n_words,
-            "distinct_word_share": len(set(words)) / n_words,
+            "distinct_word_share": sum(len(set(run)) for run in batched(words, VARIETY_WINDOW)) / n_words,
             "stutter_share": sum(map(bytes.__eq__, words, words[1:])) / n_words,
             "flagged_share": counts["n_flagged"] / n_words,
             **{name: _count(text, members) / n_chars for name, members in CHARACTER_CLASSES.items()},
