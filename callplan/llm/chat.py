@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ PART_FIELDS = {
 }
 
 ATTACHMENTS_TYPE = "array<struct<number: long, type: string, uri: string, n_tokens: long, start: int>>"
+VISITED_TYPE = f"struct<formatted: string, pending: string, loss_spans: {SPANS_TYPE}, attachments: {ATTACHMENTS_TYPE}>"
 
 # The placeholder of a part whose type the visitor does not know.
 UNKNOWN_TYPE = "attachment"
@@ -90,9 +92,8 @@ class ChatTemplate:
     @property
     def _opener(self) -> str:
         """Matches the first character of a control string, however often that has been escaped."""
-        openers = sorted({control[0] for control in self._controls})
-        rests = ("|".join(re.escape(control[1:]) for control in self._controls if control[0] == first) for first in openers)
-        return "(" + "|".join(rf"{re.escape(first)}(?=\\*+(?:{rest}))" for first, rest in zip(openers, rests)) + ")"
+        choices = (rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in self._controls)
+        return f"({'|'.join(choices)})"
 
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._opener, r"$1\\")
@@ -152,7 +153,7 @@ def format_conversations(
         F.array_join("turns.formatted", "").alias("formatted"),
         F.flatten("turns.loss_spans").alias("loss_spans"),
         attachments.alias("attachments"),
-        F.aggregate(attachments, F.lit(0).cast("long"), lambda total, one: total + one["n_tokens"]).alias("attachment_tokens"),
+        F.aggregate(attachments["n_tokens"], F.lit(0).cast("long"), add).alias("attachment_tokens"),
     )
 
 
@@ -210,10 +211,8 @@ def _complete_parts(turns: DataFrame) -> Column:
     given, defaults = turns.schema["parts"].dataType.elementType.names, {"type": "text", "text": ""}
 
     def complete(part: Column) -> Column:
-        fields = {name: part[name] if name in given else F.lit(None) for name in PART_FIELDS}
-        return F.struct(
-            *(F.coalesce(fields[name].cast(kind), F.lit(defaults.get(name))).alias(name) for name, kind in PART_FIELDS.items())
-        )
+        fields = {name: (part[name] if name in given else F.lit(None)).cast(kind) for name, kind in PART_FIELDS.items()}
+        return F.struct(*(F.coalesce(value, F.lit(defaults.get(name))).alias(name) for name, value in fields.items()))
 
     return F.coalesce(F.transform("parts", complete), F.array())
 
@@ -226,34 +225,35 @@ def _visit_parts(template: ChatTemplate) -> Column:
     """
 
     def state(formatted: Column, pending: Column, loss_spans: Column, attachments: Column) -> Column:
-        fields = f"struct<formatted: string, pending: string, loss_spans: {SPANS_TYPE}, attachments: {ATTACHMENTS_TYPE}>"
-        return F.struct(formatted, pending, loss_spans, attachments).cast(fields)
+        return F.struct(formatted, pending, loss_spans, attachments).cast(VISITED_TYPE)
 
     def flush(seen: Column, ending: Column, attach: Callable[[Column], Column] | None = None) -> Column:
         written = F.concat(seen["formatted"], template.escape(seen["pending"]))
         span = F.struct(F.length(seen["formatted"]).alias("start"), F.length(written).alias("end"))
         has_loss = F.col("role").isin(list(template.loss_roles)) & (seen["pending"] != "")
         loss_spans = F.when(has_loss, F.array_append(seen["loss_spans"], span)).otherwise(seen["loss_spans"])
-        attachments = F.array_append(seen["attachments"], attach(F.length(written))) if attach else seen["attachments"]
+        attachments = F.concat(seen["attachments"], attach(F.length(written))) if attach else seen["attachments"]
         return state(F.concat(written, ending), F.lit(""), loss_spans, attachments)
 
     def visit_text(seen: Column, part: Column) -> Column:
-        return state(seen["formatted"], F.concat(seen["pending"], part["text"]), seen["loss_spans"], seen["attachments"])
+        return seen.withField("pending", F.concat(seen["pending"], part["text"]))
 
     def visit_attachment(seen: Column, part: Column) -> Column:
         number = F.col("attached_before") + F.size(seen["attachments"]) + 1
         name = F.when(part["type"].isin(list(template.costs.visitors())), part["type"]).otherwise(UNKNOWN_TYPE)
-        record = [number.alias("number"), part["type"].alias("type"), part["uri"].alias("uri")]
-        record.append(template.costs.of(part).alias("n_tokens"))
-        return flush(seen, F.format_string("<%s:%d>", name, number), lambda start: F.struct(*record, start.alias("start")))
+
+        def record(start: Column) -> Column:
+            fields = number, part["type"], part["uri"], template.costs.of(part), start
+            return F.array(F.struct(*fields)).cast(ATTACHMENTS_TYPE)
+
+        return flush(seen, F.format_string("<%s:%d>", name, number), record)
+
+    def visit(seen: Column, part: Column) -> Column:
+        return F.when(part["type"] == "text", visit_text(seen, part)).otherwise(visit_attachment(seen, part))
 
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    return F.aggregate(
-        "parts",
-        state(header, F.lit(""), F.array(), F.array()),
-        lambda seen, part: F.when(part["type"] == "text", visit_text(seen, part)).otherwise(visit_attachment(seen, part)),
-        lambda seen: flush(seen, F.lit(template.turn_end)),
-    )
+    nothing_seen = state(header, F.lit(""), F.array(), F.array())
+    return F.aggregate("parts", nothing_seen, visit, lambda seen: flush(seen, F.lit(template.turn_end)))
 
 
 def _shifted(records: str, *positions: str) -> Column:

@@ -39,6 +39,7 @@ AFTER_CUE = re.compile(r"(?: (?:number|no\.?|id))?(?: is)?[ \t:#=]{1,4}", re.IGN
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 ACCOUNT_NUMBER = re.compile(r"[0-9](?:-?[0-9]){5,16}(?![0-9A-Za-z])")
 ASSIGNED_VALUE = re.compile(r"""["']?[ \t]{0,2}[:=][ \t]{0,2}["']?([^\s"']{8,})""")
+KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "ghs_")
 ACCESS_KEY = re.compile(r"(?<![A-Za-z0-9])(?:A[KS]IA[A-Z0-9]{16}|gh[pos]_[A-Za-z0-9]{36,})(?![A-Za-z0-9])")
 
 # What a parser makes of an anchor: the stretch it has read, and whether that is personal data.
@@ -114,7 +115,7 @@ DETECTORS = {
     "phone": Detector(["+"], _phone),
     "url": Detector(["http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://", "mongodb://"], _url),
     "account": Detector(["iban", "ssn", "social security", "account", "acct"], _account),
-    "secret": Detector(["AKIA", "ASIA", "ghp_", "gho_", "ghs_", "password", "passwd", "secret", "token", "key"], _secret),
+    "secret": Detector([*KEY_PREFIXES, "password", "passwd", "secret", "token", "key"], _secret),
 }
 
 

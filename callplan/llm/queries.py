@@ -111,10 +111,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 shards of near-equal bytes, cut by language, source and length."""
-    return assign_shards(read_corpus_table(spark, data_dir), SHARD_DIMENSIONS, N_SHARDS).select(
+    documents = read_corpus_table(spark, data_dir).withColumn("text_crc32", F.crc32(utf8("text")))
+    return assign_shards(documents, SHARD_DIMENSIONS, N_SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(utf8("text")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

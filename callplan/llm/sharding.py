@@ -125,11 +125,10 @@ def _coordinates(documents: DataFrame, dimensions: Sequence[str]) -> list[Column
             values.append(F.col(name).cast("timestamp").cast("double"))
         else:
             values.append(F.when(F.isnotnull(name), F.xxhash64(name).cast("double")))
-    ranges = documents.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
-    return [
-        F.zeroifnull(F.floor((value - low) / (high - low) * (2**COORDINATE_BITS - 1)) if low != high else F.lit(0)).cast("long")
-        for value, (low, high) in zip(values, ranges)
-    ]
+    extremes = (F.array(F.zeroifnull(F.min(value)), F.zeroifnull(F.max(value))) for value in values)
+    ranges = documents.agg(*extremes).first()
+    shares = (F.try_divide(value - F.lit(low), F.lit(high) - F.lit(low)) for value, (low, high) in zip(values, ranges))
+    return [F.zeroifnull(F.floor(share * (2**COORDINATE_BITS - 1))) for share in shares]
 
 
 def _split_level(points: DataFrame, n_dimensions: int, ends: dict[int, int], shard_bytes: float) -> dict[int, _Split]:
@@ -171,7 +170,8 @@ def _of_node(splits: dict[int, _Split], attribute: str, default: int) -> Column:
 
 def _descend(rows: DataFrame, splits: dict[int, _Split]) -> DataFrame:
     goes_right = F.get("keys", _of_node(splits, "dimension", 0).cast("int")) > _of_node(splits, "cut", MAX_LONG)
-    return rows.withColumn("shard", F.when(goes_right, _of_node(splits, "middle", 0)).otherwise(F.col("shard")).cast("int"))
+    middle = _of_node(splits, "middle", 0).cast("int")
+    return rows.withColumn("shard", F.when(goes_right, middle).otherwise(F.col("shard")))
 
 
 def _with_slots(rows: DataFrame, points: DataFrame, n_cells: int) -> DataFrame:

@@ -31,15 +31,15 @@ def digests(turns):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|say|>", "<|end|>", ("$(", "[x]"))])
 def test_any_text_and_role_can_be_read_back(spark, any_limits, template):
     draw = random.Random(0)
-    fragments = ["<", "\\", "/", "s>", "<s>", "</s>", "<sep>", "[", "INST]", "<image:1>", "|end|>", "$(", "$1", "\n", "😀"]
+    fragments = [*"<\\/[\n😀", "s>", "<s>", "</s>", "<sep>", "INST]", "<image:1>", "|end|>", "$(", "$1"]
 
     def noise():
-        return "".join(draw.choices(fragments, k=draw.randrange(9)))
+        return None if draw.random() < 0.1 else "".join(draw.choices(fragments, k=draw.randrange(9)))
 
     turns = [
-        (draw.choice([0, None, draw.randrange(60)]), draw.choice([None, *range(9)]), role, draw.choice([None, *[noise()] * 9]))
+        (draw.choice([0, None, draw.randrange(60)]), draw.choice([None, *range(9)]), role, noise())
         for _ in range(150)
-        for role in ("user", "assistant", draw.choice([None, noise()]))
+        for role in ("user", "assistant", noise())
     ]
     turns += [*turns[:20], (70, 0, "assistant", "long <" + "\\" * 100_000 + "/s>")]
     segments = format_conversations(plain(spark, turns), template, segment_chars=300)
@@ -59,7 +59,8 @@ def test_parts_become_numbered_placeholders(spark):
         (1, 1, "assistant", answered),
         (1, 3, "assistant", None),
     ]
-    row = format_conversations(spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {PARTS}")).first()
+    table = spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {PARTS}")
+    row = format_conversations(table).first()
     assert row.formatted == (
         "<s>user<sep>a<b <\\/s><image:1></s><s>assistant<sep>é<audio:2>ok</s>"
         "<s>user<sep><document:3><attachment:4><image:5></s><s>assistant<sep></s>"

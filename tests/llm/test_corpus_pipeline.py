@@ -24,7 +24,7 @@ def test_each_stage_acts_on_its_own_fault_and_leaves_the_rest(spark, tmp_path, o
     table = corpus(spark, documents.items()).selectExpr("*", "'en' AS lang", "bigint(length(text)) AS n_chars")
     table.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), output)
     stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]

@@ -21,7 +21,7 @@ def by_definition(documents):
     for doc_id, text in documents:
         text = text or ""
         words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
-        repeated = sum(bool(re.search(r"[^\x20\x09-\x0D]", line)) and line in lines[:at] for at, line in enumerate(lines))
+        repeated = sum(bool(line.strip(" \t\v\f\r")) and line in lines[:at] for at, line in enumerate(lines))
         windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
         seen = Counter(windows)
         inside = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)})

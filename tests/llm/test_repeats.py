@@ -59,7 +59,8 @@ def patchwork(seed, n_documents):
 
     def patch():
         start = draw.randrange(len(source))
-        return draw.choice([source[start : start + draw.randrange(90)], prose(draw.random(), 4), "ab" * draw.randrange(30)])
+        passage = source[start : start + draw.randrange(90)]
+        return draw.choice([passage, prose(draw.random(), 4), "ab" * draw.randrange(30)])
 
     return [(number, "".join(patch() for _ in range(draw.randrange(5)))) for number in range(n_documents)]
 

@@ -30,8 +30,8 @@ def test_sample(spark, sample_dir, sample_documents):
 def test_a_square_is_cut_into_quadrants(spark):
     square = spark.range(400).selectExpr("id AS doc_id", "'same' AS text", "id % 20 AS x", "id div 20 * 1000 AS y")
     sharded = assign_shards(square, ["x", "y"], target_bytes=100 * 20)
-    boxes = sharded.groupBy("shard").agg({"*": "count"}).join(sharded.selectExpr("shard", "x < 10", "y < 10000"), "shard")
-    assert [row[1] for row in rows(boxes.distinct())] == [100] * 4
+    quadrants = rows(sharded.selectExpr("shard", "x >= 10", "y >= 10000").distinct())
+    assert [quadrant[0] for quadrant in quadrants] == [0, 1, 2, 3]
 
 
 def test_hot_values_and_copies_are_split_whatever_the_layout(spark, cramped, monkeypatch):
