@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from callplan.llm.columns import attach, digest
+from callplan.llm.columns import digest
+from callplan.llm.joins import matching
 from callplan.llm.repeats import BUCKET_BYTES, RepeatSearch, owned_texts
 from callplan.llm.spans import merge_spans
 from callplan.llm.suffix_array import DIVERSE, Repeat, Stretch, scan_intervals, single_suffixes
@@ -87,13 +88,13 @@ def _left_diverse_suffixes(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         ]
 
     described = per_document(describe, "array<struct<start: int, end: int, before: int, family: binary>>")
-    found = attach(texts, F.col("owner"), search.by_owner(texts), "spans").where("spans IS NOT NULL")
+    found = matching(texts, search.by_owner(texts), "owner")
     starts = materialize(found.select("owner", described("content", "spans").alias("starts")))
     starts = starts.select("owner", F.inline("starts"))
     starts = Groups.of(starts, "family").totals(starts, lowest=F.min("before"), highest=F.max("before"))
     diverse = starts.where(_common_byte(F.col("lowest"), F.col("highest")) == DIVERSE)
-    wanted = diverse.groupBy("owner").agg(F.collect_set(F.struct("start", "end", "before", "family")))
-    places = attach(texts, F.col("owner"), wanted, "starts").select("owner", "content", F.inline("starts"))
+    wanted = diverse.groupBy("owner").agg(F.collect_set(F.struct("start", "end", "before", "family")).alias("starts"))
+    places = matching(texts, wanted, "owner").select("owner", "content", F.inline("starts"))
     places = places.withColumn("suffix", F.expr("substring(content, start + 1, end - start)")).drop("content", "end")
     return places.withColumn("suffix_key", digest(F.col("suffix")))
 

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from callplan.llm.columns import attach, digest, document_key, unused_name, utf8, with_fields
+from callplan.llm.columns import digest, document_key, unused_name, utf8, with_fields
 from callplan.llm.hashing import MULTIPLIER, gram_hashes, slide
+from callplan.llm.joins import attach, matching
 from callplan.llm.spans import SPANS_TYPE, Span, covered, merge_spans, outside
 from callplan.llm.suffix_array import SuffixArray
 from callplan.llm.tasks import blocks, per_document
-from callplan.operators.groups import lookup
+from callplan.operators.groups import Groups
 from callplan.sources.scratch import materialize
 
 # The segments of one bucket that a task may be given, by default.
@@ -104,9 +105,10 @@ class RepeatSearch:
         )
         buckets = materialize(buckets.where("recurs").drop("recurs"))
 
-        shared = lookup(cuts, buckets, "bucket").where("crowded IS NOT NULL")
-        wanted = shared.groupBy("owner").agg(F.collect_set(F.struct("bucket", "crowded", "origin", "length")))
-        segments = attach(texts, F.col("owner"), wanted, "cuts").select("owner", "copies", "content", F.inline("cuts"))
+        shared = matching(cuts, buckets, "bucket", Groups.of(cuts, "bucket"))
+        own_cuts = F.collect_set(F.struct("bucket", "crowded", "origin", "length")).alias("cuts")
+        wanted = matching(texts, shared.groupBy("owner").agg(own_cuts), "owner")
+        segments = wanted.select("owner", "copies", "content", F.inline("cuts"))
         segments = segments.withColumn("content", F.substring("content", F.col("origin") + 1, F.col("length")))
         if buckets.where("crowded").isEmpty():
             return _gather(_scan(segments, self.min_length, self.merged))
@@ -124,7 +126,8 @@ class RepeatSearch:
             found = self._search(materialize(distinct.drop("bucket")), max(1, n_anchors // NARROWING))
         else:
             found = _gather(_scan(distinct.withColumn("origin", F.lit(0)), self.min_length, self.merged))
-        return attach(segments.select("owner", "origin", "segment"), F.col("segment"), found, "spans").drop("segment")
+        places = segments.select("owner", "origin", "segment")
+        return matching(places, found.toDF("segment", "spans"), "segment", Groups.of(places, "segment")).drop("segment")
 
 
 def _cuts(texts: DataFrame, min_length: int, n_anchors: int) -> DataFrame:
@@ -207,4 +210,5 @@ def _longest_repeats(texts: list[bytes], copies: np.ndarray, min_length: int) ->
 def _gather(segments: DataFrame) -> DataFrame:
     """Collect the ``spans`` of each owner's segments, counted from the start of the owner."""
     span = F.struct(*((F.col("origin") + F.col(edge)).cast("int").alias(edge) for edge in ("start", "end")))
-    return segments.select("owner", "origin", F.inline("spans")).groupBy("owner").agg(F.collect_set(span).alias("spans"))
+    spans = segments.select("owner", "origin", F.inline("spans"))
+    return spans.groupBy("owner").agg(F.collect_set(span).alias("spans"))
