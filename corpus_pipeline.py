@@ -6,6 +6,8 @@ brought up to date where a text was shortened. Null values, repeated rows and em
 the operators in ``callplan.llm`` describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from callplan.llm.line_dedup import drop_repeated_lines
 from callplan.llm.near_duplicates import Similarity, drop_near_duplicates
 from callplan.llm.quality import learn_quality_rules
 from callplan.llm.queries import packing_layout, read_corpus_table
+from callplan.session import build_session
 from callplan.sources.scratch import new_folder, scratch_scope
 
 
@@ -70,3 +73,11 @@ def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
