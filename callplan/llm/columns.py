@@ -5,9 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callplan.operators.groups import lookup
-from callplan.sources.scratch import materialize
-
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -35,12 +32,6 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def attach(frame: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add, as the new column ``name``, each row's value in a two-column table of unique keys and values."""
-    key_name = unused_name(frame, "_key")
-    return lookup(frame.withColumn(key_name, key), materialize(table.toDF(key_name, name)), key_name).drop(key_name)
-
-
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Evaluate a struct once per row and add its fields as columns."""
     name = unused_name(frame, "_record")

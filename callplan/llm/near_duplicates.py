@@ -3,8 +3,8 @@
 1. Equal texts become one node, and each node falls into one bucket per MinHash band.
 2. A bucket proposes a star: an edge from its centre to each other member, never all pairs.
 3. Edges are confirmed on the full sets, and the confirmed ones are joined into components.
-4. A star misses a link between two members that are both unlike its centre, or of which one is. Such
-   members lie in components that refused edges connect, and there an exact prefix filter finds the rest.
+4. A star misses a link between two members that are not both like its centre. Such members
+   lie in components that refused edges connect, and there an exact prefix filter finds the rest.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callplan.llm.columns import digest, unused_name, utf8, with_fields
+from callplan.llm.joins import attach, matching
 from callplan.llm.minhash import BandHasher, choose_bands, shingle_set
 from callplan.llm.tasks import PerWorker, per_document
 from callplan.operators.components import connected_components, label_nodes
@@ -58,7 +59,7 @@ def near_duplicate_groups(
     sketches, keepers = _find_keepers(documents, similarity, id_column, text_column)
     own = _precedence(F.col("id"), F.col("text_key"))
     keeper = F.coalesce("keeper", own)
-    return lookup(sketches.drop("buckets"), keepers, "text_key").select(
+    return Groups.of(sketches, "text_key").join(sketches.drop("buckets"), keepers).select(
         F.col("id").alias(id_column), "n_shingles", keeper["id"].alias("component_id"), (keeper == own).alias("kept")
     )
 
@@ -67,11 +68,11 @@ def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, with its columns unchanged."""
-    _, keepers = _find_keepers(documents, similarity, id_column, text_column)
-    text_key, keeper = unused_name(documents, "_text_key"), unused_name(documents, "_keeper")
-    marked = lookup(documents.withColumn(text_key, digest(utf8(text_column))), keepers.toDF(text_key, keeper), text_key)
-    chosen = marked.where(F.col(keeper) == _precedence(F.col(id_column), F.col(text_key))).dropDuplicates([text_key])
-    return marked.where(F.isnull(keeper)).union(chosen).drop(text_key, keeper)
+    sketches, keepers = _find_keepers(documents, similarity, id_column, text_column)
+    text_key, keeper = digest(utf8(text_column)), unused_name(documents, "_keeper")
+    marked = attach(documents, text_key, keepers, keeper, Groups.of(sketches, "text_key"))
+    chosen = marked.where(F.col(keeper) == _precedence(F.col(id_column), text_key)).dropDuplicates([keeper])
+    return marked.where(F.isnull(keeper)).union(chosen).drop(keeper)
 
 
 def _precedence(document_id: Column, text_key: Column) -> Column:
@@ -96,8 +97,8 @@ def _find_keepers(
 
     edges = materialize(_star_edges(nodes))
     ends = edges.select(F.explode(F.array("left", "right")).alias("node")).distinct()
-    wanted = materialize(nodes.join(ends, "node").select("first", "node"))
-    chosen = lookup(texts.withColumn("first", own), wanted, "first").where("node IS NOT NULL").dropDuplicates(["node"])
+    wanted = nodes.join(ends, "node").select("first", "node")
+    chosen = matching(texts.withColumn("first", own), wanted, "first").dropDuplicates(["first"])
     shingles = per_document(lambda text: shingle_set(text, similarity.shingle_words).view(np.int64), "array<long>")
     sets = materialize(chosen.select("node", shingles("text").alias("shingles")))
 
@@ -105,7 +106,7 @@ def _find_keepers(
     grouped = lookup(nodes.drop("buckets"), labels, "node").where("copies > 1 OR component IS NOT NULL")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     keepers = Groups.of(labels, "component").totals(grouped, keeper=F.min("first"))
-    return sketches, materialize(keepers.select("text_key", "keeper"))
+    return sketches, keepers.select("text_key", "keeper")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,10 +127,10 @@ def _star_edges(nodes: DataFrame) -> DataFrame:
     the others are variants, so most edges hold and the stars of different bands coincide.
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
-    shared = lookup(members, sizes, "bucket").where("count IS NOT NULL")
-    shared = materialize(shared.withColumn("company", F.sum("count").over(Window.partitionBy("node"))))
-    stars = Groups.of(shared, "bucket").totals(shared, centre=F.max(F.struct("company", "node")))
+    by_bucket = Groups.of(members, "bucket")
+    shared = matching(members, members.groupBy("bucket").count().where("count > 1"), "bucket", by_bucket)
+    shared = by_bucket.pin(shared.withColumn("company", F.sum("count").over(Window.partitionBy("node"))))
+    stars = by_bucket.totals(shared, centre=F.max(F.struct("company", "node")))
     return stars.selectExpr("centre.node AS left", "node AS right").where("left <> right").distinct()
 
 
@@ -156,7 +157,8 @@ def _confirm(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     for end, groups in zip(ends, Groups.several(edges, *([end] for end in ends))):
         paired = groups.join(paired, sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"))
     overlap = F.size(F.array_intersect("left_set", "right_set"))
-    return paired.select("left", "right", similarity.is_met(overlap, F.size("left_set"), F.size("right_set")).alias("linked"))
+    linked = similarity.is_met(overlap, F.size("left_set"), F.size("right_set"))
+    return paired.select("left", "right", linked.alias("linked"))
 
 
 def _edges_between_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,14 +180,15 @@ def _edges_between_components(sets: DataFrame, similarity: Similarity) -> DataFr
     by_shingle = Groups.of(postings, "area", "shingle") if by_area.hot else Groups(("area", "shingle"))
     contested = by_shingle.totals(postings, frequency=F.count("*"), least=F.min("side"), most=F.max("side"))
     from_the_end = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
-    ranked = contested.where("least <> most").select(*postings.columns, F.row_number().over(from_the_end).alias("remaining"))
     remaining, size = F.col("remaining"), F.col("size")
-    prefixes = by_shingle.pin(ranked.where(similarity.is_met(remaining, size, remaining)))
+    ranked = contested.where("least <> most").withColumn("remaining", F.row_number().over(from_the_end))
+    prefixes = ranked.where(similarity.is_met(remaining, size, remaining)).select(*postings.columns, remaining)
+    prefixes = materialize(prefixes)
 
-    prefixes = by_shingle.totals(prefixes, smallest=F.min("size"), host=F.max("side"))
-    prefixes = materialize(prefixes.where(similarity.is_met(remaining, size, F.col("smallest"))))
+    extremes = prefixes.groupBy("area", "shingle").agg(F.min("size").alias("smallest"), F.max("side").alias("host"))
+    hopeful = by_shingle.join(prefixes, extremes).where(similarity.is_met(remaining, size, F.col("smallest")))
     # The largest component of a shingle is only looked up, so its members never meet one another.
-    visitors = prefixes.where("side < host").select("area", "shingle", F.struct("node", "side", size, remaining).alias("visitor"))
+    visitors = hopeful.where("side < host").selectExpr("area", "shingle", "(node, side, size, remaining) AS visitor")
     visitor = F.col("visitor")
     possible = similarity.is_met(F.least(remaining, visitor["remaining"]), size, visitor["size"])
     met = visitors.join(prefixes, ["area", "shingle"]).where((visitor["side"] < F.col("side")) & possible)
