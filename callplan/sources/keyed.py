@@ -67,7 +67,8 @@ class KeyedTable:
         version.layouts[self.name] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+        # As text, equal numbers of different types have equal hashes.
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(n_buckets))
 
     def _touched(self, rows: DataFrame, n_buckets: int) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket(n_buckets)).distinct().collect()}
