@@ -112,7 +112,7 @@ class Covering:
 
         def worth(rule: Rule) -> float:
             hits = positive[held_out & rule.covers(examples)]
-            return (hits.sum() - self.false_alarm_cost * (~hits).sum()) / (len(hits) + 2)
+            return hits.sum() - self.false_alarm_cost * (~hits).sum()
 
         pruned = max((Rule(label, grown[:length]) for length in range(1, len(grown) + 1)), key=worth)
         covered = pruned.covers(examples)
