@@ -35,6 +35,9 @@ PICK_COLUMNS = ("contact_id", "visit_id", "rep", "block")
 # The offer to beat for a contact who holds none.
 UNRIVALLED = {"rival_score": -np.inf, "rival_visit_id": 0}
 
+# The seat of a call that has none left from the pass before.
+UNSEATED = {"own_slot": -1, "own_score": 0.0}
+
 SlotScorer = Callable[[np.ndarray], np.ndarray]
 
 
@@ -49,7 +52,7 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
     max_load = blocks.agg(F.max("load")).first()[0] or 0
     small = fits_broadcast(blocks)
 
-    unrivalled = {name: F.lit(value) for name, value in UNRIVALLED.items()}
+    unrivalled = {name: F.lit(value) for name, value in (UNRIVALLED | UNSEATED).items()}
     rows = lookup(calls, blocks, "rep", small=small).withColumns(unrivalled)
     schema = f"{rows.select(*PICK_COLUMNS).schema.toDDL()}, slot_no int, score double"
     turn = priority(F.col("score"), "visit_id", integral=False)
@@ -62,7 +65,7 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
         picks = by_contact.totals(by_contact.pin(picks), best=F.min(turn))
         picks = materialize(picks.withColumn("kept", turn == F.col("best")).drop("best"))
         held = picks.where("kept").drop("kept")
-        refused = picks.where("NOT kept").select("block")
+        refused = picks.where("NOT kept").groupBy("block").agg(F.min(turn).alias("first_refused"))
         n_refused, checksum = picks.selectExpr("count_if(NOT kept)", "bit_xor(xxhash64(visit_id, slot_no))").first()
         logger.info("contacts turned down %d calls in this pass", n_refused)
         if n_refused == 0:
@@ -72,19 +75,24 @@ def assign_dense(calls: DataFrame, scorer: SlotScorer, n_slots: int) -> DataFram
         earlier_picks.add(checksum)
 
         standing = held.join(refused, "block", "left_anti")
-        retrying = lookup(calls, blocks.join(refused, "block", "left_semi"), "rep", small=small)
-        rows = _with_rivals(retrying.where("block IS NOT NULL"), held, by_contact)
+        retrying = lookup(calls, blocks.join(refused, "block"), "rep", small=small)
+        rows = _with_rivals(retrying.where("block IS NOT NULL"), held.withColumn("turn", turn), by_contact)
 
 
 def _with_rivals(rows: DataFrame, held: DataFrame, by_contact: Groups) -> DataFrame:
-    """Add the offer that each call's contact holds from another block."""
-    holders = held.select("contact_id", F.struct("block", "score", "visit_id").alias("holder"))
+    """Add the offer that each call's contact holds from another block, or the seat that the call itself keeps.
+
+    A pick that ranks above its block's first refused one would only be made again, so it is not scored again.
+    """
+    holders = held.select("contact_id", F.struct("block", "score", "visit_id", "slot_no", "turn").alias("holder"))
     rivalled = by_contact.join(rows, holders).selectExpr(
-        *rows.columns,
+        *rows.drop("first_refused").columns,
         "if(holder.block <> block, holder.score, NULL) AS rival_score",
         "holder.visit_id AS rival_visit_id",
+        "if(holder.visit_id = visit_id AND holder.turn < first_refused, holder.slot_no, NULL) AS own_slot",
+        "holder.score AS own_score",
     )
-    return rivalled.fillna(UNRIVALLED)
+    return rivalled.fillna(UNRIVALLED | UNSEATED)
 
 
 def _thin_busy_reps(rows: DataFrame, scorer: SlotScorer, n_slots: int, max_load: int) -> DataFrame:
@@ -118,13 +126,18 @@ def _pick(block: pa.Table, scorer: SlotScorer, n_slots: int) -> pa.Table:
     block = block.sort_by("visit_id")
     reps, contacts, visits = to_lists(block, "rep", "contact_id", "visit_id")
     rival_scores, rival_visits = to_lists(block, *UNRIVALLED)
+    seat_penalties = defaultdict(lambda: np.zeros(n_slots))
+    offers, picks = [], {}
+    for row, (slot, score) in enumerate(zip(*to_lists(block, *UNSEATED))):
+        if slot >= 0:
+            picks[contacts[row]] = row, slot, score
+            seat_penalties[reps[row]][slot] = -np.inf
+
     queues = defaultdict(deque)
     for row, profile in enumerate(to_matrix(block["profile"])):
-        queues[reps[row], profile.tobytes()].append(row)
-
+        if contacts[row] not in picks:
+            queues[reps[row], profile.tobytes()].append(row)
     scores_of = lru_cache(CACHED_PROFILES)(lambda profile: scorer(np.frombuffer(profile)))
-    seat_penalties = defaultdict(lambda: np.zeros(n_slots))
-    offers, picks = [], {}
 
     def offer(rep: str, profile: bytes) -> None:
         if queue := queues[rep, profile]:
