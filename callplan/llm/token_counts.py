@@ -6,11 +6,13 @@ those counts, weighted by how often it holds each pre-token.
 """
 
 import json
+import math
 import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
+from callplan.functions.arrays import to_lists
 from callplan.llm.columns import document_key, text_or_empty
 from callplan.llm.tasks import PerWorker, blocks
 from callplan.llm.tokenizing import build_tokenizer
@@ -70,7 +73,7 @@ def count_tokens(
 ) -> DataFrame:
     """Return each row's id, ``n_bytes`` (UTF-8) and ``n_tokens`` under a byte-level tokenizer definition.
 
-    The counts of the ``common_pre_tokens`` most frequent pre-tokens are broadcast, so the hot keys are
+    The counts of up to ``common_pre_tokens`` frequent pre-tokens are broadcast, so the hot keys are joined and
     summed where they lie and only the rare rest is joined by shuffle. The result does not depend on it.
 
     No special tokens are added, and the string of one within a text counts as one token. A null or empty
@@ -87,23 +90,15 @@ def count_tokens(
     document = ["id", "text_hash", "n_bytes"]
 
     vocabulary = materialize(_count_pieces(_tally(texts, splitter), splitter))
-    common = vocabulary.where(F.octet_length("pre_token") <= COMMON_BYTES).orderBy(F.desc("frequency"), "pre_token")
-    common = common.limit(common_pre_tokens).select("pre_token", "n_pieces")
-
-    frequencies = _frequencies(texts, splitter).join(F.broadcast(common), "pre_token", "left")
-    is_row_marker = F.col("pre_token").isNull()
-    # This leaves one subtotal per document, and one row for each of its rare pre-tokens.
-    subtotals = frequencies.groupBy(*document, F.when(F.isnull("n_pieces"), F.col("pre_token")).alias("rare")).agg(
-        F.count_if(is_row_marker).alias("copies"),
-        F.sum(F.col("frequency") * F.coalesce("n_pieces", F.lit(1))).alias("amount"),
-    )
+    common = PerWorker(documents.sparkSession, _as_dict, _most_common(vocabulary, common_pre_tokens))
+    subtotals = _frequencies(texts, splitter, common)
     # The subtotals match nothing. They get a key of their own, or all of them would meet in one task.
     spread = F.when(F.isnull("rare"), F.xxhash64(*document)).otherwise(F.xxhash64("rare"))
     matches = (spread == F.xxhash64("pre_token")) & (F.col("rare") == F.col("pre_token"))
     totals = (
         subtotals.join(vocabulary, matches, "left")
         .groupBy(*document)
-        .agg(F.sum("copies").alias("copies"), F.sum(F.col("amount") * F.coalesce("n_pieces", F.lit(1))).alias("total"))
+        .agg(F.expr("count_if(rare IS NULL) AS copies"), F.expr("sum(amount * coalesce(n_pieces, 1)) AS total"))
     )
     per_copy = F.array_repeat(F.expr("total div copies"), F.col("copies").cast("int"))
     return totals.select(
@@ -140,23 +135,38 @@ def _count_pieces(vocabulary: DataFrame, splitter: PerWorker[PreTokenizer]) -> D
     return vocabulary.withColumn("n_pieces", n_pieces("pre_token"))
 
 
-def _frequencies(texts: DataFrame, splitter: PerWorker[PreTokenizer]) -> DataFrame:
-    """The ``frequency`` of each ``pre_token`` in each row. A null one of frequency 0 marks the row itself."""
+def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short pre-tokens. A histogram gives their least frequency, so nothing is sorted."""
+    short = vocabulary.where(F.octet_length("pre_token") <= COMMON_BYTES)
+    level = F.floor(8 * F.log2("frequency"))
+    sizes = dict(sorted(short.groupBy(level).count().collect(), reverse=True))
+    levels = [value for value, total in zip(sizes, accumulate(sizes.values())) if total <= limit]
+    return short.where(level.isin(levels)).select("pre_token", "n_pieces").toArrow()
+
+
+def _as_dict(common: pa.Table) -> dict[str, int]:
+    return dict(zip(*to_lists(common, "pre_token", "n_pieces")))
+
+
+def _frequencies(texts: DataFrame, splitter: PerWorker[PreTokenizer], common: PerWorker[dict]) -> DataFrame:
+    """For each row, the ``amount`` of each ``rare`` pre-token, and under a null one the tokens of the common ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter.get().split
+        split, n_pieces = splitter.get().split, common.get()
         for block in blocks(batches, "text"):
-            pre_tokens, frequencies, sizes = [], [], []
+            rare, amounts, sizes = [], [], []
             for text in block["text"].to_pylist():
                 tally = Counter(split(text))
-                pre_tokens += [None, *tally]
-                frequencies += [0, *tally.values()]
-                sizes.append(1 + len(tally))
+                pieces = list(map(n_pieces.get, tally, repeat(0)))
+                own = [pre_token for pre_token, known in zip(tally, pieces) if not known]
+                rare += [None, *own]
+                amounts += [math.sumprod(pieces, tally.values()), *map(tally.get, own)]
+                sizes.append(1 + len(own))
             owners = block.drop_columns("text").take(np.repeat(np.arange(len(block)), sizes))
-            owners = owners.append_column("pre_token", pa.array(pre_tokens, pa.string()))
-            yield owners.append_column("frequency", pa.array(frequencies, pa.int32()))
+            owners = owners.append_column("rare", pa.array(rare, pa.string()))
+            yield owners.append_column("amount", pa.array(amounts, pa.int64()))
 
-    return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, pre_token string, frequency int")
+    return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, rare string, amount long")
 
 
 def _check_byte_level(definition: dict) -> None:
