@@ -22,6 +22,9 @@ from callplan.operators.components import connected_components, label_nodes
 from callplan.operators.groups import Groups, lookup
 from callplan.sources.scratch import materialize
 
+# The sets that hold one shingle are dealt into pieces of this many, so that a hot shingle is spread over tasks.
+PIECE_SETS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -185,11 +188,20 @@ def _edges_between_components(sets: DataFrame, similarity: Similarity) -> DataFr
     prefixes = ranked.where(similarity.is_met(remaining, size, remaining)).select(*postings.columns, remaining)
     prefixes = materialize(prefixes)
 
-    extremes = prefixes.groupBy("area", "shingle").agg(F.min("size").alias("smallest"), F.max("side").alias("host"))
+    extremes = prefixes.groupBy("area", "shingle").agg(
+        F.min("size").alias("smallest"),
+        F.min("side").alias("least"),
+        F.max("side").alias("host"),
+        F.ceil(F.count("*") / PIECE_SETS).alias("pieces"),
+    )
+    extremes = materialize(extremes.where("least < host").drop("least"))
     hopeful = by_shingle.join(prefixes, extremes).where(similarity.is_met(remaining, size, F.col("smallest")))
     # The largest component of a shingle is only looked up, so its members never meet one another.
-    visitors = hopeful.where("side < host").selectExpr("area", "shingle", "(node, side, size, remaining) AS visitor")
+    visitors = hopeful.where("side < host").selectExpr(
+        "area", "shingle", "explode(sequence(0, pieces - 1)) AS piece", "(node, side, size, remaining) AS visitor"
+    )
+    visited = hopeful.withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
     visitor = F.col("visitor")
     possible = similarity.is_met(F.least(remaining, visitor["remaining"]), size, visitor["size"])
-    met = visitors.join(prefixes, ["area", "shingle"]).where((visitor["side"] < F.col("side")) & possible)
+    met = visitors.join(visited, ["area", "shingle", "piece"]).where((visitor["side"] < F.col("side")) & possible)
     return met.select(visitor["node"].alias("left"), F.col("node").alias("right")).distinct()
