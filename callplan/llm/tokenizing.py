@@ -2,8 +2,11 @@
 
 import os
 from array import array
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -11,9 +14,13 @@ from tokenizers import Tokenizer
 # Token ids are stored as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
-# An encoder remembers the ids of two generations of this many words, none longer than the second limit.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_LENGTH = 64
+# An encoder remembers the ids of this many recent words, none with more bytes than the second limit.
+REMEMBERED_WORDS = 1_000_000
+REMEMBERED_LENGTH = 32
+
+# Most words are Latin letters, which give one word end, or such letters and a mark, which give two.
+PLAIN_WORDS = {1: "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", 2: "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]$"}
+WORDS_PER_CALL = 200
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -39,35 +46,54 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = build_tokenizer(definition)
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._recent = _encoded([], [])
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
-            bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-            and self._encode_each([" \t\n\v\f\r"]) == [b""]
+            bool(suffix)
+            and not self._encode_text(" \t\n\v\f\r")
             and all(token.content.split() == [token.content] for token in added)
         )
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._ends_word[number] = self._by_word and token.endswith(suffix)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+            return list(map(self._encode_text, texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_WORDS:
-            self._older, self._recent = self._recent, {}
-        ids = list(map(self._recent.get, words))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for place in missing:
-            ids[place] = self._older.pop(words[place], None)
-        new = [place for place in missing if ids[place] is None]
-        for place, encoded in zip(new, self._encode_each([words[place] for place in new])):
-            ids[place] = encoded
-        self._recent.update((words[place], ids[place]) for place in missing if len(words[place]) <= REMEMBERED_LENGTH)
-        return ids
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+        ids = self._recall(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then become the most recent ones."""
+        is_used = pc.is_in(self._recent["word"], words)
+        known = self._recent.filter(is_used)
+        used = pa.concat_batches([known, *self._encode_new(words.filter(pc.invert(pc.is_in(words, known["word"]))))])
+        short = used.filter(pc.less_equal(pc.binary_length(used["word"]), REMEMBERED_LENGTH))
+        self._recent = pa.concat_batches([short, self._recent.filter(pc.invert(is_used))])[:REMEMBERED_WORDS]
+        return used["ids"].take(pc.index_in(words, used["word"]))
+
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
+        for n_ends, pattern in PLAIN_WORDS.items():
+            is_plain = pc.match_substring_regex(words, pattern)
+            for plain in batched(words.filter(is_plain).to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+                yield _encoded(plain, self._encode_together(plain, n_ends))
+            words = words.filter(pc.invert(is_plain))
+        yield _encoded(words, list(map(self._encode_text, words.to_pylist())))
+
+    def _encode_together(self, words: Sequence[str], n_ends: int) -> list[bytes]:
+        """Words that share a call to the tokenizer cost half as much. They are told apart by their word ends."""
+        ids = self._encode_text(" ".join(words))
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1) * ID_BYTES
+        if len(ends) != n_ends * len(words):
+            return list(map(self._encode_text, words))
+        return [ids[start:end] for start, end in pairwise([0, *ends[n_ends - 1 :: n_ends].tolist()])]
+
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+def _encoded(words: Sequence[str], ids: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(words, pa.string()), "ids": pa.array(ids, pa.binary())})
