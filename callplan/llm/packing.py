@@ -29,7 +29,7 @@ from callplan.sources.scratch import materialize
 COUNTER_BITS = 32
 
 # Partitions whose leftovers one task merges.
-MERGED_PARTITIONS = 64
+MERGED_PARTITIONS = 8
 
 SEQUENCES_PER_BATCH = 512
 
