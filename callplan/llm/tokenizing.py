@@ -61,6 +61,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return list(map(self._encode_text, texts.to_pylist()))
+        # Arrow's allocator would otherwise hold on to the large arrays of earlier blocks.
+        pa.default_memory_pool().release_unused()
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
