@@ -1,15 +1,16 @@
 """The greedy assignment over listed offers with arbitrary scores.
 
-Seats belong to one rep, so each rep's offers form a block that a task walks best first. An offer is
-certain to win if nothing better is left for its seat or its contact. If it leads on one side only,
-the other side is sure to be taken by the time the offer has had its turn, so that side's later
-offers are certain to lose. Only offers that hang on a contact shared with another block stay open.
+An offer is certain to win if nothing better is left for its seat or its contact. Window functions accept
+those that lead on both sides, and drop what they block. Seats belong to one rep, so each rep's other offers
+form a block that a task walks best first. If an offer leads on one side only, the other side is sure to be
+taken by the time the offer has had its turn, so that side's later offers are certain to lose. Only offers
+that hang on a contact shared with another block stay open.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -75,13 +76,17 @@ def _narrow(offers: DataFrame, by_contact: Groups, by_seat: Groups) -> DataFrame
     leading = F.col("depth") < BLOCK_DEPTH
     block = F.when(leading, seat_block()).otherwise(F.xxhash64("visit_id", "slot_no"))
     placed = by_seat.preceding(offers, [F.desc("score"), "visit_id"], {"depth": F.lit(1)}).withColumn("block", block)
-    placed = by_contact.totals(by_contact.pin(placed), home=F.min_by("block", turn))
-    elsewhere = F.min(F.when(F.col("block") != F.col("home"), turn))
+    placed = by_contact.totals(by_contact.pin(placed), best=F.min(F.struct(turn.alias("turn"), "block", "depth")))
+    placed = placed.withColumn("settled", F.col("best.depth") == 0)
+    placed = placed.where(~F.col("settled") | (turn == F.col("best.turn")))
+    elsewhere = F.min(F.when(F.col("block") != F.col("best.block"), turn))
     placed = by_contact.totals(by_contact.pin(placed), best_elsewhere=elsewhere)
 
     in_view = F.isnull("best_elsewhere") | (turn < F.col("best_elsewhere"))
-    waiting = placed.where(~leading).select(*OFFER_COLUMNS, F.lit(False).alias("settled"))
-    walked = _walk(placed.where(leading), in_view).union(waiting)
+    seat_taken = F.bool_or("settled").over(Window.partitionBy("block", *SEAT))
+    blocks = placed.where(leading).select(*OFFER_COLUMNS, "block", "settled", in_view.alias("in_view"))
+    contested = blocks.repartition("block").withColumn("seat_taken", seat_taken).where("NOT seat_taken")
+    walked = _walk(contested).union(placed.where(F.col("settled") | ~leading).select(*OFFER_COLUMNS, "settled"))
     for side in (by_contact, by_seat):
         walked = side.totals(side.pin(walked), taken=F.bool_or("settled")).where("settled OR NOT taken").drop("taken")
     return walked
@@ -93,18 +98,17 @@ def _front(offers: DataFrame, size: int) -> DataFrame:
 
 
 def _play_out(offers: DataFrame) -> DataFrame:
-    return _walk(offers, F.lit(True)).where("settled").drop("settled")
+    return _walk(offers.repartition("block").withColumn("in_view", F.lit(True))).where("settled").drop("settled")
 
 
-def _walk(offers: DataFrame, in_view: Column) -> DataFrame:
-    """Walk each ``block``, which holds its seats' best offers.
+def _walk(offers: DataFrame) -> DataFrame:
+    """Walk each ``block``, which holds its seats' best offers and must lie in one partition.
 
-    An offer's contact is in view if all of that contact's better offers are in the same block.
+    An offer's contact is ``in_view`` if all of that contact's better offers are in the same block.
     """
     schema = f"{offers.select(*OFFER_COLUMNS).schema.toDDL()}, settled boolean"
     return (
-        offers.select(*OFFER_COLUMNS, "block", in_view.alias("in_view"))
-        .repartition("block")
+        offers.select(*OFFER_COLUMNS, "block", "in_view")
         .sortWithinPartitions("block", F.desc("score"), "visit_id", "slot_no")
         .mapInArrow(_walk_blocks, schema)
     )

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callplan.assignment import auction, dense, passes
+from callplan.assignment import auction, dense, greedy, passes
 from callplan.assignment.additive import Seats, assign_additive, best_pairs
 from callplan.assignment.auction import near_optimal_assign
 from callplan.assignment.dense import assign_dense
@@ -113,6 +113,18 @@ class TestListedOffers:
     def test_hot_keys_over_several_passes(self, spark, cramped):
         check_greedy(spark, rated(with_hot_keys(many_contests(4, 40))))
 
+    def test_only_offers_that_no_outright_winner_decides_are_walked(self, spark, any_limits, monkeypatch):
+        walked, walk = [], greedy._walk
+
+        def recording(offers):
+            walked.extend(rows(offers, "visit_id"))
+            return walk(offers)
+
+        monkeypatch.setattr(greedy, "_walk", recording)
+        winner, same_contact, same_seat = (1, 1, "A", 0, 9), (1, 2, "B", 0, 8), (2, 3, "A", 0, 7)
+        check_greedy(spark, [winner, same_contact, same_seat, (2, 4, "B", 0, 6)])
+        assert set(walked) == {(4,)}
+
     def test_extreme_and_fractional_scores(self, spark):
         check_greedy(spark, [(1, 1, "A", 0, -(2**63)), (1, 2, "B", 0, 2**63 - 1), (2, 3, "A", 0, -(2**63))])
         fractional = [(*offer[:4], offer[4] / 7) for offer in rated(many_contests(5, 20))]
