@@ -6,11 +6,13 @@ are runs of digits, letters and non-ASCII characters, with A to Z in lower case.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callplan.llm.columns import document_key, text_or_empty, unused_name, unwrap_rows, with_fields, wrap_rows
@@ -18,6 +20,8 @@ from callplan.llm.joins import attach
 from callplan.llm.spans import SPANS_TYPE, Span, covered, merge_spans, outside
 from callplan.llm.suffix_automaton import Item, SuffixAutomaton
 from callplan.llm.tasks import PerWorker, per_document
+from callplan.llm.window_screen import WindowScreen
+from callplan.sources.scratch import materialize
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -26,6 +30,31 @@ NORMALISE = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(
 
 HITS_TYPE = f"struct<runs: {SPANS_TYPE}, item_ids: array<string>>"
 
+# A screen for this many blocks of items takes about as much memory as the automaton of one.
+BLOCKS_PER_SCREEN = 32
+
+# The ids and texts of the items that share an automaton.
+Block = list[tuple[str, str]]
+
+
+@dataclass(frozen=True)
+class _Limits:
+    """A run of an item's words is a hit from ``min_words`` on, or from ``min_share`` of the item."""
+
+    min_words: int
+    min_share: Fraction
+
+    def automaton(self, block: Block) -> SuffixAutomaton:
+        return SuffixAutomaton(list(self._items(block)))
+
+    def screen(self, blocks: Sequence[Block]) -> WindowScreen:
+        return WindowScreen(self._items(chain.from_iterable(blocks)))
+
+    def _items(self, texts: Iterable[tuple[str, str]]) -> Iterator[Item]:
+        for name, text in texts:
+            if words := _words(text):
+                yield Item(name, words, min(self.min_words, math.ceil(self.min_share * len(words))))
+
 
 def find_contamination(
     documents: DataFrame,
@@ -43,7 +72,8 @@ def find_contamination(
     ``hit_spans`` (in code points) and ``clean_text``, which has a line break in place of each span.
 
     Items are broadcast in blocks of about ``automaton_bytes`` of text, each of which takes about a hundred
-    times that in a worker. One block needs no shuffle; every further one costs another scan.
+    times that in a worker. One block needs no shuffle. For every ``BLOCKS_PER_SCREEN`` further ones, one more
+    scan sets aside the texts that have the hash of one of their windows, and their automata read only those.
 
     A null or empty text has no words, in either table, and a null text stays null. Long texts are
     streamed whole. Items that share an id count once, and a null item id is the empty string. Every
@@ -51,11 +81,11 @@ def find_contamination(
     """
     if min_words < 1 or not 0 < min_item_share <= 1:
         raise ValueError("min_words must be at least 1, and min_item_share above 0 and at most 1")
-    share = Fraction(str(min_item_share))
-    first, *others = [
-        PerWorker(documents.sparkSession, _build_automaton, block, min_words, share)
-        for block in _item_blocks(benchmark, automaton_bytes)
-    ]
+    limits, blocks = _Limits(min_words, Fraction(str(min_item_share))), _item_blocks(benchmark, automaton_bytes)
+    first = PerWorker(documents.sparkSession, limits.automaton, next(blocks))
+    key = document_key(id_column, text_column)
+    texts = documents.select(key.alias("key"), text_or_empty(text_column).alias("text"))
+    others = [hits for some in batched(blocks, BLOCKS_PER_SCREEN) for hits in _scan_suspects(texts, some, limits)]
 
     def judge(text: str | None, other_hits: list[dict] | None) -> tuple:
         words = _words(text or "")
@@ -71,9 +101,8 @@ def find_contamination(
 
     other_hits = unused_name(documents, "_other_hits")
     if others:
-        key, text = document_key(id_column, text_column), text_or_empty(text_column)
-        found = reduce(DataFrame.union, (_scan(documents, key, text, automaton) for automaton in others))
-        documents = attach(documents, key, found.groupBy("key").agg(F.collect_set("hits")), other_hits)
+        found = reduce(DataFrame.union, others).groupBy("key").agg(F.collect_set("hits"))
+        documents = attach(documents, key, found, other_hits)
     else:
         documents = documents.withColumn(other_hits, F.lit(None).cast(f"array<{HITS_TYPE}>"))
     result = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS_TYPE}, clean_text string"
@@ -97,7 +126,7 @@ def decontaminate(
     return unwrap_rows(found.where(F.col("n_hit") <= max_hit_share * F.col("n_words")), {text_column: "clean_text"})
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Block]:
     """The distinct items, dealt by hash into as many blocks as their measured size needs: at least one."""
     items = benchmark.select(text_or_empty("item_id").alias("name"), text_or_empty("text").alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length(F.concat("name", "text")))).first()[0] or 1
@@ -107,12 +136,6 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[
         yield [tuple(item) for item in block.collect()]
 
 
-def _build_automaton(texts: list[tuple[str, str]], min_words: int, min_share: Fraction) -> SuffixAutomaton:
-    worded = [(name, words) for name, text in texts if (words := _words(text))]
-    items = [Item(name, words, min(min_words, math.ceil(min_share * len(words)))) for name, words in worded]
-    return SuffixAutomaton(items)
-
-
 def _words(text: str) -> list[bytes]:
     return text.encode().translate(NORMALISE).split()
 
@@ -122,7 +145,16 @@ def _hits(automaton: SuffixAutomaton, words: list[bytes]) -> tuple[list[Span], l
     return merge_spans(hit[:2] for hit in found), sorted(set().union(*(hit[2] for hit in found)))
 
 
-def _scan(documents: DataFrame, key: Column, text: Column, automaton: PerWorker[SuffixAutomaton]) -> DataFrame:
-    """The ``hits`` of one automaton, for the documents that have any."""
-    hits = per_document(lambda content: _hits(automaton.get(), _words(content)), HITS_TYPE)(text)
-    return documents.select(key.alias("key"), hits.alias("hits")).where("size(hits.runs) > 0")
+def _scan_suspects(texts: DataFrame, blocks: Sequence[Block], limits: _Limits) -> list[DataFrame]:
+    """The hits of each block, from one scan of ``texts``."""
+    spark = texts.sparkSession
+    screen = PerWorker(spark, limits.screen, blocks)
+    is_suspect = per_document(lambda text: screen.get().suspects(_words(text)), "boolean")
+    suspects = materialize(texts.where(is_suspect("text")))
+    return [_scan(suspects, PerWorker(spark, limits.automaton, block)) for block in blocks]
+
+
+def _scan(texts: DataFrame, automaton: PerWorker[SuffixAutomaton]) -> DataFrame:
+    """The ``hits`` of one automaton, for the texts that have any."""
+    hits = per_document(lambda text: _hits(automaton.get(), _words(text)), HITS_TYPE)
+    return texts.select("key", hits("text").alias("hits")).where("size(hits.runs) > 0")

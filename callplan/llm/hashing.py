@@ -1,8 +1,9 @@
 """Hashes of runs of words and bytes, for all positions at once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 # The odd 64-bit number nearest to 2**64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -11,6 +12,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 HASHES_AT_ONCE = 2**15
 
 
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hashes of pairs of 64-bit values. Their order matters."""
     mixed = first * MULTIPLIER

@@ -3,9 +3,8 @@
 import math
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
-from callplan.llm.hashing import chain
+from callplan.llm.hashing import chain, word_hashes
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -14,7 +13,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     Words are separated by ASCII white space, and A to Z count as lower case.
     """
     words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = word_hashes(words)
     if not words:
         return hashes
     n_shingles = max(1, len(words) - width + 1)

@@ -5,11 +5,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from callplan.llm import decontamination
 from callplan.llm.decontamination import decontaminate, find_contamination
 from callplan.llm.suffix_automaton import Item, SuffixAutomaton
+from callplan.llm.window_screen import WindowScreen
+from callplan.sources.scratch import materialize
 from tests.llm.corpora import ODD, assert_clashing_columns_kept, corpus, ordered
 from tests.support import rows
 
+# Items as (text, window), in which every letter is a word.
+small_items = st.lists(st.tuples(st.text("abc", min_size=1, max_size=9), st.integers(1, 5)))
+
 
 def by_all_windows(items, words):
     return {
@@ -25,13 +31,21 @@ def benchmark(spark, items):
 
 
 @settings(max_examples=600)
-@given(st.lists(st.tuples(st.text("abc", min_size=1, max_size=9), st.integers(1, 5))), st.text("abcd", max_size=30))
+@given(small_items, st.text("abcd", max_size=30))
 def test_automaton_finds_every_window_of_every_item(texts, words):
     items = [Item(str(number), text, min(window, len(text))) for number, (text, window) in enumerate(texts)]
     found = {(start, end, name) for start, end, names in SuffixAutomaton(items).occurrences(words) for name in names}
     assert found == by_all_windows(items, words)
 
 
+@settings(max_examples=600)
+@given(small_items, st.text("abcd", max_size=30))
+def test_screen_suspects_just_the_texts_with_a_window(texts, text):
+    items = [Item("", list(map(str.encode, own)), min(window, len(own))) for own, window in texts]
+    words = list(map(str.encode, text))
+    assert WindowScreen(items).suspects(words) == bool(by_all_windows(items, words))
+
+
 @pytest.mark.parametrize(("share", "automaton_bytes"), [(1.0, 10**6), (0.5, 10**6), (1.0, 100)])
 def test_hits_do_not_depend_on_how_items_are_dealt_into_blocks(spark, share, automaton_bytes):
     draw = random.Random(0)
@@ -54,6 +68,23 @@ def test_hits_do_not_depend_on_how_items_are_dealt_into_blocks(spark, share, aut
     assert rows(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
 
 
+def test_further_blocks_share_scans_that_set_only_suspects_aside(spark, monkeypatch):
+    scans = []
+
+    def recording(suspects):
+        scans.append(materialize(suspects))
+        return scans[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    monkeypatch.setattr(decontamination, "BLOCKS_PER_SCREEN", 2)
+    items = [(number, f"item no {number}") for number in range(10)]
+    leaks = [(100 + number, f"see {text} here") for number, text in items]
+    found = find_contamination(corpus(spark, [*ODD, *leaks]), benchmark(spark, items), automaton_bytes=20)
+    assert rows(found.where("n_hit > 0"), "doc_id", "item_ids") == [(100 + n, [str(n)]) for n, _ in items]
+    assert len(scans) == 2
+    assert {text for scan in scans for text, in rows(scan, "text")} <= {text for _, text in leaks}
+
+
 def test_passage_is_cut_and_a_document_made_of_it_goes(spark):
     documents = [(1, "Él 😀 asked: WHAT is, two? and then left"), (2, "so what is two"), (3, "what is three")]
     kept = decontaminate(corpus(spark, documents), benchmark(spark, [(5, "What is two")]))
