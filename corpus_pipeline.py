@@ -7,6 +7,7 @@ the operators in ``callplan.llm`` describe.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from callplan.llm.near_duplicates import Similarity, drop_near_duplicates
 from callplan.llm.quality import learn_quality_rules
 from callplan.llm.queries import packing_layout, read_corpus_table
 from callplan.session import build_session
+from callplan.sources.files import Folder
 from callplan.sources.scratch import new_folder, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, null texts among them, or that a learned rule rejects."""
@@ -54,18 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to ``documents``, and return the result of the last.
 
     Each stage is written as Parquet under its name in ``output``, by default a new folder in the shared
     checkpoint folder, and the next one reads it from there.
+
+    With ``resume``, the run starts after the last of the leading stages that an earlier run over the same
+    data finished in ``output``. Nothing is overwritten: a folder of any later stage fails the run.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        path = f"{output}/{name}"
+        resume = resume and Folder(spark, path).has("_SUCCESS")
+        logger.info("%s stage %s in %s", "reusing" if resume else "writing", name, path)
+        if not resume:
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -79,5 +90,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--data", required=True, help="folder with the documents, labels and benchmark tables")
     parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="reuse the stages that are finished in that folder")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.resume)
