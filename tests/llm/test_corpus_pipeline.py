@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,6 +42,27 @@ def test_each_stage_acts_on_its_own_fault_and_leaves_the_rest(spark, tmp_path, o
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in kept[-1].items()}
 
 
+def test_resumed_run_repeats_no_finished_stage_and_overwrites_none(spark, tmp_path, output, monkeypatch):
+    spark.range(3).write.parquet(f"{tmp_path}/documents.parquet")
+    started = []
+
+    def run(*names, resume):
+        def stage(name):
+            return name, lambda spark, docs, sf_dir: started.append(name) or docs.selectExpr("id + 10 AS id")
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, names)))
+        return rows(corpus_pipeline.run(spark, str(tmp_path), output, resume))
+
+    run("first", resume=True)
+    assert run("first", "second", resume=True) == [(20,), (21,), (22,)]
+    assert started == ["first", "second"]
+
+    Path(output, "unfinished").mkdir()
+    for names, resume in [(["first"], False), (["first", "unfinished"], True), (["first", "new", "second"], True)]:
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            run(*names, resume=resume)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows_and_none(spark, sample_dir, odd, empty, name, stage):
     result = stage(spark, odd, sample_dir)
