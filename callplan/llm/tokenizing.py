@@ -2,6 +2,7 @@
 
 import os
 from array import array
+from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
@@ -14,8 +15,9 @@ from tokenizers import Tokenizer
 # Token ids are stored as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
-# An encoder remembers the ids of this many recent words, none with more bytes than the second limit.
+# An encoder remembers the ids of recent words: at most so many, from so many blocks, of so many bytes each.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BLOCKS = 64
 REMEMBERED_LENGTH = 32
 
 # Most words are Latin letters, which give one word end, or such letters and a mark, which give two.
@@ -46,7 +48,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = build_tokenizer(definition)
-        self._recent = _encoded([], [])
+        self._recent: deque[pa.RecordBatch] = deque(maxlen=REMEMBERED_BLOCKS)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
@@ -70,13 +72,24 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, which then become the most recent ones."""
-        is_used = pc.is_in(self._recent["word"], words)
-        known = self._recent.filter(is_used)
+        known = self._take_recent(words)
         used = pa.concat_batches([known, *self._encode_new(words.filter(pc.invert(pc.is_in(words, known["word"]))))])
-        short = used.filter(pc.less_equal(pc.binary_length(used["word"]), REMEMBERED_LENGTH))
-        self._recent = pa.concat_batches([short, self._recent.filter(pc.invert(is_used))])[:REMEMBERED_WORDS]
+        self._recent.append(used.filter(pc.less_equal(pc.binary_length(used["word"]), REMEMBERED_LENGTH)))
+        while sum(map(len, self._recent)) > REMEMBERED_WORDS:
+            self._recent.popleft()
         return used["ids"].take(pc.index_in(words, used["word"]))
 
+    def _take_recent(self, words: pa.Array) -> pa.RecordBatch:
+        """Take words out of the blocks that last used them. Only one block is copied at a time."""
+        remembered = pa.chunked_array([block["word"] for block in self._recent], pa.string())
+        is_used, taken = pc.is_in(remembered, words).combine_chunks(), [_encoded([], [])]
+        for _ in range(len(self._recent)):
+            block = self._recent.popleft()
+            in_block, is_used = is_used[: len(block)], is_used[len(block) :]
+            taken.append(block.filter(in_block))
+            self._recent.append(block.filter(pc.invert(in_block)))
+        return pa.concat_batches(taken)
+
     def _encode_new(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
         for n_ends, pattern in PLAIN_WORDS.items():
             is_plain = pc.match_substring_regex(words, pattern)

@@ -55,8 +55,9 @@ def test_every_token_is_placed_once_and_one_window_at_most_is_slack(lengths, ope
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
-def test_encoder_agrees_with_the_tokenizer_while_it_forgets_words(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 5)
+@pytest.mark.parametrize("remembered", [5, 1000])
+def test_encoder_agrees_with_the_tokenizer_while_it_forgets_words(name, remembered, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
     encoder, tokenizer = Encoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
     fragments = [*"aAsSt'.,!1 \t\n\x1c\x85\xa0̸́=Σİ你😀", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
 
