@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType
 # Text that a task unpacks into Python objects at a time.
 BLOCK_BYTES = 4 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker[Built]:
     """An object that each Python worker builds once, from broadcast arguments of bounded size."""
@@ -28,6 +30,15 @@ class PerWorker[Built]:
         return held["built"]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of about ``BLOCK_BYTES``, unless the session has its own limit.
+
+    Executors and their workers hold on to buffers the size of their largest batch, which adds up over a long job.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``BLOCK_BYTES`` of a text column without nulls. A text is never cut."""
     for batch in filter(len, batches):
