@@ -3,7 +3,8 @@
 Every stage takes a session, the documents that the stage before it kept and the data folder, which holds
 the ``labels`` and the ``benchmark``. All but the last return the columns they were given, with ``n_chars``
 brought up to date where a text was shortened. Null values, repeated rows and empty tables are treated as
-the operators in ``callplan.llm`` describe.
+the operators in ``callplan.llm`` describe. A stage also works on its own, so each one bounds the size of the
+session's Arrow batches.
 """
 
 import argparse
@@ -17,6 +18,7 @@ from callplan.llm.line_dedup import drop_repeated_lines
 from callplan.llm.near_duplicates import Similarity, drop_near_duplicates
 from callplan.llm.quality import learn_quality_rules
 from callplan.llm.queries import packing_layout, read_corpus_table
+from callplan.llm.tasks import limit_batches
 from callplan.session import build_session
 from callplan.sources.files import Folder
 from callplan.sources.scratch import new_folder, scratch_scope
@@ -26,26 +28,31 @@ logger = logging.getLogger(__name__)
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, null texts among them, or that a learned rule rejects."""
+    limit_batches(spark)
     return learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels")).filter(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of three lines that occur earlier in the corpus, and drop the documents that this empties."""
+    limit_batches(spark)
     return _recount(drop_repeated_lines(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80% of their five-word shingles; wordless ones all stay."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of test items, and drop the documents that mostly consist of them."""
+    limit_batches(spark)
     return _recount(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and return the pieces with their ids and places."""
+    limit_batches(spark)
     return packing_layout(docs)
 
 
