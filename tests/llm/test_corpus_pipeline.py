@@ -1,17 +1,35 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from callplan.llm.queries import PACKING_TOKENIZER
+from callplan.llm.tasks import BATCH_SETTING, BLOCK_BYTES, limit_batches
 from callplan.llm.tokenizing import read_tokenizer
 from tests.llm.corpora import assert_clashing_columns_kept, corpus, prose
 from tests.support import rows
 
 
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    yield
+    spark.conf.unset(BATCH_SETTING)
+
+
+@pytest.mark.parametrize("own_limit", [None, 2 * BLOCK_BYTES])
+def test_batches_are_bounded_unless_the_session_says_otherwise(spark, own_limit):
+    if own_limit:
+        spark.conf.set(BATCH_SETTING, own_limit)
+    limit_batches(spark)
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("repeat(string(id % 10), 10000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long")
+    assert max(rows(sizes))[0] == pytest.approx(own_limit or BLOCK_BYTES, rel=0.01)
+
+
 def test_each_stage_acts_on_its_own_fault_and_leaves_the_rest(spark, tmp_path, output):
     item, footer, one_line = prose(50, 15, 99), prose(51, 27), prose(52, 200, 999)
     documents = {
