@@ -42,3 +42,9 @@ def test_large_networks_share_their_inputs_and_take_turns(spark, awkward_dir, fi
         experiments.tune_network(raw_log(spark, awkward_dir), layouts=[(2,), (3,)])
     assert [fit["running"] <= 2 for fit in fits] == [True] * 4
     assert len({fit["files"] for fit in fits}) == 2
+
+
+def test_large_resampled_fits_take_turns(spark, awkward_dir, fits):
+    with configured(spark, {FIT_ROWS.key: 1}):
+        experiments.compare_resamplers(raw_log(spark, awkward_dir))
+    assert [fit["running"] <= 2 for fit in fits] == [True] * 6
