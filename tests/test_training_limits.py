@@ -48,3 +48,9 @@ def test_large_resampled_fits_take_turns(spark, awkward_dir, fits):
     with configured(spark, {FIT_ROWS.key: 1}):
         experiments.compare_resamplers(raw_log(spark, awkward_dir))
     assert [fit["running"] <= 2 for fit in fits] == [True] * 6
+
+
+def test_large_penalty_trials_take_turns(spark, awkward_dir, output, fits):
+    with configured(spark, {FIT_ROWS.key: 1}):
+        experiments.tune_logistic_penalty(raw_log(spark, awkward_dir), output, exponents=[-1, 0], folds=2)
+    assert [fit["running"] <= 2 for fit in fits] == [True] * 5
