@@ -18,7 +18,8 @@ from callplan.models.training import count_both_classes
 from callplan.operators.encoding import CATEGORIES, NUMBERS, LevelValues
 from callplan.operators.sampling import SEED
 from callplan.session import in_parallel
-from callplan.sources.scratch import materialize
+from callplan.settings import FIT_ROWS
+from callplan.sources.scratch import materialize, materialize_in_tasks
 
 # A category's rate counts this many extra calls at the overall rate, which steadies rare ones.
 PRIOR_CALLS = 20
@@ -64,7 +65,8 @@ def fit_tree_models(rows: DataFrame, seed: int = SEED) -> dict[str, TreeModel]:
     missed, reached = count_both_classes(rows)
     size = missed + reached
     encoder = RateEncoder.fit(rows, reached / size)
-    inputs = materialize(encoder.with_features(rows).select("label", "features")).coalesce(size // ROWS_PER_TASK + 1)
+    examples = encoder.with_features(rows).select("label", "features")
+    inputs = materialize_in_tasks(examples, FIT_ROWS.of(rows.sparkSession)).coalesce(size // ROWS_PER_TASK + 1)
     estimators = {
         "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed),
         "boosted_trees": GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed),

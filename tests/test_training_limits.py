@@ -5,6 +5,7 @@ import threading
 import pytest
 from pyspark.ml import Estimator
 
+from callplan.models import trees
 from callplan.models.training import fits_at_once
 from callplan.plans import experiments
 from callplan.queries.inputs import raw_log
@@ -54,3 +55,11 @@ def test_large_penalty_trials_take_turns(spark, awkward_dir, output, fits):
     with configured(spark, {FIT_ROWS.key: 1}):
         experiments.tune_logistic_penalty(raw_log(spark, awkward_dir), output, exponents=[-1, 0], folds=2)
     assert [fit["running"] <= 2 for fit in fits] == [True] * 5
+
+
+def test_trees_learn_from_all_rows_in_bounded_tasks(spark, training_set, fits, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 50)
+    with configured(spark, {FIT_ROWS.key: 300}):
+        trees.fit_tree_models(training_set.train)
+    assert [sum(fit["task_rows"]) for fit in fits] == [training_set.train.count()] * 2
+    assert all(max(fit["task_rows"]) <= 300 for fit in fits)
