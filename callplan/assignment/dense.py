@@ -8,7 +8,7 @@ only ever trade up, and the passes end at the greedy result (deferred acceptance
 
 import heapq
 import logging
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -121,17 +121,19 @@ def _pick(block: pa.Table, scorer: SlotScorer, n_slots: int) -> pa.Table:
     """The greedy assignment of one block, among the candidates that beat their contact's rival offer.
 
     A rep's calls with the same profile queue up behind one heap entry for their best free slot. An
-    entry whose slot has been taken meanwhile is renewed when it reaches the top.
+    entry whose slot has been taken meanwhile is renewed when it reaches the top, unless its rep is full
+    or all its contacts are seated by then.
     """
     block = block.sort_by("visit_id")
     reps, contacts, visits = to_lists(block, "rep", "contact_id", "visit_id")
     rival_scores, rival_visits = to_lists(block, *UNRIVALLED)
     seat_penalties = defaultdict(lambda: np.zeros(n_slots))
-    offers, picks = [], {}
+    offers, picks, n_seated = [], {}, Counter()
     for row, (slot, score) in enumerate(zip(*to_lists(block, *UNSEATED))):
         if slot >= 0:
             picks[contacts[row]] = row, slot, score
             seat_penalties[reps[row]][slot] = -np.inf
+            n_seated[reps[row]] += 1
 
     queues = defaultdict(deque)
     for row, profile in enumerate(to_matrix(block["profile"])):
@@ -140,7 +142,10 @@ def _pick(block: pa.Table, scorer: SlotScorer, n_slots: int) -> pa.Table:
     scores_of = lru_cache(CACHED_PROFILES)(lambda profile: scorer(np.frombuffer(profile)))
 
     def offer(rep: str, profile: bytes) -> None:
-        if queue := queues[rep, profile]:
+        queue = queues[rep, profile]
+        while queue and contacts[queue[0]] in picks:
+            queue.popleft()
+        if queue and n_seated[rep] < n_slots:
             scores = scores_of(profile) + seat_penalties[rep]
             slot = int(scores.argmax())
             if not seat_penalties[rep][slot]:
@@ -156,6 +161,7 @@ def _pick(block: pa.Table, scorer: SlotScorer, n_slots: int) -> pa.Table:
             if not outbid and contacts[row] not in picks:
                 picks[contacts[row]] = row, slot, -cost
                 seat_penalties[rep][slot] = -np.inf
+                n_seated[rep] += 1
         offer(rep, profile)
 
     picked = np.array(list(picks.values()), [("row", np.int64), ("slot_no", np.int32), ("score", np.float64)])
