@@ -5,7 +5,7 @@ import threading
 import pytest
 from pyspark.ml import Estimator
 
-from callplan.models import trees
+from callplan.models import logistic, trees
 from callplan.models.training import fits_at_once
 from callplan.plans import experiments
 from callplan.queries.inputs import raw_log
@@ -63,3 +63,15 @@ def test_trees_learn_from_all_rows_in_bounded_tasks(spark, training_set, fits, m
         trees.fit_tree_models(training_set.train)
     assert [sum(fit["task_rows"]) for fit in fits] == [training_set.train.count()] * 2
     assert all(max(fit["task_rows"]) <= 300 for fit in fits)
+
+
+def test_logistic_fit_is_the_same_in_bounded_tasks(spark, training_set, fits, monkeypatch):
+    train, space = training_set.train, training_set.space
+    whole = logistic.fit_logistic(train, space)
+    monkeypatch.setattr(logistic, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(logistic, "ROWS_PER_WEIGHT", 1)
+    with configured(spark, {FIT_ROWS.key: 300}):
+        divided = logistic.fit_logistic(train, space)
+    assert sum(fits[1]["task_rows"]) == train.count()
+    assert max(fits[1]["task_rows"]) <= 300 < max(fits[0]["task_rows"])
+    assert divided.other_weights == pytest.approx(whole.other_weights, abs=1e-4)
