@@ -5,18 +5,15 @@ greatest size, and only the rows that pass it are shuffled. When it fills up, mo
 """
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callplan.llm.columns import unused_name
 from callplan.operators.groups import Groups
+from callplan.operators.screening import screen
 from callplan.sources.scratch import materialize
 
-# The filter has at most 2**WORD_BITS words of 64 bits, which stop 19 in 20 other rows at ten million keys.
-WORD_BITS, BITS_PER_KEY = 20, 3
-
 
 def matching(frame: DataFrame, table: DataFrame, key: str, groups: Groups | None = None) -> DataFrame:
     """Inner-join a table with one row per ``key``. ``groups`` tells which keys are hot in ``frame``, if any can be."""
@@ -41,13 +38,4 @@ def _join(frame: DataFrame, table: DataFrame, key: str, groups: Groups | None) -
 
 def _screen(frame: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the table, and those whose key is not."""
-    word, bits = unused_name(frame, "_word"), unused_name(frame, "_bits")
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
-    word_no = F.shiftrightunsigned(hashed, 64 - WORD_BITS)
-    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
-    mask = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, place) for place in places))
-
-    words = table.groupBy(word_no.alias(word)).agg(F.bit_or(mask).alias(bits))
-    screened = frame.join(F.broadcast(words), word_no == F.col(word), "left")
-    passes = F.zeroifnull(bits).bitwiseAND(mask) == mask
-    return screened.where(passes).drop(word, bits), screened.where(~passes).drop(word, bits)
+    return screen(frame, table, key, unused_name(frame, "_word"), unused_name(frame, "_bits"))

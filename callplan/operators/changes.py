@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callplan.operators.screening import screen
 from callplan.sources.tables import CALL_COLUMNS
 
 
@@ -39,8 +40,10 @@ def current_visits(ledger: DataFrame) -> DataFrame:
 
 
 def apply_edits(visits: DataFrame, changes: DataFrame) -> DataFrame:
-    """The log after all edits, without storing a ledger."""
-    unedited = as_ledger(visits).join(changes.select("visit_id").distinct(), "visit_id", "left_anti")
+    """The log after all edits, without storing a ledger. Only visits that may have been edited are shuffled."""
+    edited = changes.select(F.col("visit_id").try_cast(visits.schema["visit_id"].dataType).alias("visit_id"))
+    doubtful, untouched = screen(as_ledger(visits), edited, "visit_id")
+    unedited = untouched.unionByName(doubtful.join(edited.distinct(), "visit_id", "left_anti"))
     return current_visits(unedited.unionByName(winning_edits(changes)))
 
 

@@ -23,7 +23,7 @@ from callplan.operators.slots import SEAT, STANDARD_WEEK, SlotGrid
 from callplan.plans.intake import write_profile
 from callplan.plans.modelling import write_evaluation
 from callplan.session import in_parallel
-from callplan.sources.scratch import materialize, scratch_scope
+from callplan.sources.scratch import scratch_scope
 from callplan.sources.store import Store, Version
 from callplan.sources.workbooks import Workbooks, read_workbook_folder
 
@@ -31,10 +31,14 @@ SLOT_COLUMNS = ("slot_no", "slot_weekday", "slot_minute")
 CONTACT_HISTORY = ("n_visits", "success_rate")
 
 
-def write_schedule(version: Version, schedule: DataFrame) -> DataFrame:
-    """Write ``schedule`` split by weekday and return it as read back. A conflict fails the run."""
+def write_schedule(version: Version, schedule: DataFrame, rebalance: bool = True) -> DataFrame:
+    """Write ``schedule`` split by weekday and return it as read back. A conflict fails the run.
+
+    A plan straight from a ``Planner`` is evenly dealt already, and can do without the shuffle of ``rebalance``.
+    """
     # Rebalancing keeps a small schedule in few files and still splits a large weekday between tasks.
-    written = version.write("schedule", schedule.hint("rebalance", "slot_weekday"), partition_by=["slot_weekday"])
+    dealt = schedule.hint("rebalance", "slot_weekday") if rebalance else schedule
+    written = version.write("schedule", dealt, partition_by=["slot_weekday"])
     check_conflict_free(written, SEAT)
     return written
 
@@ -100,7 +104,7 @@ def plan_with_scorecard(
 ) -> DataFrame:
     """Plan with a stored model; publish and return the plan."""
     with Store(visits.sparkSession, output).publish() as version:
-        return write_schedule(version, _scorecard_plan(visits, scorecard, grid))
+        return write_schedule(version, _scorecard_plan(visits, scorecard, grid), rebalance=False)
 
 
 @scratch_scope()
@@ -151,12 +155,11 @@ def replan(
         return plan_with_scorecard(visits, scorecard, output, grid) if store.is_empty() else store.read("schedule")
 
     def new_plan() -> DataFrame:
-        edited = apply_edits(visits, edits).drop("dial_sec", "talk_sec", "note")
-        return _scorecard_plan(materialize(edited), scorecard, grid)
+        return _scorecard_plan(apply_edits(visits, edits), scorecard, grid)
 
     old, new = in_parallel(store.spark, [current_plan, new_plan])
     with store.publish() as version:
-        return version.write("changes", schedule_changes(old, write_schedule(version, new)))
+        return version.write("changes", schedule_changes(old, write_schedule(version, new, rebalance=False)))
 
 
 def _train(visits: DataFrame) -> tuple[TrainingSet, LogisticModel]:

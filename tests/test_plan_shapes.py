@@ -53,3 +53,9 @@ def test_candidates_need_no_cross_join(plan_of, name):
 @pytest.mark.parametrize("name", ["rank_candidates", "visits_per_rep", "one_hot_levels"])
 def test_global_numbering_needs_no_single_partition(plan_of, name):
     assert "SinglePartition" not in plan_of(name)
+
+
+def test_replanning_screens_the_log_and_writes_plans_as_they_are_dealt(plan_of):
+    plan = plan_of("replan_after_changes")
+    assert "bit_or" in plan
+    assert "REBALANCE" not in plan
