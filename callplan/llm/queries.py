@@ -86,13 +86,17 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that the corpus holds more than once."""
-    return remove_repeats(read_corpus_table(spark, data_dir), min_length=400).select(
+    """How much of each document lies in strings of 400 bytes that the corpus holds more than once.
+
+    Those are removed. Repeated passages of over 50 words can be shorter, so their bytes are counted beside them.
+    """
+    return remove_repeats(read_corpus_table(spark, data_dir), min_length=400, passage_words=51).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_bytes",
     )
 
 

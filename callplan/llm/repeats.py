@@ -9,7 +9,8 @@ share their bucket, and so do long runs of neighbouring windows, which travel to
 3. A bucket too large for a task is reduced to its distinct segments, which are searched in the same
    way with longer anchors. In the end an anchor is a whole window, and a bucket is one repeat.
 
-Hashes only route the work. What is reported has been compared byte by byte.
+Hashes only route the work. What is reported has been compared byte by byte. The same search finds
+repeated runs of words, when windows and anchors are counted in words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,11 +25,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from callplan.llm.columns import digest, document_key, unused_name, utf8, with_fields
-from callplan.llm.hashing import MULTIPLIER, gram_hashes, slide
+from callplan.llm.hashing import MULTIPLIER, slide
 from callplan.llm.joins import attach, matching
 from callplan.llm.spans import SPANS_TYPE, Span, covered, merge_spans, outside
 from callplan.llm.suffix_array import SuffixArray
 from callplan.llm.tasks import blocks, per_document
+from callplan.llm.units import BYTES, WORDS, Unit
 from callplan.operators.groups import Groups
 from callplan.sources.scratch import materialize
 
@@ -48,6 +50,7 @@ def remove_repeats(
     bucket_bytes: int = BUCKET_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every occurrence of every repeat of at least ``min_length`` bytes, the first included.
 
@@ -55,19 +58,36 @@ def remove_repeats(
     split a character. Repeats never cross documents, may overlap themselves and are judged on the input.
     ``bucket_bytes`` bounds what one task must index together; the result does not depend on it.
 
+    A passage of many short words can stay under ``min_length``. With ``passage_words``, every run of that many
+    words that also starts anywhere else, however it is spaced, is reported in ``passage_spans`` (maximal runs of
+    bytes) and ``n_passage_bytes``. That includes the removed ones, and does not change what is removed.
+
     A null text is empty, and long texts are searched whole. Ids may be null or repeated; a repeated row is
     a repeat like any other. Columns with the new names are replaced, others are kept; no rows give no rows.
     """
-    found = RepeatSearch(min_length, bucket_bytes).by_owner(owned_texts(documents, id_column, text_column))
-
-    def cut(content: bytes, spans: list[dict] | None) -> tuple:
+    texts = owned_texts(documents, id_column, text_column)
+    found = RepeatSearch(min_length, bucket_bytes).by_owner(texts)
+    result = f"n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary"
+    if passage_words is not None:
+        # One search ends before the other begins, so that Spark can free its shuffle files.
+        found = materialize(found)
+        passages = RepeatSearch(passage_words, bucket_bytes, unit=WORDS).by_owner(texts)
+        found = found.join(passages.withColumnRenamed("spans", "passages"), "owner", "full")
+        result += f", n_passage_bytes long, passage_spans {SPANS_TYPE}"
+
+    def measure(spans: list[dict] | None) -> tuple[int, list[Span]]:
         runs = merge_spans((span["start"], span["end"]) for span in spans or ())
-        return covered(runs), runs, b"".join(outside(content, runs))
+        return covered(runs), runs
 
-    spans = unused_name(documents, "_spans")
-    marked = attach(documents, document_key(id_column, text_column), found, spans)
-    result = f"n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary"
-    return with_fields(marked, per_document(cut, result)(utf8(text_column), spans)).drop(spans)
+    def cut(content: bytes, spans: list[dict] | None, passage_spans: list[dict] | None = None) -> tuple:
+        n_removed, runs = measure(spans)
+        removal = n_removed, runs, b"".join(outside(content, runs))
+        return removal if passage_words is None else removal + measure(passage_spans)
+
+    name, kinds = unused_name(documents, "_spans"), found.drop("owner").columns
+    marked = attach(documents, document_key(id_column, text_column), found.select("owner", F.struct(*kinds)), name)
+    record = per_document(cut, result)(utf8(text_column), *(F.col(name)[kind] for kind in kinds))
+    return with_fields(marked, record).drop(name)
 
 
 def owned_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -84,11 +104,13 @@ class RepeatSearch:
     """Finds the longest repeat at each place where one starts that is maximal within its segments.
 
     With ``merged``, those that overlap within a segment are reported as one span, which keeps the result small.
+    ``min_length`` is counted in the ``unit``, but spans are always in bytes.
     """
 
     min_length: int
     bucket_bytes: int = BUCKET_BYTES
     merged: bool = True
+    unit: Unit = BYTES
 
     def __post_init__(self):
         if self.min_length < 1:
@@ -99,7 +121,7 @@ class RepeatSearch:
         return self._search(texts, max(1, self.min_length * 3 // 4))
 
     def _search(self, texts: DataFrame, n_anchors: int) -> DataFrame:
-        cuts = materialize(_cuts(texts, self.min_length, n_anchors))
+        cuts = materialize(_cuts(texts, self.min_length, n_anchors, self.unit))
         buckets = cuts.groupBy("bucket").agg(
             F.expr("sum(copies + echo) > 1").alias("recurs"), (F.sum("length") > self.bucket_bytes).alias("crowded")
         )
@@ -111,11 +133,14 @@ class RepeatSearch:
         segments = wanted.select("owner", "copies", "content", F.inline("cuts"))
         segments = segments.withColumn("content", F.substring("content", F.col("origin") + 1, F.col("length")))
         if buckets.where("crowded").isEmpty():
-            return _gather(_scan(segments, self.min_length, self.merged))
+            return _gather(self._scan(segments))
         segments = materialize(segments)
-        roomy = _scan(segments.where("NOT crowded"), self.min_length, self.merged)
+        roomy = self._scan(segments.where("NOT crowded"))
         return _gather(roomy.unionByName(self._split(segments.where("crowded"), n_anchors)))
 
+    def _scan(self, segments: DataFrame) -> DataFrame:
+        return _scan(segments, self.min_length, self.merged, self.unit)
+
     def _split(self, segments: DataFrame, n_anchors: int) -> DataFrame:
         """Search each distinct segment once, and hand its spans to all its places."""
         segments = segments.withColumn("segment", digest(F.col("content")))
@@ -125,17 +150,17 @@ class RepeatSearch:
         if n_anchors > 1:
             found = self._search(materialize(distinct.drop("bucket")), max(1, n_anchors // NARROWING))
         else:
-            found = _gather(_scan(distinct.withColumn("origin", F.lit(0)), self.min_length, self.merged))
+            found = _gather(self._scan(distinct.withColumn("origin", F.lit(0))))
         places = segments.select("owner", "origin", "segment")
         return matching(places, found.toDF("segment", "spans"), "segment", Groups.of(places, "segment")).drop("segment")
 
 
-def _cuts(texts: DataFrame, min_length: int, n_anchors: int) -> DataFrame:
+def _cuts(texts: DataFrame, min_length: int, n_anchors: int, unit: Unit) -> DataFrame:
     """The ``bucket``, ``origin``, ``length`` and ``echo`` of every segment."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "content"):
-            cuts = [_segments(content, min_length, n_anchors) for content in block["content"].to_pylist()]
+            cuts = [_segments(content, min_length, n_anchors, unit) for content in block["content"].to_pylist()]
             rows = np.repeat(np.arange(len(block)), [segments.shape[1] for segments in cuts])
             columns = [*block.select(["owner", "copies"]).take(rows).columns, *np.hstack(cuts)]
             yield pa.record_batch(columns, names=["owner", "copies", "bucket", "origin", "length", "echo"])
@@ -144,12 +169,14 @@ def _cuts(texts: DataFrame, min_length: int, n_anchors: int) -> DataFrame:
     return texts.where(F.length("content") >= min_length).mapInArrow(cut, schema)
 
 
-def _segments(content: bytes, length: int, n_anchors: int) -> np.ndarray:
-    """Rows of buckets, origins, lengths and echoes. Every window of ``length`` bytes lies in exactly one segment.
+def _segments(content: bytes, length: int, n_anchors: int, unit: Unit) -> np.ndarray:
+    """Rows of buckets, origins, lengths and echoes. Every window of ``length`` units lies in exactly one segment.
 
     A segment has an echo if its anchor occurs in the text again, perhaps within the segment itself.
     """
-    anchors = gram_hashes(content, length - n_anchors + 1)
+    anchors = unit.run_hashes(content, length - n_anchors + 1)
+    if len(anchors) < n_anchors:
+        return np.empty((4, 0), np.int64)
     smallest = slide(anchors, n_anchors, np.minimum)
     opens = np.concatenate([[True], smallest[1:] != smallest[:-1], [True]])
     edges = np.flatnonzero(opens)
@@ -160,10 +187,11 @@ def _segments(content: bytes, length: int, n_anchors: int) -> np.ndarray:
     chosen = smallest[edges[:-1]]
     small = np.sort(anchors[anchors <= chosen.max()])
     echoes = np.searchsorted(small, chosen, "right") - np.searchsorted(small, chosen) > 1
-    return np.stack([(chosen * MULTIPLIER).view(np.int64), edges[:-1], np.diff(edges) + length - 1, echoes])
+    [(origins, ends)] = unit.in_bytes(content, [(edges[:-1], edges[1:] + length - 1)])
+    return np.stack([(chosen * MULTIPLIER).view(np.int64), origins, ends - origins, echoes])
 
 
-def _scan(segments: DataFrame, min_length: int, merged: bool) -> DataFrame:
+def _scan(segments: DataFrame, min_length: int, merged: bool, unit: Unit) -> DataFrame:
     """Bring each bucket's segments together, and give each the ``spans`` that their suffix array shows."""
     spans_type = to_arrow_type(DataType.fromDDL(SPANS_TYPE))
 
@@ -171,8 +199,10 @@ def _scan(segments: DataFrame, min_length: int, merged: bool) -> DataFrame:
         for batch in _whole_buckets(batches):
             coded = batch["content"].dictionary_encode()
             copies = np.bincount(coded.indices.to_numpy(), batch["copies"].to_numpy()).astype(np.int64)
-            spans = _longest_repeats(coded.dictionary.to_pylist(), copies, min_length)
-            spans = pa.array(map(merge_spans, spans) if merged else spans, spans_type)
+            texts = coded.dictionary.to_pylist()
+            spans = _longest_repeats(texts, copies, min_length, unit)
+            spans = map(merge_spans, spans) if merged else spans
+            spans = pa.array(map(unit.in_bytes, texts, spans), spans_type)
             yield batch.select(["owner", "origin"]).append_column("spans", spans.take(coded.indices))
 
     segments = segments.select("bucket", "owner", "origin", "copies", "content")
@@ -195,9 +225,9 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _longest_repeats(texts: list[bytes], copies: np.ndarray, min_length: int) -> list[list[Span]]:
+def _longest_repeats(texts: list[bytes], copies: np.ndarray, min_length: int, unit: Unit) -> list[list[Span]]:
     """For each text, its occurrences of maximal repeats, except those that a longer one begins with."""
-    suffixes = SuffixArray(texts, copies, min_length)
+    suffixes = SuffixArray(unit.symbols(texts), copies, min_length, unit.width)
     longest = np.zeros(len(suffixes.offset), np.int64)
     for repeat in reversed(suffixes.maximal_repeats()):
         longest[repeat.first : repeat.end] = repeat.length

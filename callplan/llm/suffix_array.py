@@ -55,9 +55,9 @@ def scan_intervals(stretches: Iterable[Stretch]) -> tuple[list[Repeat], list[Str
     return repeats, stack
 
 
-def single_suffixes(suffixes: Sequence[bytes], before: Sequence[int], first_rank: int) -> list[Stretch]:
+def single_suffixes(suffixes: Sequence[bytes], before: Sequence[int], first_rank: int, width: int = 1) -> list[Stretch]:
     """One stretch for each of some sorted suffixes, of which the outer two share nothing further."""
-    common = [0, *starmap(_common_prefix, pairwise(suffixes)), 0]
+    common = [0, *(n_bytes // width for n_bytes in starmap(_common_prefix, pairwise(suffixes))), 0]
     return [
         Stretch(rank, rank + 1, byte, *shared)
         for rank, (byte, shared) in enumerate(zip(before, pairwise(common)), first_rank)
@@ -69,17 +69,18 @@ class SuffixArray:
 
     The array is sparse: it leaves out the suffixes at which no maximal repeat of ``min_length`` bytes can
     start. By rank, ``text_no`` and ``offset`` say where a suffix starts. It ends where its text does.
+    If the texts consist of symbols of ``width`` bytes, all lengths and offsets count symbols instead.
     """
 
-    def __init__(self, texts: Sequence[bytes], copies: np.ndarray, min_length: int):
+    def __init__(self, texts: Sequence[bytes], copies: np.ndarray, min_length: int, width: int = 1):
         self._min_length = min_length
         places, self._stretches = [], []
-        for family in _families(texts, copies, min_length):
+        for family in _families(texts, copies, min_length, width):
             # A text with copies is entered twice, which makes each of its suffixes a repeat.
             family += [place for place in family if copies[place[0]] > 1]
-            suffixes, ordered = zip(*sorted((texts[number][offset:], (number, offset)) for number, offset in family))
-            before = [texts[number][offset - 1] if offset else DIVERSE for number, offset in ordered]
-            self._stretches += single_suffixes(suffixes, before, len(places))
+            entries = ((texts[number][offset * width :], (number, offset), before) for number, offset, before in family)
+            suffixes, ordered, before = zip(*sorted(entries))
+            self._stretches += single_suffixes(suffixes, before, len(places), width)
             places += ordered
         self.text_no, self.offset = np.array(places, np.int64).reshape(-1, 2).T
 
@@ -88,26 +89,26 @@ class SuffixArray:
         return [repeat for repeat in scan_intervals(self._stretches)[0] if repeat.length >= self._min_length]
 
 
-def _families(texts: Sequence[bytes], copies: np.ndarray, length: int) -> Iterator[list[tuple[int, int]]]:
-    """The (text, offset) of suffixes whose first ``length`` bytes hash alike, if they repeat and are left-diverse.
+def _families(texts: Sequence[bytes], copies: np.ndarray, length: int, width: int) -> Iterator[list[tuple[int, ...]]]:
+    """The (text, offset, symbol before) of left-diverse, repeated suffixes whose first ``length`` symbols hash alike.
 
     A hash collision only lets more suffixes through, and those are then compared byte by byte.
     """
     content = b"".join(texts)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // width
     text_no = np.repeat(np.arange(len(texts)), sizes - length + 1)
     position = np.arange(len(text_no)) + text_no * (length - 1)
-    hashes = gram_hashes(content, length)[position]
+    hashes = gram_hashes(content, length * width)[::width][position]
 
     order = np.argsort(hashes)
     hashes, text_no, position = hashes[order], text_no[order], position[order]
     offset = position - (np.cumsum(sizes) - sizes)[text_no]
-    before = np.where(offset > 0, np.frombuffer(content, np.uint8)[position - 1].astype(np.int16), DIVERSE)
+    before = np.where(offset > 0, np.frombuffer(content, f"u{width}")[position - 1].astype(np.int32), DIVERSE)
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
     lowest, highest = np.minimum.reduceat(before, starts), np.maximum.reduceat(before, starts)
     wanted = (np.add.reduceat(copies[text_no], starts) > 1) & ((lowest == DIVERSE) | (lowest != highest))
     for start, end in zip(starts[wanted].tolist(), np.append(starts[1:], len(order))[wanted].tolist()):
-        yield list(zip(text_no[start:end].tolist(), offset[start:end].tolist()))
+        yield list(zip(text_no[start:end].tolist(), offset[start:end].tolist(), before[start:end].tolist()))
 
 
 def _common_prefix(left: bytes, right: bytes) -> int:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import groupby
@@ -32,6 +33,26 @@ def by_all_windows(documents, length):
     return ordered(result)
 
 
+def by_all_word_windows(documents, length):
+    """Each document's id, and the bytes and runs that lie in repeated windows of words."""
+
+    def windows(text):
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        for at in range(len(words) - length + 1):
+            window = words[at : at + length]
+            yield b" ".join(word[0] for word in window), window[0].start(), window[-1].end()
+
+    seen = Counter(window for _, text in documents for window, _, _ in windows(text))
+    result = []
+    for doc_id, text in documents:
+        marked = np.zeros(len((text or "").encode()), bool)
+        for window, start, end in windows(text):
+            marked[start:end] |= seen[window] > 1
+        edges = np.flatnonzero(np.diff(marked, prepend=False, append=False)).tolist()
+        result.append((doc_id, int(marked.sum()), list(zip(edges[::2], edges[1::2]))))
+    return ordered(result)
+
+
 def maximal_repeats(texts, length):
     """Every maximal repeat of the (name, bytes) texts, with its (name, start) occurrences."""
     places = defaultdict(list)
@@ -54,6 +75,11 @@ def summary(cut):
     return rows(cut.selectExpr("doc_id", "n_removed", "size(removed_spans)", "kept_bytes"))
 
 
+def passages(cut):
+    found = cut.select("doc_id", "n_passage_bytes", "passage_spans").collect()
+    return ordered([(doc_id, n_bytes, list(map(tuple, spans))) for doc_id, n_bytes, spans in found])
+
+
 def patchwork(seed, n_documents):
     draw, source = random.Random(seed), prose(seed, 120)
 
@@ -120,9 +146,38 @@ def test_one_byte_short_is_no_repeat(spark):
     assert kept == [(1, 400), (2, 400), (3, 0), (4, 0)]
 
 
+def test_passage_of_over_fifty_short_words_is_reported_and_kept(spark, tmp_path):
+    passage, shorter = " ".join(f"a{n:02}" for n in range(51)), " ".join(f"b{n:02}" for n in range(50))
+    texts = [f"one {passage} two", f"{passage} three", passage.replace(" ", "\r\n"), f"x {shorter}", f"xx {shorter}"]
+    corpus(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    report = rows(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_bytes")
+    assert report == [(0, 0, 203), (1, 0, 203), (2, 0, 253), (3, 0, 0), (4, 0, 0)]
+
+
+@pytest.mark.parametrize("words", [1, 6])
+def test_passages_equal_those_by_all_word_windows(spark, words):
+    documents = [*patchwork(words, 60), (100, "la " * words), (101, "lo\t" * (words + 1)), (102, "a b c " * 40), *ODD]
+    cut = remove_repeats(corpus(spark, documents), 32, passage_words=words)
+    assert passages(cut) == by_all_word_windows(documents, words)
+    assert summary(cut) == by_all_windows(documents, 32)
+
+
+def test_crowded_buckets_of_words_are_split_without_loss(spark):
+    words = prose(0, 20).split()
+    documents = [(n, " \n\t"[n % 3].join([prose(n + 1, 2), *words[n % 7 :], prose(n + 50, 3)])) for n in range(40)]
+    cut = remove_repeats(corpus(spark, documents), bucket_bytes=150, passage_words=8)
+    assert passages(cut) == by_all_word_windows(documents, 8)
+
+
+def test_too_few_words_for_any_passage(spark):
+    documents = [(1, "word" * 50), (2, "word" * 50), (3, " " * 200)]
+    assert passages(remove_repeats(corpus(spark, documents), passage_words=51)) == [(n, 0, []) for n in (1, 2, 3)]
+
+
 def test_sample(spark, sample_dir, sample_documents):
+    passage_bytes = {doc_id: n_bytes for doc_id, n_bytes, _ in by_all_word_windows(sample_documents, 51)}
     assert rows(queries.repeated_passages(spark, sample_dir)) == [
-        (doc_id, removed + len(kept), removed, runs, sha256(kept).hexdigest())
+        (doc_id, removed + len(kept), removed, runs, sha256(kept).hexdigest(), passage_bytes[doc_id])
         for doc_id, removed, runs, kept in by_all_windows(sample_documents, 400)
     ]
 
